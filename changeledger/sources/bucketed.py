@@ -1,0 +1,53 @@
+"""Parquet folders bucketed by key, so that a join on the key does not shuffle them.
+
+Spark learns of buckets only through its catalog. An external table is therefore declared over the folder
+for as long as it takes to write it or to plan a scan; dropping that declaration leaves the files alone.
+"""
+
+from __future__ import annotations
+
+import math
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+
+
+def buckets_for(spark: SparkSession, size_bytes: int, target_bytes: int = TARGET_FILE_BYTES) -> int | None:
+    """One bucket per file of the target size; none if a join would then leave cores idle."""
+    wanted = math.ceil(size_bytes / target_bytes)
+    if wanted < spark.sparkContext.defaultParallelism:
+        return None
+    return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+
+def write_bucketed(rows: DataFrame, folder: str, keys: list[str], buckets: int) -> None:
+    """``rows`` should be partitioned by the keys into ``buckets`` parts, which gives one file per bucket."""
+    with _declaration(rows.sparkSession) as name:
+        rows.write.bucketBy(buckets, keys).sortBy(keys).saveAsTable(name, format="parquet", path=folder)
+
+
+def read_bucketed(
+    spark: SparkSession, folder: str, schema: StructType, keys: list[str], buckets: int
+) -> DataFrame:
+    key_list = ", ".join(keys)
+    with _declaration(spark) as name:
+        spark.sql(
+            f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
+            f"CLUSTERED BY ({key_list}) SORTED BY ({key_list}) INTO {buckets} BUCKETS LOCATION :folder",
+            args={"folder": folder},
+        )
+        return spark.table(name)
+
+
+@contextmanager
+def _declaration(spark: SparkSession) -> Iterator[str]:
+    name = f"spark_catalog.default.changeledger_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
