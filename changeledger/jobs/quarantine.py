@@ -24,8 +24,8 @@ def append_rejects(judged: DataFrame, quarantine: str, now: datetime | None = No
     stamp = instant(now).alias("quarantined_at")
     rejects = rejected_rows(judged).select(*POSITION, *LEDGER_COLUMNS, "rejection_reason", stamp, "raw_json")
     if table.exists:
-        rejects = without_keys(rejects, with_keys(table.read(), rejects, _IDENTITY), _IDENTITY)
-    if not rejects.isEmpty():
+        table.append(without_keys(rejects, with_keys(table.read(), rejects, _IDENTITY), _IDENTITY))
+    elif not rejects.isEmpty():
         table.append(rejects)
 
 

@@ -77,9 +77,9 @@ def ledger_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def merchant_insert_if_absent(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The merchants table after adding the staged merchants that it lacked, which ``is_new`` marks."""
     location = scratch_folder(spark, "merchants")
-    import_export(spark, input_path(data_dir, "merchants"), location, MERCHANTS)
+    imported = import_export(spark, input_path(data_dir, "merchants"), location, MERCHANTS)
     table = insert_if_absent(read_input(spark, data_dir, "staged_merchants"), location, MERCHANTS, now)
-    is_new = F.col(WRITTEN_IN) == table.version
+    is_new = F.col(WRITTEN_IN) > imported.version
     return table.read(with_version=True).withColumn("is_new", is_new).drop(WRITTEN_IN)
 
 

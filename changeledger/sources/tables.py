@@ -131,7 +131,10 @@ class Table:
     def append(
         self, rows: DataFrame, *, marks: Mapping[str, Any] | None = None, metrics: Metrics = dict
     ) -> None:
-        """Adds ``rows``. In a table with keys they must have distinct keys, and replace those keys' rows."""
+        """Adds ``rows``. In a table with keys they must have distinct keys, and replace those keys' rows.
+
+        With no rows, marks or metrics there is nothing to record, and no version is made.
+        """
         if len(self.folders) >= MAX_FOLDERS and not self.layout.date_column:
             self._fold_small_increments()
         operation = "MERGE" if self.layout.keys else "APPEND"
@@ -192,7 +195,8 @@ class Table:
                 raise ValueError(f"{self.location} has the columns {self._schema.names}, not {rows.columns}")
             rows = rows.to(self._schema)
         added, written = self._write(rows, None, True)
-        self._publish(operation, kept + added, rows.schema, self._buckets, marks, written | metrics())
+        if not self.exists or kept + added != self.folders or marks or metrics():
+            self._publish(operation, kept + added, rows.schema, self._buckets, marks, written | metrics())
 
     def _write(self, rows: DataFrame, buckets: int | None, checked: bool) -> tuple[list[str], dict[str, int]]:
         """Writes a folder that no reader knows of yet, counting rows and broken checks in the same pass."""
