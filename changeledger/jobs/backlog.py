@@ -7,14 +7,14 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeledger.jobs.ledger import open_ledger
+from changeledger.jobs.ledger import declare_ledger, open_ledger
 from changeledger.jobs.merging import release_from_archive, stored_rows
 from changeledger.jobs.quarantine import append_rejects
 from changeledger.operators.backlog import daily_changes, final_rows, run_records, with_daily_actions
 from changeledger.operators.quality import judge
 from changeledger.payments import RAW_LOG_SCHEMA
 from changeledger.sources.commits import Layout
-from changeledger.sources.scratch import cached
+from changeledger.sources.scratch import staged
 from changeledger.sources.tables import Table, read_table
 
 _RUNS_LAYOUT = Layout(keys=["ingest_date"])
@@ -34,12 +34,13 @@ def catch_up(
     through: date | None = None,
     days_per_commit: int = 31,
 ) -> Table:
-    """Merges a raw log into an existing ledger as one run per landing day, and returns the table of runs.
+    """Merges a raw log into the ledger as one run per landing day, and returns the table of runs.
 
     ``through`` is the last day to take, by default yesterday, as today is still landing. The runs of up to
     ``days_per_commit`` days are worked out together, which reads the ledger once instead of once a day. The
     ledger notes the last day that it holds, so a stopped job resumes there and records no day twice.
     """
+    declare_ledger(spark, ledger)
     table, records = open_ledger(spark, ledger), Table(spark, runs, _RUNS_LAYOUT)
     records.declare(_RUNS_SCHEMA)
     day = F.col("ingest_date")
@@ -60,11 +61,11 @@ def catch_up(
 def _run_days(judged: DataFrame, days: list[date], ledger: Table, records: Table) -> None:
     """The records go first: until the ledger has moved on, a retry gives the same ones under the same keys."""
     earlier_runs = ledger.marks.get("daily_runs", 0)
-    with cached(daily_changes(judged)) as changes:
-        # Counting fills the cache, which tells Spark whether the changes are few enough to broadcast.
-        changes.count()
-        with cached(with_daily_actions(changes, stored_rows(ledger, changes))) as actions:
-            records.append(run_records(judged, actions, earlier_runs, ledger.read().count()))
-            progress = {"caught_up_through": days[-1].isoformat(), "daily_runs": earlier_runs + len(days)}
-            ledger.append(final_rows(actions), marks=progress)
+    progress = {"caught_up_through": days[-1].isoformat(), "daily_runs": earlier_runs + len(days)}
+    with (
+        staged(daily_changes(judged), "changes") as changes,
+        staged(with_daily_actions(changes, stored_rows(ledger, changes)), "actions") as actions,
+    ):
+        records.append(run_records(judged, actions, earlier_runs, ledger.read().count()))
+        ledger.append(final_rows(actions), marks=progress)
         release_from_archive(ledger, changes)

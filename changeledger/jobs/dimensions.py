@@ -14,6 +14,7 @@ from changeledger.operators.dimensions import (
 )
 from changeledger.payments import MERCHANTS, TOPIC_PREFIX
 from changeledger.sources.commits import Layout
+from changeledger.sources.scratch import staged
 from changeledger.sources.tables import Table
 
 
@@ -21,7 +22,8 @@ def sync_merchants(messages: DataFrame, export: DataFrame, location: str, prefix
     """Merges the merchants topic into the stored table, which the first run starts from ``export``."""
     table = Table(messages.sparkSession, location, Layout(keys=[MERCHANTS.key]))
     if table.exists:
-        merge_into(table, latest_table_changes(messages, MERCHANTS, prefix), NOT_OLDER_THAN_ROW)
+        with staged(latest_table_changes(messages, MERCHANTS, prefix), "changes") as changes:
+            merge_into(table, changes, NOT_OLDER_THAN_ROW)
     else:
         table.replace(current_merchants(export, messages, prefix))
     return table

@@ -6,6 +6,7 @@ came from elsewhere. That settles changes of the same millisecond across micro-b
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 from changeledger.functions.times import instant
 from changeledger.jobs.merging import merge_into, move_to_archive
 from changeledger.jobs.quarantine import append_rejects
-from changeledger.operators.merge import live_rows, merge_changes, pair_versions, with_keys
-from changeledger.operators.quality import judge, latest_valid
+from changeledger.operators.merge import NOT_OLDER, live_rows, merge_changes, pair_versions, with_keys
+from changeledger.operators.quality import drop_superseded, judge, latest_valid, slim, valid_rows
 from changeledger.operators.reconcile import repair_statuses
 from changeledger.payments import (
     LEDGER_CHECKS,
@@ -28,13 +29,11 @@ from changeledger.payments import (
 from changeledger.sources import files
 from changeledger.sources.bucketed import buckets_for
 from changeledger.sources.commits import Layout
+from changeledger.sources.scratch import staged
 from changeledger.sources.tables import Table, read_table
 
 LEDGER_LAYOUT = Layout(keys=[TRANSACTIONS.key], checks=LEDGER_CHECKS)
 
-# A raw log holds every change twice over, parsed and as text, and a ledger only the last.
-_LOG_BYTES_PER_LEDGER_BYTE = 5
-
 
 def open_ledger(spark: SparkSession, location: str) -> Table:
     return Table(spark, location, LEDGER_LAYOUT)
@@ -64,14 +63,23 @@ def merge_log(spark: SparkSession, log: str, ledger: str, quarantine: str) -> Ta
 
     A change replaces a row, even a deleted one, unless it is older. Running this again changes no row.
     """
-    judged = judge(read_table(spark, log, RAW_LOG_SCHEMA))
-    append_rejects(judged, quarantine)
     table = open_ledger(spark, ledger)
-    buckets = None if table.exists else buckets_for(spark, files.usage(spark, log) // _LOG_BYTES_PER_LEDGER_BYTE)
-    merge_into(table, latest_valid(judged), buckets=buckets)
+    apply_changes(slim(judge(read_table(spark, log, RAW_LOG_SCHEMA))), table, quarantine)
     return table
 
 
+def apply_changes(
+    judged: DataFrame, ledger: Table, quarantine: str, guard: str = NOT_OLDER, tie_breakers: Sequence[str] = ()
+) -> None:
+    """Reads judged changes once, then quarantines the rejected ones and merges the last valid ones.
+
+    Both writes ignore what they already hold, so a failure between them is mended by running this again.
+    """
+    with staged(drop_superseded(judged, tie_breakers), "changes") as changes:
+        append_rejects(changes, quarantine)
+        merge_into(ledger, valid_rows(changes).select(*LEDGER_COLUMNS, *POSITION), guard)
+
+
 def replacements_since(ledger: Table, version: int) -> DataFrame | None:
     """The ``old`` and ``new`` row of each transaction merged after ``version``, if that can still be told."""
     merged = ledger.merged_since(version)
@@ -84,7 +92,8 @@ def replacements_since(ledger: Table, version: int) -> DataFrame | None:
 def replay_quarantine(spark: SparkSession, quarantine: str, ledger: str) -> Table:
     """Merges the quarantined changes whose status was merely misspelt. The quarantine is only read."""
     table = open_ledger(spark, ledger)
-    merge_into(table, _without_position(repair_statuses(read_table(spark, quarantine))))
+    with staged(repair_statuses(read_table(spark, quarantine)), "repaired") as repaired:
+        merge_into(table, _without_position(repaired))
     return table
 
 

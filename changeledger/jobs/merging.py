@@ -16,37 +16,37 @@ from changeledger.operators.merge import (
     with_keys,
     without_keys,
 )
-from changeledger.operators.upkeep import ROWS_INSERTED, ROWS_UPDATED
+from changeledger.operators.upkeep import ROWS_INSERTED, ROWS_UPDATED, SOURCE_ROWS
+from changeledger.sources import files
+from changeledger.sources.bucketed import buckets_for
 from changeledger.sources.commits import Layout
-from changeledger.sources.scratch import cached
+from changeledger.sources.scratch import staged
 from changeledger.sources.tables import Table
 
 _ARCHIVE_MARK = "archive"
 
 
-def merge_into(table: Table, changes: DataFrame, guard: str = NOT_OLDER, buckets: int | None = None) -> None:
+def merge_into(table: Table, changes: DataFrame, guard: str = NOT_OLDER) -> None:
     """Merges ``changes``, one per key, in a single commit that records the row counts.
 
-    Only inserted and replacing rows are written. Of the table, only the key and the guard's columns are
-    read. A missing or empty table is simply written, in ``buckets`` if given.
+    Only inserted and replacing rows are written. Of the table, only the key and the guard's columns are read.
+    The changes are read more than once and their size decides how they are joined, so pass ``staged`` ones.
     """
-    if not table.folders:
-        table.replace(changes, buckets=buckets)
+    if not table.folders and _archive_of(table) is None:
+        count, buckets = changes.count(), buckets_for(table.spark, files.input_bytes(changes))
+        counts = {SOURCE_ROWS: count, ROWS_INSERTED: count, ROWS_UPDATED: 0}
+        table.replace(changes, buckets=buckets, metrics=lambda: counts)
         return
-    (key,) = table.layout.keys
-    action, tally = merge_action(key, guard), Observation()
-    with cached(changes):
-        # Counting fills the cache, which tells Spark whether the changes are few enough to broadcast.
-        source_rows = changes.count()
-        pairs = pair_versions(stored_rows(table, changes), changes, [key], "left")
-        decided = pairs.select("new", action.alias("action")).observe(
-            tally,
-            F.count_if(F.col("action") == INSERT).alias(ROWS_INSERTED),
-            F.count_if(F.col("action") == UPDATE).alias(ROWS_UPDATED),
-        )
-        accepted = decided.filter(F.col("action") != IGNORE).select("new.*")
-        table.append(accepted, metrics=lambda: {"numSourceRows": source_rows, **tally.get})
-        release_from_archive(table, changes)
+    (key,), action, tally = table.layout.keys, F.col("action"), Observation()
+    pairs = pair_versions(stored_rows(table, changes), changes, [key], "left")
+    decided = pairs.select("new", merge_action(key, guard).alias("action")).observe(
+        tally,
+        F.count("*").alias(SOURCE_ROWS),
+        F.count_if(action == INSERT).alias(ROWS_INSERTED),
+        F.count_if(action == UPDATE).alias(ROWS_UPDATED),
+    )
+    table.append(decided.filter(action != IGNORE).select("new.*"), metrics=lambda: tally.get)
+    release_from_archive(table, changes)
 
 
 def stored_rows(table: Table, changes: DataFrame) -> DataFrame:
@@ -78,8 +78,9 @@ def release_from_archive(table: Table, changes: DataFrame) -> None:
     if archive is None:
         return
     archived = archive.read()
-    with cached(with_keys(archived.select(keys), with_keys(table.read(), changes, keys), keys)) as revived:
-        if revived.count():
+    in_both = with_keys(archived.select(keys), with_keys(table.read(), changes, keys), keys)
+    with staged(in_both, "revived") as revived:
+        if not revived.isEmpty():
             archive.retain(without_keys(archived, revived, keys))
 
 

@@ -5,28 +5,31 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changeledger.functions.times import instant
-from changeledger.operators.merge import with_keys, without_keys
+from changeledger.operators.merge import without_keys
 from changeledger.operators.quality import judge, rejected_rows, slim, tag_merchant_faults, valid_rows
 from changeledger.operators.reconcile import collapse_copies
-from changeledger.payments import LEDGER_COLUMNS, POSITION, QUARANTINE_SCHEMA, RAW_LOG_SCHEMA
-from changeledger.sources.scratch import cached
+from changeledger.payments import CHANGE_IDENTITY, LEDGER_COLUMNS, POSITION, QUARANTINE_SCHEMA, RAW_LOG_SCHEMA
+from changeledger.sources.scratch import staged
 from changeledger.sources.tables import Table, empty_rows, read_table
 
-# A topic that was created anew repeats its offsets, so a change is known by its landing time as well.
-_IDENTITY = [*POSITION, "ingested_at"]
-
 
 def append_rejects(judged: DataFrame, quarantine: str, now: datetime | None = None) -> None:
     """Appends the rejected changes, with their raw text, that are not there yet. If none, writes nothing."""
     table = Table(judged.sparkSession, quarantine)
     stamp = instant(now).alias("quarantined_at")
     rejects = rejected_rows(judged).select(*POSITION, *LEDGER_COLUMNS, "rejection_reason", stamp, "raw_json")
-    if table.exists:
-        table.append(without_keys(rejects, with_keys(table.read(), rejects, _IDENTITY), _IDENTITY))
-    elif not rejects.isEmpty():
-        table.append(rejects)
+    if not table.exists:
+        if not rejects.isEmpty():
+            table.append(rejects)
+        return
+    earliest = rejects.agg(F.min(F.unix_micros("ingested_at"))).first()[0]
+    if earliest is not None:
+        # What landed before any of these cannot be among them, so Parquet's statistics skip nearly all files.
+        recent = table.read().filter(F.col("ingested_at") >= F.timestamp_micros(F.lit(earliest)))
+        table.append(without_keys(rejects, recent, CHANGE_IDENTITY))
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
@@ -57,7 +60,7 @@ def split_by_rules(
     """
     judged = judge(read_table(spark, log, RAW_LOG_SCHEMA))
     table = Table(spark, accepted)
-    with cached(tag_merchant_faults(slim(judged), reject_null_merchant, known_merchants)) as gated:
+    with staged(tag_merchant_faults(slim(judged), reject_null_merchant, known_merchants), "gated") as gated:
         table.replace(valid_rows(gated).drop("raw_json"))
         append_rejects(gated, quarantine)
     return table

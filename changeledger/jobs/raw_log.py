@@ -15,6 +15,7 @@ from changeledger.jobs.maintenance import FileStats, file_stats
 from changeledger.operators.conform import image_field
 from changeledger.operators.envelope import after_image_digest, parse_envelope
 from changeledger.payments import RAW_LOG_SCHEMA, TRANSACTIONS
+from changeledger.session import temporary_settings
 from changeledger.sources import files
 from changeledger.sources.bucketed import TARGET_FILE_BYTES
 from changeledger.sources.commits import Layout
@@ -75,7 +76,9 @@ def compact_log(
             rows.filter(day == d.ingest_date).coalesce(min(d.files, math.ceil(d.size_bytes / target_bytes)))
             for d in step
         ]
-        table.replace_dates(reduce(DataFrame.union, packed), [d.ingest_date.isoformat() for d in step])
+        # Spark would otherwise fuse a union of one-partition days into one partition, and so one task.
+        with temporary_settings(spark, {"spark.sql.unionOutputPartitioning": False}):
+            table.replace_dates(reduce(DataFrame.union, packed), [d.ingest_date.isoformat() for d in step])
     table.declare(RAW_LOG_SCHEMA)
 
     before, after = FileStats(sum(d.files for d in days), sum(d.size_bytes for d in days)), file_stats(table)

@@ -11,7 +11,7 @@ from changeledger.payments import SUMMARY_SCHEMA
 from changeledger.sources import files
 from changeledger.sources.bucketed import TARGET_FILE_BYTES
 from changeledger.sources.commits import Layout
-from changeledger.sources.scratch import cached
+from changeledger.sources.scratch import staged
 from changeledger.sources.tables import Table
 
 SUMMARY_LAYOUT = Layout(date_column="transaction_date")
@@ -46,7 +46,7 @@ def refresh_summary(spark: SparkSession, ledger: str, summary: str) -> Table:
     if replaced is None:
         return rebuild_summary(spark, ledger, summary)
 
-    with cached(summary_delta(replaced)) as delta:
+    with staged(summary_delta(replaced), "delta") as delta:
         dates = [row[0] for row in delta.select(F.col("transaction_date").cast("string")).distinct().collect()]
         restated = apply_delta(table.read_dates(dates), delta)
         table.replace_dates(_by_date(restated, ledger), dates, marks=_reflecting(source))

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from changeledger.functions.times import utc_hour
 from changeledger.models.features import log_amount, shrunk_mean
 from changeledger.operators.merge import live_rows
-from changeledger.operators.slicing import lookup
+from changeledger.operators.skew import lookup
 from changeledger.payments import POSITION
-from changeledger.sources.scratch import cached
+from changeledger.sources.scratch import staged
 from changeledger.sources.tables import Table
 
 REVIEW_SCORE = 8.0
@@ -44,8 +44,8 @@ def train_anomaly_model(ledger: DataFrame, location: str) -> Table:
         F.array(*parts).alias("by_day_part"),
     ]
     with (
-        cached(payments.groupBy("merchant_id").agg(*habits)) as merchants,
-        cached(payments.groupBy("merchant_id", "currency").count()) as currencies,
+        staged(payments.groupBy("merchant_id").agg(*habits), "habits") as merchants,
+        staged(payments.groupBy("merchant_id", "currency").count(), "currencies") as currencies,
     ):
         overall = payments.agg(*habits).first().asDict()
         established = merchants.filter(F.col("payments") > 2 * _PRIOR_WEIGHT)
@@ -54,7 +54,8 @@ def train_anomaly_model(ledger: DataFrame, location: str) -> Table:
         overall["by_currency"] = dict(common.orderBy(F.desc("count"), "currency").take(_COMMON_CURRENCIES))
 
         by_currency = F.map_from_entries(F.collect_list(F.struct("currency", "count"))).alias("by_currency")
-        profiles = merchants.join(currencies.groupBy("merchant_id").agg(by_currency), "merchant_id")
+        counted = currencies.filter(F.col("currency").isin(list(overall["by_currency"])))
+        profiles = merchants.join(counted.groupBy("merchant_id").agg(by_currency), "merchant_id", "left")
         table = Table(ledger.sparkSession, location)
         table.replace(profiles, marks={"overall": overall})
     return table

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from changeledger.functions.times import utc_hour
 from changeledger.models.features import log_amount, shrunk_mean
-from changeledger.operators.slicing import lookup
+from changeledger.operators.skew import lookup
 from changeledger.payments import REFUNDED, SETTLED
-from changeledger.sources.scratch import cached
+from changeledger.sources.scratch import staged
 from changeledger.sources.tables import Table
 
 _FOLDS = 10
@@ -43,11 +43,11 @@ def train_refund_model(payments: DataFrame, location: str) -> Table:
     """
     fold = F.pmod(F.xxhash64("transaction_id"), F.lit(_FOLDS))
     known = payments.withColumns({"label": was_refunded().cast("int"), "fold": fold}).dropna(subset="label")
-    by_fold = known.groupBy("merchant_id", "fold").agg(
+    records = known.groupBy("merchant_id", "fold").agg(
         F.count("*").alias("payments"), F.sum("label").alias("refunds"), F.sum(log_amount()).alias("log_amount_sum")
     )
     totals = [F.sum(name).alias(name) for name in _RECORD]
-    with cached(by_fold):
+    with staged(records, "records") as by_fold:
         count, refunds, log_amount_sum = (value or 0 for value in by_fold.agg(*totals).first())
         overall = {"refund_rate": (refunds + 1) / (count + 2), "log_amount": log_amount_sum / max(count, 1)}
         merchant = Window.partitionBy("merchant_id")

@@ -11,7 +11,7 @@ from pyspark.sql.types import TimestampType
 
 from changeledger.functions.compare import is_true
 from changeledger.operators.inserts import distinct_ids, fit_to_source, is_omitted
-from changeledger.operators.slicing import lookup
+from changeledger.operators.skew import lookup
 from changeledger.spec import TableSpec
 
 

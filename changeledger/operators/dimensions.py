@@ -10,7 +10,7 @@ from changeledger.operators.conform import conform
 from changeledger.operators.envelope import to_raw_log
 from changeledger.operators.history import version_history
 from changeledger.operators.merge import latest_per_key, live_rows, merge_changes
-from changeledger.operators.slicing import lookup
+from changeledger.operators.skew import lookup
 from changeledger.payments import ACCOUNTS, CHANGE_ORDER, MERCHANTS, POSITION, TOPIC_PREFIX
 from changeledger.sources.scratch import materialize
 from changeledger.spec import TableSpec

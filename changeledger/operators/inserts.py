@@ -19,7 +19,8 @@ from changeledger.functions.compare import is_true
 from changeledger.functions.ids import is_uuid, seeded_uuid
 from changeledger.functions.times import instant
 from changeledger.operators.merge import first_per_key, without_keys
-from changeledger.operators.slicing import SlicedGroups, lookup, running_min
+from changeledger.operators.skew import lookup
+from changeledger.operators.slicing import SlicedGroups, running_min
 from changeledger.spec import ColumnSpec, Generated, TableSpec
 
 LOADED = "LOADED"
@@ -88,12 +89,12 @@ def judge_inserts(filled: DataFrame, existing: DataFrame, merchants: DataFrame,
     )
     known = distinct_ids(merchants, "merchant_id").withColumn("merchant_known", F.lit(True))
     taken = distinct_ids(existing, spec.key).withColumn("key_taken", F.lit(True))
-    same_id = SlicedGroups(lines, [spec.key], ["line_id"])
-
-    checked = same_id.join(lookup(lines, known, ["merchant_id"], ["line_id"]), taken)
+    checked = lookup(lines, known, ["merchant_id"], ["line_id"])
+    checked = lookup(checked, taken, [spec.key], ["line_id"], profile=lines)
     key_fault = F.when(F.isnull("merchant_known"), "UNKNOWN_MERCHANT").when(F.col("key_taken"), "KEY_EXISTS")
     checked = checked.withColumn("outcome", F.coalesce("outcome", key_fault))
-    sound = F.col("outcome").isNull()
+
+    same_id, sound = SlicedGroups(lines, [spec.key], ["line_id"]), F.col("outcome").isNull()
     ranked = same_id.scan(checked, first_line=running_min(F.when(sound, F.col("line_id"))))
     repeated = sound & (F.col("first_line") < F.col("line_id"))
     return ranked.select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from changeledger.functions.json_text import with_parsed_json
 from changeledger.operators.capture import CREATE, DELETE
 from changeledger.operators.merge import latest_per_key
-from changeledger.operators.slicing import lookup
+from changeledger.operators.skew import lookup
 from changeledger.sources.scratch import materialize
 
 

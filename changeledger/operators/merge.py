@@ -24,13 +24,13 @@ LATER_IN_LOG = f"""
            >= (old.source_ts_ms, old.source_offset, old.source_partition) END"""
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:
     """Each key's first row. Spark keeps one row per key before the shuffle too, so a hot key is harmless."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("_place", place).filter("_place = 1").drop("_place")
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[str]) -> DataFrame:
     """Each key's greatest row by the ``order`` columns, a null being least."""
     return first_per_key(rows, keys, [F.desc_nulls_last(name) for name in order])
 

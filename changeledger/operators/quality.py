@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from changeledger.functions.numbers import ratio
 from changeledger.operators.conform import conform
 from changeledger.operators.merge import latest_per_key
-from changeledger.operators.slicing import lookup
-from changeledger.payments import CHANGE_ORDER, LEDGER_COLUMNS, POSITION, TRANSACTIONS
+from changeledger.operators.skew import lookup
+from changeledger.payments import CHANGE_IDENTITY, CHANGE_ORDER, LEDGER_COLUMNS, POSITION, TRANSACTIONS
 from changeledger.spec import Rule, TableSpec
 
 NULL_MERCHANT_ID = Rule("NULL_MERCHANT_ID", "merchant_id IS NULL")
@@ -59,13 +59,18 @@ def valid_changes(log: DataFrame) -> DataFrame:
     return valid_rows(judge(log))
 
 
-def latest_valid(judged: DataFrame, tie_breakers: Sequence[str] = ()) -> DataFrame:
+def latest_valid(judged: DataFrame) -> DataFrame:
     """Each transaction's last valid change, as a ledger row with its position in the log.
 
     Judging comes first, so an invalid newer change, even a delete, leaves the older valid one standing.
     """
-    latest = latest_per_key(valid_rows(judged), [TRANSACTIONS.key], [*CHANGE_ORDER, *tie_breakers])
-    return latest.select(*LEDGER_COLUMNS, *POSITION)
+    return latest_per_key(valid_rows(judged), [TRANSACTIONS.key], CHANGE_ORDER).select(*LEDGER_COLUMNS, *POSITION)
+
+
+def drop_superseded(judged: DataFrame, tie_breakers: Sequence[str] = ()) -> DataFrame:
+    """Every rejected change and each transaction's last valid one: all that a ledger run needs, in one pass."""
+    apart_if_rejected = [F.when(F.isnotnull("rejection_reason"), F.col(name)) for name in CHANGE_IDENTITY]
+    return latest_per_key(judged, [TRANSACTIONS.key, *apart_if_rejected], [*CHANGE_ORDER, *tie_breakers])
 
 
 def daily_outcomes(judged: DataFrame) -> DataFrame:

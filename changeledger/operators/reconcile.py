@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from changeledger.functions.compare import is_true, same_fields
 from changeledger.operators.merge import latest_per_key, live_rows
 from changeledger.operators.quality import tag_rejections, valid_rows
-from changeledger.operators.slicing import lookup
+from changeledger.operators.skew import lookup
 from changeledger.payments import CHANGE_ORDER, INVALID_STATUS, LEDGER_COLUMNS, POSITION, TRANSACTIONS
 
 _KEY = TRANSACTIONS.key

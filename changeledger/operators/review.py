@@ -66,5 +66,7 @@ def monetary_unit_sample(ledger: DataFrame, start: Decimal, interval: Decimal) -
     def points_up_to(amount: Column) -> Column:
         return F.greatest(floor_div(amount - start, F.lit(interval)) + 1, F.lit(0))
 
+    # Dividing wide decimals is slow, so the points are counted only for payments that reach back to one.
+    picked = summed.filter((total >= start) & (F.pmod(total - start, F.lit(interval)) < F.col("amount")))
     hits = points_up_to(total) - points_up_to(total - F.col("amount"))
-    return summed.select(*shown, total.alias("running_total"), hits.alias("hits")).filter("hits > 0")
+    return picked.select(*shown, total.alias("running_total"), hits.alias("hits"))

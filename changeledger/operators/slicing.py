@@ -1,11 +1,11 @@
-"""Windows and joins that stay balanced when one key holds much of the data.
+"""Ordered windows that stay balanced when one key holds much of the data.
 
 Spark gives all rows of a key to one task. ``SlicedGroups`` samples the rows and cuts each oversized group
 into slices that follow one another in the group's order. A window is then worked out slice by slice and
-corrected with one summary row per slice; a join meets each slice with its own copy of the other side's row.
+corrected with one summary row per slice.
 
 The cuts only decide which task does the work, so results are exact whatever the sample. Where no group is
-oversized, the plans are the plain window and the plain join.
+oversized, the plan is the plain window.
 """
 
 from __future__ import annotations
@@ -14,20 +14,13 @@ import itertools
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from changeledger.functions.compare import same_fields
 from changeledger.functions.json_text import LOSSLESS, to_lossless_json
-
-ROWS_PER_SLICE_SETTING = "spark.changeledger.rowsPerSlice"
-
-_MIN_ROWS_PER_SLICE = 50_000
-_MAX_ROWS_PER_SLICE = 2_000_000
-_SAMPLES_PER_SLICE = 20
-# Bounds the cuts that are collected and the slice summaries that are broadcast. Slices grow instead.
-_MAX_SLICES = 20_000
+from changeledger.operators.skew import key_hash_in, sample_for_slicing
 
 _slice_names = (f"_slice_{n}" for n in itertools.count())
 
@@ -105,16 +98,14 @@ class SlicedGroups:
     def __init__(self, profile: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys, self.order = list(keys), list(order)
         self.slice_column = next(_slice_names)
-        self._key_hash = F.xxhash64(*keys)
-        self._point = F.struct(self._key_hash.alias("key_hash"), *order)
+        self._point = F.struct(F.xxhash64(*keys).alias("key_hash"), *order)
         points = profile.select(self._point.alias("point"))
         cuts = _sample_cuts(points)
         self._cut_count = len(cuts)
         if cuts:
             cut_list = F.lit("[" + ",".join(text for _, text in cuts) + "]")
             self._cuts = F.sort_array(F.from_json(cut_list, ArrayType(points.schema[0].dataType), LOSSLESS))
-            hashes = ",".join(f"{key_hash}L" for key_hash in sorted({key_hash for key_hash, _ in cuts}))
-            self._is_cut = F.expr(f"xxhash64({', '.join(keys)}) IN ({hashes})")
+            self._is_cut = key_hash_in(keys, {key_hash for key_hash, _ in cuts})
 
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Adds each measure as a column of the given name."""
@@ -130,6 +121,7 @@ class SlicedGroups:
         carried = summaries.withColumns(
             {name: m.across(F.col(name), _window(self.keys, parts[-1:], m)) for name, m in measures.items()}
         )
+        # One row per slice is broadcast, and ``sample_for_slicing`` bounds the number of slices.
         joined = (
             self._within(rows, parts, measures)
             .alias("own")
@@ -140,73 +132,34 @@ class SlicedGroups:
             *[m.combine(F.col(f"own.{n}"), F.col(f"carried.{n}")).alias(n) for n, m in measures.items()],
         )
 
-    def join(self, rows: DataFrame, dimension: DataFrame, how: str = "left") -> DataFrame:
-        """An inner, left, semi or anti join of ``rows``, which may be a stream, on the keys."""
-        if not self._cut_count:
-            return rows.join(dimension, self.keys, how)
-        first = self._count_cuts(lambda cut: cut["key_hash"] < self._key_hash)
-        last = self._count_cuts(lambda cut: cut["key_hash"] <= self._key_hash)
-        slices = F.when(self._is_cut, F.sequence(first, last)).otherwise(F.array(F.lit(0)))
-        copies = dimension.withColumn(self.slice_column, F.explode(slices))
-        return self._with_slice(rows).join(copies, [*self.keys, self.slice_column], how)
-
     def _within(self, rows: DataFrame, parts: list[str], measures: dict[str, Measure]) -> DataFrame:
         return rows.withColumns({n: m.within(m.value, _window(parts, self.order, m)) for n, m in measures.items()})
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         if self.slice_column in rows.columns:
             return rows
-        number = self._count_cuts(lambda cut: cut <= self._point)
-        return rows.withColumn(self.slice_column, F.coalesce(F.when(self._is_cut, number), F.lit(0)))
+        return rows.withColumn(self.slice_column, F.coalesce(F.when(self._is_cut, self._cuts_passed()), F.lit(0)))
 
-    def _count_cuts(self, is_passed: Callable[[Column], Column]) -> Column:
-        """How many of the sorted cuts a row has passed, by binary search."""
+    def _cuts_passed(self) -> Column:
+        """How many of the sorted cuts lie at or before a row, by binary search."""
         steps = F.lit([2**power for power in reversed(range(self._cut_count.bit_length()))])
         return F.aggregate(
             steps,
             F.lit(0),
-            lambda n, step: F.when(is_passed(F.get(self._cuts, n + step - 1)), n + step).otherwise(n),
+            lambda n, step: F.when(F.get(self._cuts, n + step - 1) <= self._point, n + step).otherwise(n),
         )
 
 
-def lookup(
-    rows: DataFrame,
-    dimension: DataFrame,
-    keys: Sequence[str],
-    row_id: Sequence[str],
-    how: str = "left",
-    profile: DataFrame | None = None,
-) -> DataFrame:
-    """Joins ``rows`` to a dimension, spreading the rows of a hot key over many tasks by their ``row_id``.
-
-    Hot keys are sought in ``profile``, by default the rows themselves. Whether the dimension is small enough
-    to broadcast is left to Spark's size check.
-    """
-    spread = {"_spread": F.xxhash64(*row_id)}
-    groups = SlicedGroups((rows if profile is None else profile).withColumns(spread), keys, list(spread))
-    return groups.join(rows.withColumns(spread), dimension, how).drop(*spread, groups.slice_column)
-
-
 def _window(parts: Sequence[str], order: Sequence[str], measure: Measure) -> WindowSpec:
     direction = F.desc if measure.backwards else F.asc
     return Window.partitionBy(*parts).orderBy(*map(direction, order))
 
 
-def _rows_per_slice(spark: SparkSession, total: int) -> int:
-    """A quarter of a task's fair share within fixed limits, unless the session says otherwise."""
-    fair_share = total // int(spark.conf.get("spark.sql.shuffle.partitions"))
-    default = min(max(fair_share // 4, _MIN_ROWS_PER_SLICE), _MAX_ROWS_PER_SLICE)
-    return max(int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(default))), total // _MAX_SLICES)
-
-
 def _sample_cuts(points: DataFrame) -> list[tuple[int, str]]:
     """The key hash and JSON text of each point at which a new slice starts."""
-    total = points.count()
-    rows_per_slice = _rows_per_slice(points.sparkSession, total)
-    if total <= rows_per_slice:
+    sample = sample_for_slicing(points)
+    if sample is None:
         return []
-    every = min(_SAMPLES_PER_SLICE, rows_per_slice)
     earlier = F.row_number().over(Window.partitionBy("point.key_hash").orderBy("point")) - 1
-    sample = points.sample(every / rows_per_slice, seed=0).withColumn("earlier", earlier)
-    cuts = sample.filter((F.col("earlier") > 0) & (F.pmod("earlier", F.lit(every)) == 0))
+    cuts = sample.rows.withColumn("earlier", earlier).filter(f"earlier > 0 AND earlier % {sample.per_slice} = 0")
     return cuts.select("point.key_hash", to_lossless_json(F.col("point"))).collect()

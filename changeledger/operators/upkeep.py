@@ -13,7 +13,7 @@ from changeledger.functions.numbers import ceil_div, parse_integer
 from changeledger.functions.times import instant
 
 # The names under which a merge's row counts stand in a commit's metrics.
-ROWS_INSERTED, ROWS_UPDATED = "numTargetRowsInserted", "numTargetRowsUpdated"
+SOURCE_ROWS, ROWS_INSERTED, ROWS_UPDATED = "numSourceRows", "numTargetRowsInserted", "numTargetRowsUpdated"
 
 
 def recent_commits(history: DataFrame, count: int = 5) -> DataFrame:

@@ -73,6 +73,9 @@ TRANSACTIONS_TOPIC = TRANSACTIONS.topic(TOPIC_PREFIX)
 POSITION = ["source_partition", "source_offset"]
 CHANGE_ORDER = ["source_ts_ms", "source_offset", "source_partition"]
 
+# A topic that was created anew repeats its offsets, so a landed change is known by its landing time as well.
+CHANGE_IDENTITY = [*POSITION, "ingested_at"]
+
 LEDGER_COLUMNS = [*TRANSACTIONS.column_names, "cdc_operation", "source_ts_ms", "is_deleted", "ingested_at"]
 
 _IMAGE = TRANSACTIONS.image_schema.simpleString()

@@ -2,6 +2,7 @@
 
 from changeledger.plans.common_sql import (
     DECODED_MESSAGES,
+    LANDED_MESSAGES,
     TRANSACTION_COLUMNS,
     either_image,
     json_integer,
@@ -64,3 +65,11 @@ SELECT split_part(topic, '.', 3) AS table_name, source_partition, source_offset,
 FROM {DECODED_MESSAGES}
 WHERE topic IN ('pay.public.merchants', 'pay.public.accounts', 'pay.public.transactions')
   AND raw_json IS NOT NULL"""
+
+# Without the two columns that hold the time of landing.
+PARSED_MESSAGES = f"""
+SELECT source_partition, source_offset, kafka_key, cdc_operation, source_ts_ms, before_image, after_image, raw_json
+FROM {LANDED_MESSAGES}"""
+
+# Without the position, which may be that of any copy.
+DISTINCT_MESSAGES = f"SELECT DISTINCT topic, kafka_key, raw_json FROM {DECODED_MESSAGES} WHERE raw_json IS NOT NULL"

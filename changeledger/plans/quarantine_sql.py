@@ -59,3 +59,6 @@ SELECT transaction_id, finding, CASE WHEN finding = 'MISMATCH' THEN fields END A
        source_amount, ledger_amount,
        EXISTS (FROM quarantine_log q WHERE q.transaction_id = pairs.transaction_id) AS was_quarantined
 FROM pairs WHERE finding IS NOT NULL"""
+
+# Without the time of the run.
+REJECTED_CHANGES = f"SELECT source_partition, source_offset, {LEDGER_COLUMNS}, rejection_reason FROM {REJECTED}"

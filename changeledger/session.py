@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,9 +14,27 @@ _SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression slows down planning in each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One refresh compiles more than the default 100 classes, and the next would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
 def build_session(app_name: str = "changeledger", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Master, sizing, credentials and ``spark.checkpoint.dir`` are left to the cluster or ``settings``."""
     return SparkSession.builder.appName(app_name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, values: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """Changes session settings while the block runs, and leaves the caller's session as it was."""
+    earlier = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

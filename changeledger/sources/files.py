@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import uuid
 from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,12 @@ def usage(spark: SparkSession, location: str) -> int:
     return system.getContentSummary(path).getLength()
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The bytes in the folders that ``rows`` are read from."""
+    folders = {unquote(uri).rpartition("/")[0] for uri in rows.inputFiles()}
+    return sum(usage(rows.sparkSession, folder) for folder in folders)
+
+
 def modified_at(spark: SparkSession, location: str) -> float:
     """When a file was last changed, in epoch seconds."""
     system, path = _resolve(spark, location)

@@ -1,4 +1,4 @@
-"""Keeping intermediate results, in the storage that the whole cluster shares or briefly in its memory."""
+"""Keeping intermediate results in the storage that the whole cluster shares, where they outlive any executor."""
 
 from __future__ import annotations
 
@@ -29,16 +29,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Computes ``rows`` once into a scratch table, which outlives any executor and has a known size."""
-    folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    """Computes ``rows`` once into a scratch table. That cuts their lineage and tells Spark their size."""
+    return _store(rows, scratch_folder(rows.sparkSession, purpose))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keeps rows that several writes need, for just that long. Lost blocks are recomputed."""
+def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, for rows that are needed only while the block runs; then they are removed."""
+    folder = scratch_folder(rows.sparkSession, purpose)
     try:
-        yield rows.persist()
+        yield _store(rows, folder)
     finally:
-        rows.unpersist()
+        files.remove(rows.sparkSession, folder)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

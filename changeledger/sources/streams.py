@@ -28,8 +28,9 @@ def file_stream(spark: SparkSession, location: str, schema: StructType | str, **
 def open_messages(spark: SparkSession, source: str, topics: Iterable[str], **options: object) -> DataFrame:
     """Broker messages from ``kafka://host:port[,host:port]``, or from Parquet files that hold such messages.
 
-    Kafka is read from its earliest offsets and needs Spark's Kafka package. Offsets that expired unread
-    stop the stream unless ``failOnDataLoss=False`` is passed. Files may hold other topics as well.
+    Kafka is read from its earliest offsets and needs Spark's Kafka package. Offsets that expired unread are
+    passed over, for ``missing_offsets`` to report, unless ``failOnDataLoss=True`` is given. Files may hold other
+    topics as well.
     """
     if not source.startswith(KAFKA_SCHEME):
         return file_stream(spark, source, MESSAGE_SCHEMA, **options)
@@ -42,6 +43,7 @@ def kafka_options(source: str, topics: Iterable[str]) -> dict[str, str]:
         "kafka.bootstrap.servers": source.removeprefix(KAFKA_SCHEME),
         "subscribe": ",".join(topics),
         "startingOffsets": "earliest",
+        "failOnDataLoss": "false",
     }
 
 

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from changeledger.payments import POSITION
+from collections.abc import Iterator
 
-LANES = 256
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
 
 def drop_copies(rows: DataFrame, identity: list[str]) -> DataFrame:
     """Passes on one row per ``identity``, across batches and restarts. Nulls equal each other.
 
     Streaming deduplication does no work before its shuffle, so one task would receive every copy of a row.
-    Copies are therefore first dealt into lanes by their position, and at most one per lane goes on.
+    No built-in operator thins out a stream without keeping state, so each Arrow batch drops its own copies.
     """
-    laned = rows.withColumn("_lane", F.pmod(F.xxhash64(*POSITION), F.lit(LANES)))
-    return laned.dropDuplicates([*identity, "_lane"]).drop("_lane").dropDuplicates(identity)
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.table(batch.select(identity)).append_column("place", pa.array(np.arange(len(batch))))
+            firsts = places.group_by(identity, use_threads=False).aggregate([("place", "min")])
+            yield batch if len(firsts) == len(batch) else batch.take(firsts["place_min"].combine_chunks())
+
+    return rows.mapInArrow(first_of_each, rows.schema).dropDuplicates(identity)

@@ -9,16 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from changeledger.jobs.ledger import declare_ledger, open_ledger
+from changeledger.jobs.ledger import apply_changes, declare_ledger, open_ledger
 from changeledger.jobs.merging import merge_into
-from changeledger.jobs.quarantine import append_rejects
 from changeledger.jobs.summary import declare_summary, refresh_summary
 from changeledger.operators.dimensions import with_merchant_details
 from changeledger.operators.envelope import to_raw_log
 from changeledger.operators.merge import LATER_IN_LOG
 from changeledger.operators.quality import judge, latest_valid, slim, valid_changes
 from changeledger.payments import POSITION, TRANSACTIONS, TRANSACTIONS_TOPIC
-from changeledger.sources.scratch import cached
+from changeledger.sources.scratch import staged
 from changeledger.streaming.runner import append_to_files, for_each_batch
 
 ENRICHED_SCHEMA = (
@@ -33,14 +32,11 @@ def start_merging(
 ) -> StreamingQuery:
     """Quarantines and merges the changes of one or more streamed raw logs, oldest log first.
 
-    The ledger ends up as after one run over all the changes, in whatever batches and order they come. Both
-    writes ignore what they already hold, so a failure between them is mended by repeating the batch.
+    The ledger ends up as after one run over all the changes, in whatever batches and order they come.
     """
 
     def apply(batch: DataFrame) -> None:
-        with cached(batch):
-            append_rejects(batch, quarantine)
-            merge_into(open_ledger(batch.sparkSession, ledger), latest_valid(batch, ["log_number"]), LATER_IN_LOG)
+        apply_changes(batch, open_ledger(batch.sparkSession, ledger), quarantine, LATER_IN_LOG, ["log_number"])
 
     numbered = reduce(DataFrame.unionByName, [log.withColumn("log_number", F.lit(n)) for n, log in enumerate(logs)])
     declare_ledger(numbered.sparkSession, ledger)
@@ -62,7 +58,8 @@ def start_summarising(
     """
 
     def apply(batch: DataFrame) -> None:
-        merge_into(open_ledger(batch.sparkSession, ledger), latest_valid(batch), LATER_IN_LOG)
+        with staged(latest_valid(batch), "changes") as changes:
+            merge_into(open_ledger(batch.sparkSession, ledger), changes, LATER_IN_LOG)
         refresh_summary(batch.sparkSession, ledger, summary)
 
     declare_summary(messages.sparkSession, summary)

@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from changeledger.functions.numbers import floor_div
+from changeledger.functions.numbers import ceil_div, floor_div
 from changeledger.functions.times import DAY_MS
 from changeledger.operators.capture import CREATE, UPDATE
-from changeledger.operators.merge import with_keys
 from changeledger.operators.quality import valid_changes
-from changeledger.operators.slicing import lookup
+from changeledger.operators.skew import lookup
 from changeledger.payments import REFUNDED, SETTLED
 from changeledger.sources.commits import Layout
-from changeledger.sources.scratch import cached
+from changeledger.sources.scratch import staged
 from changeledger.sources.tables import Table
 from changeledger.streaming.runner import for_each_batch
 
@@ -27,6 +26,7 @@ _PAIRS_SCHEMA = (
     "refunded_amount decimal(18,2)"
 )
 _PERIODS_PER_SPAN = 7
+_EVENTS_PER_BLOCK = 500
 
 
 def start_refund_matching(
@@ -39,16 +39,15 @@ def start_refund_matching(
     """
 
     def apply(batch: DataFrame) -> None:
-        seen = Table(batch.sparkSession, f"{state}/seen")
+        spark, greatest = batch.sparkSession, F.max("amount").alias("amount")
+        seen = Table(spark, f"{state}/seen")
         seen.declare(batch.schema)
-        with cached(batch.groupBy(_EVENT).agg(F.max("amount").alias("amount"))) as arrived:
-            if not arrived.count():
-                return
-            earlier = with_keys(seen.read(), arrived.select("transaction_id").distinct(), ["transaction_id"])
+        with staged(batch.groupBy(_EVENT).agg(greatest), "arrived") as arrived:
+            mentioned = arrived.select("transaction_id").distinct()
+            earlier = lookup(seen.read(), mentioned, ["transaction_id"], ["source_ts_ms"], "left_semi")
             both = arrived.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
-            events = both.groupBy(_EVENT).agg(F.max("amount").alias("amount"), F.max("is_new").alias("is_new"))
-            with cached(events):
-                Table(batch.sparkSession, pairs).append(new_pairs(events, within_ms))
+            with staged(both.groupBy(_EVENT).agg(greatest, F.max("is_new").alias("is_new")), "events") as events:
+                Table(spark, pairs).append(new_pairs(events, within_ms))
             seen.append(arrived)
 
     status = F.col("status")
@@ -62,21 +61,39 @@ def new_pairs(events: DataFrame, within_ms: int) -> DataFrame:
     """The matching pairs among distinct ``events`` in which at least one side ``is_new``.
 
     Time is cut into periods, and a refund is offered only to the settlements of the periods that it can reach.
+    A transaction with many of both has far more pairs than events. So each side of a period is dealt into
+    blocks, and every block of settlements meets every block of refunds in a task of its own.
     """
-    period_ms = within_ms // _PERIODS_PER_SPAN + 1
+    period_ms, cell = within_ms // _PERIODS_PER_SPAN + 1, ["transaction_id", "period"]
+    time, is_refund = F.col("source_ts_ms"), F.col("status") == REFUNDED
+    earliest = F.when(is_refund, time - within_ms).otherwise(time)
+    reach = F.sequence(floor_div(earliest, period_ms), floor_div(time, period_ms))
+    offered = events.withColumn("period", F.explode(reach))
+    block_counts = offered.groupBy(cell).agg(
+        ceil_div(F.count_if(~is_refund), _EVENTS_PER_BLOCK).alias("settled_blocks"),
+        ceil_div(F.count_if(is_refund), _EVENTS_PER_BLOCK).alias("refunded_blocks"),
+    )
+    with_both = block_counts.filter("settled_blocks > 0 AND refunded_blocks > 0")
+    matchable = lookup(offered, with_both, cell, ["source_ts_ms"], "inner")
+    tile = [*cell, "settled_block", "refunded_block"]
 
-    def side(status: str) -> DataFrame:
-        name = status.lower()
-        renamed = {"source_ts_ms": f"{name}_ms", "amount": f"{name}_amount", "is_new": f"{name}_is_new"}
-        return events.filter(F.col("status") == status).drop("status").withColumnsRenamed(renamed)
+    def side(status: str, other_status: str) -> DataFrame:
+        own, other = status.lower(), other_status.lower()
+        tiled = matchable.filter(F.col("status") == status).select(
+            *cell,
+            F.pmod(F.xxhash64(time), f"{own}_blocks").alias(f"{own}_block"),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block"),
+            time.alias(f"{own}_ms"),
+            F.col("amount").alias(f"{own}_amount"),
+            F.col("is_new").alias(f"{own}_is_new"),
+        )
+        # Left to itself, Spark would merge these partitions by the size of their input, which is small.
+        return tiled.repartition(int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")), *tile)
 
-    settled_ms, refunded_ms = F.col("settled_ms"), F.col("refunded_ms")
-    reach = F.sequence(floor_div(refunded_ms - within_ms, period_ms), floor_div(refunded_ms, period_ms))
-    settlements = side(SETTLED).withColumn("period", floor_div(settled_ms, period_ms))
-    refunds = side(REFUNDED).withColumn("period", F.explode(reach))
     return (
-        lookup(settlements, refunds, ["transaction_id", "period"], ["settled_ms"], "inner")
-        .filter((refunded_ms - settled_ms).between(0, within_ms))
+        side(SETTLED, REFUNDED)
+        .join(side(REFUNDED, SETTLED), tile)
+        .filter((F.col("refunded_ms") - F.col("settled_ms")).between(0, within_ms))
         .filter("settled_is_new OR refunded_is_new")
         .select(*_PAIRS_LAYOUT.keys, "settled_amount", "refunded_amount")
     )

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from changeledger.session import temporary_settings
 from changeledger.sources.commits import Layout
 from changeledger.sources.tables import Table
 
@@ -18,6 +19,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the store would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -50,11 +53,6 @@ def upsert_aggregates(
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, drain: bool) -> StreamingQuery:
     """Runs until stopped, or with ``drain`` until the input that is there now has been processed."""
     trigger = {"availableNow": True} if drain else {"processingTime": TRIGGER_INTERVAL}
-    borrowed = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in borrowed:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
+    unset = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    with temporary_settings(spark, unset):
         return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
-    finally:
-        for name in borrowed:
-            spark.conf.unset(name)

@@ -1,22 +1,22 @@
 """Alerts on transactions that stay pending for too long.
 
-A late change can move the start or the end of a wait, so what is known about a transaction cannot be boiled
-down to a fixed-size state. It is kept as rows of a narrow table instead, and each batch works out afresh the
-waits of just the transactions that it mentions.
+A late change can move the start of a wait back, and any resolution seen earlier may then be its end. So what
+is known about a transaction cannot be boiled down to a fixed-size state. It is kept as rows of a narrow table
+instead, and each batch works out afresh the waits of just the transactions that it mentions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changeledger.functions.times import DAY_MS
 from changeledger.operators.merge import with_keys, without_keys
 from changeledger.operators.quality import valid_changes
-from changeledger.operators.slicing import SlicedGroups, running_min
+from changeledger.operators.skew import lookup
 from changeledger.payments import PENDING
-from changeledger.sources.scratch import cached
+from changeledger.sources.scratch import staged
 from changeledger.sources.tables import Table
 from changeledger.streaming.runner import for_each_batch
 
@@ -34,20 +34,19 @@ def start_pending_alerts(
     """
 
     def apply(batch: DataFrame) -> None:
-        spark = batch.sparkSession
+        spark, newest = batch.sparkSession, Observation()
         seen, watched = Table(spark, f"{state}/seen"), Table(spark, f"{state}/watched")
-        watched.declare(_WAITS_SCHEMA)
-        with cached(batch.distinct()) as events:
-            newest_ms = events.agg(F.max("source_ts_ms")).first()[0]
-            if newest_ms is None:
+        with staged(_condense(batch).observe(newest, F.max("last_ms").alias("ms")), "events") as events:
+            if newest.get["ms"] is None:
                 return
-            clock_ms = max(newest_ms, watched.marks.get("clock_ms", newest_ms))
+            clock_ms = max(newest.get["ms"], watched.marks.get("clock_ms", newest.get["ms"]))
             # A repeated batch appends its events again, which changes no minimum.
-            seen.append(events.dropna(subset="resolves"))
-            revised = waits(with_keys(seen.read(), events, _KEYS)).filter(
+            seen.append(events.dropna(subset="resolves").drop("last_ms"))
+            mentioned = events.select(_KEYS).distinct()
+            revised = _waits(seen.read(), mentioned).filter(
                 F.isnull("resolved_ms") | (F.col("resolved_ms") - F.col("pending_since_ms") > limit_ms)
             )
-            unchanged = without_keys(watched.read(), events, _KEYS)
+            unchanged = without_keys(watched.read(), mentioned, _KEYS)
             watched.replace(unchanged.unionByName(revised), marks={"clock_ms": clock_ms})
         waited = F.coalesce("resolved_ms", F.lit(clock_ms)) - F.col("pending_since_ms")
         Table(spark, alerts).replace(watched.read().withColumn("waited_ms", waited).filter(waited > limit_ms))
@@ -55,15 +54,22 @@ def start_pending_alerts(
     # Null for a change with no status, which only moves the clock.
     resolves = (F.col("is_deleted") | (F.col("status") != PENDING)).alias("resolves")
     timed = valid_changes(log).dropna(subset="source_ts_ms").select(*_KEYS, "source_ts_ms", resolves)
+    Table(log.sparkSession, f"{state}/watched").declare(_WAITS_SCHEMA)
     Table(log.sparkSession, alerts).declare(f"{_WAITS_SCHEMA}, waited_ms bigint")
     return for_each_batch(timed, apply, f"{state}/checkpoint", drain)
 
 
-def waits(events: DataFrame) -> DataFrame:
-    """When each transaction first was pending, and when, at or after that, it first was resolved."""
-    time, resolves = F.col("source_ts_ms"), F.col("resolves")
-    timeline = SlicedGroups(events, _KEYS, ["source_ts_ms", "resolves"])
-    since_pending = timeline.scan(events, since=running_min(F.when(~resolves, time))).dropna(subset="since")
-    return since_pending.groupBy(_KEYS).agg(
-        F.min("since").alias("pending_since_ms"), F.min(F.when(resolves, time)).alias("resolved_ms")
-    )
+def _condense(changes: DataFrame) -> DataFrame:
+    """One event for each time at which a transaction was resolved, and one for when it first was pending."""
+    time = F.col("source_ts_ms")
+    groups = changes.groupBy(*_KEYS, "resolves", F.when(F.col("resolves"), time).alias("resolution"))
+    return groups.agg(F.min(time).alias("first_ms"), F.max(time).alias("last_ms")).drop("resolution")
+
+
+def _waits(events: DataFrame, transactions: DataFrame) -> DataFrame:
+    """When each of the transactions first was pending, and when, at or after that, it first was resolved."""
+    pending = with_keys(events.filter("NOT resolves"), transactions, _KEYS)
+    starts = pending.groupBy(_KEYS).agg(F.min("first_ms").alias("pending_since_ms"))
+    ends = lookup(events.filter("resolves"), starts, _KEYS, ["first_ms"], "inner")
+    both = starts.unionByName(ends.filter("first_ms >= pending_since_ms"), allowMissingColumns=True)
+    return both.groupBy(*_KEYS, "pending_since_ms").agg(F.min("first_ms").alias("resolved_ms"))

@@ -54,7 +54,7 @@ def start_merchant_velocity(
     """Keeps each merchant's new payments per currency and sliding window. A redelivered create counts once."""
     identity = ["transaction_id", "source_ts_ms", "merchant_id", "currency", "amount"]
     creates = valid_changes(log).filter((F.col("cdc_operation") == CREATE) & F.isnotnull("source_ts_ms"))
-    once = drop_copies(creates.select(*identity, *payments.POSITION), identity)
+    once = drop_copies(creates.select(identity), identity)
     windowed = once.withColumn("window_start", F.window(F.timestamp_millis("source_ts_ms"), length, slide)["start"])
     keys = ["merchant_id", "currency", "window_start"]
     windows = windowed.groupBy(keys).agg(

@@ -5,12 +5,16 @@ from pathlib import Path
 
 import pytest
 
-from changeledger.operators.slicing import ROWS_PER_SLICE_SETTING
-from changeledger.session import build_session
-from tests.comparing import settings
+from changeledger.operators.skew import ROWS_PER_SLICE_SETTING
+from changeledger.session import build_session, temporary_settings
+from tests.awkward_tables import awkward_tables
+from tests.builders import write_tables
 
+# Has every key with more than three rows treated as a hot one, and nothing broadcast unasked.
+TINY_SLICES = {ROWS_PER_SLICE_SETTING: 3, "spark.sql.autoBroadcastJoinThreshold": -1}
 
-@pytest.fixture(scope="session")
+
+@pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
     session = build_session(
         "changeledger-tests",
@@ -39,8 +43,22 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def tiny_slices(spark):
-    """Has every group of more than three rows cut up, as a hot key would be, and nothing broadcast unasked."""
-    with settings(spark, {ROWS_PER_SLICE_SETTING: 3, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with temporary_settings(spark, TINY_SLICES):
         yield

@@ -1,7 +1,12 @@
-"""Every query whose result is fixed gives exactly the rows of the SQL beside it."""
+"""Every query whose result is fixed gives exactly the rows of the SQL beside it.
+
+They are compared on the sample tables, on empty ones, and on awkward ones in which most keys count as hot.
+"""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from changeledger.plans import (
@@ -26,9 +31,13 @@ from changeledger.plans import (
     upkeep,
     upkeep_sql,
 )
+from changeledger.session import temporary_settings
 from tests.comparing import assert_same_rows, run_duckdb
+from tests.conftest import TINY_SLICES
 
 EXPECTED = {
+    feed.bronze_ingest: feed_sql.PARSED_MESSAGES,
+    feed.stream_drop_redeliveries: feed_sql.DISTINCT_MESSAGES,
     feed.bronze_verify: feed_sql.AFTER_IMAGE_FIELDS,
     feed.bronze_reparse: feed_sql.REPARSED_LOG,
     feed.cdc_snapshot_diff: feed_sql.EXPORT_DIFFERENCES,
@@ -43,6 +52,7 @@ EXPECTED = {
     ledger.soft_delete_archive: ledger_sql.LEDGER_AND_ARCHIVE,
     ledger.ledger_write_checks: ledger_sql.WRITE_CHECK_OUTCOMES,
     ledger.serve_ledger_sql: ledger_sql.WHOLE_LEDGER,
+    quarantine.quarantine_append: quarantine_sql.REJECTED_CHANGES,
     quarantine.quality_summary: quarantine_sql.DAILY_OUTCOMES,
     quarantine.strict_merchant_gate: quarantine_sql.STRICT_VERDICTS,
     quarantine.quarantine_dedupe: quarantine_sql.COLLAPSED_QUARANTINE,
@@ -99,12 +109,33 @@ EXPECTED = {
     finance.audit_sample: finance_sql.MONETARY_UNIT_SAMPLE,
 }
 
+# Columns that differ from run to run, and that the SQL leaves out.
+OPEN_COLUMNS = {
+    feed.bronze_ingest: ["ingested_at", "ingest_date"],
+    feed.stream_drop_redeliveries: ["source_partition", "source_offset"],
+    quarantine.quarantine_append: ["quarantined_at"],
+}
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def data_dir(request, spark):
+    with temporary_settings(spark, TINY_SLICES if request.param == "awkward_dir" else {}):
+        yield request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """Runs the selected queries side by side, since on so few rows each spends its time planning."""
+
+    def run(query):
+        return query(spark, data_dir).drop(*OPEN_COLUMNS.get(query, [])).toArrow()
 
-def assert_matches_sql(query, spark, data_dir):
-    expected = run_duckdb(EXPECTED[query], data_dir)
-    assert_same_rows(query(spark, str(data_dir)), expected)
+    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        yield {query: pool.submit(run, query) for query in dict.fromkeys(selected)}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("query", EXPECTED)
-def test_on_the_sample_tables(query, spark, data_root):
-    assert_matches_sql(query, spark, data_root / "sf0.01")
+def test_rows_equal_those_of_the_sql(query, data_dir, results):
+    assert_same_rows(results[query].result(), run_duckdb(EXPECTED[query], data_dir))
