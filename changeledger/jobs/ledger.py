@@ -17,7 +17,7 @@ from changeledger.jobs.merging import merge_into, move_to_archive
 from changeledger.jobs.quarantine import append_rejects
 from changeledger.operators.merge import NOT_OLDER, live_rows, merge_changes, pair_versions, with_keys
 from changeledger.operators.quality import drop_superseded, judge, latest_valid, slim, valid_rows
-from changeledger.operators.reconcile import repair_statuses
+from changeledger.operators.reconcile import corrections, repair_statuses
 from changeledger.payments import (
     LEDGER_CHECKS,
     LEDGER_COLUMNS,
@@ -44,11 +44,11 @@ def read_ledger(spark: SparkSession, location: str) -> DataFrame:
     return read_table(spark, location, LEDGER_SCHEMA).select(LEDGER_COLUMNS)
 
 
-def import_ledger(spark: SparkSession, source: str, ledger: str) -> Table:
+def import_ledger(spark: SparkSession, source: str, ledger: str, file_format: str = "parquet") -> Table:
     """Starts a ledger as a copy of an existing one, taken as it is. Does nothing if it has been started."""
     table = open_ledger(spark, ledger)
     if not table.exists:
-        rows = _without_position(read_ledger(spark, source))
+        rows = _without_position(read_table(spark, source, LEDGER_SCHEMA, file_format).select(LEDGER_COLUMNS))
         table.replace(rows, buckets=buckets_for(spark, files.usage(spark, source)), checked=False)
     return table
 
@@ -97,6 +97,14 @@ def replay_quarantine(spark: SparkSession, quarantine: str, ledger: str) -> Tabl
     return table
 
 
+def repair_from_export(spark: SparkSession, export: str, ledger: str, exported_at: datetime) -> Table:
+    """Mends what lost changes left wrong, from an export of the source. Rows newer than the export stay."""
+    table, source = open_ledger(spark, ledger), read_table(spark, export, TRANSACTIONS.schema)
+    with staged(corrections(source, table.read(), exported_at), "corrections") as corrected:
+        merge_into(table, _without_position(corrected), f"old.source_ts_ms IS NULL OR {NOT_OLDER}")
+    return table
+
+
 def archive_deleted(spark: SparkSession, ledger: str, archive: str, cutoff_ms: int) -> Table:
     """Moves rows deleted before the cutoff to the archive, which is returned.
 

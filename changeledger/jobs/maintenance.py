@@ -24,6 +24,9 @@ class FileStats(NamedTuple):
     files: int
     size_bytes: int
 
+    def __str__(self) -> str:
+        return f"{self.files:,} files, {self.size_bytes:,} bytes"
+
 
 @dataclass(frozen=True)
 class MaintenanceReport:

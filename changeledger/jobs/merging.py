@@ -63,11 +63,13 @@ def move_to_archive(table: Table, location: str, expired: Column) -> Table:
 
     The archive is written first. A stop in between leaves rows in both tables until the next run.
     """
-    archive = Table(table.spark, location, Layout(keys=table.layout.keys))
+    keys = table.layout.keys
+    archive = Table(table.spark, location, Layout(keys=keys))
     if table.marks.get(_ARCHIVE_MARK, archive.location) != archive.location:
         raise ValueError(f"{table.location} is already archived to {table.marks[_ARCHIVE_MARK]}")
     rows = table.read()
-    archive.append(rows.filter(expired))
+    moved = rows.filter(expired)
+    archive.replace(moved.unionByName(without_keys(archive.read(), rows, keys)) if archive.exists else moved)
     table.retain(rows.filter(~is_true(expired)), marks={_ARCHIVE_MARK: archive.location})
     return archive
 

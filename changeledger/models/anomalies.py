@@ -93,11 +93,13 @@ def score_anomalies(changes: DataFrame, location: str, review_score: float = REV
 
 def _expected_log_amount(overall: dict) -> tuple[Column, Column]:
     """The centre and variance of a merchant's next log amount; the less history, the wider."""
+    if not overall["payments"]:
+        return log_amount(), F.lit(1.0)
     total = overall["variance"] or 1.0
     within = max(overall["merchant_variance"] or total, _MIN_VARIANCE)
     between = max(total - within, _MIN_VARIANCE)
     payments = F.col("payments")
-    centre = shrunk_mean(F.col("centre") * payments, payments, overall["centre"] or 0.0, within / between)
+    centre = shrunk_mean(F.col("centre") * payments, payments, overall["centre"], within / between)
     freedom = F.greatest(payments - 1, F.lit(0))
     own = F.greatest(shrunk_mean(F.col("variance") * freedom, freedom, within, 2 * _PRIOR_WEIGHT), F.lit(_MIN_VARIANCE))
     return centre, own + 1 / (payments / within + 1 / between)

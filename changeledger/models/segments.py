@@ -47,5 +47,6 @@ def segment_merchants(ledger: DataFrame, segments: int = 5, seed: int = 1) -> Da
         for name, (mean, spread) in zip(FEATURES, scales)
     ]
     points = merchants.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=seed, maxIter=40, tol=0.02, predictionCol="segment").fit(points)
+    # The default solver fails if there are fewer distinct merchants than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=40, tol=0.02, solver="row", predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

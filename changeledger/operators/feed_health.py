@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType, StructType
 
 from changeledger.functions.json_text import STRING_MARK, mark_strings, marked_type, unmark, with_parsed_json
 from changeledger.functions.numbers import floor_div
-from changeledger.functions.times import instant
+from changeledger.functions.times import instant, utc_date
 from changeledger.operators.capture import CREATE, DELETE, UPDATE
 from changeledger.operators.conform import image_field
 from changeledger.operators.envelope import PARSED_COLUMNS
@@ -41,6 +41,47 @@ def partition_freshness(
     return newest.withColumns({"lag_seconds": lag, "is_stale": lag > max_lag_seconds})
 
 
+def delivery_times(messages: DataFrame) -> DataFrame:
+    """Per topic and day of arrival, how long each ``leg`` of the way to the broker took.
+
+    ``CAPTURE`` runs from the database's commit to the connector, and ``DELIVERY`` from there to the broker. A
+    message that lacks a time is left out of the legs that need it.
+    """
+    fields = "payload: struct<ts_ms: bigint, source: struct<ts_ms: bigint>>"
+    parsed = with_parsed_json(messages, "message", F.col("message_value").cast("string"), fields)
+    committed, captured = F.col("message.payload.source.ts_ms"), F.col("message.payload.ts_ms")
+    legs = parsed.select(
+        "topic",
+        utc_date("broker_ts").alias("broker_date"),
+        F.try_subtract(captured, committed).alias("CAPTURE"),
+        F.try_subtract(F.unix_millis("broker_ts"), captured).alias("DELIVERY"),
+    )
+    durations = legs.unpivot(["topic", "broker_date"], None, "leg", "duration_ms").dropna(subset="duration_ms")
+    group = ["topic", "broker_date", "leg"]
+    return (
+        ranked_values(durations, group, "duration_ms")
+        .groupBy(group)
+        .agg(
+            F.sum("frequency").alias("messages"),
+            percentile("duration_ms", 50).alias("median_ms"),
+            percentile("duration_ms", 99).alias("p99_ms"),
+            F.max("duration_ms").alias("max_ms"),
+        )
+    )
+
+
+def split_keys(messages: DataFrame) -> DataFrame:
+    """The keys whose messages lie in several partitions of a topic, between which the broker keeps no order."""
+    keys = messages.dropna(subset="message_key").groupBy("topic", "message_key")
+    spread = keys.agg(
+        F.count_distinct("source_partition").alias("partitions"),
+        F.count("*").alias("messages"),
+        F.min("broker_ts").alias("first_broker_ts"),
+        F.max("broker_ts").alias("last_broker_ts"),
+    )
+    return spread.filter("partitions > 1").withColumn("message_key", F.col("message_key").cast("string"))
+
+
 def missing_offsets(positions: DataFrame) -> DataFrame:
     """Every run of absent offsets between two present ones of a topic partition.
 

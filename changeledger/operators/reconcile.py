@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeledger.functions.compare import is_true, same_fields
-from changeledger.operators.merge import latest_per_key, live_rows
+from changeledger.functions.numbers import money_sum
+from changeledger.functions.times import instant, utc_date
+from changeledger.operators.capture import DELETE, SNAPSHOT
+from changeledger.operators.merge import latest_per_key, live_rows, pair_versions
 from changeledger.operators.quality import tag_rejections, valid_rows
 from changeledger.operators.skew import lookup
 from changeledger.payments import CHANGE_ORDER, INVALID_STATUS, LEDGER_COLUMNS, POSITION, TRANSACTIONS
@@ -36,6 +41,69 @@ def reconcile_with_source(export: DataFrame, ledger: DataFrame, quarantine: Data
     return findings.join(quarantined, _KEY, "left").withColumn("was_quarantined", is_true("was_quarantined"))
 
 
+def daily_checksums(export: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per day and currency, whether the live ledger holds exactly the export's valid rows.
+
+    Each side is boiled down to counts, totals and a fingerprint before the shuffle. That makes this far cheaper
+    than ``reconcile_with_source``, which then only needs the days that disagree.
+    """
+    compared, in_source = [_KEY, *_COMPARED], F.col("in_source")
+    source = valid_rows(_judge_export(export)).select(*compared, F.lit(True).alias("in_source"))
+    both = source.unionByName(live_rows(ledger).select(*compared, F.lit(False).alias("in_source")))
+    # A row that both sides have cancels out. The hash passes over nulls, so their places are hashed too.
+    leftover = F.bit_xor(F.xxhash64(*compared, *map(F.isnull, compared)))
+    return both.groupBy(utc_date("created_at").alias("transaction_date"), "currency").agg(
+        F.count_if(in_source).alias("source_rows"),
+        F.count_if(~in_source).alias("ledger_rows"),
+        money_sum(F.when(in_source, F.col("amount"))).alias("source_amount"),
+        money_sum(F.when(~in_source, F.col("amount"))).alias("ledger_amount"),
+        (leftover == 0).alias("agrees"),
+    )
+
+
+def corrections(export: DataFrame, ledger: DataFrame, exported_at: datetime) -> DataFrame:
+    """Ledger rows, dated to the export, that would bring the live ledger back in line with it.
+
+    A transaction that the export lacks is soft-deleted. An exported row that breaks a rule corrects nothing,
+    just as a change to those values would have been rejected.
+    """
+    columns, moment = TRANSACTIONS.column_names, instant(exported_at)
+    pairs = pair_versions(live_rows(ledger).select(columns), _judge_export(export), [_KEY], "full_outer")
+    vanished = F.isnull("new")
+    return pairs.filter(F.isnull("new.rejection_reason") & ~same_fields("old", "new", columns)).select(
+        *[F.when(vanished, F.col(f"old.{name}")).otherwise(F.col(f"new.{name}")).alias(name) for name in columns],
+        F.when(vanished, DELETE).otherwise(SNAPSHOT).alias("cdc_operation"),
+        F.unix_millis(moment).alias("source_ts_ms"),
+        vanished.alias("is_deleted"),
+        moment.alias("ingested_at"),
+    )
+
+
+def triage_quarantine(quarantine: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per rejection reason, how many quarantined rows still matter, going by each transaction's newest.
+
+    ``SUPERSEDED`` ones can be dismissed, as the ledger has a change at least as new. ``OUTSTANDING`` ones may
+    be newer than the ledger's row, ``NEVER_LOADED`` ones have none, and ``UNIDENTIFIED`` ones have no id.
+    """
+    newest = quarantine.groupBy(_KEY, "rejection_reason").agg(
+        F.count("*").alias("rows"),
+        F.max("source_ts_ms").alias("rejected_ms"),
+        F.min("quarantined_at").alias("since"),
+    )
+    matched = newest.join(ledger.select(_KEY, F.struct("source_ts_ms").alias("stored")), _KEY, "left")
+    standing = (
+        F.when(F.isnull(_KEY), "UNIDENTIFIED")
+        .when(F.isnull("stored"), "NEVER_LOADED")
+        .when(F.col("stored.source_ts_ms") >= F.col("rejected_ms"), "SUPERSEDED")
+        .otherwise("OUTSTANDING")
+    )
+    return matched.groupBy("rejection_reason", standing.alias("standing")).agg(
+        F.count(_KEY).alias("transactions"),
+        F.sum("rows").alias("quarantined_rows"),
+        F.min("since").alias("first_quarantined_at"),
+    )
+
+
 def blocked_by_rejects(ledger: DataFrame, rejected: DataFrame) -> DataFrame:
     """Live ledger rows that are out of date because a strictly newer change was rejected."""
     shown = [_KEY, "merchant_id", "amount", "currency", "status"]
@@ -71,3 +139,8 @@ def repair_statuses(quarantine: DataFrame) -> DataFrame:
     newest_first = ["source_ts_ms", "ingested_at"]
     order = newest_first + [name for name in LEDGER_COLUMNS if name not in (_KEY, *newest_first)]
     return latest_per_key(valid_rows(tag_rejections(repaired, TRANSACTIONS.rules)), [_KEY], order)
+
+
+def _judge_export(export: DataFrame) -> DataFrame:
+    amount = F.col("amount").cast(TRANSACTIONS.conformed_schema["amount"].dataType)
+    return tag_rejections(export.withColumn("amount", amount), TRANSACTIONS.rules)

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeledger.functions.compare import is_true
 from changeledger.functions.json_text import with_parsed_json
 from changeledger.functions.numbers import ceil_div, parse_integer
-from changeledger.functions.times import instant
+from changeledger.functions.times import instant, utc_date
 
 # The names under which a merge's row counts stand in a commit's metrics.
 SOURCE_ROWS, ROWS_INSERTED, ROWS_UPDATED = "numSourceRows", "numTargetRowsInserted", "numTargetRowsUpdated"
@@ -34,14 +34,7 @@ def unused_files(listing: DataFrame, history: DataFrame, cutoff: datetime) -> Da
     A ``REMOVED`` file has been unused since the commit that dropped it. An ``ORPHAN``, which no commit names,
     has been since it was written.
     """
-    added, removed = (
-        history.select(
-            F.explode(files).alias("file_path"),
-            F.struct("table_version", F.lit(in_use).alias("in_use"), "committed_at").alias("mention"),
-        )
-        for files, in_use in (("added_files", True), ("removed_files", False))
-    )
-    last_mentions = added.union(removed).groupBy("file_path").agg(F.max("mention").alias("last"))
+    last_mentions = _mentions(history).groupBy("file_path").agg(F.max("mention").alias("last"))
     unused = listing.filter(~_is_hidden()).join(last_mentions, "file_path", "left").filter(~is_true("last.in_use"))
     return unused.select(
         "file_path",
@@ -51,6 +44,28 @@ def unused_files(listing: DataFrame, history: DataFrame, cutoff: datetime) -> Da
     ).filter(F.col("unused_since") < instant(cutoff))
 
 
+def daily_file_counts(history: DataFrame) -> DataFrame:
+    """For each day whose commits name files, how many came into use, how many fell out of it, and the balance.
+
+    A balance that only rises means that compaction is not keeping up. A file that came and went within a day
+    counts as neither.
+    """
+    by_day = _mentions(history).groupBy("file_path", utc_date("mention.committed_at").alias("commit_date"))
+    states = by_day.agg(F.max("mention")["in_use"].alias("in_use"))
+    was_in_use = F.lag("in_use", default=False).over(Window.partitionBy("file_path").orderBy("commit_date"))
+    days = (
+        states.withColumn("was_in_use", was_in_use)
+        .groupBy("commit_date")
+        .agg(
+            F.count_if(F.col("in_use") & ~F.col("was_in_use")).alias("files_added"),
+            F.count_if(F.col("was_in_use") & ~F.col("in_use")).alias("files_removed"),
+        )
+    )
+    # One row per day is left, so a single task can add them up.
+    balance = F.sum(F.col("files_added") - F.col("files_removed")).over(Window.orderBy("commit_date"))
+    return days.withColumn("files_in_use", balance)
+
+
 def small_files_by_folder(listing: DataFrame, target_bytes: int) -> DataFrame:
     """Per folder, its Parquet files below the target size and how many files packing those would leave."""
     data_files = listing.filter(F.col("file_path").endswith(".parquet") & ~_is_hidden())
@@ -70,5 +85,17 @@ def folder_of(path: str) -> Column:
     return F.regexp_extract(path, r"(?s)^(.*)/", 1)
 
 
+def _mentions(history: DataFrame) -> DataFrame:
+    """Each time that a commit names a file. The greatest ``mention`` tells whether the file is then in use."""
+    added, removed = (
+        history.select(
+            F.explode(files).alias("file_path"),
+            F.struct("table_version", F.lit(in_use).alias("in_use"), "committed_at").alias("mention"),
+        )
+        for files, in_use in (("added_files", True), ("removed_files", False))
+    )
+    return added.union(removed)
+
+
 def _is_hidden() -> Column:
     return F.col("file_path").rlike(r"(^|/)[_.]")

@@ -12,6 +12,9 @@ REFRESH_SECONDS = 600
 # The statuses that a transaction may have. Case and padding matter.
 SETTLED, PENDING, REFUNDED = STATUSES = ("SETTLED", "PENDING", "REFUNDED")
 
+# The status of a merchant that may take payments.
+ACTIVE = "ACTIVE"
+
 # Why a change is quarantined. A null status breaks no rule.
 NULL_TRANSACTION_ID = Rule("NULL_TRANSACTION_ID", "transaction_id IS NULL")
 INVALID_AMOUNT = Rule("INVALID_AMOUNT", "amount IS NULL OR amount <= 0")
@@ -32,7 +35,7 @@ MERCHANTS = TableSpec(
         ColumnSpec("merchant_id", default=Generated.UUID, is_uuid=True),
         ColumnSpec("name", max_length=255),
         ColumnSpec("fee_percentage", DecimalType(5, 4), check=Rule("NEGATIVE_FEE", "fee_percentage < 0")),
-        ColumnSpec("status", default="ACTIVE", max_length=32),
+        ColumnSpec("status", default=ACTIVE, max_length=32),
         _CREATED_AT,
         _UPDATED_AT,
     ),

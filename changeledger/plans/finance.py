@@ -52,6 +52,12 @@ def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     return review.repeated_payments(read_input(spark, data_dir, "silver_ledger"))
 
 
+def inactive_merchant_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments that merchants took while they were suspended, in review or deleted."""
+    versions = materialize(merchant_versions(spark, data_dir), "merchant-versions")
+    return review.payments_while_inactive(read_input(spark, data_dir, "silver_ledger"), versions)
+
+
 def audit_sample(
     spark: SparkSession, data_dir: str, start: Decimal = SAMPLE_START, interval: Decimal = SAMPLE_INTERVAL
 ) -> DataFrame:

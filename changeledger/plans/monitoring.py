@@ -25,6 +25,16 @@ def feed_freshness(spark: SparkSession, data_dir: str, now: datetime = NOW) -> D
     return feed_health.partition_freshness(read_input(spark, data_dir, "cdc_messages"), now)
 
 
+def capture_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long changes took from the database to the connector, and from there to the broker."""
+    return feed_health.delivery_times(read_input(spark, data_dir, "cdc_messages"))
+
+
+def keys_across_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys whose changes may overtake each other, because they were sent to several partitions."""
+    return feed_health.split_keys(read_input(spark, data_dir, "cdc_messages"))
+
+
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of messages that neither the raw log nor the broker has."""
     waiting = read_input(spark, data_dir, "cdc_messages").select("topic", *POSITION)

@@ -9,6 +9,7 @@ from changeledger.plans.common_sql import (
     either_image,
     json_integer,
     judged,
+    utc_date,
 )
 
 PARTITION_FRESHNESS = f"""
@@ -19,6 +20,25 @@ SELECT topic, source_partition, count(*) AS messages, max(source_offset) AS last
        lag_seconds > 600 AS is_stale
 FROM {DECODED_MESSAGES} GROUP BY 1, 2"""
 
+TIMES_PER_LEG = f"""
+WITH stamps AS (
+    SELECT topic, broker_ts, {json_integer("(payload->'$.source.ts_ms')")} AS committed_ms,
+           {json_integer("(payload->'ts_ms')")} AS captured_ms
+    FROM {DECODED_MESSAGES}
+), legs AS (
+    SELECT topic, broker_ts, 'CAPTURE' AS leg, captured_ms - committed_ms AS ms FROM stamps
+    UNION ALL SELECT topic, broker_ts, 'DELIVERY', epoch_us(broker_ts) // 1000 - captured_ms FROM stamps
+)
+SELECT topic, {utc_date("broker_ts")} AS broker_date, leg, count(*) AS messages,
+       list(ms ORDER BY ms)[(count(*) * 50 + 99) // 100] AS median_ms,
+       list(ms ORDER BY ms)[(count(*) * 99 + 99) // 100] AS p99_ms, max(ms) AS max_ms
+FROM legs WHERE ms IS NOT NULL GROUP BY 1, 2, 3"""
+
+KEYS_IN_SEVERAL_PARTITIONS = """
+SELECT topic, decode(message_key) AS message_key, count(DISTINCT source_partition) AS partitions,
+       count(*) AS messages, min(broker_ts) AS first_broker_ts, max(broker_ts) AS last_broker_ts
+FROM cdc_messages WHERE message_key IS NOT NULL GROUP BY 1, 2 HAVING min(source_partition) < max(source_partition)"""
+
 MISSING_OFFSETS = """
 SELECT topic, source_partition,
        lag(source_offset) OVER (PARTITION BY topic, source_partition ORDER BY source_offset) + 1

@@ -1,17 +1,20 @@
-"""Rejected changes: keeping them, counting them, replaying them, and what they cost the ledger."""
+"""Rejected changes: keeping them, counting them, replaying them, and mending what they and lost ones cost."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeledger.jobs.ledger import replay_quarantine
+from changeledger.jobs.ledger import repair_from_export, replay_quarantine
 from changeledger.jobs.quarantine import append_rejects, collapse_quarantine, read_quarantine, split_by_rules
+from changeledger.operators import reconcile
 from changeledger.operators.merge import merge_changes
 from changeledger.operators.quality import daily_outcomes, judge, latest_valid, rejected_rows
-from changeledger.operators.reconcile import blocked_by_rejects, reconcile_with_source
 from changeledger.payments import LEDGER_COLUMNS, POSITION, TRANSACTIONS
 from changeledger.plans.common import layers_with_ledger
+from changeledger.plans.period import LEDGER_CLOSED_AT
 from changeledger.sources.inputs import input_path, read_input
 from changeledger.sources.scratch import scratch_folder
 from changeledger.sources.tables import WRITTEN_IN
@@ -60,14 +63,34 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.read(with_version=True).select(*LEDGER_COLUMNS, replayed)
 
 
+def quarantine_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the quarantine later changes have settled, and how much still needs a person."""
+    quarantined, ledger = (read_input(spark, data_dir, name) for name in ("quarantine_log", "silver_ledger"))
+    return reconcile.triage_quarantine(quarantined, ledger)
+
+
 def ledger_blocked_by_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that are live after a merge but out of date, because a newer change was rejected."""
     judged = judge(read_input(spark, data_dir, "bronze_changes"))
     merged = merge_changes(read_input(spark, data_dir, "silver_ledger"), latest_valid(judged), TRANSACTIONS.key)
-    return blocked_by_rejects(merged, rejected_rows(judged))
+    return reconcile.blocked_by_rejects(merged, rejected_rows(judged))
 
 
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the ledger and the export of the same moment disagree, and whether the quarantine knows why."""
     inputs = (read_input(spark, data_dir, name) for name in ("txn_export_old", "silver_ledger", "quarantine_log"))
-    return reconcile_with_source(*inputs)
+    return reconcile.reconcile_with_source(*inputs)
+
+
+def source_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day and currency, whether the ledger agrees with the export, without comparing row by row."""
+    export, ledger = (read_input(spark, data_dir, name) for name in ("txn_export_old", "silver_ledger"))
+    return reconcile.daily_checksums(export, ledger)
+
+
+def ledger_repair(spark: SparkSession, data_dir: str, exported_at: datetime = LEDGER_CLOSED_AT) -> DataFrame:
+    """The ledger after mending it from the export of the same moment; ``repaired`` marks the rows written."""
+    at = layers_with_ledger(spark, data_dir)
+    ledger = repair_from_export(spark, input_path(data_dir, "txn_export_old"), at.ledger, exported_at)
+    repaired = (F.col(WRITTEN_IN) == ledger.version).alias("repaired")
+    return ledger.read(with_version=True).select(*LEDGER_COLUMNS, repaired)

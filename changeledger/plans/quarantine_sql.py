@@ -1,6 +1,16 @@
 """The results of the quarantine queries, in DuckDB SQL."""
 
-from changeledger.plans.common_sql import JUDGED, LEDGER_COLUMNS, LIVE, MERGED, REJECTED, live, merged
+from changeledger.plans.common_sql import (
+    JUDGED,
+    LEDGER_COLUMNS,
+    LIVE,
+    MERGED,
+    REJECTED,
+    TRANSACTION_COLUMNS,
+    live,
+    merged,
+    utc_date,
+)
 
 DAILY_OUTCOMES = f"""
 SELECT ingest_date, coalesce(rejection_reason, 'VALID') AS outcome, count(*) AS changes,
@@ -62,3 +72,46 @@ FROM pairs WHERE finding IS NOT NULL"""
 
 # Without the time of the run.
 REJECTED_CHANGES = f"SELECT source_partition, source_offset, {LEDGER_COLUMNS}, rejection_reason FROM {REJECTED}"
+
+QUARANTINE_STANDINGS = """
+WITH rejects AS (
+    SELECT *, max(source_ts_ms) OVER (PARTITION BY transaction_id, rejection_reason) AS newest_ms FROM quarantine_log)
+SELECT rejection_reason,
+       CASE WHEN q.transaction_id IS NULL THEN 'UNIDENTIFIED' WHEN l.transaction_id IS NULL THEN 'NEVER_LOADED'
+            WHEN l.source_ts_ms >= newest_ms THEN 'SUPERSEDED' ELSE 'OUTSTANDING' END AS standing,
+       count(DISTINCT q.transaction_id) AS transactions, count(*) AS quarantined_rows,
+       min(quarantined_at) AS first_quarantined_at
+FROM rejects q LEFT JOIN silver_ledger l ON q.transaction_id = l.transaction_id GROUP BY 1, 2"""
+
+_VALID_EXPORT = """(
+    SELECT * REPLACE (round(amount, 2)::DECIMAL(18,2) AS amount) FROM txn_export_old
+    WHERE round(amount, 2) > 0 AND status IN ('SETTLED', 'PENDING', 'REFUNDED'))"""
+
+
+def _listed_by_day(rows: str) -> str:
+    return f"""(
+    SELECT {utc_date("created_at")} AS day, currency, count(*) AS row_count, sum(amount) AS total,
+           list((transaction_id, merchant_id, amount, status, created_at) ORDER BY transaction_id) AS listed
+    FROM {rows} GROUP BY 1, 2)"""
+
+
+DAILY_AGREEMENT = f"""
+SELECT coalesce(s.day, l.day) AS transaction_date, coalesce(s.currency, l.currency) AS currency,
+       coalesce(s.row_count, 0) AS source_rows, coalesce(l.row_count, 0) AS ledger_rows,
+       coalesce(s.total, 0)::DECIMAL(28,2) AS source_amount, coalesce(l.total, 0)::DECIMAL(28,2) AS ledger_amount,
+       s.listed IS NOT DISTINCT FROM l.listed AS agrees
+FROM {_listed_by_day(_VALID_EXPORT)} s FULL JOIN {_listed_by_day(LIVE)} l
+  ON s.day IS NOT DISTINCT FROM l.day AND s.currency IS NOT DISTINCT FROM l.currency"""
+
+REPAIRED_LEDGER = f"""
+WITH differing AS (
+    SELECT *, 'r' AS cdc_operation
+    FROM (SELECT {TRANSACTION_COLUMNS} FROM {_VALID_EXPORT} EXCEPT SELECT {TRANSACTION_COLUMNS} FROM {LIVE})
+    UNION ALL SELECT {TRANSACTION_COLUMNS}, 'd' FROM {LIVE} ANTI JOIN txn_export_old USING (transaction_id)
+), written AS (
+    SELECT *, 1775001600000 AS source_ts_ms, cdc_operation = 'd' AS is_deleted,
+           TIMESTAMPTZ '2026-04-01 00:00:00+00' AS ingested_at
+    FROM differing ANTI JOIN (FROM silver_ledger WHERE source_ts_ms > 1775001600000) USING (transaction_id)
+)
+SELECT *, true AS repaired FROM written
+UNION ALL SELECT {LEDGER_COLUMNS}, false FROM silver_ledger ANTI JOIN written USING (transaction_id)"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from changeledger.jobs.ledger import open_ledger, read_ledger
 from changeledger.jobs.maintenance import latest_commits, maintain
 from changeledger.jobs.raw_log import compact_log
-from changeledger.operators.upkeep import small_files_by_folder, unused_files
+from changeledger.operators.upkeep import daily_file_counts, small_files_by_folder, unused_files
 from changeledger.plans.period import LEDGER_CLOSED_AT
 from changeledger.sources import files
 from changeledger.sources.bucketed import TARGET_FILE_BYTES
@@ -64,6 +64,11 @@ def vacuum_candidates(
     return unused_files(listing, read_input(spark, data_dir, "ledger_commits"), now - retention)
 
 
+def ledger_file_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many files the ledger used at the end of each day, to see whether compaction keeps up."""
+    return daily_file_counts(read_input(spark, data_dir, "ledger_commits"))
+
+
 def small_file_report(spark: SparkSession, data_dir: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """For each folder of the object store, how much compaction would gain."""
     return small_files_by_folder(read_input(spark, data_dir, "storage_files"), target_bytes)

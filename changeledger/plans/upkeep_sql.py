@@ -1,5 +1,7 @@
 """The results of the upkeep queries, in DuckDB SQL."""
 
+from changeledger.plans.common_sql import utc_date
+
 LOG_INVENTORY = """
 SELECT ingest_date, source_partition, count(*) AS row_count, min(source_offset) AS first_offset,
        max(source_offset) AS last_offset, coalesce(sum(strlen(raw_json)), 0)::BIGINT AS raw_bytes
@@ -36,3 +38,17 @@ SELECT coalesce(array_to_string(string_split(file_path, '/')[:-2], '/'), '') AS
        coalesce(sum(size_bytes) FILTER (size_bytes < 134217728), 0)::BIGINT AS small_bytes,
        file_count - small_files + (small_bytes + 134217727) // 134217728 AS files_after
 FROM storage_files WHERE ends_with(file_path, '.parquet') AND {_VISIBLE} GROUP BY 1"""
+
+FILES_IN_USE_BY_DAY = f"""
+WITH mentions AS (
+    SELECT unnest(added_files || removed_files) AS file_path, {utc_date("committed_at")} AS day, *
+    FROM ledger_commits
+), states AS (
+    SELECT commit_date, file_path,
+           arg_max(list_contains(added_files, file_path), (day, table_version)) AS at_end,
+           arg_max(list_contains(added_files, file_path), (day, table_version)) FILTER (day < commit_date) AS at_start
+    FROM (SELECT DISTINCT day AS commit_date FROM mentions) JOIN mentions ON day <= commit_date GROUP BY 1, 2
+)
+SELECT commit_date, count(*) FILTER (at_end AND at_start IS NOT TRUE) AS files_added,
+       count(*) FILTER (at_start AND NOT at_end) AS files_removed, count(*) FILTER (at_end) AS files_in_use
+FROM states GROUP BY 1"""

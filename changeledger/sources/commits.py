@@ -60,7 +60,7 @@ class Commit:
 class CommitLog:
     def __init__(self, spark: SparkSession, table_location: str):
         self._spark = spark
-        self._folder = f"{table_location}/{COMMITS_FOLDER}"
+        self.folder = f"{table_location}/{COMMITS_FOLDER}"
 
     def latest(self) -> Commit | None:
         """Versions count from 0 without gaps, so the last is found by bisection instead of a listing."""
@@ -80,10 +80,10 @@ class CommitLog:
             raise ConcurrentWriteError(f"{path} was written by someone else")
 
     def history(self) -> DataFrame:
-        return self._spark.read.schema(HISTORY_SCHEMA).json(f"{self._folder}/*.json")
+        return self._spark.read.schema(HISTORY_SCHEMA).json(f"{self.folder}/*.json")
 
     def _path(self, version: int) -> str:
-        return f"{self._folder}/{version:010d}.json"
+        return f"{self.folder}/{version:010d}.json"
 
     def _is_missing(self, version: int) -> bool:
         return not files.exists(self._spark, self._path(version))

@@ -1,12 +1,15 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 from pathlib import Path
 
 import pytest
 
+from changeledger.jobs.refresh import Locations
 from changeledger.operators.skew import ROWS_PER_SLICE_SETTING
 from changeledger.session import build_session, temporary_settings
+from changeledger.sources.commits import COMMITS_FOLDER, CommitLog
 from tests.awkward_tables import awkward_tables
 from tests.builders import write_tables
 
@@ -19,7 +22,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "changeledger-tests",
         {
-            "spark.master": "local[*]",
+            # A failed task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             # The plans are many and the rows few, so the optimizing compiler costs more than it gains.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
@@ -62,3 +66,25 @@ def empty_dir(tmp_path_factory) -> str:
 def tiny_slices(spark):
     with temporary_settings(spark, TINY_SLICES):
         yield
+
+
+@pytest.fixture
+def at(tmp_path) -> Locations:
+    return Locations.under(str(tmp_path))
+
+
+@pytest.fixture
+def fail_commits(monkeypatch):
+    """Arranges for the next commits to a table to fail, as if the job had stopped just before publishing."""
+    due = Counter()
+    add = CommitLog.add
+
+    def add_or_fail(log: CommitLog, commit) -> None:
+        for location in +due:
+            if log.folder.endswith(f"{location}/{COMMITS_FOLDER}"):
+                due[location] -= 1
+                raise OSError("stopped on purpose")
+        add(log, commit)
+
+    monkeypatch.setattr(CommitLog, "add", add_or_fail)
+    return lambda location, times=1: due.update({location: times})

@@ -57,8 +57,11 @@ EXPECTED = {
     quarantine.strict_merchant_gate: quarantine_sql.STRICT_VERDICTS,
     quarantine.quarantine_dedupe: quarantine_sql.COLLAPSED_QUARANTINE,
     quarantine.quarantine_replay: quarantine_sql.REPLAYED_LEDGER,
+    quarantine.quarantine_triage: quarantine_sql.QUARANTINE_STANDINGS,
     quarantine.ledger_blocked_by_rejects: quarantine_sql.BLOCKED_ROWS,
     quarantine.source_reconciliation: quarantine_sql.SOURCE_DISAGREEMENTS,
+    quarantine.source_checksums: quarantine_sql.DAILY_AGREEMENT,
+    quarantine.ledger_repair: quarantine_sql.REPAIRED_LEDGER,
     summary.gold_merchant_daily: summary_sql.DAILY_SUMMARY,
     summary.scheduled_refresh: summary_sql.SUMMARY_AFTER_MERGE,
     summary.broker_to_gold: summary_sql.SUMMARY_AFTER_LANDING_AND_MERGE,
@@ -74,6 +77,7 @@ EXPECTED = {
     upkeep.bronze_compaction: upkeep_sql.LOG_INVENTORY,
     upkeep.history_recent: upkeep_sql.LATEST_COMMITS,
     upkeep.vacuum_candidates: upkeep_sql.UNUSED_LEDGER_FILES,
+    upkeep.ledger_file_growth: upkeep_sql.FILES_IN_USE_BY_DAY,
     upkeep.small_file_report: upkeep_sql.SMALL_FILES_BY_FOLDER,
     staging.audit_not_null: staging_sql.NULL_COUNTS,
     staging.audit_primary_keys: staging_sql.KEY_CONFLICTS,
@@ -92,6 +96,8 @@ EXPECTED = {
     history.status_transitions: history_sql.TRANSITION_TIMES,
     history.rekey_lineage: history_sql.CURRENT_IDS,
     monitoring.feed_freshness: monitoring_sql.PARTITION_FRESHNESS,
+    monitoring.capture_latency: monitoring_sql.TIMES_PER_LEG,
+    monitoring.keys_across_partitions: monitoring_sql.KEYS_IN_SEVERAL_PARTITIONS,
     monitoring.offset_gaps: monitoring_sql.MISSING_OFFSETS,
     monitoring.change_chain_breaks: monitoring_sql.CHAIN_BREAKS,
     monitoring.late_change_report: monitoring_sql.DAILY_LATENESS,
@@ -106,6 +112,7 @@ EXPECTED = {
     finance.revenue_journal: finance_sql.JOURNAL_MOVEMENTS,
     finance.pending_aging: finance_sql.PENDING_BY_AGE,
     finance.double_charges: finance_sql.REPEATED_PAYMENTS,
+    finance.inactive_merchant_payments: finance_sql.PAYMENTS_WHILE_INACTIVE,
     finance.audit_sample: finance_sql.MONETARY_UNIT_SAMPLE,
 }
 
