@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import inspect
+import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from changeledger.jobs import ledger, maintenance, raw_log, refresh, serving, su
 from changeledger.plans.catalog import all_queries
 from changeledger.session import build_session
 from changeledger.sources.bucketed import TARGET_FILE_BYTES
+from changeledger.sources.lease import AlreadyRunningError
 from changeledger.sources.streams import file_stream, open_messages
 from changeledger.streaming.landing import start_landing, start_routing
 from changeledger.streaming.ledger import start_merging
@@ -29,14 +31,23 @@ _LOCATIONS = {
     "existing": "a ledger kept by other means",
     "destination": "where to write",
 }
+_PARAMETER_READERS = {
+    bool: json.loads,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    timedelta: lambda hours: timedelta(hours=float(hours)),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command == "list":
         _list_queries()
-    else:
+        return
+    try:
         args.run(build_session(f"changeledger {args.command}"), args)
+    except (refresh.FeedDownError, AlreadyRunningError) as refusal:
+        raise SystemExit(str(refusal)) from None
 
 
 def _land(spark: SparkSession, args: Namespace) -> None:
@@ -123,7 +134,20 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
-    _deliver(all_queries()[args.name](spark, args.data_dir), args)
+    query = all_queries()[args.name]
+    _deliver(query(spark, args.data_dir, **_read_parameters(query, args.set)), args)
+
+
+def _read_parameters(query: Callable, assignments: Sequence[str]) -> dict[str, object]:
+    """Reads each ``name=value`` in the type of that parameter's default."""
+    defaults = {p.name: p.default for p in inspect.signature(query).parameters.values() if p.default is not p.empty}
+    values = {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in defaults:
+            raise SystemExit(f"{query.__name__} has no parameter {name!r}, only {list(defaults)}")
+        kind = type(defaults[name])
+        values[name] = _PARAMETER_READERS.get(kind, kind)(text)
+    return values
 
 
 def _list_queries() -> None:
@@ -188,5 +212,6 @@ def _parser() -> ArgumentParser:
     query = command(_query, shares=[result])
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of the names that 'list' prints")
     query.add_argument("data_dir", help="a folder of <table>.parquet inputs")
+    query.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="ISO times; spans in hours")
     commands.add_parser("list", help="Name and describe the ready-made queries.")
     return parser

@@ -16,7 +16,7 @@ LOSSLESS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
-STRING_MARK = "s"
+STRING_MARK = " "
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 
 
@@ -46,8 +46,10 @@ def mark_strings(text: Column) -> Column:
     """Starts every string in a JSON text with ``STRING_MARK``, member names included.
 
     ``from_json`` reads ``"1"`` and ``1`` as the same text. Once marked, ``marked_type`` tells them apart.
+    The mark is white space, which does no harm after a closing quote, so only text with escapes needs a pattern.
     """
-    return F.regexp_replace(text, _STRING_LITERAL, f'"{STRING_MARK}$1"')
+    by_pattern = F.regexp_replace(text, _STRING_LITERAL, f'"{STRING_MARK}$1"')
+    return F.when(text.contains("\\"), by_pattern).otherwise(F.replace(text, F.lit('"'), F.lit(f'"{STRING_MARK}')))
 
 
 def unmark(marked: Column) -> Column:

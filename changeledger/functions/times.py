@@ -44,6 +44,11 @@ def instant(moment: datetime | None) -> Column:
     return F.timestamp_micros(F.lit(since_epoch // timedelta(microseconds=1)))
 
 
+def instant_of_ms(epoch_ms: Column | str) -> Column:
+    """Null for a number beyond any timestamp, such as nanoseconds sent by mistake, which would stop the job."""
+    return F.timestamp_micros(F.try_multiply(epoch_ms, F.lit(1000)))
+
+
 def utc_date_of_ms(epoch_ms: Column) -> Column:
     return F.date_from_unix_date(floor_div(epoch_ms, DAY_MS).try_cast("int"))
 

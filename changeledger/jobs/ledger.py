@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from changeledger.functions.times import instant
 from changeledger.jobs.merging import merge_into, move_to_archive
 from changeledger.jobs.quarantine import append_rejects
-from changeledger.operators.merge import NOT_OLDER, live_rows, merge_changes, pair_versions, with_keys
+from changeledger.operators.merge import NOT_OLDER, live_rows, merge_changes, pair_versions
 from changeledger.operators.quality import drop_superseded, judge, latest_valid, slim, valid_rows
 from changeledger.operators.reconcile import corrections, repair_statuses
 from changeledger.payments import (
@@ -68,6 +68,20 @@ def merge_log(spark: SparkSession, log: str, ledger: str, quarantine: str) -> Ta
     return table
 
 
+def merge_log_into_catalog(spark: SparkSession, log: str, table_name: str, quarantine: str) -> None:
+    """The same run for a ledger that is an existing catalog table, in a format that supports ``MERGE INTO``."""
+    judged, key = slim(judge(read_table(spark, log, RAW_LOG_SCHEMA))), TRANSACTIONS.key
+    with staged(drop_superseded(judged), "changes") as changes:
+        append_rejects(changes, quarantine)
+        spark.sql(
+            f"""MERGE INTO IDENTIFIER(:ledger) AS old USING {{changes}} AS new ON old.{key} = new.{key}
+                WHEN MATCHED AND {NOT_OLDER} THEN UPDATE SET *
+                WHEN NOT MATCHED THEN INSERT *""",
+            args={"ledger": table_name},
+            changes=valid_rows(changes).select(LEDGER_COLUMNS),
+        )
+
+
 def apply_changes(
     judged: DataFrame, ledger: Table, quarantine: str, guard: str = NOT_OLDER, tie_breakers: Sequence[str] = ()
 ) -> None:
@@ -85,8 +99,7 @@ def replacements_since(ledger: Table, version: int) -> DataFrame | None:
     merged = ledger.merged_since(version)
     if merged is None:
         return None
-    keys = ledger.layout.keys
-    return pair_versions(with_keys(ledger.at(version).read(), merged, keys), merged, keys, "left")
+    return pair_versions(ledger.at(version).read_keys(merged), merged, ledger.layout.keys, "left")
 
 
 def replay_quarantine(spark: SparkSession, quarantine: str, ledger: str) -> Table:

@@ -6,16 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from changeledger.functions.compare import is_true
-from changeledger.operators.merge import (
-    IGNORE,
-    INSERT,
-    NOT_OLDER,
-    UPDATE,
-    merge_action,
-    pair_versions,
-    with_keys,
-    without_keys,
-)
+from changeledger.operators.merge import IGNORE, INSERT, NOT_OLDER, UPDATE, merge_action, pair_versions, without_keys
 from changeledger.operators.upkeep import ROWS_INSERTED, ROWS_UPDATED, SOURCE_ROWS
 from changeledger.sources import files
 from changeledger.sources.bucketed import buckets_for
@@ -51,11 +42,10 @@ def merge_into(table: Table, changes: DataFrame, guard: str = NOT_OLDER) -> None
 
 def stored_rows(table: Table, changes: DataFrame) -> DataFrame:
     """The rows that ``changes`` have to beat: the table's, and for archived keys the archive's."""
-    keys, archive = table.layout.keys, _archive_of(table)
-    current = with_keys(table.read(), changes, keys)
+    current, archive = table.read_keys(changes), _archive_of(table)
     if archive is None:
         return current
-    return current.unionByName(without_keys(with_keys(archive.read(), changes, keys), current, keys))
+    return current.unionByName(without_keys(archive.read_keys(changes), current, table.layout.keys))
 
 
 def move_to_archive(table: Table, location: str, expired: Column) -> Table:
@@ -79,11 +69,9 @@ def release_from_archive(table: Table, changes: DataFrame) -> None:
     keys, archive = table.layout.keys, _archive_of(table)
     if archive is None:
         return
-    archived = archive.read()
-    in_both = with_keys(archived.select(keys), with_keys(table.read(), changes, keys), keys)
-    with staged(in_both, "revived") as revived:
+    with staged(table.read_keys(archive.read_keys(changes)).select(keys), "revived") as revived:
         if not revived.isEmpty():
-            archive.retain(without_keys(archived, revived, keys))
+            archive.retain(without_keys(archive.read(), revived, keys))
 
 
 def _archive_of(table: Table) -> Table | None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changeledger.functions.times import instant_of_ms
 from changeledger.operators.capture import DELETE
 from changeledger.operators.conform import conform
 from changeledger.operators.envelope import to_raw_log
@@ -62,7 +63,7 @@ def merchant_history(messages: DataFrame, prefix: str = TOPIC_PREFIX) -> DataFra
     """Each merchant's successive names, fees and statuses, with no gaps or overlaps."""
     changes = materialize(table_changes(messages, MERCHANTS, prefix), "merchant-changes")
     versions = version_history(changes, MERCHANTS.key, ["name", "fee_percentage", "status", "is_deleted"])
-    periods = {end: F.timestamp_millis(f"{end}_ms") for end in ("valid_from", "valid_to")}
+    periods = {end: instant_of_ms(f"{end}_ms") for end in ("valid_from", "valid_to")}
     return versions.withColumns(periods).drop("valid_from_ms", "valid_to_ms")
 
 

@@ -164,7 +164,7 @@ def daily_lateness(log: DataFrame, late_after_ms: int = REFRESH_SECONDS * 1000)
 def schema_drift(log: DataFrame, image_schema: StructType) -> DataFrame:
     """Every member name and JSON type seen in the raw after images, judged against the declared schema."""
     payload, after = f"{STRING_MARK}payload", f"{STRING_MARK}after"
-    fields = f"{payload}: struct<{after}: map<string, string>>"
+    fields = f"`{payload}`: struct<`{after}`: map<string, string>>"
     parsed = with_parsed_json(log, "message", mark_strings(F.col("raw_json")), fields)
     image = F.col("message")[payload][after]
     # Nearly all messages share a few shapes, so shapes are counted first and only then taken apart.

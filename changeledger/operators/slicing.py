@@ -21,6 +21,7 @@ from pyspark.sql.types import ArrayType
 from changeledger.functions.compare import same_fields
 from changeledger.functions.json_text import LOSSLESS, to_lossless_json
 from changeledger.operators.skew import key_hash_in, sample_for_slicing
+from changeledger.sources.scratch import materialize
 
 _slice_names = (f"_slice_{n}" for n in itertools.count())
 
@@ -136,9 +137,11 @@ class SlicedGroups:
         return rows.withColumns({n: m.within(m.value, _window(parts, self.order, m)) for n, m in measures.items()})
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
+        """Every scan reads the rows once more for its summaries, so they are stored when they are first cut."""
         if self.slice_column in rows.columns:
             return rows
-        return rows.withColumn(self.slice_column, F.coalesce(F.when(self._is_cut, self._cuts_passed()), F.lit(0)))
+        number = F.when(self._is_cut, self._cuts_passed()).otherwise(0)
+        return materialize(rows.withColumn(self.slice_column, number), "slices")
 
     def _cuts_passed(self) -> Column:
         """How many of the sorted cuts lie at or before a row, by binary search."""

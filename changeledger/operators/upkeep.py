@@ -80,6 +80,16 @@ def small_files_by_folder(listing: DataFrame, target_bytes: int) -> DataFrame:
     return folders.withColumn("files_after", F.col("file_count") - F.col("small_files") + packed)
 
 
+def log_inventory(log: DataFrame) -> DataFrame:
+    """What a raw log holds per day and topic partition. A compacted copy must give the same figures."""
+    return log.groupBy("ingest_date", "source_partition").agg(
+        F.count("*").alias("row_count"),
+        F.min("source_offset").alias("first_offset"),
+        F.max("source_offset").alias("last_offset"),
+        F.sum(F.coalesce(F.octet_length("raw_json"), F.lit(0))).alias("raw_bytes"),
+    )
+
+
 def folder_of(path: str) -> Column:
     """The path before its last slash, empty if it has none."""
     return F.regexp_extract(path, r"(?s)^(.*)/", 1)

@@ -1,4 +1,4 @@
-"""Compaction, purging and commit history."""
+"""The commit history, and what there is to compact and to purge."""
 
 from __future__ import annotations
 
@@ -7,44 +7,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeledger.jobs.ledger import open_ledger, read_ledger
-from changeledger.jobs.maintenance import latest_commits, maintain
-from changeledger.jobs.raw_log import compact_log
+from changeledger.jobs.maintenance import latest_commits
 from changeledger.operators.upkeep import daily_file_counts, small_files_by_folder, unused_files
 from changeledger.plans.period import LEDGER_CLOSED_AT
-from changeledger.sources import files
 from changeledger.sources.bucketed import TARGET_FILE_BYTES
 from changeledger.sources.inputs import input_path, read_input
-from changeledger.sources.scratch import scratch_folder
-from changeledger.sources.tables import read_table
-
-# The given tables are never changed, so compaction works on a copy whose files are this many times too small.
-_FRAGMENTS = 8
-
-
-def ledger_maintenance(spark: SparkSession, data_dir: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Compacts and purges a working copy of the ledger, and returns its rows, which are unchanged."""
-    working = open_ledger(spark, scratch_folder(spark, "ledger"))
-    working.replace(_in_small_files(spark, data_dir, "silver_ledger"), checked=False)
-    maintain(spark, working.location, retention=timedelta(0), target_bytes=target_bytes)
-    return read_ledger(spark, working.location)
-
-
-def bronze_compaction(spark: SparkSession, data_dir: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Compacts a working copy of the raw log, and takes stock of the result per day and topic partition."""
-    work = scratch_folder(spark, "log")
-    _in_small_files(spark, data_dir, "bronze_changes").write.parquet(f"{work}/landed", partitionBy="ingest_date")
-    compact_log(spark, f"{work}/landed", f"{work}/compacted", target_bytes)
-    return (
-        read_table(spark, f"{work}/compacted")
-        .groupBy("ingest_date", "source_partition")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min("source_offset").alias("first_offset"),
-            F.max("source_offset").alias("last_offset"),
-            F.sum(F.coalesce(F.octet_length("raw_json"), F.lit(0))).alias("raw_bytes"),
-        )
-    )
 
 
 def history_recent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +39,3 @@ def ledger_file_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def small_file_report(spark: SparkSession, data_dir: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """For each folder of the object store, how much compaction would gain."""
     return small_files_by_folder(read_input(spark, data_dir, "storage_files"), target_bytes)
-
-
-def _in_small_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    full_files = files.usage(spark, input_path(data_dir, name)) // TARGET_FILE_BYTES + 1
-    return read_input(spark, data_dir, name).repartition(_FRAGMENTS * full_files)

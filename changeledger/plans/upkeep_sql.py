@@ -2,11 +2,6 @@
 
 from changeledger.plans.common_sql import utc_date
 
-LOG_INVENTORY = """
-SELECT ingest_date, source_partition, count(*) AS row_count, min(source_offset) AS first_offset,
-       max(source_offset) AS last_offset, coalesce(sum(strlen(raw_json)), 0)::BIGINT AS raw_bytes
-FROM bronze_changes GROUP BY 1, 2"""
-
 LATEST_COMMITS = r"""
 SELECT table_version, committed_at, operation, operation_metrics,
        TRY_CAST(regexp_extract(metrics->>'numTargetRowsInserted', '^[+-]?\d+$') AS BIGINT) AS rows_inserted,

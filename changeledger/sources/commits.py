@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changeledger.sources import files
 
-COMMITS_FOLDER = "_commits"
+COMMITS_FOLDER = "commits"
 HISTORY_SCHEMA = (
     "table_version bigint, committed_at timestamp, operation string, operation_metrics string, "
     "added_files array<string>, removed_files array<string>"
@@ -80,7 +80,7 @@ class CommitLog:
             raise ConcurrentWriteError(f"{path} was written by someone else")
 
     def history(self) -> DataFrame:
-        return self._spark.read.schema(HISTORY_SCHEMA).json(f"{self.folder}/*.json")
+        return self._spark.read.schema(HISTORY_SCHEMA).json(self.folder)
 
     def _path(self, version: int) -> str:
         return f"{self.folder}/{version:010d}.json"

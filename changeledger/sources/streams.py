@@ -61,11 +61,11 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 def replay(spark: SparkSession, location: str, schema: StructType | str, batches: int) -> DataFrame:
     """A stored backlog as a stream of about ``batches`` micro-batches, in no particular order.
 
-    A file stream advances by whole files. A backlog that has too few is first dealt out over more.
+    A file stream advances by whole files, so a backlog that has too few is first copied into more.
     """
     backlog = spark.read.schema(schema).parquet(location)
-    file_count = len(backlog.inputFiles())
-    if file_count < batches:
-        location, file_count = scratch_folder(spark, "replay"), batches
-        backlog.repartition(batches).write.parquet(location)
-    return file_stream(spark, location, schema, maxFilesPerTrigger=math.ceil(file_count / batches))
+    if len(backlog.inputFiles()) < batches:
+        location = scratch_folder(spark, "replay")
+        backlog.write.option("maxRecordsPerFile", math.ceil(backlog.count() / batches)).parquet(location)
+        backlog = spark.read.schema(schema).parquet(location)
+    return file_stream(spark, location, schema, maxFilesPerTrigger=math.ceil(len(backlog.inputFiles()) / batches))

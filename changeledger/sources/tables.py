@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changeledger.operators.checks import CheckViolation, violation_counts
-from changeledger.operators.merge import latest_per_key, without_keys
+from changeledger.operators.merge import latest_per_key, with_keys, without_keys
 from changeledger.sources import files
 from changeledger.sources.bucketed import read_bucketed, write_bucketed
 from changeledger.sources.commits import COMMITS_FOLDER, Commit, CommitLog, Layout
@@ -90,6 +90,14 @@ class Table:
                 rows = rows.unionByName(self._combine(increments))
         return rows if with_version else rows.drop(WRITTEN_IN)
 
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose key ``wanted`` has. Only those are reconciled, however large the increments."""
+        keys, increments = self.layout.keys, self.folders[1:]
+        if not increments:
+            return with_keys(self.read(), wanted, keys)
+        versions = with_keys(self._scan_base().unionByName(self._scan(increments)), wanted, keys)
+        return latest_per_key(versions, keys, [WRITTEN_IN]).drop(WRITTEN_IN)
+
     def read_dates(self, dates: Iterable[str | None]) -> DataFrame:
         """The rows of some ISO dates, without so much as listing the folders of the others."""
         return self._scan(self._folders_of(dates)).drop(WRITTEN_IN)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changeledger import payments
 from changeledger.functions.numbers import money_sum, ratio
+from changeledger.functions.times import instant_of_ms
 from changeledger.operators.capture import CREATE
 from changeledger.operators.envelope import decode_messages, parse_envelope
 from changeledger.operators.quality import judge, valid_changes
@@ -55,7 +56,7 @@ def start_merchant_velocity(
     identity = ["transaction_id", "source_ts_ms", "merchant_id", "currency", "amount"]
     creates = valid_changes(log).filter((F.col("cdc_operation") == CREATE) & F.isnotnull("source_ts_ms"))
     once = drop_copies(creates.select(identity), identity)
-    windowed = once.withColumn("window_start", F.window(F.timestamp_millis("source_ts_ms"), length, slide)["start"])
+    windowed = once.withColumn("window_start", F.window(instant_of_ms("source_ts_ms"), length, slide)["start"])
     keys = ["merchant_id", "currency", "window_start"]
     windows = windowed.groupBy(keys).agg(
         F.count("*").alias("payments"),

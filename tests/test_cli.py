@@ -6,7 +6,7 @@ import pytest
 
 from changeledger import cli
 from changeledger.plans.catalog import all_queries
-from tests.builders import add_file, as_messages, change, frame, ledger_row
+from tests.builders import add_file, as_messages, change, frame, ledger_row, write_tables
 
 
 @pytest.fixture
@@ -62,3 +62,15 @@ def test_a_ready_made_query_can_be_written_out(spark, run, sample_dir, tmp_path)
 
 def test_every_ready_made_query_is_listed(run):
     assert [line.split()[0] for line in run("list").splitlines()] == list(all_queries())
+
+
+def test_a_querys_parameters_can_be_set(run, tmp_path):
+    data_dir = write_tables(tmp_path, silver_ledger=[ledger_row(status="PENDING")])
+    assert "OVER_30" in run("query", "pending_aging", data_dir, "--set", "reporting_date=2026-06-01")
+    with pytest.raises(SystemExit, match="reporting_date"):
+        run("query", "pending_aging", data_dir, "--set", "date=2026-06-01")
+
+
+def test_a_refused_refresh_ends_with_its_reason(run, tmp_path):
+    with pytest.raises(SystemExit, match="FAILED"):
+        run("refresh", tmp_path, "--connector-state", "FAILED")

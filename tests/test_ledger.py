@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import UnsupportedOperationException
 
 from changeledger.jobs.backlog import catch_up
 from changeledger.jobs.ledger import (
@@ -15,6 +16,7 @@ from changeledger.jobs.ledger import (
     archive_deleted,
     import_ledger,
     merge_log,
+    merge_log_into_catalog,
     open_ledger,
     read_ledger,
     reconstruct,
@@ -86,6 +88,14 @@ def test_a_merge_replaces_rows_that_are_not_newer_and_records_its_counts(spark,
     assert last["committed_at"] is not None
 
 
+def test_the_merge_into_a_catalog_table_resolves_and_is_then_left_to_its_format(spark, at):
+    frame(spark, "silver_ledger", [ledger_row()]).write.saveAsTable("plain_ledger", path=at.ledger)
+    add_file(at.raw_log, "bronze_changes", [change("u", 11), change("u", 12, amount=0.0)])
+    with pytest.raises(UnsupportedOperationException, match="MERGE INTO"):
+        merge_log_into_catalog(spark, at.raw_log, "plain_ledger", at.quarantine)
+    assert read_quarantine(spark, at.quarantine).count() == 1
+
+
 def test_a_reader_keeps_the_version_that_it_opened(spark, at, merge):
     merge(change("c", 1))
     opened = read_ledger(spark, at.ledger)

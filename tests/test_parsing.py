@@ -43,6 +43,13 @@ def test_a_member_of_the_wrong_type_spoils_nothing_else(spark):
     assert filled == {"transaction_id": "7", "currency": '{"a":[true]}'}
 
 
+def test_an_amount_that_is_no_json_number_is_null(spark):
+    amounts = ['""', '"NaN"', '"AYag"', "true", "[1]", '{"scale":2,"value":[1]}']
+    rows = land(spark, [f'{{"payload":{{"after":{{"amount":{amount},"status":"x"}},"op":"c"}}}}' for amount in amounts])
+    found = {(row["after_image"]["amount"], row["after_image"]["status"], row["cdc_operation"]) for row in rows}
+    assert found == {(None, "x", "c")}
+
+
 def test_a_bare_message_can_be_read_like_a_wrapped_one(spark):
     wrapped, bare = land(spark, [f'{{"payload":{BODY}}}', BODY], accept_bare=True)
     assert bare["after_image"] == wrapped["after_image"]

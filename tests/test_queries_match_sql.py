@@ -73,8 +73,6 @@ EXPECTED = {
     summary.gold_trailing_kpis: summary_sql.TRAILING_FIGURES,
     summary.top_merchants: summary_sql.LEADING_MERCHANTS,
     summary.daily_volume_outliers: summary_sql.OUTLYING_DAYS,
-    upkeep.ledger_maintenance: ledger_sql.WHOLE_LEDGER,
-    upkeep.bronze_compaction: upkeep_sql.LOG_INVENTORY,
     upkeep.history_recent: upkeep_sql.LATEST_COMMITS,
     upkeep.vacuum_candidates: upkeep_sql.UNUSED_LEDGER_FILES,
     upkeep.ledger_file_growth: upkeep_sql.FILES_IN_USE_BY_DAY,

@@ -134,6 +134,12 @@ def test_merchant_velocity(log, output, at, fail_commits):
     log.check(start, output, monitoring_sql.PAYMENTS_PER_SLIDING_HOUR, lambda: fail_commits(output))
 
 
+def test_a_time_beyond_any_calendar_does_not_stop_the_windows(spark, log, output, at):
+    add_file(log.source, "bronze_changes", [change("c", 1_775_000_000 * 10**9, "nanoseconds"), change("c", 0)])
+    log.drain(partial(start_merchant_velocity, location=output, checkpoint=at.state))
+    assert read_table(spark, output).count() == 4
+
+
 def test_pending_alerts(log, output, at, fail_commits):
     start = partial(start_pending_alerts, alerts=output, state=at.state)
     log.check(start, output, monitoring_sql.OVERDUE_TRANSACTIONS, lambda: fail_commits(output))

@@ -10,6 +10,7 @@ import pytest
 
 from changeledger.jobs.maintenance import compact, file_stats, latest_commits, maintain, purge
 from changeledger.jobs.raw_log import compact_log, reparse_log
+from changeledger.operators.upkeep import log_inventory
 from changeledger.session import temporary_settings
 from changeledger.sources import files, tables
 from changeledger.sources.commits import ConcurrentWriteError, Layout
@@ -129,6 +130,7 @@ def test_compacting_a_log_gives_each_day_a_task_and_a_file(spark, tmp_path, fail
     assert len(task_numbers) == 3
     assert compact_log(spark, log, compacted, since=day(2).date())[1].files == 3
     assert_same_rows(read_table(spark, compacted), changes)
+    assert set(by_key(log_inventory(read_table(spark, compacted)), "ingest_date", "row_count").values()) == {10}
 
 
 def test_reparsing_writes_a_wider_log_and_leaves_the_original(spark, tmp_path):
