@@ -11,7 +11,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from changeledger import payments
-from changeledger.jobs import ledger, maintenance, raw_log, refresh, serving, summary
+from changeledger.jobs import compaction, ledger, maintenance, raw_log, refresh, serving, summary
 from changeledger.plans.catalog import all_queries
 from changeledger.session import build_session
 from changeledger.sources.bucketed import TARGET_FILE_BYTES
@@ -116,7 +116,7 @@ def _maintain(spark: SparkSession, args: Namespace) -> None:
 
 def _compact_log(spark: SparkSession, args: Namespace) -> None:
     """Copy a raw log into few large files per day."""
-    before, after = raw_log.compact_log(spark, args.log, args.destination, args.target_bytes, args.since)
+    before, after = compaction.compact_log(spark, args.log, args.destination, args.target_bytes, args.since)
     print(f"{before} -> {after}")
 
 
@@ -206,7 +206,7 @@ def _parser() -> ArgumentParser:
     maintain = command(_maintain, shares=[table, packing])
     maintain.add_argument("--retention-hours", type=float, required=True, help="must outlast the slowest reader")
     compact_log = command(_compact_log, "log", "destination", shares=[packing])
-    compact_log.add_argument("--since", type=date.fromisoformat, help="the first landing day to copy")
+    compact_log.add_argument("--since", type=date.fromisoformat, default=date.min, help="the first landing day to copy")
     command(_history, shares=[table]).add_argument("--count", type=int, default=5)
     command(_sql, "root", shares=[result]).add_argument("statement")
     query = command(_query, shares=[result])

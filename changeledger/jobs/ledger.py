@@ -49,7 +49,7 @@ def import_ledger(spark: SparkSession, source: str, ledger: str, file_format: st
     table = open_ledger(spark, ledger)
     if not table.exists:
         rows = _without_position(read_table(spark, source, LEDGER_SCHEMA, file_format).select(LEDGER_COLUMNS))
-        table.replace(rows, buckets=buckets_for(spark, files.usage(spark, source)), checked=False)
+        table.replace(rows, buckets=buckets_for(spark, files.input_bytes(rows)), checked=False)
     return table
 
 

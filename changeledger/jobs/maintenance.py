@@ -3,31 +3,22 @@
 from __future__ import annotations
 
 import logging
-import math
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeledger.jobs.compaction import FileStats, compact
 from changeledger.operators.upkeep import folder_of, recent_commits, unused_files
 from changeledger.sources import files
-from changeledger.sources.bucketed import TARGET_FILE_BYTES, buckets_for
+from changeledger.sources.bucketed import TARGET_FILE_BYTES
 from changeledger.sources.commits import HISTORY_SCHEMA
-from changeledger.sources.tables import Table
+from changeledger.sources.tables import BEFORE_FOLDER, Table
 
 logger = logging.getLogger(__name__)
 
 
-class FileStats(NamedTuple):
-    files: int
-    size_bytes: int
-
-    def __str__(self) -> str:
-        return f"{self.files:,} files, {self.size_bytes:,} bytes"
-
-
 @dataclass(frozen=True)
 class MaintenanceReport:
     """The files in use before and after, and what became of the unused folders that were past retention."""
@@ -52,31 +43,6 @@ def maintain(
     return report
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> tuple[FileStats, FileStats]:
-    """Rewrites a table as files of about the target size, unless it has them; returns stats before and after.
-
-    A large table with keys is bucketed on the way, so that merges and readers need not shuffle it.
-    """
-    rows, before, layout = table.read(), file_stats(table), table.layout
-    wanted = math.ceil(before.size_bytes / target_bytes)
-    if layout.date_column:
-        is_compact = before.files <= wanted + len({folder.rpartition("/")[2] for folder in table.folders})
-    else:
-        is_compact = before.files <= math.ceil(2 * before.size_bytes / target_bytes) and len(table.folders) < 2
-    if is_compact:
-        return before, before
-
-    joinable = layout.keys and not layout.nullable_keys
-    buckets = buckets_for(table.spark, before.size_bytes, target_bytes) if joinable else None
-    if layout.date_column:
-        rows = rows.hint("rebalance", layout.date_column)
-    elif not buckets:
-        rows = rows.coalesce(wanted)
-    removed = {"numRemovedFiles": before.files, "numRemovedBytes": before.size_bytes}
-    table.replace(rows, operation="OPTIMIZE", buckets=buckets, checked=False, metrics=lambda: removed)
-    return before, file_stats(table)
-
-
 def purge(table: Table, retention: timedelta) -> tuple[list[str], list[str]]:
     """Deletes the ``unused_folders`` that this run wrote. Returns those, and the others.
 
@@ -97,26 +63,18 @@ def purge(table: Table, retention: timedelta) -> tuple[list[str], list[str]]:
 
 def unused_folders(table: Table, retention: timedelta) -> DataFrame:
     """The table's data folders that its current version doesn't use and that are past retention."""
-    relative = F.regexp_extract(folder_of("file_path"), r"^.*/(data/written_in=.*)$", 1)
+    relative = F.regexp_replace(folder_of("file_path"), BEFORE_FOLDER, "")
     listing = (
         files.list_data_files(table.spark, [table.path()])
+        .filter(F.col("file_path").rlike(BEFORE_FOLDER))
         .groupBy(relative.alias("file_path"))
         .agg(F.sum("size_bytes").alias("size_bytes"), F.max("modified_at").alias("modified_at"))
-        .filter("file_path != ''")
     )
     return unused_files(listing, table.history(), datetime.now(UTC) - retention)
 
 
-def file_stats(table: Table) -> FileStats:
-    """The data files that the current version uses."""
-    if not table.folders:
-        return FileStats(0, 0)
-    listing = files.list_data_files(table.spark, [table.path(folder) for folder in table.folders])
-    return FileStats(*listing.agg(F.count("*"), F.sum("size_bytes")).first())
-
-
 def latest_commits(spark: SparkSession, location: str, count: int = 5) -> DataFrame:
     """The newest commits of a published table, or of a history that was exported to Parquet."""
     table = Table(spark, location)
-    history = table.history() if table.exists else spark.read.schema(HISTORY_SCHEMA).parquet(location)
+    history = table.history(count) if table.exists else spark.read.schema(HISTORY_SCHEMA).parquet(location)
     return recent_commits(history, count)

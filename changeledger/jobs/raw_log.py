@@ -2,31 +2,18 @@
 
 from __future__ import annotations
 
-import logging
-import math
-from datetime import date
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from changeledger.jobs.maintenance import FileStats, file_stats
 from changeledger.operators.conform import image_field
 from changeledger.operators.envelope import after_image_digest, parse_envelope
 from changeledger.payments import RAW_LOG_SCHEMA, TRANSACTIONS
-from changeledger.session import temporary_settings
-from changeledger.sources import files
-from changeledger.sources.bucketed import TARGET_FILE_BYTES
 from changeledger.sources.commits import Layout
 from changeledger.sources.tables import Table, read_table
 
-logger = logging.getLogger(__name__)
-
 RAW_LOG_LAYOUT = Layout(date_column="ingest_date")
 
-_DAYS_PER_COMMIT = 64
-
 
 def verify_log(spark: SparkSession, log: str, preview_rows: int = 20) -> DataFrame:
     """Prints the log's stored schema and a few rows, and returns the main after-image fields of all rows."""
@@ -49,38 +36,3 @@ def reparse_log(spark: SparkSession, log: str, destination: str, added_fields: s
     table = Table(spark, destination, RAW_LOG_LAYOUT)
     table.replace(reparsed.drop("had_id"))
     return table
-
-
-def compact_log(
-    spark: SparkSession,
-    log: str,
-    destination: str,
-    target_bytes: int = TARGET_FILE_BYTES,
-    since: date | None = None,
-) -> tuple[FileStats, FileStats]:
-    """Copies a log's days, all or those from ``since``, into files of about the target size.
-
-    Each task packs several small files of one day into one, so nothing is shuffled and no day gains files.
-    Returns the stats of the files read and of the whole compacted log.
-    """
-    day = F.col("ingest_date")
-    folder_date = F.regexp_extract("file_path", r"/ingest_date=([^/]+)/[^/]+$", 1).try_cast("date")
-    listing = files.list_data_files(spark, [log]).withColumn("ingest_date", folder_date)
-    per_day = listing.filter(day >= since if since else day.isNotNull()).groupBy(day)
-    days = per_day.agg(F.count("*").alias("files"), F.sum("size_bytes").alias("size_bytes")).collect()
-
-    rows, table = spark.read.schema(RAW_LOG_SCHEMA).parquet(log), Table(spark, destination, RAW_LOG_LAYOUT)
-    for start in range(0, len(days), _DAYS_PER_COMMIT):
-        step = days[start : start + _DAYS_PER_COMMIT]
-        packed = [
-            rows.filter(day == d.ingest_date).coalesce(min(d.files, math.ceil(d.size_bytes / target_bytes)))
-            for d in step
-        ]
-        # Spark would otherwise fuse a union of one-partition days into one partition, and so one task.
-        with temporary_settings(spark, {"spark.sql.unionOutputPartitioning": False}):
-            table.replace_dates(reduce(DataFrame.union, packed), [d.ingest_date.isoformat() for d in step])
-    table.declare(RAW_LOG_SCHEMA)
-
-    before, after = FileStats(sum(d.files for d in days), sum(d.size_bytes for d in days)), file_stats(table)
-    logger.info("Compacted %s from %s to %s", log, before, after)
-    return before, after

@@ -26,7 +26,7 @@ def rebuild_summary(spark: SparkSession, ledger: str, summary: str) -> Table:
     """Replaces the whole summary by that of the ledger, so dates that have emptied disappear."""
     source, table = open_ledger(spark, ledger), Table(spark, summary, SUMMARY_LAYOUT)
     rows = source.read() if source.exists else read_ledger(spark, ledger)
-    table.replace(_by_date(merchant_daily_summary(rows), ledger), marks=_reflecting(source))
+    table.replace(_by_date(merchant_daily_summary(rows)), marks=_reflecting(source))
     return table
 
 
@@ -49,18 +49,17 @@ def refresh_summary(spark: SparkSession, ledger: str, summary: str) -> Table:
     with staged(summary_delta(replaced), "delta") as delta:
         dates = [row[0] for row in delta.select(F.col("transaction_date").cast("string")).distinct().collect()]
         restated = apply_delta(table.read_dates(dates), delta)
-        table.replace_dates(_by_date(restated, ledger), dates, marks=_reflecting(source))
+        table.replace_dates(_by_date(restated), dates, marks=_reflecting(source))
     return table
 
 
-def _by_date(rows: DataFrame, ledger: str) -> DataFrame:
+def _by_date(rows: DataFrame) -> DataFrame:
     """Gathers each date's rows for few files, while letting Spark split a date too large for one task.
 
     Spark would leave all of a small summary's files to a single task, so those are dealt out by hand.
     """
-    spark = rows.sparkSession
-    if files.usage(spark, ledger) <= TARGET_FILE_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism, "transaction_date")
+    if files.input_bytes(rows) <= TARGET_FILE_BYTES:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "transaction_date")
     return rows.hint("rebalance", "transaction_date")
 
 

@@ -167,20 +167,19 @@ def schema_drift(log: DataFrame, image_schema: StructType) -> DataFrame:
     fields = f"`{payload}`: struct<`{after}`: map<string, string>>"
     parsed = with_parsed_json(log, "message", mark_strings(F.col("raw_json")), fields)
     image = F.col("message")[payload][after]
-    # Nearly all messages share a few shapes, so shapes are counted first and only then taken apart.
-    shapes = parsed.groupBy(
-        F.reverse(F.map_keys(image)).alias("names"),
-        F.reverse(F.transform(F.map_values(image), marked_type)).alias("types"),
-        "ingest_date",
-    ).count()
-    members = shapes.select("*", F.posexplode("names").alias("place", "name"))
-    last_of_name = members.filter(F.array_position("names", F.col("name")) == F.col("place") + 1)
-    seen = last_of_name.groupBy(
-        unmark(F.col("name")).alias("field_name"), F.get("types", "place").alias("json_type")
-    ).agg(
-        F.sum("count").alias("messages"),
-        F.min("ingest_date").alias("first_seen"),
-        F.max("ingest_date").alias("last_seen"),
+    last_first = parsed.select(
+        F.reverse(F.map_keys(image)).alias("names"), F.reverse(F.map_values(image)).alias("values"), "ingest_date"
+    )
+    members = last_first.select("names", "ingest_date", F.posexplode("values").alias("place", "value"))
+    name = F.get("names", "place")
+    seen = (
+        members.filter(F.array_position("names", name) == F.col("place") + 1)
+        .groupBy(unmark(name).alias("field_name"), marked_type(F.col("value")).alias("json_type"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("ingest_date").alias("first_seen"),
+            F.max("ingest_date").alias("last_seen"),
+        )
     )
     numeric = [field.name for field in image_schema if isinstance(field.dataType, NumericType)]
     declared_type = F.when(F.col("field_name").isin(numeric), "number").otherwise("string")

@@ -10,33 +10,44 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changeledger.sources.files import input_bytes
+
 ROWS_PER_SLICE_SETTING = "spark.changeledger.rowsPerSlice"
 
+_MIN_BYTES_TO_COUNT = 4 * 1024 * 1024
 _MIN_ROWS_PER_SLICE = 50_000
-_MAX_ROWS_PER_SLICE = 2_000_000
+_MAX_ROWS_PER_KEY = 8_000_000
 _SAMPLES_PER_SLICE = 20
 # Bounds all that is collected or broadcast about hot keys, however large the table. Slices grow instead.
 _MAX_SLICES = 20_000
 
 
 class Sample(NamedTuple):
-    """Sampled ``rows``, ``per_slice`` of which stand for as many rows as one task should get."""
+    """Sampled ``rows``. A key with more than ``hot_above`` of them is hot, and ``per_slice`` stand for a slice."""
 
     rows: DataFrame
     per_slice: int
+    hot_above: int
 
 
 def sample_for_slicing(rows: DataFrame) -> Sample | None:
-    """Counts the rows and samples them, unless all of them together make no more than one slice."""
+    """Counts the rows and samples them, unless they are too few for any key to be hot."""
+    spark = rows.sparkSession
+    chosen = spark.conf.get(ROWS_PER_SLICE_SETTING, None)
+    if not chosen and input_bytes(rows) < _MIN_BYTES_TO_COUNT:
+        return None
     total = rows.count()
-    rows_per_slice = _rows_per_slice(rows.sparkSession, total)
-    if total <= rows_per_slice:
+    # A key with less than one core's share of the work holds nothing up, and splitting it would only cost time.
+    core_share = min(total // spark.sparkContext.defaultParallelism, _MAX_ROWS_PER_KEY)
+    slice_rows = max(int(chosen or max(core_share // 4, _MIN_ROWS_PER_SLICE)), total // _MAX_SLICES)
+    hot_rows = slice_rows if chosen else max(core_share, slice_rows)
+    if total <= hot_rows:
         return None
-    per_slice = min(_SAMPLES_PER_SLICE, rows_per_slice)
-    return Sample(rows.sample(per_slice / rows_per_slice, seed=0), per_slice)
+    per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
+    return Sample(rows.sample(per_slice / slice_rows, seed=0), per_slice, per_slice * hot_rows // slice_rows)
 
 
 def lookup(
@@ -70,16 +81,9 @@ def _salts_per_key(profile: DataFrame, keys: Sequence[str]) -> Column | None:
     sample = sample_for_slicing(profile.select(F.xxhash64(*keys).alias("key_hash")))
     if sample is None:
         return None
-    hot = sample.rows.groupBy("key_hash").count().filter(F.col("count") > sample.per_slice)
+    hot = sample.rows.groupBy("key_hash").count().filter(F.col("count") > sample.hot_above)
     by_salts = defaultdict(list)
     for key_hash, count in hot.collect():
         by_salts[2 ** (count // sample.per_slice).bit_length()].append(key_hash)
     cases = [F.when(key_hash_in(keys, hashes), salts) for salts, hashes in sorted(by_salts.items())]
     return F.coalesce(*cases, F.lit(1)) if cases else None
-
-
-def _rows_per_slice(spark: SparkSession, total: int) -> int:
-    """A quarter of a task's fair share within fixed limits, unless the session says otherwise."""
-    fair_share = total // int(spark.conf.get("spark.sql.shuffle.partitions"))
-    default = min(max(fair_share // 4, _MIN_ROWS_PER_SLICE), _MAX_ROWS_PER_SLICE)
-    return max(int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(default))), total // _MAX_SLICES)

@@ -163,6 +163,9 @@ def _sample_cuts(points: DataFrame) -> list[tuple[int, str]]:
     sample = sample_for_slicing(points)
     if sample is None:
         return []
-    earlier = F.row_number().over(Window.partitionBy("point.key_hash").orderBy("point")) - 1
-    cuts = sample.rows.withColumn("earlier", earlier).filter(f"earlier > 0 AND earlier % {sample.per_slice} = 0")
+    group = Window.partitionBy("point.key_hash")
+    earlier = F.row_number().over(group.orderBy("point")) - 1
+    starts_slice = (earlier > 0) & (F.pmod(earlier, sample.per_slice) == 0)
+    is_hot = F.count("*").over(group) > sample.hot_above
+    cuts = sample.rows.withColumn("is_cut", is_hot & starts_slice).filter("is_cut")
     return cuts.select("point.key_hash", to_lossless_json(F.col("point"))).collect()

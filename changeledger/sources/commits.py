@@ -79,8 +79,9 @@ class CommitLog:
         if not files.create_text(self._spark, path, json.dumps(asdict(commit))):
             raise ConcurrentWriteError(f"{path} was written by someone else")
 
-    def history(self) -> DataFrame:
-        return self._spark.read.schema(HISTORY_SCHEMA).json(self.folder)
+    def history(self, versions: range | None = None) -> DataFrame:
+        paths = [self.folder] if versions is None else [self._path(version) for version in versions]
+        return self._spark.read.schema(HISTORY_SCHEMA).json(paths)
 
     def _path(self, version: int) -> str:
         return f"{self.folder}/{version:010d}.json"

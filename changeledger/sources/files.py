@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import uuid
 from contextlib import closing
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,9 +51,9 @@ def usage(spark: SparkSession, location: str) -> int:
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """The bytes in the folders that ``rows`` are read from."""
-    folders = {unquote(uri).rpartition("/")[0] for uri in rows.inputFiles()}
-    return sum(usage(rows.sparkSession, folder) for folder in folders)
+    """The size of the files that ``rows`` are computed from, as Spark found it when it listed them."""
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(scans.apply(n).stats().sizeInBytes()) for n in range(scans.size()))
 
 
 def modified_at(spark: SparkSession, location: str) -> float:

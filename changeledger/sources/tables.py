@@ -10,6 +10,7 @@ that it changes, and compaction folds the increments back into the base.
 from __future__ import annotations
 
 import copy
+import math
 from collections.abc import Callable, Iterable, Mapping
 from datetime import UTC, datetime
 from typing import Any
@@ -21,11 +22,13 @@ from pyspark.sql.types import StructType
 from changeledger.operators.checks import CheckViolation, violation_counts
 from changeledger.operators.merge import latest_per_key, with_keys, without_keys
 from changeledger.sources import files
-from changeledger.sources.bucketed import read_bucketed, write_bucketed
+from changeledger.sources.bucketed import TARGET_FILE_BYTES, read_bucketed, write_bucketed
 from changeledger.sources.commits import COMMITS_FOLDER, Commit, CommitLog, Layout
 
 WRITTEN_IN = "written_in"
 MAX_FOLDERS = 16
+# Matches the table's location in a full path, which leaves the folder as commits name it.
+BEFORE_FOLDER = rf"^.*/(?=data/{WRITTEN_IN}=)"
 
 _DATA_FOLDER = "data"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -74,8 +77,9 @@ class Table:
         earlier._commit = self._log.get(version)
         return earlier
 
-    def history(self) -> DataFrame:
-        return self._log.history()
+    def history(self, last: int | None = None) -> DataFrame:
+        """One row per commit, for all of them or only the ``last`` few."""
+        return self._log.history(range(self.version + 1)[-last:] if last else None)
 
     def read(self, with_version: bool = False) -> DataFrame:
         """The rows; ``with_version`` adds ``written_in``, the version that wrote each row's file."""
@@ -144,17 +148,27 @@ class Table:
         With no rows, marks or metrics there is nothing to record, and no version is made.
         """
         if len(self.folders) >= MAX_FOLDERS and not self.layout.date_column:
-            self._fold_small_increments()
+            self.fold_increments(self._first_outweighed())
         operation = "MERGE" if self.layout.keys else "APPEND"
         self._extend(self.folders, rows, operation, marks, metrics)
 
     def replace_dates(
-        self, rows: DataFrame, dates: Iterable[str | None], *, marks: Mapping[str, Any] | None = None
+        self,
+        rows: DataFrame,
+        dates: Iterable[str | None],
+        *,
+        operation: str = "REPLACE DATES",
+        marks: Mapping[str, Any] | None = None,
     ) -> None:
         """Makes ``rows`` the content of the given ISO dates. The folders of other dates are not touched."""
         replaced = set(self._folders_of(dates))
-        kept = [folder for folder in self.folders if folder not in replaced]
-        self._extend(kept, rows, "REPLACE DATES", marks, dict)
+        self._extend([folder for folder in self.folders if folder not in replaced], rows, operation, marks, dict)
+
+    def fold_increments(self, start: int = 1, target_bytes: int = TARGET_FILE_BYTES, metrics: Metrics = dict) -> None:
+        """Rewrites the folders from number ``start`` on as one, leaving the base alone."""
+        rows = self._combine(self.folders[start:]).drop(WRITTEN_IN)
+        packed = rows.coalesce(math.ceil(files.input_bytes(rows) / target_bytes))
+        self._extend(self.folders[:start], packed, "OPTIMIZE", None, metrics)
 
     @property
     def _schema(self) -> StructType:
@@ -165,8 +179,8 @@ class Table:
         return self._commit.buckets if self._commit else None
 
     def _folders_of(self, dates: Iterable[str | None]) -> list[str]:
-        names = {f"{self.layout.date_column}={date or _NULL_PARTITION}" for date in dates}
-        return [folder for folder in self.folders if folder.rpartition("/")[2] in names]
+        wanted = set(dates)
+        return [folder for folder in self.folders if date_of(folder) in wanted]
 
     def _scan(self, folders: list[str]) -> DataFrame:
         schema = self._schema.add(WRITTEN_IN, "long")
@@ -188,12 +202,10 @@ class Table:
         overlapping = self.layout.keys and len(increments) > 1
         return latest_per_key(rows, self.layout.keys, [WRITTEN_IN]) if overlapping else rows
 
-    def _fold_small_increments(self) -> None:
-        """Keeps the list of folders short. One is rewritten only once those after it outweigh it."""
+    def _first_outweighed(self) -> int:
+        """An increment is rewritten only once those after it outweigh it, so no row is rewritten often."""
         sizes = [files.usage(self.spark, self.path(folder)) for folder in self.folders[1:]]
-        start = 1 + next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), len(sizes) - 2)
-        rows = self._combine(self.folders[start:]).drop(WRITTEN_IN).hint("rebalance")
-        self._extend(self.folders[:start], rows, "OPTIMIZE", None, dict)
+        return 1 + next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), len(sizes) - 2)
 
     def _extend(
         self, kept: list[str], rows: DataFrame, operation: str, marks: Mapping | None, metrics: Metrics
@@ -265,6 +277,12 @@ class Table:
         self._commit = commit
 
 
+def date_of(folder: str) -> str | None:
+    """The ISO date that a partition folder stands for."""
+    value = folder.rpartition("=")[2]
+    return None if value == _NULL_PARTITION else value
+
+
 def empty_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in _as_struct(schema)]
     return spark.range(0).select(nulls).limit(0)

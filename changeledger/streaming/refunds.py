@@ -43,8 +43,13 @@ def start_refund_matching(
         seen = Table(spark, f"{state}/seen")
         seen.declare(batch.schema)
         with staged(batch.groupBy(_EVENT).agg(greatest), "arrived") as arrived:
+            first_ms, last_ms = arrived.agg(F.min("source_ts_ms"), F.max("source_ts_ms")).first()
+            if first_ms is None:
+                return
+            # Parquet's statistics skip the files of events that are too far away to pair with any of these.
+            in_reach = seen.read().filter(f"source_ts_ms BETWEEN {first_ms - within_ms} AND {last_ms + within_ms}")
             mentioned = arrived.select("transaction_id").distinct()
-            earlier = lookup(seen.read(), mentioned, ["transaction_id"], ["source_ts_ms"], "left_semi")
+            earlier = lookup(in_reach, mentioned, ["transaction_id"], ["source_ts_ms"], "left_semi")
             both = arrived.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
             with staged(both.groupBy(_EVENT).agg(greatest, F.max("is_new").alias("is_new")), "events") as events:
                 Table(spark, pairs).append(new_pairs(events, within_ms))

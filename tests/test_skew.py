@@ -85,6 +85,12 @@ def test_without_hot_keys_the_plans_are_the_plain_ones(spark):
     assert plan_of(scanned).count("Exchange") == 1
 
 
+@pytest.mark.parametrize(("hot_percent", "is_salted"), [(10, False), (40, True)])
+def test_by_default_a_key_is_split_only_beyond_one_cores_share(spark, hot_percent, is_salted):
+    rows = spark.range(1_000_000).selectExpr(f"if(id % 100 < {hot_percent}, -1, id) AS key", "id AS place")
+    assert ("_salt" in plan_of(lookup(rows, rows.select("key"), ["key"], ["place"]))) == is_salted
+
+
 def test_percentiles_are_exact(rows):
     known = rows.dropna(subset="value")
     found = ranked_values(known, ["key"], "value").groupBy("key").agg(percentile("value", 75).alias("p75"))

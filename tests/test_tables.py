@@ -8,8 +8,9 @@ from random import Random
 
 import pytest
 
-from changeledger.jobs.maintenance import compact, file_stats, latest_commits, maintain, purge
-from changeledger.jobs.raw_log import compact_log, reparse_log
+from changeledger.jobs.compaction import compact, compact_log, file_stats
+from changeledger.jobs.maintenance import latest_commits, maintain, purge
+from changeledger.jobs.raw_log import reparse_log
 from changeledger.operators.upkeep import log_inventory
 from changeledger.session import temporary_settings
 from changeledger.sources import files, tables
@@ -85,6 +86,27 @@ def test_maintenance_packs_and_purges_without_changing_a_row(spark, tmp_path, fa
     assert [commit["operation"] for commit in records(latest_commits(spark, location, 2))] == ["OPTIMIZE", "MERGE"]
 
 
+def test_compaction_leaves_a_packed_base_alone_while_the_increments_are_small(spark, tmp_path):
+    table = Table(spark, str(tmp_path), KEYED)
+    table.append(numbered(spark, 0, 50_000))
+    (base,) = table.folders
+    for value in (1, 2):
+        table.append(numbered(spark, 0, 10 // value, value, parts=2))
+    assert [stats.files for stats in compact(table)] == [5, 2]
+    assert table.folders[0] == base
+    assert by_key(table.read().groupBy("value").count(), "value", "count") == {0: 49_990, 1: 5, 2: 5}
+
+
+def test_compaction_rewrites_only_the_dates_that_have_small_files(spark, tmp_path):
+    table = Table(spark, str(tmp_path), Layout(date_column="day"))
+    for day_of_rows, parts in (("'2026-04-01'", 1), ("'2026-04-02'", 3), ("NULL", 1), ("NULL", 1)):
+        table.append(numbered(spark, 0, 6, parts=parts).selectExpr("id", f"date({day_of_rows}) AS day"))
+    rows, packed = table.read().toArrow(), table.folders[0]
+    assert [stats.files for stats in compact(table)] == [6, 3]
+    assert packed in table.folders
+    assert_same_rows(table.read(), rows)
+
+
 def test_what_an_earlier_run_wrote_is_listed_but_never_deleted(spark, tmp_path, monkeypatch):
     table = Table(spark, str(tmp_path))
     table.replace(numbered(spark, 0, 5))
@@ -105,6 +127,9 @@ def test_a_large_table_is_bucketed_so_that_reading_it_shuffles_only_the_incremen
     plan = plan_of(table.read(), "formatted")
     assert "Bucketed: true" in plan and plan.count("Arguments: hashpartitioning") == 1
     assert by_key(table.read(), "id", "value") == {n: int(n >= 995) for n in range(1005)}
+    looked_up = table.read_keys(numbered(spark, 994, 996, parts=2))
+    assert "Bucketed: true" in plan_of(looked_up, "formatted")
+    assert by_key(looked_up, "id", "value") == {994: 0, 995: 1}
 
 
 def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
