@@ -54,7 +54,7 @@ def _land(spark: SparkSession, args: Namespace) -> None:
     """Land a table's change topic in an append-only raw log."""
     spec = next(spec for spec in payments.CAPTURED_TABLES if spec.name == args.table)
     topic = spec.topic(args.prefix)
-    messages = open_messages(spark, args.source, [topic])
+    messages = open_messages(spark, args.source, [topic], **dict(args.option))
     start_landing(
         messages, args.log, args.checkpoint, topic=topic, spec=spec, accept_bare=args.accept_bare, drain=args.drain
     ).awaitTermination()
@@ -62,7 +62,8 @@ def _land(spark: SparkSession, args: Namespace) -> None:
 
 def _route(spark: SparkSession, args: Namespace) -> None:
     """Split a mixed message stream into one folder per captured table."""
-    messages = open_messages(spark, args.source, [f"{args.prefix}.{table}" for table in args.tables])
+    topics = [f"{args.prefix}.{table}" for table in args.tables]
+    messages = open_messages(spark, args.source, topics, **dict(args.option))
     query = start_routing(messages, args.prefix, args.tables, args.destination, args.checkpoint, drain=args.drain)
     query.awaitTermination()
 
@@ -79,12 +80,15 @@ def _import_ledger(spark: SparkSession, args: Namespace) -> None:
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Quarantine a whole raw log's invalid changes and merge the rest into the ledger."""
-    _print_last_commit(spark, ledger.merge_log(spark, args.log, args.ledger, args.quarantine).location)
+    if args.catalog:
+        ledger.merge_log_into_catalog(spark, args.log, args.ledger, args.quarantine)
+    else:
+        _print_last_commit(spark, ledger.merge_log(spark, args.log, args.ledger, args.quarantine).location)
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Keep the quarantine and the ledger current from the raw log, as a stream."""
-    log = file_stream(spark, args.log, payments.RAW_LOG_SCHEMA)
+    log = file_stream(spark, args.log, payments.RAW_LOG_SCHEMA, **dict(args.option))
     start_merging([log], args.ledger, args.quarantine, args.checkpoint, drain=args.drain).awaitTermination()
 
 
@@ -138,11 +142,11 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     _deliver(query(spark, args.data_dir, **_read_parameters(query, args.set)), args)
 
 
-def _read_parameters(query: Callable, assignments: Sequence[str]) -> dict[str, object]:
-    """Reads each ``name=value`` in the type of that parameter's default."""
+def _read_parameters(query: Callable, assignments: Sequence[tuple[str, str]]) -> dict[str, object]:
+    """Reads each value in the type of its parameter's default."""
     defaults = {p.name: p.default for p in inspect.signature(query).parameters.values() if p.default is not p.empty}
     values = {}
-    for name, _, text in (assignment.partition("=") for assignment in assignments):
+    for name, text in assignments:
         if name not in defaults:
             raise SystemExit(f"{query.__name__} has no parameter {name!r}, only {list(defaults)}")
         kind = type(defaults[name])
@@ -166,6 +170,11 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
         rows.show(args.rows, truncate=False)
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="changeledger", description="From a payments change feed to daily merchant figures.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
@@ -178,9 +187,11 @@ def _parser() -> ArgumentParser:
             added.add_argument(location, help=_LOCATIONS[location])
         return added
 
+    assignments = {"action": "append", "default": [], "type": _assignment, "metavar": "NAME=VALUE"}
     topics, stream, packing, table, result = (ArgumentParser(add_help=False) for _ in range(5))
     topics.add_argument("--prefix", default=payments.TOPIC_PREFIX, help="topics are named <prefix>.<table>")
     stream.add_argument("--drain", action="store_true", help="stop once the input that is there has been processed")
+    stream.add_argument("--option", **assignments, help="passed to Spark's source, such as maxOffsetsPerTrigger")
     packing.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="the file size to aim for")
     table.add_argument("table", help="the ledger, or any other table that these jobs keep")
     result.add_argument("--output", help="write all rows to this new location instead of printing some")
@@ -196,7 +207,8 @@ def _parser() -> ArgumentParser:
     command(_verify, "log")
     import_ledger = command(_import_ledger, "existing", "ledger")
     import_ledger.add_argument("--format", default="parquet", help="any format that the session can read")
-    command(_merge, "log", "ledger", "quarantine")
+    merge = command(_merge, "log", "ledger", "quarantine")
+    merge.add_argument("--catalog", action="store_true", help="the ledger is a catalog table that supports MERGE INTO")
     command(_follow, "log", "ledger", "quarantine", "checkpoint", shares=[stream])
     summarise = command(_summarise, "ledger", "summary")
     summarise.add_argument("--rebuild", action="store_true", help="rewrite every date, not just those merged into")
@@ -212,6 +224,6 @@ def _parser() -> ArgumentParser:
     query = command(_query, shares=[result])
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of the names that 'list' prints")
     query.add_argument("data_dir", help="a folder of <table>.parquet inputs")
-    query.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="ISO times; spans in hours")
+    query.add_argument("--set", **assignments, help="a parameter of the query; times in ISO 8601, spans in hours")
     commands.add_parser("list", help="Name and describe the ready-made queries.")
     return parser

@@ -89,9 +89,10 @@ def _pack_folders(table: Table, folders: list[FileStats], target_bytes: int) ->
     def removing(stats: FileStats) -> Metrics:
         return lambda: {"numRemovedFiles": stats.files, "numRemovedBytes": stats.size_bytes}
 
-    if not base.is_packed(target_bytes) or increments.size_bytes > _MAX_INCREMENT_SHARE * base.size_bytes:
-        joinable = table.layout.keys and not table.layout.nullable_keys
-        buckets = buckets_for(table.spark, everything.size_bytes, target_bytes) if joinable else None
+    joinable = table.layout.keys and not table.layout.nullable_keys
+    buckets = buckets_for(table.spark, everything.size_bytes, target_bytes) if joinable else None
+    outgrown = increments.size_bytes > _MAX_INCREMENT_SHARE * base.size_bytes
+    if outgrown or not base.is_packed(target_bytes) or (buckets and not table.buckets):
         rows = table.read() if buckets else table.read().coalesce(everything.files_needed(target_bytes))
         table.replace(rows, operation="OPTIMIZE", buckets=buckets, checked=False, metrics=removing(everything))
     elif len(folders) > 2 or not increments.is_packed(target_bytes):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changeledger.functions.compare import is_true
 from changeledger.functions.times import instant_of_ms
 from changeledger.operators.capture import DELETE
 from changeledger.operators.conform import conform
@@ -75,12 +76,15 @@ def deleted_keys(messages: DataFrame, spec: TableSpec, prefix: str = TOPIC_PREFI
     return deletes.groupBy(key.alias(spec.key)).agg(F.max("source_ts_ms").alias("deleted_ts_ms"))
 
 
-def with_merchant_details(
-    changes: DataFrame, merchants: DataFrame, accounts: DataFrame, profile: DataFrame | None = None
-) -> DataFrame:
-    """Adds the merchant's name, status and fee, and whether it has an account in the change's currency.
+def account_currencies(accounts: DataFrame) -> DataFrame:
+    """Each merchant and currency that has an account, once however many it has."""
+    return accounts.select("merchant_id", "currency").distinct()
+
+
+def with_merchant_details(changes: DataFrame, merchants: DataFrame, held: DataFrame, profile: DataFrame) -> DataFrame:
+    """Adds the merchant's name, status and fee, and whether the change is in one of its ``account_currencies``.
 
-    A stream cannot be sampled for hot merchants, so it needs a ``profile`` of past changes.
+    Hot merchants are sought in ``profile``, a batch of typical changes, since a stream cannot be sampled.
     """
     details = merchants.select(
         "merchant_id",
@@ -88,9 +92,6 @@ def with_merchant_details(
         F.col("status").alias("merchant_status"),
         "fee_percentage",
     )
-    # A merchant's distinct currency codes are few, and folding them in saves a second join of the changes.
-    held = accounts.groupBy("merchant_id").agg(F.collect_set("currency").alias("account_currencies"))
-    dimension = details.join(held, "merchant_id", "full_outer")
-    joined = lookup(changes, dimension, ["merchant_id"], POSITION, profile=profile)
-    has_account = F.array_contains("account_currencies", F.col("currency")).eqNullSafe(True)
-    return joined.select(*changes.columns, *details.columns[1:], has_account.alias("has_account"))
+    named = lookup(changes, details, ["merchant_id"], POSITION, profile=profile)
+    matched = lookup(named, held.withColumn("has_account", F.lit(True)), held.columns, POSITION, profile=profile)
+    return matched.select(*changes.columns, *details.columns[1:], is_true("has_account").alias("has_account"))

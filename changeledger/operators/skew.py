@@ -10,14 +10,11 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeledger.sources.files import input_bytes
-
 ROWS_PER_SLICE_SETTING = "spark.changeledger.rowsPerSlice"
 
-_MIN_BYTES_TO_COUNT = 4 * 1024 * 1024
 _MIN_ROWS_PER_SLICE = 50_000
 _MAX_ROWS_PER_KEY = 8_000_000
 _SAMPLES_PER_SLICE = 20
@@ -35,15 +32,8 @@ class Sample(NamedTuple):
 
 def sample_for_slicing(rows: DataFrame) -> Sample | None:
     """Counts the rows and samples them, unless they are too few for any key to be hot."""
-    spark = rows.sparkSession
-    chosen = spark.conf.get(ROWS_PER_SLICE_SETTING, None)
-    if not chosen and input_bytes(rows) < _MIN_BYTES_TO_COUNT:
-        return None
     total = rows.count()
-    # A key with less than one core's share of the work holds nothing up, and splitting it would only cost time.
-    core_share = min(total // spark.sparkContext.defaultParallelism, _MAX_ROWS_PER_KEY)
-    slice_rows = max(int(chosen or max(core_share // 4, _MIN_ROWS_PER_SLICE)), total // _MAX_SLICES)
-    hot_rows = slice_rows if chosen else max(core_share, slice_rows)
+    slice_rows, hot_rows = _limits(rows.sparkSession, total)
     if total <= hot_rows:
         return None
     per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
@@ -87,3 +77,18 @@ def _salts_per_key(profile: DataFrame, keys: Sequence[str]) -> Column | None:
         by_salts[2 ** (count // sample.per_slice).bit_length()].append(key_hash)
     cases = [F.when(key_hash_in(keys, hashes), salts) for salts, hashes in sorted(by_salts.items())]
     return F.coalesce(*cases, F.lit(1)) if cases else None
+
+
+def _limits(spark: SparkSession, total: int) -> tuple[int, int]:
+    """The rows in a slice, and the rows above which a key is hot.
+
+    A key with less than one core's share of the work holds nothing up, and splitting it would only cost time.
+    """
+    chosen = spark.conf.get(ROWS_PER_SLICE_SETTING, None)
+    if chosen:
+        slice_rows = hot_rows = int(chosen)
+    else:
+        hot_rows = min(total // spark.sparkContext.defaultParallelism, _MAX_ROWS_PER_KEY)
+        slice_rows = max(hot_rows // 4, _MIN_ROWS_PER_SLICE)
+    slice_rows = max(slice_rows, total // _MAX_SLICES)
+    return slice_rows, max(hot_rows, slice_rows)

@@ -11,7 +11,7 @@ from changeledger.operators.dimensions import merchant_history
 from changeledger.plans.period import EXPORTED_MS
 from changeledger.sources.inputs import read_input, stream_input
 from changeledger.sources.scratch import scratch_folder
-from changeledger.streaming.ledger import ENRICHED_SCHEMA, start_enriching
+from changeledger.streaming.enrichment import ENRICHED_SCHEMA, start_enriching
 
 
 def merchants_sync(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def stream_merchant_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
         read("merchants"),
         read("accounts"),
         f"{work}/changes",
-        f"{work}/checkpoint",
+        f"{work}/state",
         drain=True,
     ).awaitTermination()
     return spark.read.schema(ENRICHED_SCHEMA).parquet(f"{work}/changes")

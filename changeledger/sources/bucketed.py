@@ -12,10 +12,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+_MAX_KEYS_IN_FILTER = 2000
+
 
 def buckets_for(spark: SparkSession, size_bytes: int, target_bytes: int = TARGET_FILE_BYTES) -> int | None:
     """One bucket per file of the target size; none if a join would then leave cores idle."""
@@ -44,6 +47,18 @@ def read_bucketed(
         return spark.table(name)
 
 
+def prune_buckets(rows: DataFrame, wanted: DataFrame, keys: list[str], buckets: int) -> DataFrame:
+    """Has the scan open only the buckets of the ``wanted`` keys, if those are few; otherwise changes nothing.
+
+    Spark skips buckets for a filter that lists values of a single key, but not for a join.
+    """
+    if len(keys) > 1:
+        return rows
+    most = min(buckets, _MAX_KEYS_IN_FILTER)
+    values = [row[0] for row in wanted.select(keys).take(most + 1)]
+    return rows if len(values) > most else rows.filter(F.col(keys[0]).isin(values))
+
+
 @contextmanager
 def _declaration(spark: SparkSession) -> Iterator[str]:
     name = f"spark_catalog.default.changeledger_{uuid.uuid4().hex}"

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from changeledger.operators.checks import CheckViolation, violation_counts
 from changeledger.operators.merge import latest_per_key, with_keys, without_keys
 from changeledger.sources import files
-from changeledger.sources.bucketed import TARGET_FILE_BYTES, read_bucketed, write_bucketed
+from changeledger.sources.bucketed import TARGET_FILE_BYTES, prune_buckets, read_bucketed, write_bucketed
 from changeledger.sources.commits import COMMITS_FOLDER, Commit, CommitLog, Layout
 
 WRITTEN_IN = "written_in"
@@ -68,6 +68,11 @@ class Table:
         """The folders in use, relative to the location, oldest first."""
         return self._commit.folders if self._commit else []
 
+    @property
+    def buckets(self) -> int | None:
+        """How many key buckets the first folder has, if it is bucketed."""
+        return self._commit.buckets if self._commit else None
+
     def path(self, folder: str = _DATA_FOLDER) -> str:
         return f"{self.location}/{folder}"
 
@@ -96,10 +101,13 @@ class Table:
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """The rows whose key ``wanted`` has. Only those are reconciled, however large the increments."""
+        if not self.folders:
+            return self.read()
         keys, increments = self.layout.keys, self.folders[1:]
+        base = prune_buckets(self._scan_base(), wanted, keys, self.buckets) if self.buckets else self._scan_base()
         if not increments:
-            return with_keys(self.read(), wanted, keys)
-        versions = with_keys(self._scan_base().unionByName(self._scan(increments)), wanted, keys)
+            return with_keys(base, wanted, keys).drop(WRITTEN_IN)
+        versions = with_keys(base.unionByName(self._scan(increments)), wanted, keys)
         return latest_per_key(versions, keys, [WRITTEN_IN]).drop(WRITTEN_IN)
 
     def read_dates(self, dates: Iterable[str | None]) -> DataFrame:
@@ -138,7 +146,7 @@ class Table:
 
     def retain(self, rows: DataFrame, *, marks: Mapping[str, Any] | None = None) -> None:
         """Keeps only ``rows``, which are some of the table's own."""
-        self.replace(rows, operation="DELETE", buckets=self._buckets, checked=False, marks=marks)
+        self.replace(rows, operation="DELETE", buckets=self.buckets, checked=False, marks=marks)
 
     def append(
         self, rows: DataFrame, *, marks: Mapping[str, Any] | None = None, metrics: Metrics = dict
@@ -174,10 +182,6 @@ class Table:
     def _schema(self) -> StructType:
         return StructType.fromJson(self._commit.schema)
 
-    @property
-    def _buckets(self) -> int | None:
-        return self._commit.buckets if self._commit else None
-
     def _folders_of(self, dates: Iterable[str | None]) -> list[str]:
         wanted = set(dates)
         return [folder for folder in self.folders if date_of(folder) in wanted]
@@ -191,9 +195,9 @@ class Table:
 
     def _scan_base(self) -> DataFrame:
         base = self.folders[0]
-        if not self._buckets:
+        if not self.buckets:
             return self._scan([base])
-        rows = read_bucketed(self.spark, self.path(base), self._schema, self.layout.keys, self._buckets)
+        rows = read_bucketed(self.spark, self.path(base), self._schema, self.layout.keys, self.buckets)
         version = int(base.split("/")[1].partition("=")[2])
         return rows.withColumn(WRITTEN_IN, F.lit(version).cast("long"))
 
@@ -216,7 +220,7 @@ class Table:
             rows = rows.to(self._schema)
         added, written = self._write(rows, None, True)
         if not self.exists or kept + added != self.folders or marks or metrics():
-            self._publish(operation, kept + added, rows.schema, self._buckets, marks, written | metrics())
+            self._publish(operation, kept + added, rows.schema, self.buckets, marks, written | metrics())
 
     def _write(self, rows: DataFrame, buckets: int | None, checked: bool) -> tuple[list[str], dict[str, int]]:
         """Writes a folder that no reader knows of yet, counting rows and broken checks in the same pass."""

@@ -12,19 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from changeledger.jobs.ledger import apply_changes, declare_ledger, open_ledger
 from changeledger.jobs.merging import merge_into
 from changeledger.jobs.summary import declare_summary, refresh_summary
-from changeledger.operators.dimensions import with_merchant_details
 from changeledger.operators.envelope import to_raw_log
 from changeledger.operators.merge import LATER_IN_LOG
-from changeledger.operators.quality import judge, latest_valid, slim, valid_changes
-from changeledger.payments import POSITION, TRANSACTIONS, TRANSACTIONS_TOPIC
+from changeledger.operators.quality import judge, latest_valid, slim
+from changeledger.payments import TRANSACTIONS, TRANSACTIONS_TOPIC
 from changeledger.sources.scratch import staged
-from changeledger.streaming.runner import append_to_files, for_each_batch
-
-ENRICHED_SCHEMA = (
-    "source_partition bigint, source_offset bigint, transaction_id string, merchant_id string, "
-    "amount decimal(18,2), currency string, status string, is_deleted boolean, merchant_name string, "
-    "merchant_status string, fee_percentage decimal(5,4), has_account boolean"
-)
+from changeledger.streaming.runner import for_each_batch
 
 
 def start_merging(
@@ -65,23 +58,3 @@ def start_summarising(
     declare_summary(messages.sparkSession, summary)
     judged = slim(judge(to_raw_log(messages, topic, TRANSACTIONS.image_schema)))
     return for_each_batch(judged, apply, checkpoint, drain)
-
-
-def start_enriching(
-    log: DataFrame,
-    past_log: DataFrame,
-    merchants: DataFrame,
-    accounts: DataFrame,
-    folder: str,
-    checkpoint: str,
-    *,
-    drain: bool = False,
-) -> StreamingQuery:
-    """Appends each valid change of the streamed ``log`` with its merchant's details.
-
-    ``past_log`` is a batch of typical earlier changes. It shows which merchants are busy enough to be spread
-    over several tasks, and has no effect on the rows.
-    """
-    shown = [*POSITION, "transaction_id", "merchant_id", "amount", "currency", "status", "is_deleted"]
-    enriched = with_merchant_details(valid_changes(log).select(shown), merchants, accounts, judge(past_log))
-    return append_to_files(enriched, folder, checkpoint, drain)

@@ -11,7 +11,8 @@ from changeledger.session import temporary_settings
 from changeledger.sources.commits import Layout
 from changeledger.sources.tables import Table
 
-TRIGGER_INTERVAL = "5 seconds"
+INTERVAL_SETTING = "spark.changeledger.triggerInterval"
+DEFAULT_INTERVAL = "5 seconds"
 
 # With no watermark, state only grows, so it belongs on disk. A session's own choice takes precedence.
 _STATE_SETTINGS = {
@@ -52,7 +53,8 @@ def upsert_aggregates(
 
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, drain: bool) -> StreamingQuery:
     """Runs until stopped, or with ``drain`` until the input that is there now has been processed."""
-    trigger = {"availableNow": True} if drain else {"processingTime": TRIGGER_INTERVAL}
+    interval = spark.conf.get(INTERVAL_SETTING, DEFAULT_INTERVAL)
+    trigger = {"availableNow": True} if drain else {"processingTime": interval}
     unset = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
     with temporary_settings(spark, unset):
         return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()

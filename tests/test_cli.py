@@ -50,8 +50,10 @@ def test_all_layers_at_once(run, broker, tmp_path):
     assert "INVALID_AMOUNT" in run("sql", tmp_path, "SELECT rejection_reason FROM quarantined_changes")
 
 
-def test_routing(run, broker, tmp_path):
-    run("route", broker, tmp_path / "logs", tmp_path / "routing", "--drain")
+def test_routing_with_an_option_for_the_source(run, broker, tmp_path):
+    add_file(broker, "cdc_messages", as_messages(change("d", 21, "paid")))
+    run("route", broker, tmp_path / "logs", tmp_path / "routing", "--drain", "--option", "maxFilesPerTrigger=1")
+    assert (tmp_path / "routing" / "commits" / "1").exists()
     assert (tmp_path / "logs" / "table_name=transactions").is_dir()
 
 

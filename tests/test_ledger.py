@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -25,6 +26,7 @@ from changeledger.jobs.ledger import (
 from changeledger.jobs.maintenance import latest_commits
 from changeledger.jobs.quarantine import read_quarantine, split_by_rules
 from changeledger.operators.checks import CheckViolation
+from changeledger.operators.merge import LATER_IN_LOG
 from changeledger.operators.quality import judge, slim
 from tests.builders import add_file, change, day, frame, ledger_row
 from tests.comparing import assert_same_rows, bag, by_key, records
@@ -88,6 +90,26 @@ def test_a_merge_replaces_rows_that_are_not_newer_and_records_its_counts(spark,
     assert last["committed_at"] is not None
 
 
+def test_every_way_of_batching_three_changes_gives_the_ledger_of_one_run(spark, at, start_with):
+    times, batches, opening, expected = (None, 1, 2), [[], [], []], [], {}
+    cases = product(("absent", *times), product(times, repeat=3), product(batches, repeat=3))
+    for number, (stored, change_times, arrivals) in enumerate(cases):
+        key = f"t{number}"
+        for offset, (ts_ms, batch) in enumerate(zip(change_times, arrivals)):
+            batch.append(change("u", ts_ms, key, offset=offset, partition=number, currency=f"change {offset}"))
+        last = max(range(3), key=lambda offset: (change_times[offset] or 0, offset))
+        expected[key] = f"change {last}"
+        if stored != "absent":
+            opening.append(ledger_row(key, source_ts_ms=stored, currency="stored"))
+            if None in (stored, change_times[last]) or change_times[last] < stored:
+                expected[key] = "stored"
+
+    ledger = start_with(*opening)
+    for batch in batches:
+        apply_changes(slim(judge(frame(spark, "bronze_changes", batch))), ledger, at.quarantine, LATER_IN_LOG)
+    assert by_key(ledger.read(), "transaction_id", "currency") == expected
+
+
 def test_the_merge_into_a_catalog_table_resolves_and_is_then_left_to_its_format(spark, at):
     frame(spark, "silver_ledger", [ledger_row()]).write.saveAsTable("plain_ledger", path=at.ledger)
     add_file(at.raw_log, "bronze_changes", [change("u", 11), change("u", 12, amount=0.0)])

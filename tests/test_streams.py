@@ -16,7 +16,8 @@ from changeledger.sources.inputs import SCHEMAS, input_path, read_input
 from changeledger.sources.streams import file_stream
 from changeledger.sources.tables import read_table
 from changeledger.streaming import landing, refunds
-from changeledger.streaming.ledger import start_enriching, start_merging, start_summarising
+from changeledger.streaming.enrichment import start_enriching
+from changeledger.streaming.ledger import start_merging, start_summarising
 from changeledger.streaming.timeouts import start_pending_alerts
 from changeledger.streaming.windows import start_merchant_velocity, start_reject_rates
 from tests.awkward_tables import awkward_tables
@@ -120,7 +121,7 @@ def test_summarising_with_a_failure_between_ledger_and_summary(messages, at, fai
 def test_enriching(spark, log, output, at, awkward_dir, tiny_slices):
     static = {name: read_input(spark, log.data_dir, name) for name in ("merchants", "accounts")}
     past_log = read_input(spark, awkward_dir, "bronze_changes")
-    start = partial(start_enriching, past_log=past_log, folder=output, checkpoint=at.state, **static)
+    start = partial(start_enriching, past_log=past_log, folder=output, state=at.state, **static)
     log.check(start, output, dimensions_sql.ENRICHED_CHANGES)
 
 

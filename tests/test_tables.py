@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import timedelta
 from pathlib import Path
 from random import Random
@@ -119,17 +120,28 @@ def test_what_an_earlier_run_wrote_is_listed_but_never_deleted(spark, tmp_path,
     assert len(data_files(tmp_path)) == 2
 
 
-def test_a_large_table_is_bucketed_so_that_reading_it_shuffles_only_the_increments(spark, tmp_path, tiny_slices):
+@pytest.fixture
+def bucketed(spark, tmp_path, tiny_slices) -> Table:
+    """A table that compaction took for a large one, with an increment on top."""
     table = Table(spark, str(tmp_path / "a table"), KEYED)
     table.append(numbered(spark, 0, 1000, parts=20))
     compact(table, target_bytes=file_stats(table).size_bytes // 5)
     table.append(numbered(spark, 995, 1005, value=1))
-    plan = plan_of(table.read(), "formatted")
+    return table
+
+
+def test_reading_a_bucketed_table_shuffles_only_the_increments(bucketed):
+    plan = plan_of(bucketed.read(), "formatted")
     assert "Bucketed: true" in plan and plan.count("Arguments: hashpartitioning") == 1
-    assert by_key(table.read(), "id", "value") == {n: int(n >= 995) for n in range(1005)}
-    looked_up = table.read_keys(numbered(spark, 994, 996, parts=2))
-    assert "Bucketed: true" in plan_of(looked_up, "formatted")
-    assert by_key(looked_up, "id", "value") == {994: 0, 995: 1}
+    assert by_key(bucketed.read(), "id", "value") == {n: int(n >= 995) for n in range(1005)}
+
+
+@pytest.mark.parametrize(("first_key", "is_pruned"), [(994, True), (900, False)])
+def test_looking_up_a_few_keys_opens_only_their_buckets(spark, bucketed, first_key, is_pruned):
+    found = bucketed.read_keys(numbered(spark, first_key, 996, parts=2))
+    opened, buckets = re.search(r"SelectedBucketsCount: (\d+) out of (\d+)", plan_of(found, "formatted")).groups()
+    assert (int(opened) < int(buckets)) == is_pruned
+    assert by_key(found, "id", "value") == {n: int(n == 995) for n in range(first_key, 996)}
 
 
 def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
