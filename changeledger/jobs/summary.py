@@ -38,11 +38,10 @@ def refresh_summary(spark: SparkSession, ledger: str, summary: str) -> Table:
     the merges since then cannot be told any more, it is rebuilt.
     """
     source, table = open_ledger(spark, ledger), Table(spark, summary, SUMMARY_LAYOUT)
-    if not source.exists or table.marks.get("ledger") != source.location:
-        return rebuild_summary(spark, ledger, summary)
-    if table.marks["ledger_version"] == source.version:
+    reflected = _reflected_version(table, source)
+    if reflected == source.version:
         return table
-    replaced = replacements_since(source, table.marks["ledger_version"])
+    replaced = None if reflected is None else replacements_since(source, reflected)
     if replaced is None:
         return rebuild_summary(spark, ledger, summary)
 
@@ -64,4 +63,12 @@ def _by_date(rows: DataFrame) -> DataFrame:
 
 
 def _reflecting(ledger: Table) -> dict[str, object]:
-    return {"ledger": ledger.location if ledger.exists else None, "ledger_version": ledger.version}
+    return {"ledger_version": ledger.version, "ledger_committed_at": ledger.committed_at}
+
+
+def _reflected_version(summary: Table, ledger: Table) -> int | None:
+    """The version of this very ledger that the summary reflects. Its time tells it from another ledger's."""
+    version = summary.marks.get("ledger_version", -1)
+    if 0 <= version <= ledger.version and ledger.at(version).committed_at == summary.marks["ledger_committed_at"]:
+        return version
+    return None

@@ -64,7 +64,7 @@ def train_anomaly_model(ledger: DataFrame, location: str) -> Table:
 def score_anomalies(changes: DataFrame, location: str, review_score: float = REVIEW_SCORE) -> DataFrame:
     """Adds to conformed changes the score, its ``main_reason`` and ``needs_review``, by a stored model.
 
-    ``usual_amount`` and ``amount_deviations`` show a reviewer how far off the amount is.
+    ``usual_amount`` and ``amount_deviations`` show how far off the amount is.
     """
     model = Table(changes.sparkSession, location)
     overall = model.marks["overall"]

@@ -56,7 +56,7 @@ def domain_violations(lines: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def orphans(children: DataFrame, child_key: str, parents: DataFrame, foreign_key: str) -> DataFrame:
-    """The children whose parent does not exist. A null reference is no orphan."""
+    """The children whose parent does not exist. A null foreign key is no orphan."""
     referring = children.dropna(subset=foreign_key)
     missing = lookup(referring, parents.select(foreign_key), [foreign_key], [child_key], "left_anti")
     return missing.select(children.columns)

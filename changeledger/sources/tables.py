@@ -5,6 +5,9 @@ a commit names the folder. A job that stops before that has changed nothing.
 
 A table with keys is a base folder plus increments, reconciled when read. A merge thus writes only the rows
 that it changes, and compaction folds the increments back into the base.
+
+    <location>/commits/<version>.json
+    <location>/data/written_in=<version>/attempt=<random>/[<date column>=<date>/]*.parquet
 """
 
 from __future__ import annotations
@@ -59,6 +62,10 @@ class Table:
     def version(self) -> int:
         return self._commit.table_version if self._commit else -1
 
+    @property
+    def committed_at(self) -> str | None:
+        return self._commit.committed_at if self._commit else None
+
     @property
     def marks(self) -> dict[str, Any]:
         return self._commit.marks if self._commit else {}
@@ -117,7 +124,7 @@ class Table:
     def merged_since(self, version: int) -> DataFrame | None:
         """The rows merged in after ``version``, or ``None`` if that no longer tells how the table changed."""
         commits = [self._log.get(v) for v in range(version + 1, self.version + 1)]
-        if version > self.version or any(c.operation not in ("MERGE", "OPTIMIZE") for c in commits):
+        if any(c.operation not in ("MERGE", "OPTIMIZE") for c in commits):
             return None
         merged = [folder for c in commits if c.operation == "MERGE" for folder in c.added_files]
         if not all(files.exists(self.spark, self.path(f)) for f in self.at(version).folders + merged):
@@ -148,9 +155,7 @@ class Table:
         """Keeps only ``rows``, which are some of the table's own."""
         self.replace(rows, operation="DELETE", buckets=self.buckets, checked=False, marks=marks)
 
-    def append(
-        self, rows: DataFrame, *, marks: Mapping[str, Any] | None = None, metrics: Metrics = dict
-    ) -> None:
+    def append(self, rows: DataFrame, *, marks: Mapping[str, Any] | None = None, metrics: Metrics = dict) -> None:
         """Adds ``rows``. In a table with keys they must have distinct keys, and replace those keys' rows.
 
         With no rows, marks or metrics there is nothing to record, and no version is made.
@@ -226,6 +231,7 @@ class Table:
         """Writes a folder that no reader knows of yet, counting rows and broken checks in the same pass."""
         if not self.exists:
             self._require_vacant()
+        # The letter keeps Spark from ever reading an attempt's name as a number.
         folder = files.fresh_path(f"{self.path()}/{WRITTEN_IN}={self.version + 1}", "attempt=x")
         checks = self.layout.checks if checked else {}
         seen = Observation()

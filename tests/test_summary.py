@@ -81,6 +81,14 @@ def test_a_refresh_rebuilds_if_the_merges_since_the_last_were_purged(spark, at,
     assert net_by_day(refresh_summary(spark, at.ledger, at.summary)) == {1: 5}
 
 
+def test_a_refresh_rebuilds_if_the_ledger_was_started_afresh_in_the_same_place(spark, at, merge, tmp_path):
+    merge(change("c", 1, "before"))
+    refresh_summary(spark, at.ledger, at.summary)
+    Path(at.ledger).rename(tmp_path / "earlier ledger")
+    merge(change("c", 1, "after", amount=5.0))
+    assert net_by_day(refresh_summary(spark, at.ledger, at.summary)) == {1: 5}
+
+
 def test_sql_follows_a_rebuild_and_tells_an_empty_currency_from_none(spark, at, merge):
     statement = f"SELECT currency FROM {SUMMARY_VIEW} WHERE transaction_date >= :first"
 
