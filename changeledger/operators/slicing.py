@@ -146,11 +146,14 @@ class SlicedGroups:
     def _cuts_passed(self) -> Column:
         """How many of the sorted cuts lie at or before a row, by binary search."""
         steps = F.lit([2**power for power in reversed(range(self._cut_count.bit_length()))])
-        return F.aggregate(
-            steps,
-            F.lit(0),
-            lambda n, step: F.when(F.get(self._cuts, n + step - 1) <= self._point, n + step).otherwise(n),
-        )
+
+        def search(point: Column) -> Column:
+            return F.aggregate(
+                steps, F.lit(0), lambda n, step: F.when(F.get(self._cuts, n + step - 1) <= point, n + step).otherwise(n)
+            )
+
+        # As a lambda's argument, the row's point is built once and not at every step.
+        return F.transform(F.array(self._point), search)[0]
 
 
 def _window(parts: Sequence[str], order: Sequence[str], measure: Measure) -> WindowSpec:
