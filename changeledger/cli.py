@@ -11,12 +11,13 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from changeledger import payments
-from changeledger.jobs import compaction, ledger, maintenance, raw_log, refresh, serving, summary
+from changeledger.jobs import backlog, compaction, ledger, maintenance, raw_log, refresh, serving, summary
 from changeledger.plans.catalog import all_queries
 from changeledger.session import build_session
 from changeledger.sources.bucketed import TARGET_FILE_BYTES
 from changeledger.sources.lease import AlreadyRunningError
 from changeledger.sources.streams import file_stream, open_messages
+from changeledger.sources.tables import Table
 from changeledger.streaming.landing import start_landing, start_routing
 from changeledger.streaming.ledger import start_merging
 
@@ -27,6 +28,9 @@ _LOCATIONS = {
     "ledger": "the ledger",
     "quarantine": "the quarantine",
     "summary": "the daily summary",
+    "archive": "the archive of deleted rows",
+    "runs": "the table of daily runs",
+    "export": "Parquet files of the source's transactions",
     "root": "the folder that holds every layer",
     "existing": "a ledger kept by other means",
     "destination": "where to write",
@@ -75,7 +79,7 @@ def _verify(spark: SparkSession, args: Namespace) -> None:
 
 def _import_ledger(spark: SparkSession, args: Namespace) -> None:
     """Start a ledger as a copy of an existing one."""
-    _print_last_commit(spark, ledger.import_ledger(spark, args.existing, args.ledger, args.format).location)
+    _print_last_commit(ledger.import_ledger(spark, args.existing, args.ledger, args.format))
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
@@ -83,7 +87,7 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     if args.catalog:
         ledger.merge_log_into_catalog(spark, args.log, args.ledger, args.quarantine)
     else:
-        _print_last_commit(spark, ledger.merge_log(spark, args.log, args.ledger, args.quarantine).location)
+        _print_last_commit(ledger.merge_log(spark, args.log, args.ledger, args.quarantine))
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
@@ -92,22 +96,42 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
     start_merging([log], args.ledger, args.quarantine, args.checkpoint, drain=args.drain).awaitTermination()
 
 
+def _catch_up(spark: SparkSession, args: Namespace) -> None:
+    """Merge a backlog as one run per landing day, recording what each run did."""
+    runs = backlog.catch_up(spark, args.log, args.ledger, args.quarantine, args.runs, through=args.through)
+    runs.read().orderBy("run_number", ascending=False).show()
+
+
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Merge the quarantined changes whose status was only misspelt."""
+    _print_last_commit(ledger.replay_quarantine(spark, args.quarantine, args.ledger))
+
+
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Mend the ledger from an export of the source's transactions."""
+    _print_last_commit(ledger.repair_from_export(spark, args.export, args.ledger, args.exported_at))
+
+
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Move rows that were deleted long ago out of the ledger."""
+    _print_last_commit(ledger.archive_deleted(spark, args.ledger, args.archive, args.cutoff_ms))
+
+
 def _summarise(spark: SparkSession, args: Namespace) -> None:
     """Bring the daily merchant summary up to date with the ledger."""
     job = summary.rebuild_summary if args.rebuild else summary.refresh_summary
-    _print_last_commit(spark, job(spark, args.ledger, args.summary).location)
+    _print_last_commit(job(spark, args.ledger, args.summary))
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """The scheduled run: health gate, then quarantine and ledger, then the summary."""
-    refreshed = refresh.run_refresh(spark, refresh.Locations.under(args.root), args.connector_state)
-    _print_last_commit(spark, refreshed.location)
+    _print_last_commit(refresh.run_refresh(spark, refresh.Locations.under(args.root), args.connector_state))
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Land the waiting messages and update every layer."""
-    refreshed = refresh.run_end_to_end(spark, args.source, args.root, topic=payments.TRANSACTIONS.topic(args.prefix))
-    _print_last_commit(spark, refreshed.location)
+    topic = payments.TRANSACTIONS.topic(args.prefix)
+    _print_last_commit(refresh.run_end_to_end(spark, args.source, args.root, topic=topic))
 
 
 def _maintain(spark: SparkSession, args: Namespace) -> None:
@@ -132,7 +156,9 @@ def _history(spark: SparkSession, args: Namespace) -> None:
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Answer SQL on the views ledger_transactions, merchant_daily_summary and quarantined_changes."""
     at = refresh.Locations.under(args.root)
-    views = {serving.LEDGER_VIEW: at.ledger, serving.SUMMARY_VIEW: at.summary, serving.QUARANTINE_VIEW: at.quarantine}
+    views = {serving.LEDGER_VIEW: at.ledger, serving.QUARANTINE_VIEW: at.quarantine}
+    if Table(spark, at.summary).exists:
+        views[serving.SUMMARY_VIEW] = at.summary
     _deliver(serving.run_sql(spark, args.statement, views), args)
 
 
@@ -159,8 +185,8 @@ def _list_queries() -> None:
         print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
 
 
-def _print_last_commit(spark: SparkSession, table: str) -> None:
-    maintenance.latest_commits(spark, table, 1).show(truncate=False, vertical=True)
+def _print_last_commit(table: Table) -> None:
+    maintenance.latest_commits(table.spark, table.location, 1).show(truncate=False, vertical=True)
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:
@@ -210,6 +236,13 @@ def _parser() -> ArgumentParser:
     merge = command(_merge, "log", "ledger", "quarantine")
     merge.add_argument("--catalog", action="store_true", help="the ledger is a catalog table that supports MERGE INTO")
     command(_follow, "log", "ledger", "quarantine", "checkpoint", shares=[stream])
+    catch_up = command(_catch_up, "log", "ledger", "quarantine", "runs")
+    catch_up.add_argument("--through", type=date.fromisoformat, help="the last landing day; by default yesterday")
+    command(_replay, "quarantine", "ledger")
+    repair = command(_repair, "export", "ledger")
+    repair.add_argument("--exported-at", type=datetime.fromisoformat, required=True, help="UTC unless it names a zone")
+    archive = command(_archive, "ledger", "archive")
+    archive.add_argument("--cutoff-ms", type=int, required=True, help="move rows deleted before this epoch time")
     summarise = command(_summarise, "ledger", "summary")
     summarise.add_argument("--rebuild", action="store_true", help="rewrite every date, not just those merged into")
     scheduled = command(_refresh, "root")

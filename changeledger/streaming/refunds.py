@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from changeledger.functions.compare import is_true
 from changeledger.functions.numbers import ceil_div, floor_div
 from changeledger.functions.times import DAY_MS
 from changeledger.operators.capture import CREATE, UPDATE
@@ -25,6 +26,7 @@ _PAIRS_SCHEMA = (
     "transaction_id string, settled_ms bigint, refunded_ms bigint, settled_amount decimal(18,2), "
     "refunded_amount decimal(18,2)"
 )
+_CELL = ["transaction_id", "period", "settlement_is_new"]
 _PERIODS_PER_SPAN = 7
 _EVENTS_PER_BLOCK = 500
 
@@ -65,32 +67,27 @@ def start_refund_matching(
 def new_pairs(events: DataFrame, within_ms: int) -> DataFrame:
     """The matching pairs among distinct ``events`` in which at least one side ``is_new``.
 
-    Time is cut into periods, and a refund is offered only to the settlements of the periods that it can reach.
-    A transaction with many of both has far more pairs than events. So each side of a period is dealt into
-    blocks, and every block of settlements meets every block of refunds in a task of its own.
+    A transaction with many of both has far more pairs than events. So each side of a cell is dealt into blocks,
+    and every block of settlements meets every block of refunds under a join key of its own.
     """
-    period_ms, cell = within_ms // _PERIODS_PER_SPAN + 1, ["transaction_id", "period"]
     time, is_refund = F.col("source_ts_ms"), F.col("status") == REFUNDED
-    earliest = F.when(is_refund, time - within_ms).otherwise(time)
-    reach = F.sequence(floor_div(earliest, period_ms), floor_div(time, period_ms))
-    offered = events.withColumn("period", F.explode(reach))
-    block_counts = offered.groupBy(cell).agg(
+    offered = _in_cells(events, within_ms)
+    block_counts = offered.groupBy(_CELL).agg(
         ceil_div(F.count_if(~is_refund), _EVENTS_PER_BLOCK).alias("settled_blocks"),
         ceil_div(F.count_if(is_refund), _EVENTS_PER_BLOCK).alias("refunded_blocks"),
     )
     with_both = block_counts.filter("settled_blocks > 0 AND refunded_blocks > 0")
-    matchable = lookup(offered, with_both, cell, ["source_ts_ms"], "inner")
-    tile = [*cell, "settled_block", "refunded_block"]
+    matchable = lookup(offered, with_both, _CELL, ["source_ts_ms"], "inner")
+    tile = [*_CELL, "settled_block", "refunded_block"]
 
     def side(status: str, other_status: str) -> DataFrame:
         own, other = status.lower(), other_status.lower()
         tiled = matchable.filter(F.col("status") == status).select(
-            *cell,
+            *_CELL,
             F.pmod(F.xxhash64(time), f"{own}_blocks").alias(f"{own}_block"),
             F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block"),
             time.alias(f"{own}_ms"),
             F.col("amount").alias(f"{own}_amount"),
-            F.col("is_new").alias(f"{own}_is_new"),
         )
         # Left to itself, Spark would merge these partitions by the size of their input, which is small.
         return tiled.repartition(int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")), *tile)
@@ -99,6 +96,18 @@ def new_pairs(events: DataFrame, within_ms: int) -> DataFrame:
         side(SETTLED, REFUNDED)
         .join(side(REFUNDED, SETTLED), tile)
         .filter((F.col("refunded_ms") - F.col("settled_ms")).between(0, within_ms))
-        .filter("settled_is_new OR refunded_is_new")
         .select(*_PAIRS_LAYOUT.keys, "settled_amount", "refunded_amount")
     )
+
+
+def _in_cells(events: DataFrame, within_ms: int) -> DataFrame:
+    """Puts each settlement into one cell, and copies each refund to the cells whose settlements it may follow.
+
+    Those are the cells of the periods within its reach, and for an earlier refund only those of new settlements.
+    """
+    period_ms = within_ms // _PERIODS_PER_SPAN + 1
+    time, is_refund, is_new = F.col("source_ts_ms"), F.col("status") == REFUNDED, is_true("is_new")
+    earliest = F.when(is_refund, time - within_ms).otherwise(time)
+    periods = F.sequence(floor_div(earliest, period_ms), floor_div(time, period_ms))
+    ages = F.when(~is_refund, F.array(is_new)).when(is_new, F.lit([True, False])).otherwise(F.lit([True]))
+    return events.withColumn("period", F.explode(periods)).withColumn("settlement_is_new", F.explode(ages))

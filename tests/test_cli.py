@@ -50,6 +50,21 @@ def test_all_layers_at_once(run, broker, tmp_path):
     assert "INVALID_AMOUNT" in run("sql", tmp_path, "SELECT rejection_reason FROM quarantined_changes")
 
 
+def test_catching_up_and_mending(run, at, tmp_path):
+    add_file(at.raw_log, "bronze_changes", [change("c", 1, "vanished"), change("c", 1, "misspelt", status="settled")])
+    export = add_file(tmp_path / "export", "txn_export_new", [ledger_row("misspelt"), ledger_row("lost")])
+
+    def ids() -> str:
+        return run("sql", tmp_path, "SELECT sort_array(collect_list(transaction_id)) FROM ledger_transactions")
+
+    assert "2026-04-01" in run("catch-up", at.raw_log, at.ledger, at.quarantine, tmp_path / "runs")
+    run("replay", at.quarantine, at.ledger)
+    assert "[misspelt, vanished]" in ids()
+    run("repair", export, at.ledger, "--exported-at", "2026-05-01")
+    run("archive", at.ledger, tmp_path / "archive", "--cutoff-ms", 2 * 10**12)
+    assert "[lost, misspelt]" in ids()
+
+
 def test_routing_with_an_option_for_the_source(run, broker, tmp_path):
     add_file(broker, "cdc_messages", as_messages(change("d", 21, "paid")))
     run("route", broker, tmp_path / "logs", tmp_path / "routing", "--drain", "--option", "maxFilesPerTrigger=1")

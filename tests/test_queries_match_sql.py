@@ -1,6 +1,7 @@
 """Every query whose result is fixed gives exactly the rows of the SQL beside it.
 
-They are compared on the sample tables, on empty ones, and on awkward ones in which most keys count as hot.
+They are compared on the sample tables, on empty ones, and on awkward ones. The last are treated as if they were
+large: most keys count as hot, and ledgers are bucketed.
 """
 
 from __future__ import annotations
@@ -124,7 +125,11 @@ OPEN_COLUMNS = {
 
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
 def data_dir(request, spark):
-    with temporary_settings(spark, TINY_SLICES if request.param == "awkward_dir" else {}):
+    as_if_large = request.param == "awkward_dir"
+    with temporary_settings(spark, TINY_SLICES if as_if_large else {}), pytest.MonkeyPatch.context() as patch:
+        if as_if_large:
+            for job in ("ledger", "merging"):
+                patch.setattr(f"changeledger.jobs.{job}.buckets_for", lambda spark, size_bytes: 3)
         yield request.getfixturevalue(request.param)
 
 
