@@ -35,12 +35,6 @@ _LOCATIONS = {
     "existing": "a ledger kept by other means",
     "destination": "where to write",
 }
-_PARAMETER_READERS = {
-    bool: json.loads,
-    date: date.fromisoformat,
-    datetime: datetime.fromisoformat,
-    timedelta: lambda hours: timedelta(hours=float(hours)),
-}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -136,10 +130,14 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 
 def _maintain(spark: SparkSession, args: Namespace) -> None:
     """Compact a table, and list the folders that it no longer uses."""
-    report = maintenance.maintain(spark, args.table, timedelta(hours=args.retention_hours), args.target_bytes)
-    print(f"{report.before} -> {report.after}")
-    for folder in report.left_to_purge:
-        print(f"unused: {folder}")
+    print(maintenance.maintain(spark, args.table, args.retention_hours, args.target_bytes))
+
+
+def _upkeep(spark: SparkSession, args: Namespace) -> None:
+    """Maintain every table under a root, holding off the scheduled run meanwhile."""
+    at = refresh.Locations.under(args.root)
+    for location, report in refresh.run_upkeep(spark, at, args.retention_hours, args.target_bytes).items():
+        print(f"{location}: {report}")
 
 
 def _compact_log(spark: SparkSession, args: Namespace) -> None:
@@ -171,12 +169,13 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 def _read_parameters(query: Callable, assignments: Sequence[tuple[str, str]]) -> dict[str, object]:
     """Reads each value in the type of its parameter's default."""
     defaults = {p.name: p.default for p in inspect.signature(query).parameters.values() if p.default is not p.empty}
+    readers = {bool: json.loads, date: date.fromisoformat, datetime: datetime.fromisoformat, timedelta: _hours}
     values = {}
     for name, text in assignments:
         if name not in defaults:
             raise SystemExit(f"{query.__name__} has no parameter {name!r}, only {list(defaults)}")
         kind = type(defaults[name])
-        values[name] = _PARAMETER_READERS.get(kind, kind)(text)
+        values[name] = readers.get(kind, kind)(text)
     return values
 
 
@@ -196,6 +195,10 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
         rows.show(args.rows, truncate=False)
 
 
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
 def _assignment(text: str) -> tuple[str, str]:
     name, value = text.split("=", 1)
     return name, value
@@ -214,11 +217,12 @@ def _parser() -> ArgumentParser:
         return added
 
     assignments = {"action": "append", "default": [], "type": _assignment, "metavar": "NAME=VALUE"}
-    topics, stream, packing, table, result = (ArgumentParser(add_help=False) for _ in range(5))
+    topics, stream, packing, purging, table, result = (ArgumentParser(add_help=False) for _ in range(6))
     topics.add_argument("--prefix", default=payments.TOPIC_PREFIX, help="topics are named <prefix>.<table>")
     stream.add_argument("--drain", action="store_true", help="stop once the input that is there has been processed")
     stream.add_argument("--option", **assignments, help="passed to Spark's source, such as maxOffsetsPerTrigger")
     packing.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="the file size to aim for")
+    purging.add_argument("--retention-hours", type=_hours, required=True, help="must outlast the slowest reader")
     table.add_argument("table", help="the ledger, or any other table that these jobs keep")
     result.add_argument("--output", help="write all rows to this new location instead of printing some")
     result.add_argument("--format", default="parquet", help="the format of --output")
@@ -248,8 +252,8 @@ def _parser() -> ArgumentParser:
     scheduled = command(_refresh, "root")
     scheduled.add_argument("--connector-state", required=True, help=f"the run fails unless this is {refresh.HEALTHY}")
     command(_run, "source", "root", shares=[topics])
-    maintain = command(_maintain, shares=[table, packing])
-    maintain.add_argument("--retention-hours", type=float, required=True, help="must outlast the slowest reader")
+    command(_maintain, shares=[table, packing, purging])
+    command(_upkeep, "root", shares=[packing, purging])
     compact_log = command(_compact_log, "log", "destination", shares=[packing])
     compact_log.add_argument("--since", type=date.fromisoformat, default=date.min, help="the first landing day to copy")
     command(_history, shares=[table]).add_argument("--count", type=int, default=5)

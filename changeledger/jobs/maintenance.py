@@ -28,6 +28,10 @@ class MaintenanceReport:
     purged: list[str]
     left_to_purge: list[str]
 
+    def __str__(self) -> str:
+        outcome = f"{self.before} -> {self.after}; {len(self.purged)} folders purged"
+        return "\n".join([outcome, *(f"unused: {folder}" for folder in self.left_to_purge)])
+
 
 def maintain(
     spark: SparkSession, location: str, retention: timedelta, target_bytes: int = TARGET_FILE_BYTES
@@ -37,6 +41,8 @@ def maintain(
     ``retention`` must outlast the slowest reader, which may still be working through an older version.
     """
     table = Table(spark, location)
+    if not table.exists:
+        raise FileNotFoundError(f"No table has been published at {table.location}")
     before, after = compact(table, target_bytes)
     report = MaintenanceReport(before, after, *purge(table, retention))
     logger.info("Maintained %s: %s", location, report)
@@ -50,6 +56,8 @@ def purge(table: Table, retention: timedelta) -> tuple[list[str], list[str]]:
     or the store's lifecycle rules to act on.
     """
     purged, left = [], []
+    if not files.exists(table.spark, table.path()):
+        return purged, left
     for unused in unused_folders(table, retention).toLocalIterator():
         path = table.path(unused.file_path)
         # An orphan of this run is a write that another thread has yet to publish.

@@ -17,7 +17,8 @@ def publish_changes(events: DataFrame, key: str, topic: str, folder: str) -> Dat
     """Appends the events as messages that the landing job can stream, and returns all that the folder holds.
 
     Each task writes one topic partition and continues after that partition's last offset. The files also
-    carry each event's key and operation as plain columns, for browsing.
+    carry each event's key and operation as plain columns, for browsing. As with a broker, publishing the same
+    events again delivers them again, which changes no ledger row.
     """
     spark = events.sparkSession
     messages = encode_messages(events, key, topic).withColumns(

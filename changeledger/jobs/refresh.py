@@ -6,12 +6,15 @@ import logging
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+from changeledger.jobs.maintenance import MaintenanceReport, maintain
 from changeledger.jobs.summary import refresh_summary
 from changeledger.payments import RAW_LOG_SCHEMA, TRANSACTIONS_TOPIC
+from changeledger.sources.bucketed import TARGET_FILE_BYTES
 from changeledger.sources.lease import exclusive_run
 from changeledger.sources.streams import file_stream, open_messages
 from changeledger.sources.tables import Table
@@ -40,6 +43,10 @@ class Locations:
     summary: str
     state: str
 
+    @property
+    def lease(self) -> str:
+        return f"{self.state}/lease"
+
     @classmethod
     def under(cls, root: str) -> Locations:
         return cls(
@@ -60,7 +67,7 @@ def run_refresh(
     """
     if connector_state != HEALTHY:
         raise FeedDownError(f"The connector is {connector_state!r}; nothing was refreshed")
-    with exclusive_run(spark, f"{at.state}/lease"):
+    with exclusive_run(spark, at.lease):
         return _update_tables(spark, [at.raw_log], at, retry_delay)
 
 
@@ -84,11 +91,23 @@ def run_end_to_end(
         messages = open_messages(spark, source, [topic])
         start_landing(messages, at.raw_log, f"{at.state}/landing", topic=topic, drain=True).awaitTermination()
 
-    with exclusive_run(spark, f"{at.state}/lease"):
+    with exclusive_run(spark, at.lease):
         _retry_once("landing", land, retry_delay)
         return _update_tables(spark, [*earlier_logs, at.raw_log], at, retry_delay)
 
 
+def run_upkeep(
+    spark: SparkSession, at: Locations, retention: timedelta, target_bytes: int = TARGET_FILE_BYTES
+) -> dict[str, MaintenanceReport]:
+    """Maintains the ledger, the quarantine and the summary, and returns a report for each location.
+
+    No refresh runs meanwhile, since a long compaction would lose its commit to it. The next one catches up.
+    """
+    with exclusive_run(spark, at.lease):
+        existing = [location for location in (at.ledger, at.quarantine, at.summary) if Table(spark, location).exists]
+        return {location: maintain(spark, location, retention, target_bytes) for location in existing}
+
+
 def _update_tables(spark: SparkSession, logs: Sequence[str], at: Locations, retry_delay: float) -> Table:
     def merge() -> None:
         streams = [file_stream(spark, log, RAW_LOG_SCHEMA) for log in logs]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from changeledger.functions.compare import is_true
-from changeledger.operators.inserts import distinct_ids, fit_to_source, is_omitted
+from changeledger.operators.inserts import fit_to_source, is_omitted, taken_ids
 from changeledger.operators.skew import lookup
 from changeledger.spec import TableSpec
 
@@ -41,7 +41,7 @@ def key_conflicts(lines: DataFrame, existing: DataFrame, key: str) -> DataFrame:
         F.min("line_id").alias("first_line_id"),
         F.max("line_id").alias("last_line_id"),
     )
-    matched = per_id.join(distinct_ids(existing, key).withColumn("in_target", F.lit(True)), key, "left")
+    matched = per_id.join(taken_ids(existing, lines, key).withColumn("in_target", F.lit(True)), key, "left")
     return (
         matched.withColumn("in_target", is_true("in_target"))
         .filter(F.isnull(key) | (F.col("line_count") > 1) | F.col("in_target"))

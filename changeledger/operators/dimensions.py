@@ -42,9 +42,7 @@ def current_merchants(export: DataFrame, messages: DataFrame, prefix: str = TOPI
     return merge_changes(as_untouched(export), changes, MERCHANTS.key, NOT_OLDER_THAN_ROW)
 
 
-def open_accounts(
-    export: DataFrame, exported_ms: int, messages: DataFrame, prefix: str = TOPIC_PREFIX
-) -> DataFrame:
+def open_accounts(export: DataFrame, exported_ms: int, messages: DataFrame, prefix: str = TOPIC_PREFIX) -> DataFrame:
     """The accounts that exist after the changes made since the export. Accounts have no ``updated_at``."""
     changes = latest_table_changes(messages, ACCOUNTS, prefix).filter(F.col("source_ts_ms") >= exported_ms)
     return live_rows(merge_changes(as_untouched(export), changes, ACCOUNTS.key, guard="true"))

@@ -14,9 +14,10 @@ from changeledger.functions.compare import is_true
 from changeledger.functions.numbers import money, money_sum
 from changeledger.functions.times import utc_date, utc_date_of_ms
 from changeledger.operators.history import with_version_at
-from changeledger.operators.merge import first_per_key, latest_per_key, live_rows
+from changeledger.operators.merge import first_per_key, latest_per_key, live_rows, with_keys
 from changeledger.operators.summary import GROUP, SERIES
 from changeledger.payments import CHANGE_ORDER, PENDING, REFUNDED, SETTLED, TRANSACTIONS
+from changeledger.sources.scratch import materialize
 
 _KEY = TRANSACTIONS.key
 
@@ -97,11 +98,9 @@ def journal_movements(ledger: DataFrame, changes: DataFrame) -> DataFrame:
         _KEY, *CHANGE_ORDER, utc_date_of_ms(F.col("source_ts_ms")).alias("posting_date"), _state().alias("state")
     )
     opening = ledger.select(_KEY, F.col("source_ts_ms").alias("opening_ms"), _state().alias("opening"))
-    days = (
-        latest_per_key(timed, [_KEY, "posting_date"], CHANGE_ORDER)
-        .join(opening, _KEY, "left")
-        .filter("opening_ms IS NULL OR source_ts_ms >= opening_ms")
-    )
+    days = materialize(latest_per_key(timed, [_KEY, "posting_date"], CHANGE_ORDER), "daily-states")
+    days = days.join(with_keys(opening, days, [_KEY]), _KEY, "left")
+    days = days.filter("opening_ms IS NULL OR source_ts_ms >= opening_ms")
     day_before = F.lag("state").over(Window.partitionBy(_KEY).orderBy("posting_date"))
     days = days.withColumn("before", F.coalesce(day_before, "opening"))
     reversal = F.col("before").withField("worth", -F.col("before.worth"))

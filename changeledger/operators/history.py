@@ -71,12 +71,8 @@ def field_changes(log: DataFrame) -> DataFrame:
         )
         for name in _AUDITED_FIELDS
     ]
-    updates = log.filter(
-        (F.col("cdc_operation") == UPDATE) & F.isnotnull("before_image") & F.isnotnull("after_image")
-    )
-    fields = updates.select(
-        *POSITION, image_field(_KEY).alias(_KEY), "source_ts_ms", F.inline(F.array(*comparisons))
-    )
+    updates = log.filter((F.col("cdc_operation") == UPDATE) & F.isnotnull("before_image") & F.isnotnull("after_image"))
+    fields = updates.select(*POSITION, image_field(_KEY).alias(_KEY), "source_ts_ms", F.inline(F.array(*comparisons)))
     changed = fields.filter("old_value IS DISTINCT FROM new_value")
     return changed.select(*POSITION, "field_name", _KEY, "source_ts_ms", "old_value", "new_value")
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import DecimalType
 from changeledger.functions.compare import is_true
 from changeledger.functions.ids import is_uuid, seeded_uuid
 from changeledger.functions.times import instant
-from changeledger.operators.merge import first_per_key, without_keys
+from changeledger.operators.merge import first_per_key, with_keys, without_keys
 from changeledger.operators.skew import lookup
 from changeledger.operators.slicing import SlicedGroups, running_min
 from changeledger.spec import ColumnSpec, Generated, TableSpec
@@ -72,11 +72,16 @@ def distinct_ids(rows: DataFrame, name: str) -> DataFrame:
     return rows.select(F.lower(name).alias(name)).distinct()
 
 
+def taken_ids(existing: DataFrame, lines: DataFrame, key: str) -> DataFrame:
+    """The lines' ``distinct_ids`` that ``existing`` has. For a small load, that table is not shuffled."""
+    return with_keys(existing.select(F.lower(key).alias(key)), distinct_ids(lines, key), [key]).distinct()
+
+
 def absent_rows(filled: DataFrame, existing: DataFrame, spec: TableSpec) -> DataFrame:
     """The rows to insert if conflicts are passed over: the first sound line of each id that is not there."""
     sound = fit_to_source(filled, spec).filter(_value_fault(spec).isNull())
     firsts = first_per_key(sound, [spec.key], ["line_id"]).select(spec.column_names)
-    return without_keys(firsts, existing.select(F.lower(spec.key).alias(spec.key)), [spec.key])
+    return without_keys(firsts, taken_ids(existing, filled, spec.key), [spec.key])
 
 
 def judge_inserts(filled: DataFrame, existing: DataFrame, merchants: DataFrame, spec: TableSpec) -> DataFrame:
@@ -84,11 +89,9 @@ def judge_inserts(filled: DataFrame, existing: DataFrame, merchants: DataFrame,
 
     A line that repeats the id of an earlier loaded line names that line in ``conflicts_with``.
     """
-    lines = fit_to_source(filled, spec).select(
-        "line_id", *spec.column_names, _value_fault(spec).alias("outcome")
-    )
+    lines = fit_to_source(filled, spec).select("line_id", *spec.column_names, _value_fault(spec).alias("outcome"))
     known = distinct_ids(merchants, "merchant_id").withColumn("merchant_known", F.lit(True))
-    taken = distinct_ids(existing, spec.key).withColumn("key_taken", F.lit(True))
+    taken = taken_ids(existing, filled, spec.key).withColumn("key_taken", F.lit(True))
     checked = lookup(lines, known, ["merchant_id"], ["line_id"])
     checked = lookup(checked, taken, [spec.key], ["line_id"], profile=lines)
     key_fault = F.when(F.isnull("merchant_known"), "UNKNOWN_MERCHANT").when(F.col("key_taken"), "KEY_EXISTS")

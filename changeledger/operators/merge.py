@@ -65,14 +65,16 @@ def merge_action(key: str, guard: str) -> Column:
 
 
 def replacements(target: DataFrame, changes: DataFrame, key: str, guard: str = NOT_OLDER) -> DataFrame:
-    """The ``old`` and ``new`` rows of each key that a merge of ``changes``, one per key, would write."""
-    return pair_versions(target, changes, [key], "left").filter(merge_action(key, guard) != IGNORE)
+    """The ``old`` and ``new`` rows of each key that a merge of ``changes``, one per key, would write.
+
+    Pass stored changes: only if Spark knows them to be few does it leave ``target`` unshuffled.
+    """
+    pairs = pair_versions(with_keys(target, changes, [key]), changes, [key], "left")
+    return pairs.filter(merge_action(key, guard) != IGNORE)
 
 
 def merge_changes(target: DataFrame, changes: DataFrame, key: str, guard: str = NOT_OLDER) -> DataFrame:
     """All of ``target`` after a merge of ``changes``, one per key. Rows are replaced whole, never removed."""
     pairs = pair_versions(target, changes, [key], "full_outer")
     wins = F.col(f"new.{key}").isNotNull() & is_true(merge_action(key, guard) != IGNORE)
-    return pairs.select(
-        [F.when(wins, F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in target.columns]
-    )
+    return pairs.select([F.when(wins, F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in target.columns])

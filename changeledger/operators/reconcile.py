@@ -11,10 +11,11 @@ from changeledger.functions.compare import is_true, same_fields
 from changeledger.functions.numbers import money_sum
 from changeledger.functions.times import instant, utc_date
 from changeledger.operators.capture import DELETE, SNAPSHOT
-from changeledger.operators.merge import latest_per_key, live_rows, pair_versions
-from changeledger.operators.quality import tag_rejections, valid_rows
+from changeledger.operators.merge import latest_per_key, live_rows, merge_changes, pair_versions, with_keys
+from changeledger.operators.quality import latest_valid, rejected_rows, tag_rejections, valid_rows
 from changeledger.operators.skew import lookup
 from changeledger.payments import CHANGE_ORDER, INVALID_STATUS, LEDGER_COLUMNS, POSITION, TRANSACTIONS
+from changeledger.sources.scratch import materialize
 
 _KEY = TRANSACTIONS.key
 _COMPARED = ["merchant_id", "amount", "currency", "status", "created_at"]
@@ -104,11 +105,17 @@ def triage_quarantine(quarantine: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def blocked_by_rejects(ledger: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Live ledger rows that are out of date because a strictly newer change was rejected."""
+def blocked_by_rejects(ledger: DataFrame, judged: DataFrame) -> DataFrame:
+    """The rows that are live once ``judged`` is merged, but out of date because a newer change was rejected.
+
+    Only the transactions that have a reject are merged.
+    """
     shown = [_KEY, "merchant_id", "amount", "currency", "status"]
-    live = live_rows(ledger).select(*shown, F.col("source_ts_ms").alias("ledger_ts_ms"))
-    rejects = rejected.select(_KEY, *CHANGE_ORDER, "rejection_reason", "is_deleted")
+    rejects = rejected_rows(judged).select(_KEY, *CHANGE_ORDER, "rejection_reason", "is_deleted")
+    rejects = materialize(rejects.dropna(subset=[_KEY, "source_ts_ms"]), "rejects")
+    affected = rejects.select(_KEY).distinct()
+    merged = merge_changes(with_keys(ledger, affected, [_KEY]), with_keys(latest_valid(judged), affected, [_KEY]), _KEY)
+    live = live_rows(merged).select(*shown, F.col("source_ts_ms").alias("ledger_ts_ms"))
     newer = lookup(rejects, live, [_KEY], POSITION, "inner").filter("source_ts_ms > ledger_ts_ms")
     blocked = newer.groupBy(shown).agg(
         F.count("*").alias("newer_rejects"),

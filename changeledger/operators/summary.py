@@ -60,9 +60,7 @@ def restatements(published: DataFrame, delta: DataFrame, closed_through: date) -
     """The groups on closed dates whose published figures a delta adds, removes or changes."""
     closed = F.col("transaction_date") <= closed_through
     moved = delta.filter(closed & reduce(or_, (F.col(name) != 0 for name in COUNTS + VOLUMES)))
-    pairs = moved.alias("delta").join(
-        published.filter(closed).alias("was"), same_fields("delta", "was", GROUP), "left"
-    )
+    pairs = moved.alias("delta").join(published.filter(closed).alias("was"), same_fields("delta", "was", GROUP), "left")
     old_count = F.coalesce("was.total_transactions", F.lit(0))
     new_count = old_count + F.col("delta.total_transactions")
     old_net, change = money(F.col("was.net_revenue")), F.col("delta.net_revenue")

@@ -13,7 +13,7 @@ from changeledger.operators.quality import judge, latest_valid
 from changeledger.operators.summary import merchant_daily_summary
 from changeledger.payments import TRANSACTIONS
 from changeledger.sources.inputs import input_path, read_input
-from changeledger.sources.scratch import scratch_folder
+from changeledger.sources.scratch import materialize, scratch_folder
 
 
 def empty_layers(spark: SparkSession, data_dir: str) -> Locations:
@@ -36,5 +36,5 @@ def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_replacements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``old`` and ``new`` row of each transaction that merging the raw log inserts or replaces."""
-    changes = latest_valid(judge(read_input(spark, data_dir, "bronze_changes")))
+    changes = materialize(latest_valid(judge(read_input(spark, data_dir, "bronze_changes"))), "changes")
     return replacements(read_input(spark, data_dir, "silver_ledger"), changes, TRANSACTIONS.key)

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from changeledger.jobs.ledger import repair_from_export, replay_quarantine
 from changeledger.jobs.quarantine import append_rejects, collapse_quarantine, read_quarantine, split_by_rules
 from changeledger.operators import reconcile
-from changeledger.operators.merge import merge_changes
-from changeledger.operators.quality import daily_outcomes, judge, latest_valid, rejected_rows
-from changeledger.payments import LEDGER_COLUMNS, POSITION, TRANSACTIONS
+from changeledger.operators.quality import daily_outcomes, judge
+from changeledger.payments import LEDGER_COLUMNS, POSITION
 from changeledger.plans.common import layers_with_ledger
 from changeledger.plans.period import LEDGER_CLOSED_AT
 from changeledger.sources.inputs import input_path, read_input
@@ -72,8 +71,7 @@ def quarantine_triage(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_blocked_by_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that are live after a merge but out of date, because a newer change was rejected."""
     judged = judge(read_input(spark, data_dir, "bronze_changes"))
-    merged = merge_changes(read_input(spark, data_dir, "silver_ledger"), latest_valid(judged), TRANSACTIONS.key)
-    return reconcile.blocked_by_rejects(merged, rejected_rows(judged))
+    return reconcile.blocked_by_rejects(read_input(spark, data_dir, "silver_ledger"), judged)
 
 
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

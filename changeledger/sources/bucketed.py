@@ -34,9 +34,7 @@ def write_bucketed(rows: DataFrame, folder: str, keys: list[str], buckets: int)
         rows.write.bucketBy(buckets, keys).sortBy(keys).saveAsTable(name, format="parquet", path=folder)
 
 
-def read_bucketed(
-    spark: SparkSession, folder: str, schema: StructType, keys: list[str], buckets: int
-) -> DataFrame:
+def read_bucketed(spark: SparkSession, folder: str, schema: StructType, keys: list[str], buckets: int) -> DataFrame:
     key_list = ", ".join(keys)
     with _declaration(spark) as name:
         spark.sql(

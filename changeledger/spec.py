@@ -68,9 +68,7 @@ class TableSpec:
     @property
     def conformed_schema(self) -> StructType:
         """A row as it is merged."""
-        return StructType(
-            [StructField(c.name, self.conformed_types.get(c.name, c.data_type)) for c in self.columns]
-        )
+        return StructType([StructField(c.name, self.conformed_types.get(c.name, c.data_type)) for c in self.columns])
 
     def topic(self, prefix: str) -> str:
         return f"{prefix}.{self.name}"

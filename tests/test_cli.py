@@ -46,6 +46,7 @@ def test_job_by_job(spark, run, broker, at, tmp_path):
 
 def test_all_layers_at_once(run, broker, tmp_path):
     run("run", broker, tmp_path)
+    assert run("upkeep", tmp_path, "--retention-hours", 168).count("0 folders purged") == 3
     run("refresh", tmp_path, "--connector-state", "RUNNING")
     assert "INVALID_AMOUNT" in run("sql", tmp_path, "SELECT rejection_reason FROM quarantined_changes")
 

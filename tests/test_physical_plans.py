@@ -10,7 +10,7 @@ from changeledger.jobs.summary import rebuild_summary
 from changeledger.operators.dimensions import table_changes
 from changeledger.operators.quality import drop_superseded, judge, slim
 from changeledger.payments import MERCHANTS
-from changeledger.plans import feed, finance, history, quarantine, summary, upkeep
+from changeledger.plans import feed, finance, history, ledger, quarantine, staging, summary, upkeep
 from changeledger.plans.common import daily_summary
 from changeledger.session import temporary_settings
 from changeledger.sources.inputs import input_path, read_input
@@ -40,6 +40,21 @@ def test_no_more_shuffles_than_needed(spark, sample_dir, query):
     assert not re.search("Cartesian|NestedLoop|EvalPython|SinglePartition", plan)
 
 
+@pytest.mark.parametrize(
+    ("query", "large_table"),
+    [
+        (ledger.ledger_change_feed, "silver_ledger"),
+        (finance.revenue_journal, "silver_ledger"),
+        (quarantine.ledger_blocked_by_rejects, "silver_ledger"),
+        (staging.audit_primary_keys, "txn_export_new"),
+    ],
+)
+def test_a_large_table_is_cut_down_to_a_small_batchs_keys_before_any_shuffle(spark, sample_dir, query, large_table):
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        above_scan, scan, _ = plan_of(query(spark, sample_dir)).partition(large_table)
+    assert scan and re.findall("Exchange|LeftSemi", above_scan)[-1] == "LeftSemi"
+
+
 def test_superseded_changes_are_dropped_before_the_shuffle(spark, sample_dir):
     plan = plan_of(drop_superseded(slim(judge(read_input(spark, sample_dir, "bronze_changes")))))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)

@@ -9,10 +9,10 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from changeledger.jobs.ledger import merge_log, read_ledger
+from changeledger.jobs.ledger import declare_ledger, merge_log, read_ledger
 from changeledger.jobs.maintenance import maintain, purge
 from changeledger.jobs.quarantine import read_quarantine
-from changeledger.jobs.refresh import HEALTHY, FeedDownError, run_end_to_end, run_refresh
+from changeledger.jobs.refresh import HEALTHY, FeedDownError, run_end_to_end, run_refresh, run_upkeep
 from changeledger.jobs.serving import SUMMARY_VIEW, run_sql
 from changeledger.jobs.summary import rebuild_summary, refresh_summary
 from changeledger.operators.summary import COUNTS, VOLUMES, merchant_daily_summary
@@ -109,11 +109,25 @@ def test_nothing_is_written_while_the_connector_is_down(spark, at, tmp_path):
 
 
 def test_only_one_run_holds_the_lease(spark, at):
-    with exclusive_run(spark, f"{at.state}/lease"), pytest.raises(AlreadyRunningError):
-        run_refresh(spark, at, HEALTHY)
+    with exclusive_run(spark, at.lease):
+        with pytest.raises(AlreadyRunningError):
+            run_refresh(spark, at, HEALTHY)
+        with pytest.raises(AlreadyRunningError):
+            run_upkeep(spark, at, timedelta(0))
     assert not Path(at.ledger).exists()
 
 
+def test_upkeep_between_two_refreshes_does_not_force_a_rebuild(spark, at, merge):
+    declare_ledger(spark, at.ledger)
+    assert list(run_upkeep(spark, at, timedelta(hours=1))) == [at.ledger]
+    merge(change("c", 1, "t1", **on(1)))
+    merge(change("c", 1, "t2", **on(2)))
+    untouched, _ = refresh_summary(spark, at.ledger, at.summary).folders
+    assert run_upkeep(spark, at, timedelta(hours=1))[at.ledger].after.files == 1
+    merge(change("d", 2, "t2", **on(2)))
+    assert refresh_summary(spark, at.ledger, at.summary).folders == [untouched]
+
+
 def test_the_lease_of_a_run_that_died_lapses(spark, tmp_path):
     (tmp_path / "0000000000").write_text("a run that died")
     with pytest.raises(AlreadyRunningError), exclusive_run(spark, str(tmp_path)):
