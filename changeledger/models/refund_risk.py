@@ -72,9 +72,10 @@ def score_refund_risk(payments: DataFrame, location: str) -> DataFrame:
 
 
 def _fit(examples: DataFrame, features: dict[str, Column], count: int) -> dict[str, object]:
-    vectors = examples.select("label", array_to_vector(F.array(*features.values())).alias("features"))
     # The penalty is that of a fixed prior, so it fades as the evidence grows.
-    fitted = LogisticRegression(regParam=4 / count, maxIter=30, tol=1e-5).fit(vectors)
+    regression = LogisticRegression(regParam=4 / count, maxIter=30, tol=1e-5)
+    with staged(examples.select("label", F.array(*features.values()).alias("features")), "examples") as stored:
+        fitted = regression.fit(stored.withColumn("features", array_to_vector(F.col("features"))))
     return {"intercept": fitted.intercept, "coefficients": dict(zip(features, map(float, fitted.coefficients)))}
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from changeledger.functions.numbers import money, money_sum, ratio
 from changeledger.operators.summary import COUNTS, GROUP, SERIES, VOLUMES, summed_figures
+from changeledger.sources.scratch import materialize
 
 
 def roll_up(summary: DataFrame) -> DataFrame:
@@ -51,11 +52,9 @@ def trailing_figures(summary: DataFrame) -> DataFrame:
 def rank_merchants(summary: DataFrame, merchants: DataFrame, places: int = 10) -> DataFrame:
     """The merchants with the highest net revenue in each currency and month, and their share of its volume."""
     market = ["currency", "report_month"]
-    monthly = (
-        _with_month(summary.dropna(subset=GROUP))
-        .groupBy(*market, "merchant_id")
-        .agg(*[money_sum(name).alias(name) for name in ("net_revenue", "total_settled_volume")])
-    )
+    by_merchant = _with_month(summary.dropna(subset=GROUP)).groupBy(*market, "merchant_id")
+    totals = [money_sum(name).alias(name) for name in ("net_revenue", "total_settled_volume")]
+    monthly = materialize(by_merchant.agg(*totals), "monthly")
     # Spark cuts each task's rows down to the leaders before the shuffle, so no task ranks a whole market.
     place = F.row_number().over(Window.partitionBy(market).orderBy(F.desc("net_revenue"), "merchant_id"))
     leaders = monthly.withColumn("place", place).filter(F.col("place") <= places)

@@ -17,7 +17,7 @@ from changeledger.operators.quality import valid_changes
 from changeledger.payments import POSITION
 from changeledger.plans.period import FORECAST_TRAINED_THROUGH, REFUND_TRAINING_ENDS
 from changeledger.sources.inputs import read_input
-from changeledger.sources.scratch import scratch_folder
+from changeledger.sources.scratch import materialize, scratch_folder
 
 
 def refund_risk_model(spark: SparkSession, data_dir: str, training_ends: datetime = REFUND_TRAINING_ENDS) -> DataFrame:
@@ -33,7 +33,7 @@ def transaction_forecast(
     spark: SparkSession, data_dir: str, trained_through: date = FORECAST_TRAINED_THROUGH, days_ahead: int = 14
 ) -> DataFrame:
     """Each merchant's predicted daily transactions, beside the actual number and a naive baseline."""
-    counts = daily_counts(read_input(spark, data_dir, "silver_ledger"))
+    counts = materialize(daily_counts(read_input(spark, data_dir, "silver_ledger")), "daily-counts")
     return forecast_transactions(counts, trained_through, days_ahead)
 
 
