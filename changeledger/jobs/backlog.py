@@ -15,7 +15,7 @@ from changeledger.operators.quality import judge
 from changeledger.payments import RAW_LOG_SCHEMA
 from changeledger.sources.commits import Layout
 from changeledger.sources.scratch import staged
-from changeledger.sources.tables import Table, read_table
+from changeledger.sources.tables import REPLACED, Table, read_table
 
 _RUNS_LAYOUT = Layout(keys=["ingest_date"])
 _RUNS_SCHEMA = (
@@ -62,10 +62,9 @@ def _run_days(judged: DataFrame, days: list[date], ledger: Table, records: Table
     """The records go first: until the ledger has moved on, a retry gives the same ones under the same keys."""
     earlier_runs = ledger.marks.get("daily_runs", 0)
     progress = {"caught_up_through": days[-1].isoformat(), "daily_runs": earlier_runs + len(days)}
-    with (
-        staged(daily_changes(judged), "changes") as changes,
-        staged(with_daily_actions(changes, stored_rows(ledger, changes)), "actions") as actions,
-    ):
-        records.append(run_records(judged, actions, earlier_runs, ledger.read().count()))
-        ledger.append(final_rows(actions), marks=progress)
+    with staged(daily_changes(judged), "changes") as changes:
+        stored = stored_rows(ledger, changes).select(*ledger.layout.kept_on_merge, "source_ts_ms")
+        with staged(with_daily_actions(changes, stored), "actions") as actions:
+            records.append(run_records(judged, actions, earlier_runs, ledger.read().count()))
+            ledger.append(final_rows(actions).withColumnRenamed("stored", REPLACED), marks=progress)
         release_from_archive(ledger, changes)

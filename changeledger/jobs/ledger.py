@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from changeledger.functions.times import instant
 from changeledger.jobs.merging import merge_into, move_to_archive
 from changeledger.jobs.quarantine import append_rejects
-from changeledger.operators.merge import NOT_OLDER, live_rows, merge_changes, pair_versions
+from changeledger.operators.merge import NOT_OLDER, live_rows, merge_changes
 from changeledger.operators.quality import drop_superseded, judge, latest_valid, slim, valid_rows
 from changeledger.operators.reconcile import corrections, repair_statuses
+from changeledger.operators.summary import SUMMARISED_COLUMNS
 from changeledger.payments import (
     LEDGER_CHECKS,
     LEDGER_COLUMNS,
@@ -32,7 +33,7 @@ from changeledger.sources.commits import Layout
 from changeledger.sources.scratch import staged
 from changeledger.sources.tables import Table, read_table
 
-LEDGER_LAYOUT = Layout(keys=[TRANSACTIONS.key], checks=LEDGER_CHECKS)
+LEDGER_LAYOUT = Layout(keys=[TRANSACTIONS.key], checks=LEDGER_CHECKS, kept_on_merge=SUMMARISED_COLUMNS)
 
 
 def open_ledger(spark: SparkSession, location: str) -> Table:
@@ -94,14 +95,6 @@ def apply_changes(
         merge_into(ledger, valid_rows(changes).select(*LEDGER_COLUMNS, *POSITION), guard)
 
 
-def replacements_since(ledger: Table, version: int) -> DataFrame | None:
-    """The ``old`` and ``new`` row of each transaction merged after ``version``, if that can still be told."""
-    merged = ledger.merged_since(version)
-    if merged is None:
-        return None
-    return pair_versions(ledger.at(version).read_keys(merged), merged, ledger.layout.keys, "left")
-
-
 def replay_quarantine(spark: SparkSession, quarantine: str, ledger: str) -> Table:
     """Merges the quarantined changes whose status was merely misspelt. The quarantine is only read."""
     table = open_ledger(spark, ledger)

@@ -12,7 +12,7 @@ from changeledger.sources import files
 from changeledger.sources.bucketed import buckets_for
 from changeledger.sources.commits import Layout
 from changeledger.sources.scratch import staged
-from changeledger.sources.tables import Table
+from changeledger.sources.tables import REPLACED, Table
 
 _ARCHIVE_MARK = "archive"
 
@@ -20,8 +20,8 @@ _ARCHIVE_MARK = "archive"
 def merge_into(table: Table, changes: DataFrame, guard: str = NOT_OLDER) -> None:
     """Merges ``changes``, one per key, in a single commit that records the row counts.
 
-    Only inserted and replacing rows are written. Of the table, only the key and the guard's columns are read.
-    The changes are read more than once and their size decides how they are joined, so pass ``staged`` ones.
+    Only inserted and replacing rows are written. Of the table, only the guard's columns and those to keep are
+    read. The changes are read more than once and their size decides how they are joined, so pass ``staged`` ones.
     """
     if not table.folders and _archive_of(table) is None:
         count, buckets = changes.count(), buckets_for(table.spark, files.input_bytes(changes))
@@ -30,13 +30,15 @@ def merge_into(table: Table, changes: DataFrame, guard: str = NOT_OLDER) -> None
         return
     (key,), action, tally = table.layout.keys, F.col("action"), Observation()
     pairs = pair_versions(stored_rows(table, changes), changes, [key], "left")
-    decided = pairs.select("new", merge_action(key, guard).alias("action")).observe(
+    kept = [f"old.{name}" for name in table.layout.kept_on_merge]
+    replaced = [F.struct(*kept).alias(REPLACED)] if kept else []
+    decided = pairs.select("new.*", *replaced, merge_action(key, guard).alias("action")).observe(
         tally,
         F.count("*").alias(SOURCE_ROWS),
         F.count_if(action == INSERT).alias(ROWS_INSERTED),
         F.count_if(action == UPDATE).alias(ROWS_UPDATED),
     )
-    table.append(decided.filter(action != IGNORE).select("new.*"), metrics=lambda: tally.get)
+    table.append(decided.filter(action != IGNORE).drop("action"), metrics=lambda: tally.get)
     release_from_archive(table, changes)
 
 

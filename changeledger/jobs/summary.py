@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeledger.jobs.ledger import open_ledger, read_ledger, replacements_since
+from changeledger.jobs.ledger import open_ledger, read_ledger
 from changeledger.operators.summary import apply_delta, merchant_daily_summary, summary_delta
 from changeledger.payments import SUMMARY_SCHEMA
 from changeledger.sources import files
@@ -33,7 +33,7 @@ def rebuild_summary(spark: SparkSession, ledger: str, summary: str) -> Table:
 def refresh_summary(spark: SparkSession, ledger: str, summary: str) -> Table:
     """Brings the summary up to the ledger's current version by rewriting only the dates merged into since.
 
-    Replaced rows are subtracted and their successors added, which gives exactly the figures of a rebuild.
+    What the merges replaced is subtracted and what they wrote is added, which gives the figures of a rebuild.
     The summary notes the ledger version that it reflects, so no merge is ever applied twice or missed. If
     the merges since then cannot be told any more, it is rebuilt.
     """
@@ -41,7 +41,7 @@ def refresh_summary(spark: SparkSession, ledger: str, summary: str) -> Table:
     reflected = _reflected_version(table, source)
     if reflected == source.version:
         return table
-    replaced = None if reflected is None else replacements_since(source, reflected)
+    replaced = None if reflected is None else source.merged_since(reflected)
     if replaced is None:
         return rebuild_summary(spark, ledger, summary)
 

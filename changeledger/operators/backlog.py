@@ -19,12 +19,12 @@ def daily_changes(judged: DataFrame) -> DataFrame:
 
 
 def with_daily_actions(changes: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Adds to ``daily_changes`` the ``action`` that its day's run takes.
+    """Adds to ``daily_changes`` the ``action`` that its day's run takes, and the ledger's row as ``stored``.
 
     A row's time only ever rises, so the time that a change meets is the greatest one before it. The exception
     is a row that started out without a time: nothing replaces that.
     """
-    stored = ledger.select(_KEY, F.struct("source_ts_ms").alias("stored"))
+    stored = ledger.select(_KEY, F.struct("*").alias("stored"))
     days = Window.partitionBy(_KEY).orderBy("ingest_date")
     is_new, time = F.col("stored").isNull(), F.col("source_ts_ms")
     first_time = F.when(is_new, F.first(time).over(days)).otherwise(F.col("stored.source_ts_ms"))
@@ -34,7 +34,7 @@ def with_daily_actions(changes: DataFrame, ledger: DataFrame) -> DataFrame:
         .when(first_time.isNotNull() & (time >= F.greatest(first_time, greatest_before)), UPDATE)
         .otherwise(IGNORE)
     )
-    return changes.join(stored, _KEY, "left").select(*changes.columns, action.alias("action"))
+    return changes.join(stored, _KEY, "left").select(*changes.columns, "stored", action.alias("action"))
 
 
 def final_rows(actions: DataFrame) -> DataFrame:

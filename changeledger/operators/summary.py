@@ -20,7 +20,8 @@ SERIES = ["merchant_id", "currency"]
 COUNTS = ["total_transactions", "settled_count", "refunded_count"]
 VOLUMES = ["total_settled_volume", "total_refunded_volume", "net_revenue"]
 
-_LEDGER_INPUTS = ["transaction_id", "merchant_id", "created_at", "currency", "status", "amount", "is_deleted"]
+# The ledger columns that the summary depends on.
+SUMMARISED_COLUMNS = ["transaction_id", "merchant_id", "created_at", "currency", "status", "amount", "is_deleted"]
 
 
 def merchant_daily_summary(ledger: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def summary_delta(replaced: DataFrame) -> DataFrame:
     Every group that either version belongs to has a row, even if it is all zeros.
     """
     versions = [
-        F.struct(*[f"{side}.{name}" for name in _LEDGER_INPUTS], F.lit(sign).alias("sign"))
+        F.struct(*[f"{side}.{name}" for name in SUMMARISED_COLUMNS], F.lit(sign).alias("sign"))
         for side, sign in (("old", -1), ("new", 1))
     ]
     rows = replaced.select(F.inline(F.array(*versions))).filter("transaction_id IS NOT NULL")

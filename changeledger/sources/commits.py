@@ -27,13 +27,15 @@ class Layout:
     """What is fixed when a table is created.
 
     With ``keys``, an appended row replaces the earlier row of its key. With ``date_column``, each date has
-    a folder of its own. ``checks`` are named SQL conditions that every new row must meet.
+    a folder of its own. ``checks`` are named SQL conditions that every new row must meet. A merge keeps the
+    ``kept_on_merge`` columns of each row that it replaces, for whatever was derived from them to retract.
     """
 
     keys: list[str] = field(default_factory=list)
     nullable_keys: bool = False
     date_column: str | None = None
     checks: dict[str, str] = field(default_factory=dict)
+    kept_on_merge: list[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)

@@ -20,7 +20,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from changeledger.operators.checks import CheckViolation, violation_counts
 from changeledger.operators.merge import latest_per_key, with_keys, without_keys
@@ -29,6 +29,8 @@ from changeledger.sources.bucketed import TARGET_FILE_BYTES, prune_buckets, read
 from changeledger.sources.commits import COMMITS_FOLDER, Commit, CommitLog, Layout
 
 WRITTEN_IN = "written_in"
+# A struct that only the files of merges have, and that compaction therefore drops.
+REPLACED = "replaced"
 MAX_FOLDERS = 16
 # Matches the table's location in a full path, which leaves the folder as commits name it.
 BEFORE_FOLDER = rf"^.*/(?=data/{WRITTEN_IN}=)"
@@ -122,14 +124,18 @@ class Table:
         return self._scan(self._folders_of(dates)).drop(WRITTEN_IN)
 
     def merged_since(self, version: int) -> DataFrame | None:
-        """The rows merged in after ``version``, or ``None`` if that no longer tells how the table changed."""
+        """Each row merged in after ``version`` as ``new``, with what was kept of the row it replaced as ``old``.
+
+        Only those merges' own files are read. ``None`` if they are gone, or the table also changed in other ways.
+        """
         commits = [self._log.get(v) for v in range(version + 1, self.version + 1)]
-        if any(c.operation not in ("MERGE", "OPTIMIZE") for c in commits):
+        if any(commit.operation not in ("MERGE", "OPTIMIZE") for commit in commits):
             return None
-        merged = [folder for c in commits if c.operation == "MERGE" for folder in c.added_files]
-        if not all(files.exists(self.spark, self.path(f)) for f in self.at(version).folders + merged):
+        merged = [folder for commit in commits if commit.operation == "MERGE" for folder in commit.added_files]
+        if not all(files.exists(self.spark, self.path(folder)) for folder in merged):
             return None
-        return self._combine(merged).drop(WRITTEN_IN)
+        kept = StructField(REPLACED, StructType([self._schema[name] for name in self.layout.kept_on_merge]))
+        return self._scan(merged, kept).select(F.col(REPLACED).alias("old"), F.struct(*self._schema.names).alias("new"))
 
     def declare(self, schema: StructType | str) -> None:
         """Creates the table empty, unless it exists, so that it can be read before any row arrives."""
@@ -158,12 +164,13 @@ class Table:
     def append(self, rows: DataFrame, *, marks: Mapping[str, Any] | None = None, metrics: Metrics = dict) -> None:
         """Adds ``rows``. In a table with keys they must have distinct keys, and replace those keys' rows.
 
-        With no rows, marks or metrics there is nothing to record, and no version is made.
+        To count as a merge they must bring any ``kept_on_merge`` columns, in the struct ``REPLACED``. With no
+        rows, marks or metrics there is nothing to record, and no version is made.
         """
         if len(self.folders) >= MAX_FOLDERS and not self.layout.date_column:
             self.fold_increments(self._first_outweighed())
-        operation = "MERGE" if self.layout.keys else "APPEND"
-        self._extend(self.folders, rows, operation, marks, metrics)
+        is_merge = self.layout.keys and (REPLACED in rows.columns or not self.layout.kept_on_merge)
+        self._extend(self.folders, rows, "MERGE" if is_merge else "APPEND", marks, metrics)
 
     def replace_dates(
         self,
@@ -191,8 +198,8 @@ class Table:
         wanted = set(dates)
         return [folder for folder in self.folders if date_of(folder) in wanted]
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        schema = self._schema.add(WRITTEN_IN, "long")
+    def _scan(self, folders: list[str], *also: StructField) -> DataFrame:
+        schema = StructType([*self._schema, *also]).add(WRITTEN_IN, "long")
         if not folders:
             return empty_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path())
@@ -219,13 +226,13 @@ class Table:
     def _extend(
         self, kept: list[str], rows: DataFrame, operation: str, marks: Mapping | None, metrics: Metrics
     ) -> None:
-        if self.exists:
-            if sorted(rows.columns) != sorted(self._schema.names):
-                raise ValueError(f"{self.location} has the columns {self._schema.names}, not {rows.columns}")
-            rows = rows.to(self._schema)
+        schema = self._schema if self.exists else rows.schema
+        if set(rows.columns) - {REPLACED} != set(schema.names):
+            raise ValueError(f"{self.location} has the columns {schema.names}, not {rows.columns}")
+        rows = rows.to(StructType([*schema, *(field for field in rows.schema if field.name == REPLACED)]))
         added, written = self._write(rows, None, True)
         if not self.exists or kept + added != self.folders or marks or metrics():
-            self._publish(operation, kept + added, rows.schema, self.buckets, marks, written | metrics())
+            self._publish(operation, kept + added, schema, self.buckets, marks, written | metrics())
 
     def _write(self, rows: DataFrame, buckets: int | None, checked: bool) -> tuple[list[str], dict[str, int]]:
         """Writes a folder that no reader knows of yet, counting rows and broken checks in the same pass."""

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from changeledger.jobs.backlog import catch_up
 from changeledger.jobs.ledger import declare_ledger, merge_log, read_ledger
 from changeledger.jobs.maintenance import maintain, purge
 from changeledger.jobs.quarantine import read_quarantine
@@ -18,7 +19,7 @@ from changeledger.jobs.summary import rebuild_summary, refresh_summary
 from changeledger.operators.summary import COUNTS, VOLUMES, merchant_daily_summary
 from changeledger.sources.lease import AlreadyRunningError, exclusive_run
 from changeledger.sources.tables import Table
-from tests.builders import add_file, as_messages, change, frame, ledger_row, message
+from tests.builders import add_file, as_messages, change, day, frame, ledger_row, message
 from tests.comparing import assert_same_rows, bag, by_key
 
 
@@ -27,7 +28,7 @@ def on(day_of_april: int) -> dict:
 
 
 def net_by_day(summary: Table) -> dict:
-    return {day and day.day: net for day, net in by_key(summary.read(), "transaction_date", "net_revenue").items()}
+    return {when and when.day: net for when, net in by_key(summary.read(), "transaction_date", "net_revenue").items()}
 
 
 @pytest.fixture
@@ -73,6 +74,18 @@ def test_a_refresh_rewrites_only_the_touched_dates_and_drops_emptied_ones(spark,
     assert not list(Path(at.summary).rglob("transaction_date=2026-04-02"))
 
 
+def test_a_refresh_retracts_what_each_merge_replaced_without_reading_the_ledgers_base(spark, at, merge):
+    merge(change("c", 1), change("c", 1, "other", amount=1.0))
+    refresh_summary(spark, at.ledger, at.summary)
+    merge(change("u", 2, amount=7.0, **on(2)))
+    backlog = [change("u", 3, amount=8.0), change("u", 4, amount=9.0, landed=day(1), **on(3))]
+    add_file(at.raw_log, "bronze_changes", backlog)
+    catch_up(spark, at.raw_log, at.ledger, at.quarantine, f"{at.state}/runs", through=date.max)
+    ledger = Table(spark, at.ledger)
+    assert not [path for path in ledger.merged_since(0).inputFiles() if ledger.folders[0] in path]
+    assert net_by_day(refresh_summary(spark, at.ledger, at.summary)) == {1: 1, 3: 9}
+
+
 def test_a_refresh_rebuilds_if_the_merges_since_the_last_were_purged(spark, at, merge):
     merge(change("c", 1))
     refresh_summary(spark, at.ledger, at.summary)
