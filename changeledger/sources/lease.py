@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 import time
 from collections.abc import Iterator
@@ -11,6 +12,8 @@ from pyspark.sql import SparkSession
 
 from changeledger.sources import files
 
+logger = logging.getLogger(__name__)
+
 LEASE_SECONDS = 300
 
 
@@ -37,7 +40,10 @@ def exclusive_run(spark: SparkSession, folder: str, lease_seconds: float = LEASE
 
     def renew() -> None:
         while not finished.wait(lease_seconds / 5):
-            files.write_text(spark, lease, holder)
+            try:
+                files.write_text(spark, lease, holder)
+            except Exception:
+                logger.exception("Could not renew %s; trying again", lease)
 
     renewer = threading.Thread(target=renew, name="lease-renewal", daemon=True)
     renewer.start()

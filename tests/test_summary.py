@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -151,6 +152,19 @@ def test_the_lease_of_a_run_that_died_lapses(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["0000000000"]
 
 
+def test_a_lease_is_still_renewed_after_the_store_failed_once(spark, tmp_path, monkeypatch):
+    failures, renewed = [OSError("stopped on purpose")], threading.Event()
+
+    def write_or_fail(*_) -> None:
+        if failures:
+            raise failures.pop()
+        renewed.set()
+
+    with exclusive_run(spark, str(tmp_path), lease_seconds=0.5):
+        monkeypatch.setattr("changeledger.sources.files.write_text", write_or_fail)
+        assert renewed.wait(10)
+
+
 def test_a_stage_is_retried_once_and_the_summary_waits_for_the_ledger(spark, at, fail_commits):
     add_file(at.raw_log, "bronze_changes", [change("c", 1)])
     fail_commits(at.summary)
