@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from changeledger.jobs.raw_log import RAW_LOG_LAYOUT
 from changeledger.operators.upkeep import folder_of
 from changeledger.payments import RAW_LOG_SCHEMA
-from changeledger.session import temporary_settings
 from changeledger.sources import files
 from changeledger.sources.bucketed import TARGET_FILE_BYTES, buckets_for
 from changeledger.sources.tables import BEFORE_FOLDER, Metrics, Table, date_of
@@ -100,14 +99,19 @@ def _pack_folders(table: Table, folders: list[FileStats], target_bytes: int) ->
 
 
 def _pack_dates(rows: DataFrame, dates: Mapping[str | None, FileStats], table: Table, target_bytes: int) -> None:
-    """Each task packs several small files of one date into one, so nothing is shuffled and no date gains files."""
+    """Each task writes one file of one date, so no date gains files.
+
+    A large date is packed without a shuffle. The dates that fit into one file each share a single scan.
+    """
+    day_of_row = F.col(table.layout.date_column)
     for start in range(0, len(dates), _DATES_PER_COMMIT):
-        step = list(dates)[start : start + _DATES_PER_COMMIT]
-        on_date = F.col(table.layout.date_column).eqNullSafe
-        packed = [rows.filter(on_date(day)).coalesce(dates[day].files_needed(target_bytes)) for day in step]
-        # Spark would otherwise fuse a union of one-partition dates into one partition, and so one task.
-        with temporary_settings(table.spark, {"spark.sql.unionOutputPartitioning": False}):
-            table.replace_dates(reduce(DataFrame.union, packed), step, operation="OPTIMIZE")
+        needed = {day: dates[day].files_needed(target_bytes) for day in list(dates)[start : start + _DATES_PER_COMMIT]}
+        packed = [rows.filter(day_of_row.eqNullSafe(day)).coalesce(count) for day, count in needed.items() if count > 1]
+        small = [day or "" for day, count in needed.items() if count <= 1]
+        if small:
+            place = F.array_position(F.lit(small), F.coalesce(day_of_row.cast("string"), F.lit("")))
+            packed.append(rows.filter(place > 0).repartitionById(len(small), (place - 1).cast("int")))
+        table.replace_dates(reduce(DataFrame.union, packed), needed, operation="OPTIMIZE")
 
 
 def _stats_by_folder(spark: SparkSession, locations: list[str]) -> dict[str, FileStats]:

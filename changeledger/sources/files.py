@@ -6,11 +6,13 @@ All deleting goes through ``remove``, which accepts only what this process itsel
 from __future__ import annotations
 
 import uuid
-from contextlib import closing
+from contextlib import AbstractContextManager, closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeledger.session import temporary_settings
+
 _made_here: set[str] = set()
 
 
@@ -62,10 +64,18 @@ def modified_at(spark: SparkSession, location: str) -> float:
     return system.getFileStatus(path).getModificationTime() / 1000
 
 
+def one_listing_task_per_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """Spark lists many folders with a task for each, and starting those takes longer than the listing."""
+    tasks = spark.sparkContext.defaultParallelism
+    return temporary_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
 def list_data_files(spark: SparkSession, folders: list[str]) -> DataFrame:
     """The Parquet files under some folders, as a table. No file is opened."""
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    return reader.load(folders).select(
+    with one_listing_task_per_core(spark):
+        listed = reader.load(folders)
+    return listed.select(
         F.col("path").alias("file_path"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),

@@ -203,7 +203,8 @@ class Table:
         if not folders:
             return empty_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path())
-        return reader.parquet(*map(self.path, folders)).select(schema.names)
+        with files.one_listing_task_per_core(self.spark):
+            return reader.parquet(*map(self.path, folders)).select(schema.names)
 
     def _scan_base(self) -> DataFrame:
         base = self.folders[0]

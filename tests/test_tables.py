@@ -170,6 +170,17 @@ def test_compacting_a_log_gives_each_day_a_task_and_a_file(spark, tmp_path, fail
     assert set(by_key(log_inventory(read_table(spark, compacted)), "ingest_date", "row_count").values()) == {10}
 
 
+def test_compacting_a_log_splits_a_large_day_and_gives_small_days_one_file(spark, tmp_path):
+    log, compacted = str(tmp_path / "log"), str(tmp_path / "compacted")
+    rows = [change("c", n, f"t{n}", landed=day(min(n, 2))) for n in range(3000)]
+    changes = frame(spark, "bronze_changes", rows)
+    changes.repartition(6).write.parquet(log, partitionBy="ingest_date")
+    large_day = sum(path.stat().st_size for path in data_files(f"{log}/ingest_date=2026-04-03"))
+    compact_log(spark, log, compacted, target_bytes=large_day // 2 + 1)
+    assert sorted(path.parent.name[-2:] for path in data_files(compacted)) == ["01", "02", "03", "03"]
+    assert_same_rows(read_table(spark, compacted), changes)
+
+
 def test_reparsing_writes_a_wider_log_and_leaves_the_original(spark, tmp_path):
     landed = change("c", 1, channel="web", landed=day(3))
     log = add_file(tmp_path / "log", "bronze_changes", [landed])
