@@ -15,6 +15,11 @@ def same_fields(left: str, right: str, names: Iterable[str]) -> Column:
     return reduce(and_, (F.col(f"{left}.{name}").eqNullSafe(F.col(f"{right}.{name}")) for name in names))
 
 
+def differing_fields(left: str, right: str, names: Iterable[str]) -> Column:
+    """Those of ``names`` in which the two differ, joined by commas."""
+    return F.concat_ws(",", *[F.when(~same_fields(left, right, [name]), name) for name in names])
+
+
 def is_true(condition: Column | str) -> Column:
     """The condition, with unknown counted as false."""
     return F.coalesce(condition, F.lit(False))

@@ -41,6 +41,12 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return messages.withColumns(text).drop("message_key", "message_value")
 
 
+def message_digest() -> Column:
+    """32 bytes that are equal for the messages that have the same topic, key and value."""
+    parts = [F.coalesce(F.sha2(name, 256), F.lit("null")) for name in ("message_key", "message_value")]
+    return F.unhex(F.sha2(F.concat_ws(":", *parts, "topic"), 256))
+
+
 def parse_envelope(rows: DataFrame, image_schema: StructType, accept_bare: bool = False) -> DataFrame:
     """Reads operation, time and both row images out of ``raw_json``, and says which ``envelope`` it had.
 
@@ -64,6 +70,12 @@ def parse_envelope(rows: DataFrame, image_schema: StructType, accept_bare: bool
     return with_parsed_json(rows, "_message", F.col("raw_json"), fields).withColumns(columns).drop("_message")
 
 
+def with_log_position(log: DataFrame) -> DataFrame:
+    """Adds ``lsn``, the change's place in the database's own log, which only ``raw_json`` has."""
+    parsed = with_parsed_json(log, "_message", F.col("raw_json"), "payload: struct<source: struct<lsn: bigint>>")
+    return parsed.withColumn("lsn", F.col("_message.payload.source.lsn")).drop("_message")
+
+
 def stamp_ingestion(rows: DataFrame, now: datetime | None = None) -> DataFrame:
     return rows.withColumns({"ingested_at": instant(now), "ingest_date": utc_date(instant(now))})
 

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
+from changeledger.functions.compare import differing_fields
 from changeledger.functions.json_text import STRING_MARK, mark_strings, marked_type, unmark, with_parsed_json
 from changeledger.functions.numbers import floor_div
 from changeledger.functions.times import instant, utc_date
 from changeledger.operators.capture import CREATE, DELETE, UPDATE
 from changeledger.operators.conform import image_field
-from changeledger.operators.envelope import PARSED_COLUMNS
+from changeledger.operators.envelope import PARSED_COLUMNS, drop_tombstones, message_digest, with_log_position
 from changeledger.operators.merge import first_per_key
 from changeledger.operators.percentiles import percentile, ranked_values
 from changeledger.operators.slicing import SlicedGroups, previous, running_max
@@ -82,6 +83,44 @@ def split_keys(messages: DataFrame) -> DataFrame:
     return spread.filter("partitions > 1").withColumn("message_key", F.col("message_key").cast("string"))
 
 
+def redeliveries(messages: DataFrame) -> DataFrame:
+    """Per topic and day of first arrival, how many changes came again, how often, and at most how much later.
+
+    Only a digest of each message is shuffled.
+    """
+    changes = drop_tombstones(messages).groupBy("topic", message_digest().alias("digest"))
+    arrivals = changes.agg(
+        F.count("*").alias("copies"), F.min("broker_ts").alias("first_at"), F.max("broker_ts").alias("last_at")
+    )
+    return arrivals.groupBy("topic", utc_date("first_at").alias("broker_date")).agg(
+        F.count("*").alias("changes"),
+        F.count_if(F.col("copies") > 1).alias("redelivered_changes"),
+        F.sum(F.col("copies") - 1).alias("extra_copies"),
+        F.max(F.unix_millis("last_at") - F.unix_millis("first_at")).alias("longest_gap_ms"),
+    )
+
+
+def order_conflicts(changes: DataFrame) -> DataFrame:
+    """Transactions whose last valid change by the feed's order is not the one that the database committed last.
+
+    A merge keeps the former, going by the connector's clock and the broker's offsets. Only conflicts that leave
+    a different state are reported, and a kept change with no place in the database's log cannot be judged.
+    """
+    compared = [*_CHAINED_FIELDS, "is_deleted"]
+    by_feed = F.max(F.struct(*CHANGE_ORDER, "lsn", *compared)).alias("kept")
+    by_database = F.max(F.struct("lsn", *CHANGE_ORDER, *compared)).alias("committed")
+    winners = with_log_position(changes).groupBy(_KEY).agg(by_feed, by_database)
+    conflicts = winners.filter("kept.lsn < committed.lsn").select(
+        _KEY,
+        F.col("kept.lsn").alias("kept_lsn"),
+        F.col("kept.source_ts_ms").alias("kept_ts_ms"),
+        F.col("committed.lsn").alias("committed_lsn"),
+        F.col("committed.source_ts_ms").alias("committed_ts_ms"),
+        differing_fields("kept", "committed", compared).alias("differing_fields"),
+    )
+    return conflicts.filter("differing_fields != ''")
+
+
 def missing_offsets(positions: DataFrame) -> DataFrame:
     """Every run of absent offsets between two present ones of a topic partition.
 

@@ -7,8 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from changeledger.functions.json_text import with_parsed_json
 from changeledger.operators.capture import CREATE, DELETE
+from changeledger.operators.envelope import with_log_position
 from changeledger.operators.merge import latest_per_key
 from changeledger.operators.skew import lookup
 from changeledger.sources.scratch import materialize
@@ -26,9 +26,8 @@ def rekey_links(log: DataFrame) -> DataFrame:
         F.when(operation == CREATE, F.col("after_image.transaction_id")).alias("new_id"),
         "raw_json",
     ).dropna(how="all", subset=["old_id", "new_id"])
-    parsed = with_parsed_json(ends, "message", F.col("raw_json"), "payload: struct<source: struct<lsn: bigint>>")
     per_position = (
-        parsed.select("old_id", "new_id", "message.payload.source.lsn")
+        with_log_position(ends)
         .filter("lsn IS NOT NULL")
         .groupBy("lsn")
         .agg(

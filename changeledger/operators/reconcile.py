@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeledger.functions.compare import is_true, same_fields
+from changeledger.functions.compare import differing_fields, is_true, same_fields
 from changeledger.functions.numbers import money_sum
 from changeledger.functions.times import instant, utc_date
 from changeledger.operators.capture import DELETE, SNAPSHOT
@@ -25,7 +25,7 @@ def reconcile_with_source(export: DataFrame, ledger: DataFrame, quarantine: Data
     """The transactions on which the live ledger and an export taken at the same time disagree."""
     source = export.withColumns({"source_amount": F.col("amount"), "amount": F.round("amount", 2)})
     pairs = source.alias("source").join(live_rows(ledger).alias("ledger"), _KEY, "full_outer")
-    differing = F.concat_ws(",", *[F.when(~same_fields("source", "ledger", [c]), c) for c in _COMPARED])
+    differing = differing_fields("source", "ledger", _COMPARED)
     finding = (
         F.when(F.isnull(f"ledger.{_KEY}"), "MISSING_IN_LEDGER")
         .when(F.isnull(f"source.{_KEY}"), "EXTRA_IN_LEDGER")

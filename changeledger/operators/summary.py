@@ -13,6 +13,7 @@ from changeledger.functions.compare import is_true, same_fields
 from changeledger.functions.numbers import money, money_sum
 from changeledger.functions.times import utc_date
 from changeledger.operators.merge import live_rows
+from changeledger.operators.percentiles import percentile, ranked_values
 from changeledger.payments import REFUNDED, SETTLED
 
 GROUP = ["merchant_id", "transaction_date", "currency"]
@@ -76,6 +77,25 @@ def restatements(published: DataFrame, delta: DataFrame, closed_through: date) -
     )
 
 
+def restated_ages(changes: DataFrame) -> DataFrame:
+    """Per landing day, how many of the summary's dates its valid changes fall on, and how many days back.
+
+    That tells how much a refresh has to rewrite, and how long to wait before closing a day's books.
+    """
+    ages = changes.select("ingest_date", F.datediff("ingest_date", utc_date("created_at")).alias("age_days"))
+    return (
+        ranked_values(ages.dropna(), ["ingest_date"], "age_days")
+        .groupBy("ingest_date")
+        .agg(
+            F.sum("frequency").alias("changes"),
+            F.count("*").alias("dates_touched"),
+            percentile("age_days", 50).alias("median_age_days"),
+            percentile("age_days", 99).alias("p99_age_days"),
+            F.max("age_days").alias("max_age_days"),
+        )
+    )
+
+
 def _figures(rows: DataFrame, weight: Column) -> DataFrame:
     settled, refunded = (F.when(F.col("status") == s, weight).otherwise(0) for s in (SETTLED, REFUNDED))
     totals = rows.groupBy("merchant_id", utc_date("created_at").alias("transaction_date"), "currency").agg(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changeledger.operators import feed_health, sketches
+from changeledger.operators.quality import valid_changes
 from changeledger.payments import POSITION, TRANSACTIONS, TRANSACTIONS_TOPIC
 from changeledger.plans.period import NOW
 from changeledger.sources.inputs import read_input, stream_input
@@ -35,6 +36,16 @@ def keys_across_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_health.split_keys(read_input(spark, data_dir, "cdc_messages"))
 
 
+def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many changes the broker got more than once, and how long after their first arrival."""
+    return feed_health.redeliveries(read_input(spark, data_dir, "cdc_messages"))
+
+
+def commit_order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions for which a merge would keep another change than the one committed last."""
+    return feed_health.order_conflicts(valid_changes(read_input(spark, data_dir, "bronze_changes")))
+
+
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of messages that neither the raw log nor the broker has."""
     waiting = read_input(spark, data_dir, "cdc_messages").select("topic", *POSITION)

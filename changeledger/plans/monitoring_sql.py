@@ -3,6 +3,7 @@
 from changeledger.plans.common_sql import (
     DECODED_MESSAGES,
     LANDED_MESSAGES,
+    NEWEST_FIRST,
     OLDEST_FIRST,
     TRANSACTION_COLUMNS,
     VALID,
@@ -148,3 +149,28 @@ FROM moves s JOIN moves r USING (transaction_id)
 WHERE s.status = 'SETTLED' AND r.status = 'REFUNDED'
   AND r.source_ts_ms - s.source_ts_ms BETWEEN 0 AND 604800000
 GROUP BY 1, 2, 3"""
+
+DAILY_REDELIVERIES = f"""
+WITH changes AS (
+    SELECT topic, count(*) AS copies, min(broker_ts) AS first_at, max(broker_ts) AS last_at
+    FROM cdc_messages WHERE message_value IS NOT NULL GROUP BY topic, message_key, message_value)
+SELECT topic, {utc_date("first_at")} AS broker_date, count(*) AS changes,
+       count(*) FILTER (copies > 1) AS redelivered_changes, sum(copies - 1)::BIGINT AS extra_copies,
+       max(epoch_us(last_at) // 1000 - epoch_us(first_at) // 1000) AS longest_gap_ms
+FROM changes GROUP BY 1, 2"""
+
+_LSN = json_integer("json_extract(CASE WHEN json_valid(raw_json) THEN raw_json END, '$.payload.source.lsn')")
+
+ORDER_CONFLICTS = f"""
+WITH changes AS (SELECT *, {_LSN} AS lsn FROM {VALID}),
+     k AS (FROM changes QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY {NEWEST_FIRST}) = 1),
+     c AS (FROM changes
+           QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY lsn DESC NULLS LAST, {NEWEST_FIRST}) = 1)
+SELECT transaction_id, k.lsn AS kept_lsn, k.source_ts_ms AS kept_ts_ms,
+       c.lsn AS committed_lsn, c.source_ts_ms AS committed_ts_ms,
+       concat_ws(',', CASE WHEN k.merchant_id IS DISTINCT FROM c.merchant_id THEN 'merchant_id' END,
+                      CASE WHEN k.amount IS DISTINCT FROM c.amount THEN 'amount' END,
+                      CASE WHEN k.currency IS DISTINCT FROM c.currency THEN 'currency' END,
+                      CASE WHEN k.status IS DISTINCT FROM c.status THEN 'status' END,
+                      CASE WHEN k.is_deleted != c.is_deleted THEN 'is_deleted' END) AS differing_fields
+FROM k JOIN c USING (transaction_id) WHERE k.lsn < c.lsn AND differing_fields != ''"""

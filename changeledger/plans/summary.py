@@ -7,13 +7,15 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeledger.jobs.audit import audit_layers
 from changeledger.jobs.ledger import import_ledger, merge_log
 from changeledger.jobs.maintenance import purge
 from changeledger.jobs.refresh import HEALTHY, Locations, run_end_to_end, run_refresh
 from changeledger.jobs.serving import SUMMARY_VIEW, run_sql
 from changeledger.jobs.summary import rebuild_summary, refresh_summary
 from changeledger.operators import kpis
-from changeledger.operators.summary import restatements, summary_delta
+from changeledger.operators.quality import valid_changes
+from changeledger.operators.summary import restated_ages, restatements, summary_delta
 from changeledger.payments import MESSAGE_SCHEMA
 from changeledger.plans.common import daily_summary, empty_layers, layers_with_ledger, pending_replacements
 from changeledger.plans.period import BOOKS_CLOSED_THROUGH
@@ -42,6 +44,13 @@ def broker_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_end_to_end(spark, input_path(data_dir, "cdc_messages"), root, earlier_logs=earlier_logs).read()
 
 
+def layer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs a refresh, then checks that raw log, quarantine, ledger and summary agree with each other."""
+    at = layers_with_ledger(spark, data_dir)
+    run_refresh(spark, at, HEALTHY)
+    return audit_layers(spark, at)
+
+
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Updates a stored summary after a merge; ``date_rewritten`` shows the dates that had to be written."""
     at = layers_with_ledger(spark, data_dir)
@@ -73,6 +82,11 @@ def gold_restatements(spark: SparkSession, data_dir: str, closed_through: date =
     return restatements(daily_summary(spark, data_dir), delta, closed_through)
 
 
+def restatement_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far back into the summary each landing day's changes reach."""
+    return restated_ages(valid_changes(read_input(spark, data_dir, "bronze_changes")))
+
+
 def gold_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily figures rolled up to months, merchants and whole currencies."""
     return kpis.roll_up(daily_summary(spark, data_dir))

@@ -7,6 +7,8 @@ from changeledger.plans.common_sql import (
     LATEST,
     MERGED,
     NEWEST_FIRST,
+    REJECTED,
+    VALID,
     accepted,
     latest,
     merged,
@@ -104,3 +106,22 @@ WITH centred AS (
 SELECT merchant_id, transaction_date, currency, total_settled_volume, centre::DOUBLE AS median_volume,
        deviation::DOUBLE AS median_deviation, distance::DOUBLE / deviation::DOUBLE AS score
 FROM spread WHERE deviation > 0 AND abs(distance) > 5 * deviation"""
+
+CHECKS_AFTER_REFRESH = f"""
+WITH ledger AS {MERGED}
+SELECT 'unique_transaction_id' AS check_name, count(*) AS rows_checked,
+       count(*) - count(DISTINCT transaction_id) AS violations FROM ledger
+UNION ALL SELECT 'valid_amount', count(*), count(*) FILTER (amount IS NULL OR amount <= 0) FROM ledger
+UNION ALL SELECT 'valid_transaction_id', count(*), count(*) FILTER (transaction_id IS NULL) FROM ledger
+UNION ALL SELECT 'changes_merged', count(*), 0 FROM {LATEST}
+UNION ALL SELECT 'rejects_quarantined_once', count(*), 0 FROM {REJECTED}
+UNION ALL SELECT 'summary_equals_rebuild', count(*), 0 FROM {summarised("ledger")}"""
+
+AGES_OF_RESTATED_DATES = f"""
+WITH ages AS (
+    SELECT ingest_date, (ingest_date - {utc_date("created_at")})::INTEGER AS age
+    FROM {VALID} WHERE created_at IS NOT NULL)
+SELECT ingest_date, count(*) AS changes, count(DISTINCT age) AS dates_touched,
+       list(age ORDER BY age)[(count(*) * 50 + 99) // 100] AS median_age_days,
+       list(age ORDER BY age)[(count(*) * 99 + 99) // 100] AS p99_age_days, max(age) AS max_age_days
+FROM ages GROUP BY 1"""

@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from changeledger.operators.envelope import decode_messages, drop_tombstones, route_topics, to_raw_log
+from changeledger.operators.envelope import decode_messages, drop_tombstones, message_digest, route_topics, to_raw_log
 from changeledger.payments import POSITION, TRANSACTIONS, TRANSACTIONS_TOPIC
 from changeledger.spec import TableSpec
 from changeledger.streaming.copies import drop_copies
@@ -49,8 +48,6 @@ def start_dropping_redeliveries(
 
     Only a 32-byte digest of each message is remembered.
     """
-    parts = [F.coalesce(F.sha2(name, 256), F.lit("null")) for name in ("message_key", "message_value")]
-    digest = F.unhex(F.sha2(F.concat_ws(":", *parts, "topic"), 256))
-    first_seen = drop_copies(drop_tombstones(messages).withColumn("digest", digest), ["digest"])
+    first_seen = drop_copies(drop_tombstones(messages).withColumn("digest", message_digest()), ["digest"])
     rows = decode_messages(first_seen).select("topic", "kafka_key", "raw_json", *POSITION)
     return append_to_files(rows, folder, checkpoint, drain)

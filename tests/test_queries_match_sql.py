@@ -70,6 +70,8 @@ EXPECTED = {
     summary.stream_gold_summary: summary_sql.SUMMARY_OF_MESSAGES,
     summary.serve_gold_sql: summary_sql.DAILY_SUMMARY,
     summary.gold_restatements: summary_sql.RESTATEMENTS,
+    summary.restatement_horizon: summary_sql.AGES_OF_RESTATED_DATES,
+    summary.layer_audit: summary_sql.CHECKS_AFTER_REFRESH,
     summary.gold_rollup: summary_sql.SUBTOTALS,
     summary.gold_trailing_kpis: summary_sql.TRAILING_FIGURES,
     summary.top_merchants: summary_sql.LEADING_MERCHANTS,
@@ -97,6 +99,8 @@ EXPECTED = {
     monitoring.feed_freshness: monitoring_sql.PARTITION_FRESHNESS,
     monitoring.capture_latency: monitoring_sql.TIMES_PER_LEG,
     monitoring.keys_across_partitions: monitoring_sql.KEYS_IN_SEVERAL_PARTITIONS,
+    monitoring.redelivery_report: monitoring_sql.DAILY_REDELIVERIES,
+    monitoring.commit_order_conflicts: monitoring_sql.ORDER_CONFLICTS,
     monitoring.offset_gaps: monitoring_sql.MISSING_OFFSETS,
     monitoring.change_chain_breaks: monitoring_sql.CHAIN_BREAKS,
     monitoring.late_change_report: monitoring_sql.DAILY_LATENESS,

@@ -5,10 +5,11 @@ from __future__ import annotations
 from datetime import timedelta
 from decimal import Decimal
 
-from changeledger.operators.feed_health import missing_offsets
+from changeledger.operators.feed_health import missing_offsets, order_conflicts
 from changeledger.operators.finance import daily_payouts
 from changeledger.operators.kpis import volume_outliers
 from changeledger.operators.lineage import follow_links, rekey_links
+from changeledger.operators.quality import valid_changes
 from changeledger.operators.review import monetary_unit_sample, repeated_payments
 from changeledger.operators.summary import merchant_daily_summary
 from changeledger.session import temporary_settings
@@ -69,3 +70,20 @@ def test_an_outlier_lies_strictly_beyond_five_median_deviations(spark):
     ]
     outliers = volume_outliers(merchant_daily_summary(frame(spark, "silver_ledger", ledger)))
     assert bag(outliers, "merchant_id", "total_settled_volume") == {("beyond", Decimal("105.01")): 1}
+
+
+def test_an_order_conflict_needs_two_log_positions_and_two_states(spark):
+    def overtaken(key: str, kept_lsn: int | None, **fields) -> list[dict]:
+        return [change("u", 20, key, lsn=kept_lsn), change("u", 10, key, lsn=2, **fields)]
+
+    log = [
+        *overtaken("conflict", 1, amount=5.0, status="REFUNDED"),
+        *overtaken("same state", 1),
+        *overtaken("in order", 3, amount=5.0),
+        *overtaken("unplaced", None, amount=5.0),
+        *overtaken("rejected", 1, amount=-5.0),
+    ]
+    found = order_conflicts(valid_changes(frame(spark, "bronze_changes", log)))
+    assert by_key(found, "transaction_id", "kept_lsn", "committed_lsn", "differing_fields") == {
+        "conflict": (1, 2, "amount,status")
+    }
