@@ -6,20 +6,31 @@ import inspect
 import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from changeledger import payments
-from changeledger.jobs import backlog, compaction, ledger, maintenance, raw_log, refresh, serving, summary
+from changeledger.jobs import backlog, compaction, ledger, loading, maintenance, raw_log, refresh, serving, summary
+from changeledger.jobs.audit import audit_layers
+from changeledger.jobs.dimensions import sync_merchants
+from changeledger.jobs.publishing import publish_changes
+from changeledger.operators.capture import capture_changes, snapshot_changes
 from changeledger.plans.catalog import all_queries
 from changeledger.session import build_session
 from changeledger.sources.bucketed import TARGET_FILE_BYTES
+from changeledger.sources.inputs import SCHEMAS
 from changeledger.sources.lease import AlreadyRunningError
 from changeledger.sources.streams import file_stream, open_messages
-from changeledger.sources.tables import Table
-from changeledger.streaming.landing import start_landing, start_routing
+from changeledger.sources.tables import Table, read_table
+from changeledger.streaming.landing import start_dropping_redeliveries, start_landing, start_routing
 from changeledger.streaming.ledger import start_merging
+from changeledger.streaming.refunds import start_refund_matching
+from changeledger.streaming.timeouts import start_pending_alerts
+from changeledger.streaming.windows import start_merchant_velocity, start_reject_rates
+
+_TABLES = {spec.name: spec for spec in payments.CAPTURED_TABLES}
+_MONITORS = {"velocity": start_merchant_velocity, "pending": start_pending_alerts, "refunds": start_refund_matching}
 
 _LOCATIONS = {
     "source": "kafka://host:port, or Parquet files of broker messages",
@@ -30,7 +41,11 @@ _LOCATIONS = {
     "summary": "the daily summary",
     "archive": "the archive of deleted rows",
     "runs": "the table of daily runs",
-    "export": "Parquet files of the source's transactions",
+    "export": "Parquet files of the source's transactions, unless --table names another table",
+    "merchants": "Parquet files of the source's merchants",
+    "messages": "Parquet files of broker messages",
+    "lines": "Parquet files of staged inserts",
+    "refused": "the table of refused lines",
     "root": "the folder that holds every layer",
     "existing": "a ledger kept by other means",
     "destination": "where to write",
@@ -48,9 +63,20 @@ def main(argv: Sequence[str] | None = None) -> None:
         raise SystemExit(str(refusal)) from None
 
 
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish an export as change messages: all its rows, or what differs from a previous export."""
+    spec = _TABLES[args.table]
+    rows = read_table(spark, args.export, spec.schema)
+    if args.previous:
+        events = capture_changes(read_table(spark, args.previous, spec.schema), rows, spec.key, args.exported_ms)
+    else:
+        events = snapshot_changes(rows, spec.key, args.exported_ms)
+    publish_changes(events, spec.key, spec.topic(args.prefix), args.destination)
+
+
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Land a table's change topic in an append-only raw log."""
-    spec = next(spec for spec in payments.CAPTURED_TABLES if spec.name == args.table)
+    spec = _TABLES[args.table]
     topic = spec.topic(args.prefix)
     messages = open_messages(spark, args.source, [topic], **dict(args.option))
     start_landing(
@@ -66,6 +92,31 @@ def _route(spark: SparkSession, args: Namespace) -> None:
     query.awaitTermination()
 
 
+def _deduplicate(spark: SparkSession, args: Namespace) -> None:
+    """Keep a log that holds each message once, however often it is delivered."""
+    topics = [f"{args.prefix}.{table}" for table in args.tables]
+    messages = open_messages(spark, args.source, topics, **dict(args.option))
+    start_dropping_redeliveries(messages, args.destination, args.checkpoint, drain=args.drain).awaitTermination()
+
+
+def _watch_rejects(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table of the share of rejected messages in each ten minutes."""
+    topic = payments.TRANSACTIONS.topic(args.prefix)
+    messages = open_messages(spark, args.source, [topic], **dict(args.option))
+    start_reject_rates(messages, args.destination, args.checkpoint, topic=topic, drain=args.drain).awaitTermination()
+
+
+def _watch(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table of payments per sliding hour, of overdue pending payments, or of settlements and their refunds."""
+    log = file_stream(spark, args.log, payments.RAW_LOG_SCHEMA, **dict(args.option))
+    _MONITORS[args.monitor](log, args.destination, args.checkpoint, drain=args.drain).awaitTermination()
+
+
+def _reparse(spark: SparkSession, args: Namespace) -> None:
+    """Write a raw log anew from its stored text, with further fields and with unwrapped messages read."""
+    _print_last_commit(raw_log.reparse_log(spark, args.log, args.destination, args.fields))
+
+
 def _verify(spark: SparkSession, args: Namespace) -> None:
     """Print a raw log's stored schema and a few of its changes."""
     raw_log.verify_log(spark, args.log)
@@ -128,6 +179,32 @@ def _run(spark: SparkSession, args: Namespace) -> None:
     _print_last_commit(refresh.run_end_to_end(spark, args.source, args.root, topic=topic))
 
 
+def _audit(spark: SparkSession, args: Namespace) -> None:
+    """Check that the layers under a root agree with each other, and fail if they don't."""
+    landed_before = datetime.now(UTC) - args.grace_hours
+    checks = audit_layers(spark, refresh.Locations.under(args.root), args.since, landed_before).collect()
+    for check in checks:
+        print(f"{check.check_name:28}{check.violations:,} violations in {check.rows_checked:,} rows")
+    failed = [check.check_name for check in checks if check.violations]
+    if failed:
+        raise SystemExit(f"The audit failed: {', '.join(failed)}")
+
+
+def _sync_merchants(spark: SparkSession, args: Namespace) -> None:
+    """Bring a merchants table up to date from its change topic, starting it from an export."""
+    messages = read_table(spark, args.messages, payments.MESSAGE_SCHEMA)
+    export = read_table(spark, args.merchants, payments.MERCHANTS.schema)
+    _print_last_commit(sync_merchants(messages, export, args.destination, args.prefix))
+
+
+def _load(spark: SparkSession, args: Namespace) -> None:
+    """Load staged transactions under the source's constraints into a table that starts as a copy of an export."""
+    loading.import_export(spark, args.export, args.destination, payments.TRANSACTIONS)
+    lines = read_table(spark, args.lines, SCHEMAS["staged_txns"])
+    merchants = read_table(spark, args.merchants, payments.MERCHANTS.schema)
+    loading.bulk_load(lines, merchants, args.destination, args.refused, args.load_id).groupBy("outcome").count().show()
+
+
 def _maintain(spark: SparkSession, args: Namespace) -> None:
     """Compact a table, and list the folders that it no longer uses."""
     print(maintenance.maintain(spark, args.table, args.retention_hours, args.target_bytes))
@@ -227,13 +304,22 @@ def _parser() -> ArgumentParser:
     result.add_argument("--output", help="write all rows to this new location instead of printing some")
     result.add_argument("--format", default="parquet", help="the format of --output")
     result.add_argument("--rows", type=int, default=20, help="how many rows to print")
-    table_names = [spec.name for spec in payments.CAPTURED_TABLES]
-
-    land = command(_land, "source", "log", "checkpoint", shares=[topics, stream])
-    land.add_argument("--table", choices=table_names, default=payments.TRANSACTIONS.name)
+    one_topic, many_topics = (ArgumentParser(add_help=False, parents=[topics]) for _ in range(2))
+    one_topic.add_argument("--table", choices=_TABLES, default=payments.TRANSACTIONS.name)
+    many_topics.add_argument("--tables", nargs="+", default=list(_TABLES))
+
+    publish = command(_publish, "export", "destination", shares=[one_topic])
+    publish.add_argument("--previous", help="an earlier export of the same table")
+    publish.add_argument("--exported-ms", type=int, required=True, help="the export's epoch time, given to each event")
+    land = command(_land, "source", "log", "checkpoint", shares=[one_topic, stream])
     land.add_argument("--accept-bare", action="store_true", help="also read messages that have no payload wrapper")
-    route = command(_route, "source", "destination", "checkpoint", shares=[topics, stream])
-    route.add_argument("--tables", nargs="+", default=table_names)
+    command(_route, "source", "destination", "checkpoint", shares=[many_topics, stream])
+    command(_deduplicate, "source", "destination", "checkpoint", shares=[many_topics, stream])
+    command(_watch_rejects, "source", "destination", "checkpoint", shares=[topics, stream])
+    watch = command(_watch, "log", "destination", "checkpoint", shares=[stream])
+    watch.add_argument("--monitor", choices=_MONITORS, required=True)
+    reparse = command(_reparse, "log", "destination")
+    reparse.add_argument("--fields", required=True, help="the fields to add, such as 'channel string, memo string'")
     command(_verify, "log")
     import_ledger = command(_import_ledger, "existing", "ledger")
     import_ledger.add_argument("--format", default="parquet", help="any format that the session can read")
@@ -252,6 +338,12 @@ def _parser() -> ArgumentParser:
     scheduled = command(_refresh, "root")
     scheduled.add_argument("--connector-state", required=True, help=f"the run fails unless this is {refresh.HEALTHY}")
     command(_run, "source", "root", shares=[topics])
+    audit = command(_audit, "root")
+    audit.add_argument("--since", type=date.fromisoformat, help="the first landing day to check; by default all")
+    audit.add_argument("--grace-hours", type=_hours, default="1", help="younger changes need not be merged yet")
+    command(_sync_merchants, "messages", "merchants", "destination", shares=[topics])
+    load = command(_load, "lines", "merchants", "export", "destination", "refused")
+    load.add_argument("--load-id", required=True, help="names these lines, so that a retry loads none twice")
     command(_maintain, shares=[table, packing, purging])
     command(_upkeep, "root", shares=[packing, purging])
     compact_log = command(_compact_log, "log", "destination", shares=[packing])

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 
 from changeledger import cli
 from changeledger.plans.catalog import all_queries
-from tests.builders import add_file, as_messages, change, frame, ledger_row, write_tables
+from changeledger.sources.tables import read_table
+from tests.builders import add_file, as_messages, change, day, epoch_ms, frame, ledger_row, uuid_of, write_tables
+from tests.comparing import bag, by_key
 
 
 @pytest.fixture
@@ -51,6 +55,61 @@ def test_all_layers_at_once(run, broker, tmp_path):
     assert "INVALID_AMOUNT" in run("sql", tmp_path, "SELECT rejection_reason FROM quarantined_changes")
 
 
+def test_the_audit_fails_only_for_changes_that_are_overdue(run, broker, at, tmp_path):
+    run("run", broker, tmp_path)
+    add_file(broker, "cdc_messages", as_messages(change("d", 21, "paid")))
+    run("land", broker, at.raw_log, f"{at.state}/landing", "--drain")
+    assert run("audit", tmp_path).count(" 0 violations") == 6
+    with pytest.raises(SystemExit, match="failed: changes_merged$"):
+        run("audit", tmp_path, "--grace-hours", 0)
+
+
+def test_published_exports_feed_the_ledger(spark, run, at, tmp_path):
+    old = add_file(tmp_path / "old", "txn_export_old", [ledger_row("kept"), ledger_row("gone")])
+    new = add_file(tmp_path / "new", "txn_export_new", [ledger_row("kept"), ledger_row("added")])
+    run("publish", old, tmp_path / "broker", "--exported-ms", 1)
+    run("publish", new, tmp_path / "broker", "--exported-ms", 2, "--previous", old)
+    run("run", tmp_path / "broker", tmp_path)
+    operations = by_key(read_table(spark, at.ledger), "transaction_id", "cdc_operation")
+    assert operations == {"kept": "r", "gone": "d", "added": "c"}
+    assert "WRITE" in run("reparse", at.raw_log, tmp_path / "wider", "--fields", "memo string")
+
+
+@pytest.mark.parametrize(
+    ("command", "column", "values"),
+    [("deduplicate", "source_partition", [0, 0]), ("watch-rejects", "messages", [3])],
+)
+def test_streams_on_the_brokers_messages(spark, run, broker, tmp_path, command, column, values):
+    add_file(broker, "cdc_messages", as_messages(change("c", 20, "paid", amount=12.5)))
+    run(command, broker, tmp_path / "result", tmp_path / "state", "--drain")
+    assert [row[column] for row in read_table(spark, str(tmp_path / "result")).collect()] == values
+
+
+@pytest.mark.parametrize(("monitor", "rows"), [("velocity", 4), ("pending", 1), ("refunds", 1)])
+def test_monitors_on_the_raw_log(spark, run, at, tmp_path, monitor, rows):
+    steps = [("c", 0, "PENDING"), ("u", 2, "SETTLED"), ("u", 3, "REFUNDED")]
+    add_file(at.raw_log, "bronze_changes", [change(op, epoch_ms(day(n)), status=status) for op, n, status in steps])
+    run("watch", at.raw_log, tmp_path / "result", at.state, "--monitor", monitor, "--drain")
+    assert read_table(spark, str(tmp_path / "result")).count() == rows
+
+
+def test_syncing_merchants_and_loading_their_transactions(spark, run, tmp_path):
+    merchant = {"merchant_id": uuid_of(1), "name": "old", "fee_percentage": Decimal("0.02"), "updated_at": day(0)}
+    exported = add_file(tmp_path / "exported", "merchants", [merchant])
+    renamed = add_file(tmp_path / "renamed", "merchants", [{**merchant, "name": "new"}])
+    run("publish", renamed, tmp_path / "broker", "--table", "merchants", "--exported-ms", epoch_ms(day(1)))
+    run("sync-merchants", tmp_path / "broker", exported, tmp_path / "merchants")
+    assert bag(read_table(spark, str(tmp_path / "merchants")), "name") == {("new",): 1}
+
+    staged = [ledger_row(uuid_of(n), merchant_id=uuid_of(n), line_id=n, omitted_columns=[]) for n in (1, 2)]
+    lines = add_file(tmp_path / "lines", "staged_txns", staged)
+    export = add_file(tmp_path / "export", "txn_export_new", [])
+    for _ in range(2):
+        outcomes = run("load", lines, exported, export, tmp_path / "loaded", tmp_path / "refused", "--load-id", "first")
+        assert "LOADED" in outcomes and "UNKNOWN_MERCHANT" in outcomes
+    assert bag(read_table(spark, str(tmp_path / "loaded")), "transaction_id") == {(uuid_of(1),): 1}
+
+
 def test_catching_up_and_mending(run, at, tmp_path):
     add_file(at.raw_log, "bronze_changes", [change("c", 1, "vanished"), change("c", 1, "misspelt", status="settled")])
     export = add_file(tmp_path / "export", "txn_export_new", [ledger_row("misspelt"), ledger_row("lost")])
