@@ -11,12 +11,13 @@ from datetime import date
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeledger.jobs.raw_log import RAW_LOG_LAYOUT
 from changeledger.operators.upkeep import folder_of
 from changeledger.payments import RAW_LOG_SCHEMA
+from changeledger.session import temporary_settings
 from changeledger.sources import files
 from changeledger.sources.bucketed import TARGET_FILE_BYTES, buckets_for
 from changeledger.sources.tables import BEFORE_FOLDER, Metrics, Table, date_of
@@ -26,6 +27,7 @@ logger = logging.getLogger(__name__)
 # A base that is well packed is left alone until its increments have grown to this share of it.
 _MAX_INCREMENT_SHARE = 0.1
 _DATES_PER_COMMIT = 64
+_TINY_DATE_BYTES = 4 * 1024 * 1024
 
 
 class FileStats(NamedTuple):
@@ -99,19 +101,26 @@ def _pack_folders(table: Table, folders: list[FileStats], target_bytes: int) ->
 
 
 def _pack_dates(rows: DataFrame, dates: Mapping[str | None, FileStats], table: Table, target_bytes: int) -> None:
-    """Each task writes one file of one date, so no date gains files.
+    """Each task packs several small files of one date into one, so no date gains files.
 
-    A large date is packed without a shuffle. The dates that fit into one file each share a single scan.
+    Only tiny dates are shuffled, which costs less than planning a scan for each of them.
     """
-    day_of_row = F.col(table.layout.date_column)
+    column, tiny_bytes = F.col(table.layout.date_column), min(_TINY_DATE_BYTES, target_bytes)
     for start in range(0, len(dates), _DATES_PER_COMMIT):
-        needed = {day: dates[day].files_needed(target_bytes) for day in list(dates)[start : start + _DATES_PER_COMMIT]}
-        packed = [rows.filter(day_of_row.eqNullSafe(day)).coalesce(count) for day, count in needed.items() if count > 1]
-        small = [day or "" for day, count in needed.items() if count <= 1]
-        if small:
-            place = F.array_position(F.lit(small), F.coalesce(day_of_row.cast("string"), F.lit("")))
-            packed.append(rows.filter(place > 0).repartitionById(len(small), (place - 1).cast("int")))
-        table.replace_dates(reduce(DataFrame.union, packed), needed, operation="OPTIMIZE")
+        step = list(dates)[start : start + _DATES_PER_COMMIT]
+        tiny = [day for day in step if dates[day].size_bytes <= tiny_bytes]
+        others = [day for day in step if day not in tiny]
+        packed = [rows.filter(column.eqNullSafe(day)).coalesce(dates[day].files_needed(target_bytes)) for day in others]
+        if tiny:
+            packed.append(_one_task_per_date(rows, column, tiny))
+        # Spark would otherwise fuse a union of one-partition dates into one partition, and so one task.
+        with temporary_settings(table.spark, {"spark.sql.unionOutputPartitioning": False}):
+            table.replace_dates(reduce(DataFrame.union, packed), step, operation="OPTIMIZE")
+
+
+def _one_task_per_date(rows: DataFrame, column: Column, dates: list[str | None]) -> DataFrame:
+    place = F.array_position(F.lit([day or "" for day in dates]), F.coalesce(column.cast("string"), F.lit("")))
+    return rows.filter(place > 0).repartitionById(len(dates), (place - 1).cast("int"))
 
 
 def _stats_by_folder(spark: SparkSession, locations: list[str]) -> dict[str, FileStats]:
