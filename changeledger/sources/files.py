@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from changeledger.session import temporary_settings
 
+_FOLDERS_PER_LISTING_TASK = 32
+
 _made_here: set[str] = set()
 
 
@@ -64,18 +66,16 @@ def modified_at(spark: SparkSession, location: str) -> float:
     return system.getFileStatus(path).getModificationTime() / 1000
 
 
-def one_listing_task_per_core(spark: SparkSession) -> AbstractContextManager[None]:
+def few_listing_tasks(spark: SparkSession, folders: int) -> AbstractContextManager[None]:
     """Spark lists many folders with a task for each, and starting those takes longer than the listing."""
-    tasks = spark.sparkContext.defaultParallelism
+    tasks = max(spark.sparkContext.defaultParallelism, folders // _FOLDERS_PER_LISTING_TASK)
     return temporary_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
 def list_data_files(spark: SparkSession, folders: list[str]) -> DataFrame:
     """The Parquet files under some folders, as a table. No file is opened."""
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    with one_listing_task_per_core(spark):
-        listed = reader.load(folders)
-    return listed.select(
+    return reader.load(folders).select(
         F.col("path").alias("file_path"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),

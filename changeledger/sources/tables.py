@@ -203,7 +203,7 @@ class Table:
         if not folders:
             return empty_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path())
-        with files.one_listing_task_per_core(self.spark):
+        with files.few_listing_tasks(self.spark, len(folders)):
             return reader.parquet(*map(self.path, folders)).select(schema.names)
 
     def _scan_base(self) -> DataFrame:

@@ -1,8 +1,8 @@
 """Alerts on transactions that stay pending for too long.
 
-A late change can move the start of a wait back, and any resolution seen earlier may then be its end. So what
-is known about a transaction cannot be boiled down to a fixed-size state. It is kept as rows of a narrow table
-instead, and each batch works out afresh the waits of just the transactions that it mentions.
+When each transaction first was pending is kept in Spark's state store. A late change can move that start back,
+and any resolution seen earlier may then be the wait's end. A transaction can have any number of resolutions, so
+they are rows of a narrow table instead, of which a batch reads only those since its own oldest event.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from changeledger.functions.compare import is_true
 from changeledger.functions.times import DAY_MS
 from changeledger.operators.merge import with_keys, without_keys
 from changeledger.operators.quality import valid_changes
@@ -30,46 +31,56 @@ def start_pending_alerts(
     """Keeps a table of the transactions that waited, or are still waiting, for longer than ``limit_ms``.
 
     The clock is the newest change seen, so alerts arise without a change of their own and do not depend on
-    when the job runs. ``state`` holds the checkpoint and two working tables.
+    when the job runs. ``state`` holds the checkpoint, the resolutions, and the waits that are open or too long.
     """
 
     def apply(batch: DataFrame) -> None:
-        spark, newest = batch.sparkSession, Observation()
-        seen, watched = Table(spark, f"{state}/seen"), Table(spark, f"{state}/watched")
-        with staged(_condense(batch).observe(newest, F.max("last_ms").alias("ms")), "events") as events:
-            if newest.get["ms"] is None:
+        spark, span = batch.sparkSession, Observation()
+        resolutions, watched = Table(spark, f"{state}/resolutions"), Table(spark, f"{state}/watched")
+        distinct = batch.groupBy(*_KEYS, "pending_since_ms", "resolved_ms").agg(F.max("seen_ms").alias("seen_ms"))
+        oldest = F.min(F.coalesce("pending_since_ms", "resolved_ms")).alias("oldest")
+        with staged(distinct.observe(span, oldest, F.max("seen_ms").alias("newest")), "events") as events:
+            if span.get["newest"] is None:
                 return
-            clock_ms = max(newest.get["ms"], watched.marks.get("clock_ms", newest.get["ms"]))
-            # A repeated batch appends its events again, which changes no minimum.
-            seen.append(events.dropna(subset="resolves").drop("last_ms"))
-            mentioned = events.select(_KEYS).distinct()
-            revised = _waits(seen.read(), mentioned).filter(
+            clock_ms = max(span.get["newest"], watched.marks.get("clock_ms", span.get["newest"]))
+            # A repeated batch appends its resolutions again, which changes no minimum.
+            resolutions.append(events.select(*_KEYS, "resolved_ms").dropna())
+            recent = resolutions.read().filter(F.col("resolved_ms") >= span.get["oldest"])
+            mentioned, waits = events.select(_KEYS).distinct(), watched.read()
+            started = events.drop("seen_ms").dropna(subset="pending_since_ms")
+            revised = _revise(started.unionByName(with_keys(waits, mentioned, _KEYS)), recent).filter(
                 F.isnull("resolved_ms") | (F.col("resolved_ms") - F.col("pending_since_ms") > limit_ms)
             )
-            unchanged = without_keys(watched.read(), mentioned, _KEYS)
-            watched.replace(unchanged.unionByName(revised), marks={"clock_ms": clock_ms})
+            watched.replace(without_keys(waits, mentioned, _KEYS).unionByName(revised), marks={"clock_ms": clock_ms})
         waited = F.coalesce("resolved_ms", F.lit(clock_ms)) - F.col("pending_since_ms")
         Table(spark, alerts).replace(watched.read().withColumn("waited_ms", waited).filter(waited > limit_ms))
 
-    # Null for a change with no status, which only moves the clock.
-    resolves = (F.col("is_deleted") | (F.col("status") != PENDING)).alias("resolves")
-    timed = valid_changes(log).dropna(subset="source_ts_ms").select(*_KEYS, "source_ts_ms", resolves)
     Table(log.sparkSession, f"{state}/watched").declare(_WAITS_SCHEMA)
     Table(log.sparkSession, alerts).declare(f"{_WAITS_SCHEMA}, waited_ms bigint")
-    return for_each_batch(timed, apply, f"{state}/checkpoint", drain)
+    return for_each_batch(_events(log), apply, f"{state}/checkpoint", drain, "update")
 
 
-def _condense(changes: DataFrame) -> DataFrame:
-    """One event for each time at which a transaction was resolved, and one for when it first was pending."""
-    time = F.col("source_ts_ms")
-    groups = changes.groupBy(*_KEYS, "resolves", F.when(F.col("resolves"), time).alias("resolution"))
-    return groups.agg(F.min(time).alias("first_ms"), F.max(time).alias("last_ms")).drop("resolution")
+def _events(log: DataFrame) -> DataFrame:
+    """The starts that a batch sets or moves back, and its resolutions. A row with neither only moves the clock."""
+    changes, time = valid_changes(log).dropna(subset="source_ts_ms"), F.col("source_ts_ms")
+    resolves = F.col("is_deleted") | (F.col("status") != PENDING)
+    # In a stream this is one value per batch, and the same again if the batch is repeated.
+    this_batch = F.unix_millis(F.current_timestamp())
+    pending = changes.filter(~resolves).withColumn("batch", this_batch).groupBy(_KEYS)
+    firsts = pending.agg(
+        F.min(time).alias("first_ms"), F.min_by("batch", time).alias("set_in"), F.max(time).alias("seen_ms")
+    )
+    new_start = F.when(F.col("set_in") == this_batch, F.col("first_ms")).alias("pending_since_ms")
+    others = changes.filter(~is_true(~resolves)).select(
+        *_KEYS, F.when(resolves, time).alias("resolved_ms"), time.alias("seen_ms")
+    )
+    return firsts.select(*_KEYS, new_start, "seen_ms").unionByName(others, allowMissingColumns=True)
 
 
-def _waits(events: DataFrame, transactions: DataFrame) -> DataFrame:
-    """When each of the transactions first was pending, and when, at or after that, it first was resolved."""
-    pending = with_keys(events.filter("NOT resolves"), transactions, _KEYS)
-    starts = pending.groupBy(_KEYS).agg(F.min("first_ms").alias("pending_since_ms"))
-    ends = lookup(events.filter("resolves"), starts, _KEYS, ["first_ms"], "inner")
-    both = starts.unionByName(ends.filter("first_ms >= pending_since_ms"), allowMissingColumns=True)
-    return both.groupBy(*_KEYS, "pending_since_ms").agg(F.min("first_ms").alias("resolved_ms"))
+def _revise(waits: DataFrame, resolutions: DataFrame) -> DataFrame:
+    """Each transaction's earliest start among ``waits``, and the earliest end that they or ``resolutions`` give it."""
+    first_end = F.min("resolved_ms").alias("resolved_ms")
+    known = waits.groupBy(_KEYS).agg(F.min("pending_since_ms").alias("pending_since_ms"), first_end)
+    ends = lookup(resolutions, known.drop("resolved_ms"), _KEYS, ["resolved_ms"], "inner")
+    both = known.unionByName(ends.filter("resolved_ms >= pending_since_ms"))
+    return both.groupBy(*_KEYS, "pending_since_ms").agg(first_end)

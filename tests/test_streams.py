@@ -157,6 +157,22 @@ def test_an_alert_arises_without_a_change_of_its_own_and_a_late_change_withdraws
     assert alerts_after(change("d", 10)) == {}
 
 
+def test_only_an_earlier_start_reopens_a_wait_that_ended_in_time(spark, log, output, at, fail_commits):
+    start = partial(start_pending_alerts, alerts=output, state=at.state, limit_ms=10)
+
+    def alerts_after(*changes: dict) -> dict:
+        add_file(log.source, "bronze_changes", changes)
+        log.drain(start)
+        return by_key(read_table(spark, output), "transaction_id", "pending_since_ms", "resolved_ms")
+
+    assert alerts_after(change("u", 50), change("u", 100, status="PENDING"), change("u", 105)) == {}
+    assert alerts_after(change("u", 200, status="PENDING"), change("u", 300, status="PENDING")) == {}
+    fail_commits(f"{at.state}/watched")
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        alerts_after(change("c", 20, status="PENDING"))
+    assert alerts_after() == {"t1": (20, 50)}
+
+
 def test_refund_matching_in_many_blocks(log, output, at, fail_commits, monkeypatch):
     monkeypatch.setattr(refunds, "_EVENTS_PER_BLOCK", 1)
     start = partial(refunds.start_refund_matching, pairs=output, state=at.state)
