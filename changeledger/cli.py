@@ -41,7 +41,7 @@ _LOCATIONS = {
     "summary": "the daily summary",
     "archive": "the archive of deleted rows",
     "runs": "the table of daily runs",
-    "export": "Parquet files of the source's transactions, unless --table names another table",
+    "export": "Parquet files of the source table's rows",
     "merchants": "Parquet files of the source's merchants",
     "messages": "Parquet files of broker messages",
     "lines": "Parquet files of staged inserts",

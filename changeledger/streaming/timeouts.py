@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from changeledger.functions.compare import is_true
 from changeledger.functions.times import DAY_MS
 from changeledger.operators.merge import with_keys, without_keys
 from changeledger.operators.quality import valid_changes
@@ -63,6 +62,7 @@ def start_pending_alerts(
 def _events(log: DataFrame) -> DataFrame:
     """The starts that a batch sets or moves back, and its resolutions. A row with neither only moves the clock."""
     changes, time = valid_changes(log).dropna(subset="source_ts_ms"), F.col("source_ts_ms")
+    # Null for a change with no status.
     resolves = F.col("is_deleted") | (F.col("status") != PENDING)
     # In a stream this is one value per batch, and the same again if the batch is repeated.
     this_batch = F.unix_millis(F.current_timestamp())
@@ -71,7 +71,7 @@ def _events(log: DataFrame) -> DataFrame:
         F.min(time).alias("first_ms"), F.min_by("batch", time).alias("set_in"), F.max(time).alias("seen_ms")
     )
     new_start = F.when(F.col("set_in") == this_batch, F.col("first_ms")).alias("pending_since_ms")
-    others = changes.filter(~is_true(~resolves)).select(
+    others = changes.filter(resolves | resolves.isNull()).select(
         *_KEYS, F.when(resolves, time).alias("resolved_ms"), time.alias("seen_ms")
     )
     return firsts.select(*_KEYS, new_start, "seen_ms").unionByName(others, allowMissingColumns=True)

@@ -10,7 +10,7 @@ from changeledger.jobs.summary import rebuild_summary
 from changeledger.operators.dimensions import table_changes
 from changeledger.operators.quality import drop_superseded, judge, slim
 from changeledger.payments import MERCHANTS
-from changeledger.plans import feed, finance, history, ledger, quarantine, staging, summary, upkeep
+from changeledger.plans import feed, finance, history, ledger, monitoring, quarantine, staging, summary, upkeep
 from changeledger.plans.common import daily_summary
 from changeledger.session import temporary_settings
 from changeledger.sources.inputs import input_path, read_input
@@ -24,6 +24,8 @@ SHUFFLES = {
     finance.double_charges: 1,
     history.transaction_versions: 1,
     quarantine.source_checksums: 1,
+    monitoring.commit_order_conflicts: 1,
+    monitoring.redelivery_report: 2,
     feed.cdc_snapshot_diff: 2,
     finance.payout_schedule: 2,
     summary.daily_volume_outliers: 2,
