@@ -39,7 +39,7 @@ _SECOND_PERSON = (
 _OBFUSCATED = r"[013457@$*](?<=\p{L}.)[013457@$*]?\p{L}|(\p{L})\1\1\1|[._-]\p{L}[._-]\p{L}[._-]\p{L}"
 # Signs, and the letters that they stand in for.
 _DISGUISES, _DISGUISED = "013457@$", "oieastas"
-_STEM_LENGTHS = (4, 6)
+_STEM_LENGTHS = range(4, 8)
 # Log-likelihood ratios from which a term is strong, fair or weak evidence.
 _TIERS = (16.0, 8.0, 4.0)
 _MIN_TOXIC_SHARE = 0.8
