@@ -29,13 +29,19 @@ class _Formats(NamedTuple):
 _FORMATS = {
     "spelt_email": _Formats(("~~~~ [at] ~~~~~ [dot] com", "~~.~~~~##(at)~~~~~~.org", "~~~ (AT) ~~~~ (DOT) net")),
     "ipv6": _Formats(("2001:db8::%%%%:%%%", "fe80::%%%:%%%%:%%%%", "2001:db8:%%%%:%%:%%%%:%:%%%%:%%%%")),
-    "loose_card": _Formats(("37## ###### #####", "34#############", "4###-####-####-####", "36############")),
+    "loose_card": _Formats(
+        ("37## ###### #####", "34#############", "4###-####-####-####", "36############"),
+        ("2### #### #### ####", "6###############", "5### ###### #####", "2#############"),
+    ),
     "local_phone": _Formats(
         ("(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##"),
         ("###-####", "0### #######", "##########", "0## #### ####", "### ### ###"),
     ),
     "ssn": _Formats(("1##-1#-1###", "5##-4#-7###"), ("2########", "4## ## ####")),
-    "iban": _Formats(("DE00 #### #### #### #### ##", "GB00^^^^##############", "FR00 #### #### #### #### #### ###")),
+    "iban": _Formats(
+        ("DE00 #### #### #### #### ##", "GB00^^^^##############", "FR00 #### #### #### #### #### ###"),
+        ("^^1# #### #### #### #### ##", "^^7#^^^^##############"),
+    ),
     "access_key": _Formats(
         ("AKIA^^#^^^^#^^^^^#^^", "AKIA" + "^" * 16, "ghp_" + "~^#" * 12, "sk-" + "^#~~" * 8),
         ("#" + "%" * 39, "#" + "%" * 31, "~^#~" * 6),
@@ -99,7 +105,7 @@ def _fill(template: Column) -> Column:
 
 
 def _with_check_digits(value: Column) -> Column:
-    """Makes account and card numbers pass their checksums."""
+    """Makes the telling account and card numbers pass their checksums. The vague ones mostly fail theirs."""
     check = F.lpad((98 - iban_remainder(value)).cast("string"), 2, "0")
     stem = F.left(value, F.length(value) - 1)
     endings = F.transform(F.split(F.lit(string.digits), ""), lambda digit: F.concat(stem, digit))
