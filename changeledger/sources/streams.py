@@ -14,15 +14,17 @@ from changeledger.sources import files
 from changeledger.sources.scratch import scratch_folder
 
 KAFKA_SCHEME = "kafka://"
+# By default Spark passes over files that are a week older than the newest it has read, such as restored ones.
+NO_FILE_EXPIRES = {"maxFileAge": "1000000d"}
 
 
 def file_stream(spark: SparkSession, location: str, schema: StructType | str, **options: object) -> DataFrame:
-    """A folder of Parquet files, or a single file, as a stream."""
+    """A folder of Parquet files, or a single file, as a stream. A file is read however old it is."""
     if files.is_file(spark, location):
         # Spark streams only from folders and patterns, so name the file by a pattern that matches it alone.
         folder, _, name = files.qualify(spark, location).rpartition("/")
         location = f"{folder}/{{{name}}}"
-    return spark.readStream.schema(schema).options(**options).parquet(location)
+    return spark.readStream.schema(schema).options(**{**NO_FILE_EXPIRES, **options}).parquet(location)
 
 
 def open_messages(spark: SparkSession, source: str, topics: Iterable[str], **options: object) -> DataFrame:
