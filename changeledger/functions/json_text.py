@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ LOSSLESS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+# Names that no text can know, and so cannot forge.
+_FOUND, _END = (f"{name}_{secrets.token_hex(8)}" for name in ("found", "end"))
+
 STRING_MARK = " "
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 
@@ -24,15 +29,16 @@ def with_parsed_json(rows: DataFrame, name: str, text: Column, fields: str) -> D
     """Adds the struct ``name`` with the DDL ``fields``; it is null unless ``text`` is one whole JSON object.
 
     A member of the wrong type is null and spoils nothing else. On its own, ``from_json`` ignores whatever
-    follows the object and keeps what it read before a syntax error. So the text is parsed inside a frame
-    whose last member is only reached after exactly one value. The few texts in which the parser met a fault
-    are read once more without a schema, which tells bad syntax from a mere wrong type.
+    follows the object and keeps what it read before a syntax error. So the text is parsed inside an array,
+    whose second element is an end marker only after exactly one value. The few texts in which the parser met a
+    fault are read once more without a schema, which tells bad syntax from a mere wrong type.
     """
-    framed = F.concat(F.lit('{"found":['), text, F.lit('],"closed":true}'))
-    frame = F.from_json(framed, f"found array<struct<{fields}>>, closed boolean, faulty string", _STRICT)
-    parsed = F.col(name)
+    framed = F.concat(F.lit(f'{{"{_FOUND}":['), text, F.lit(f',{{"{_END}":true}}],"closed":true}}'))
+    schema = f"{_FOUND} array<struct<{fields}, {_END}: boolean>>, closed boolean, faulty string"
+    frame, parsed = F.from_json(framed, schema, _STRICT), F.col(name)
     well_formed = parsed["faulty"].isNull() | F.from_json(framed, "closed boolean", _STRICT)["closed"]
-    value = F.when(parsed["closed"] & (F.size(parsed["found"]) == 1) & well_formed, F.get(parsed["found"], 0))
+    is_whole = parsed["closed"] & F.get(parsed[_FOUND], 1)[_END] & well_formed
+    value = F.when(is_whole, F.get(parsed[_FOUND], 0).dropFields(_END))
     # Filters cannot be pushed through a generator, which keeps them from each parsing the text again.
     return rows.withColumn(name, F.explode(F.array(frame))).withColumn(name, value)
 
