@@ -12,7 +12,7 @@ from changeledger.operators.conform import conform
 from changeledger.operators.envelope import to_raw_log
 from changeledger.operators.history import version_history
 from changeledger.operators.merge import latest_per_key, live_rows, merge_changes
-from changeledger.operators.skew import lookup
+from changeledger.operators.skew import Profile, lookup
 from changeledger.payments import ACCOUNTS, CHANGE_ORDER, MERCHANTS, POSITION, TOPIC_PREFIX
 from changeledger.sources.scratch import materialize
 from changeledger.spec import TableSpec
@@ -79,10 +79,10 @@ def account_currencies(accounts: DataFrame) -> DataFrame:
     return accounts.select("merchant_id", "currency").distinct()
 
 
-def with_merchant_details(changes: DataFrame, merchants: DataFrame, held: DataFrame, profile: DataFrame) -> DataFrame:
+def with_merchant_details(changes: DataFrame, merchants: DataFrame, held: DataFrame, typical: DataFrame) -> DataFrame:
     """Adds the merchant's name, status and fee, and whether the change is in one of its ``account_currencies``.
 
-    Hot merchants are sought in ``profile``, a batch of typical changes, since a stream cannot be sampled.
+    Hot merchants are sought in ``typical``, a batch of earlier changes, since a stream cannot be sampled.
     """
     details = merchants.select(
         "merchant_id",
@@ -90,6 +90,7 @@ def with_merchant_details(changes: DataFrame, merchants: DataFrame, held: DataFr
         F.col("status").alias("merchant_status"),
         "fee_percentage",
     )
+    profile = Profile(typical, shared=held.columns)
     named = lookup(changes, details, ["merchant_id"], POSITION, profile=profile)
     matched = lookup(named, held.withColumn("has_account", F.lit(True)), held.columns, POSITION, profile=profile)
     return matched.select(*changes.columns, *details.columns[1:], is_true("has_account").alias("has_account"))

@@ -19,7 +19,7 @@ from changeledger.functions.compare import is_true
 from changeledger.functions.ids import is_uuid, seeded_uuid
 from changeledger.functions.times import instant
 from changeledger.operators.merge import first_per_key, with_keys, without_keys
-from changeledger.operators.skew import lookup
+from changeledger.operators.skew import Profile, lookup
 from changeledger.operators.slicing import SlicedGroups, running_min
 from changeledger.spec import ColumnSpec, Generated, TableSpec
 
@@ -92,12 +92,13 @@ def judge_inserts(filled: DataFrame, existing: DataFrame, merchants: DataFrame,
     lines = fit_to_source(filled, spec).select("line_id", *spec.column_names, _value_fault(spec).alias("outcome"))
     known = distinct_ids(merchants, "merchant_id").withColumn("merchant_known", F.lit(True))
     taken = taken_ids(existing, filled, spec.key).withColumn("key_taken", F.lit(True))
-    checked = lookup(lines, known, ["merchant_id"], ["line_id"])
-    checked = lookup(checked, taken, [spec.key], ["line_id"], profile=lines)
+    profile = Profile(lines, shared=[spec.key, "merchant_id", "line_id"])
+    checked = lookup(lines, known, ["merchant_id"], ["line_id"], profile=profile)
+    checked = lookup(checked, taken, [spec.key], ["line_id"], profile=profile)
     key_fault = F.when(F.isnull("merchant_known"), "UNKNOWN_MERCHANT").when(F.col("key_taken"), "KEY_EXISTS")
     checked = checked.withColumn("outcome", F.coalesce("outcome", key_fault))
 
-    same_id, sound = SlicedGroups(lines, [spec.key], ["line_id"]), F.col("outcome").isNull()
+    same_id, sound = SlicedGroups(profile, [spec.key], ["line_id"]), F.col("outcome").isNull()
     ranked = same_id.scan(checked, first_line=running_min(F.when(sound, F.col("line_id"))))
     repeated = sound & (F.col("first_line") < F.col("line_id"))
     return ranked.select(

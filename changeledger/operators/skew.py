@@ -8,11 +8,14 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeledger.sources.scratch import materialize
+
 ROWS_PER_SLICE_SETTING = "spark.changeledger.rowsPerSlice"
 
 _MIN_ROWS_PER_SLICE = 50_000
@@ -30,14 +33,26 @@ class Sample(NamedTuple):
     hot_above: int
 
 
-def sample_for_slicing(rows: DataFrame) -> Sample | None:
-    """Counts the rows and samples them, unless they are too few for any key to be hot."""
-    total = rows.count()
-    slice_rows, hot_rows = _limits(rows.sparkSession, total)
-    if total <= hot_rows:
-        return None
-    per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
-    return Sample(rows.sample(per_slice / slice_rows, seed=0), per_slice, per_slice * hot_rows // slice_rows)
+class Profile:
+    """Rows in which hot keys are sought. They are counted once, when first needed, however many steps ask.
+
+    If several steps will, name the columns that they need as ``shared``: the sample is then drawn once and stored.
+    """
+
+    def __init__(self, rows: DataFrame, shared: Sequence[str] = ()):
+        self.rows, self._shared = rows, list(shared)
+
+    @cached_property
+    def sample(self) -> Sample | None:
+        """None if the rows are too few for any key to be hot."""
+        total = self.rows.count()
+        slice_rows, hot_rows = _limits(self.rows.sparkSession, total)
+        if total <= hot_rows:
+            return None
+        per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
+        drawn = self.rows.sample(per_slice / slice_rows, seed=0)
+        drawn = materialize(drawn.select(self._shared), "profile") if self._shared else drawn
+        return Sample(drawn, per_slice, per_slice * hot_rows // slice_rows)
 
 
 def lookup(
@@ -46,14 +61,14 @@ def lookup(
     keys: Sequence[str],
     row_id: Sequence[str],
     how: str = "left",
-    profile: DataFrame | None = None,
+    profile: Profile | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that salts the rows of each hot key by their ``row_id``.
 
     Only the dimension's rows for hot keys are copied, once per salt. Hot keys are sought in ``profile``, by
-    default the rows themselves. Whether the dimension is small enough to broadcast is left to Spark's size check.
+    default the rows themselves, unless the dimension passes Spark's size check and will be broadcast anyway.
     """
-    salts = _salts_per_key(rows if profile is None else profile, keys)
+    salts = None if _will_be_broadcast(dimension) else _salts_per_key(profile or Profile(rows), keys)
     if salts is None:
         return rows.join(dimension, list(keys), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*row_id), salts))
@@ -66,12 +81,16 @@ def key_hash_in(keys: Sequence[str], hashes: Iterable[int]) -> Column:
     return F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{value}L' for value in sorted(hashes))})")
 
 
-def _salts_per_key(profile: DataFrame, keys: Sequence[str]) -> Column | None:
+def _will_be_broadcast(rows: DataFrame) -> bool:
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
+def _salts_per_key(profile: Profile, keys: Sequence[str]) -> Column | None:
     """About one salt per slice of a key's rows, as a power of two, so that a few set lookups tell the number."""
-    sample = sample_for_slicing(profile.select(F.xxhash64(*keys).alias("key_hash")))
-    if sample is None:
+    if (sample := profile.sample) is None:
         return None
-    hot = sample.rows.groupBy("key_hash").count().filter(F.col("count") > sample.hot_above)
+    hot = sample.rows.groupBy(F.xxhash64(*keys)).count().filter(F.col("count") > sample.hot_above)
     by_salts = defaultdict(list)
     for key_hash, count in hot.collect():
         by_salts[2 ** (count // sample.per_slice).bit_length()].append(key_hash)

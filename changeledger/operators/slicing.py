@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType
 
 from changeledger.functions.compare import same_fields
 from changeledger.functions.json_text import LOSSLESS, to_lossless_json
-from changeledger.operators.skew import key_hash_in, sample_for_slicing
+from changeledger.operators.skew import Profile, Sample, key_hash_in
 from changeledger.sources.scratch import materialize
 
 _slice_names = (f"_slice_{n}" for n in itertools.count())
@@ -96,16 +96,17 @@ class SlicedGroups:
     together. Results keep a helper column with the slice, which lets later steps reuse the same shuffle.
     """
 
-    def __init__(self, profile: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(self, profile: DataFrame | Profile, keys: Sequence[str], order: Sequence[str]):
         self.keys, self.order = list(keys), list(order)
         self.slice_column = next(_slice_names)
         self._point = F.struct(F.xxhash64(*keys).alias("key_hash"), *order)
-        points = profile.select(self._point.alias("point"))
-        cuts = _sample_cuts(points)
+        sample = (profile if isinstance(profile, Profile) else Profile(profile)).sample
+        cuts = _sample_cuts(sample, self._point) if sample else []
         self._cut_count = len(cuts)
         if cuts:
             cut_list = F.lit("[" + ",".join(text for _, text in cuts) + "]")
-            self._cuts = F.sort_array(F.from_json(cut_list, ArrayType(points.schema[0].dataType), LOSSLESS))
+            point_type = sample.rows.select(self._point).schema[0].dataType
+            self._cuts = F.sort_array(F.from_json(cut_list, ArrayType(point_type), LOSSLESS))
             self._is_cut = key_hash_in(keys, {key_hash for key_hash, _ in cuts})
 
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
@@ -122,7 +123,7 @@ class SlicedGroups:
         carried = summaries.withColumns(
             {name: m.across(F.col(name), _window(self.keys, parts[-1:], m)) for name, m in measures.items()}
         )
-        # One row per slice is broadcast, and ``sample_for_slicing`` bounds the number of slices.
+        # One row per slice is broadcast, and ``Profile`` bounds the number of slices.
         joined = (
             self._within(rows, parts, measures)
             .alias("own")
@@ -161,14 +162,11 @@ def _window(parts: Sequence[str], order: Sequence[str], measure: Measure) -> Win
     return Window.partitionBy(*parts).orderBy(*map(direction, order))
 
 
-def _sample_cuts(points: DataFrame) -> list[tuple[int, str]]:
+def _sample_cuts(sample: Sample, point: Column) -> list[tuple[int, str]]:
     """The key hash and JSON text of each point at which a new slice starts."""
-    sample = sample_for_slicing(points)
-    if sample is None:
-        return []
     group = Window.partitionBy("point.key_hash")
     earlier = F.row_number().over(group.orderBy("point")) - 1
     starts_slice = (earlier > 0) & (F.pmod(earlier, sample.per_slice) == 0)
     is_hot = F.count("*").over(group) > sample.hot_above
-    cuts = sample.rows.withColumn("is_cut", is_hot & starts_slice).filter("is_cut")
+    cuts = sample.rows.select(point.alias("point")).withColumn("is_cut", is_hot & starts_slice).filter("is_cut")
     return cuts.select("point.key_hash", to_lossless_json(F.col("point"))).collect()
