@@ -7,13 +7,15 @@ on the profile of all merchants. A change's score is the sum of its surprises, i
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeledger.functions.times import utc_hour
 from changeledger.models.features import log_amount, shrunk_mean
 from changeledger.operators.merge import live_rows
-from changeledger.operators.skew import lookup
+from changeledger.operators.skew import Profile, lookup
 from changeledger.payments import POSITION
 from changeledger.sources.scratch import staged
 from changeledger.sources.tables import Table
@@ -24,8 +26,6 @@ _HOURS_PER_PART = 4
 _DAY_PARTS = range(24 // _HOURS_PER_PART)
 # How many payments it takes for a merchant's own habits to count as much as everyone's.
 _PRIOR_WEIGHT = 5
-# Currencies beyond the most common ones are all taken to be as rare as an unseen one.
-_COMMON_CURRENCIES = 200
 # The distance between a normal distribution's quartiles, in standard deviations.
 _QUARTILE_SPAN = 1.349
 # Keeps a merchant with a single price from having every other price flagged.
@@ -33,7 +33,10 @@ _MIN_VARIANCE = 0.25**2
 
 
 def train_anomaly_model(ledger: DataFrame, location: str) -> Table:
-    """Stores the profile of each merchant with live rows, and in the same commit that of all merchants."""
+    """Stores, in one commit, the profile of each merchant with live rows and that of all merchants.
+
+    The table has a row per merchant, per merchant and currency, and per currency, told apart by ``grain``.
+    """
     payments = live_rows(ledger).withColumns({"log_amount": log_amount(), "currency": _currency()})
     parts = [F.count_if(_day_part() == part) for part in _DAY_PARTS]
     quartiles = F.percentile_approx("log_amount", [0.25, 0.5, 0.75], 1000)
@@ -50,12 +53,10 @@ def train_anomaly_model(ledger: DataFrame, location: str) -> Table:
         overall = payments.agg(*habits).first().asDict()
         established = merchants.filter(F.col("payments") > 2 * _PRIOR_WEIGHT)
         overall["merchant_variance"] = established.agg(F.percentile_approx("variance", 0.5)).first()[0]
-        common = currencies.groupBy("currency").agg(F.sum("count").alias("count"))
-        overall["by_currency"] = dict(common.orderBy(F.desc("count"), "currency").take(_COMMON_CURRENCIES))
-
-        by_currency = F.map_from_entries(F.collect_list(F.struct("currency", "count"))).alias("by_currency")
-        counted = currencies.filter(F.col("currency").isin(list(overall["by_currency"])))
-        profiles = merchants.join(counted.groupBy("merchant_id").agg(by_currency), "merchant_id", "left")
+        everywhere = currencies.groupBy("currency").agg(F.sum("count").alias("count"))
+        parts = {"merchant": merchants, "merchant currency": currencies, "currency": everywhere}
+        grained = (part.withColumn("grain", F.lit(grain)) for grain, part in parts.items())
+        profiles = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), grained)
         table = Table(ledger.sparkSession, location)
         table.replace(profiles, marks={"overall": overall})
     return table
@@ -68,7 +69,7 @@ def score_anomalies(changes: DataFrame, location: str, review_score: float = REV
     """
     model = Table(changes.sparkSession, location)
     overall = model.marks["overall"]
-    profiled = lookup(changes, model.read(), ["merchant_id"], POSITION).fillna(0, "payments")
+    profiled = _with_profiles(changes, model.read())
     centre, variance = _expected_log_amount(overall)
     measured = profiled.withColumns(
         {"usual_amount": F.expm1(centre), "amount_deviations": (log_amount() - centre) / F.sqrt(variance)}
@@ -91,6 +92,21 @@ def score_anomalies(changes: DataFrame, location: str, review_score: float = REV
     )
 
 
+def _with_profiles(changes: DataFrame, model: DataFrame) -> DataFrame:
+    """Adds the merchant's habits, and how often the change's currency was used by the merchant and by all."""
+    currency = F.col("currency").alias("currency_key")
+    parts = [
+        ("merchant", ["merchant_id"], ["merchant_id", "payments", "centre", "variance", "by_day_part"]),
+        ("merchant currency", ["merchant_id", "currency_key"], ["merchant_id", currency, F.col("count").alias("own")]),
+        ("currency", ["currency_key"], [currency, F.col("count").alias("everywhere")]),
+    ]
+    rows = changes.withColumn("currency_key", _currency())
+    profile = Profile(rows, shared=["merchant_id", "currency_key"])
+    for grain, keys, columns in parts:
+        rows = lookup(rows, model.filter(F.col("grain") == grain).select(columns), keys, POSITION, profile=profile)
+    return rows.fillna(0, ["payments", "own", "everywhere"])
+
+
 def _expected_log_amount(overall: dict) -> tuple[Column, Column]:
     """The centre and variance of a merchant's next log amount; the less history, the wider."""
     if not overall["payments"]:
@@ -106,10 +122,8 @@ def _expected_log_amount(overall: dict) -> tuple[Column, Column]:
 
 
 def _currency_surprise(overall: dict) -> Column:
-    counts = {"": 0, **overall["by_currency"]}
-    everywhere = F.try_element_at(F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values()))), _currency())
-    prior = (F.coalesce(everywhere, F.lit(0)) + 1) / (overall["payments"] + 1)
-    return -F.log(shrunk_mean(F.try_element_at("by_currency", _currency()), F.col("payments"), prior, _PRIOR_WEIGHT))
+    prior = (F.col("everywhere") + 1) / (overall["payments"] + 1)
+    return -F.log(shrunk_mean(F.col("own"), F.col("payments"), prior, _PRIOR_WEIGHT))
 
 
 def _time_surprise(overall: dict) -> Column:

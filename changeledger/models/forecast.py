@@ -9,15 +9,17 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeledger.functions.times import utc_date
 from changeledger.operators.merge import live_rows
 
-_WEEKS = 8
-_HISTORY_DAYS = 7 * _WEEKS
 _HALF_LIFE_DAYS = 42
+_TREND_HALF_LIFE_WEEKS = 4
+# The variance of the weeks seen, in squared weeks, at which a trend is believed by half.
+_TREND_PRIOR_VARIANCE = 1.0
 # How many expected transactions it takes for a merchant's own weekend habit to count as much as the market's.
 _HABIT_PRIOR_WEIGHT = 4
 
@@ -33,60 +35,68 @@ def forecast_transactions(counts: DataFrame, trained_through: date, days_ahead:
 
     For comparison it gives the actual count, and as a baseline that of the same weekday in the last week seen.
     """
-    # Day 0 is the first of the history, and day ``_HISTORY_DAYS`` the first to predict.
-    first_day = trained_through - timedelta(days=_HISTORY_DAYS - 1)
-    end = _HISTORY_DAYS + days_ahead
-    numbered = counts.withColumn("day", F.datediff("day", F.lit(first_day))).filter(F.col("day") < end)
+    # Day 0 is the first to predict, so training days are negative. All of them count, the older the less.
+    first_day = trained_through + timedelta(days=1)
+    numbered = counts.withColumn("day", F.datediff("day", F.lit(first_day))).filter(F.col("day") < days_ahead)
     day, count = F.col("day"), F.col("count")
-    in_history = day.between(0, _HISTORY_DAYS - 1)
+    at_weekend = F.pmod(day + first_day.weekday(), F.lit(7)) >= 5
 
-    market = _market_curve(dict(numbered.filter(in_history).groupBy("day").sum("count").collect()), end)
-    recency = 0.5 ** (np.arange(_HISTORY_DAYS)[::-1] / _HALF_LIFE_DAYS)
-    weekend = (first_day.weekday() + np.arange(end)) % 7 >= 5
-    weighted = F.when(in_history, count * _at(recency, day))
+    totals = dict(numbered.filter(day < 0).groupBy("day").sum("count").collect())
+    weighted = F.when(day < 0, count * F.pow(2.0, day / _HALF_LIFE_DAYS))
     merchants = numbered.groupBy("merchant_id").agg(
         F.min(day).alias("first_seen"),
-        F.sum(F.when(_at(weekend, day), weighted)).alias("weekend_count"),
-        F.sum(F.when(~_at(weekend, day), weighted)).alias("workday_count"),
-        F.map_from_entries(F.collect_list(F.when(day >= _HISTORY_DAYS - 7, F.struct(day, count)))).alias("recent"),
+        F.sum(F.when(at_weekend, weighted)).alias("weekend_count"),
+        F.sum(F.when(~at_weekend, weighted)).alias("workday_count"),
+        F.map_from_entries(F.collect_list(F.when(day >= -7, F.struct(day, count)))).alias("recent"),
     )
-    merchants = merchants.filter(F.col("first_seen") < _HISTORY_DAYS).fillna(0)
+    # One row per day with trade.
+    exposures = counts.sparkSession.createDataFrame(_market_since(totals, first_day))
+    merchants = merchants.join(F.broadcast(exposures), "first_seen").fillna(0)
 
-    def market_since_first_seen(days: np.ndarray) -> Column:
-        """A newcomer is measured against two weeks at least, as its first day says little about its pace."""
-        remaining = np.cumsum(((market * days)[:_HISTORY_DAYS] * recency)[::-1])[::-1]
-        return _at(remaining, F.least(F.greatest("first_seen", F.lit(0)), F.lit(_HISTORY_DAYS - 14)))
-
-    weekend_market, workday_market = market_since_first_seen(weekend), market_since_first_seen(~weekend)
+    weekend_market, workday_market = F.col("weekend_market"), F.col("workday_market")
     share = F.try_divide(F.col("weekend_count") + F.col("workday_count"), weekend_market + workday_market)
-    observed = F.when(_at(weekend, day), F.col("weekend_count")).otherwise(F.col("workday_count"))
-    expected = share * F.when(_at(weekend, day), weekend_market).otherwise(workday_market)
+    observed = F.when(at_weekend, F.col("weekend_count")).otherwise(F.col("workday_count"))
+    expected = share * F.when(at_weekend, weekend_market).otherwise(workday_market)
     habit = (observed + _HABIT_PRIOR_WEIGHT) / (expected + _HABIT_PRIOR_WEIGHT)
+    market = F.get(F.lit(_market_ahead(totals, days_ahead).tolist()), day)
 
     def count_on(which: Column) -> Column:
         return F.coalesce(F.try_element_at("recent", which), F.lit(0))
 
-    return merchants.withColumn("day", F.explode(F.sequence(F.lit(_HISTORY_DAYS), F.lit(end - 1)))).select(
+    return merchants.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days_ahead - 1)))).select(
         "merchant_id",
         F.date_add(F.lit(first_day), day).alias("forecast_date"),
         count_on(day).alias("actual_transactions"),
-        count_on(_HISTORY_DAYS - 7 + F.pmod(day, F.lit(7))).alias("baseline_transactions"),
-        F.coalesce(_at(market, day) * share * habit, F.lit(0.0)).alias("predicted_transactions"),
+        count_on(day % 7 - 7).alias("baseline_transactions"),
+        F.coalesce(market * share * habit, F.lit(0.0)).alias("predicted_transactions"),
     )
 
 
-def _market_curve(totals: dict[int, int], days: int) -> np.ndarray:
-    """All merchants' expected transactions per day: a line through the weekly totals, split by weekday."""
-    history = np.array([totals.get(day, 0) for day in range(_HISTORY_DAYS)], float).reshape(_WEEKS, 7)
-    if not totals:
-        return np.zeros(days)
-    # The week in which trade began may be incomplete, and would pass for steep growth.
-    weeks = np.arange(min(-(-min(totals) // 7), _WEEKS - 1), _WEEKS)
-    line = np.polyfit(weeks, history[weeks].sum(axis=1), deg=1 if len(weeks) >= 4 else 0)
-    weekday_shares = history.sum(axis=0) / history.sum()
-    day = np.arange(days)
-    return np.maximum(np.polyval(line, day // 7), 0) * weekday_shares[day % 7]
+def _market_since(totals: dict[int, int], first_day: date) -> pa.Table:
+    """For each day on which a merchant may have been ``first_seen``, all merchants' weighted trade since then.
 
+    A newcomer is measured against two weeks at least, as its first day says little about its pace.
+    """
+    days = np.array(sorted(totals), np.int32)
+    weighted = np.array([totals[day] for day in days]) * 2.0 ** (days / _HALF_LIFE_DAYS)
+    at_weekend = (days + first_day.weekday()) % 7 >= 5
+    since = np.searchsorted(days, np.minimum(days, -14))
+    weekend, workday = (np.cumsum((weighted * chosen)[::-1])[::-1][since] for chosen in (at_weekend, ~at_weekend))
+    return pa.table({"first_seen": days, "weekend_market": weekend, "workday_market": workday})
 
-def _at(values: np.ndarray, index: Column) -> Column:
-    return F.get(F.lit(values.tolist()), index)
+
+def _market_ahead(totals: dict[int, int], days_ahead: int) -> np.ndarray:
+    """All merchants' expected transactions per day: a line through the weekly totals, split by weekday."""
+    if not totals:
+        return np.zeros(days_ahead)
+    days, counts = np.array(sorted(totals.items())).T
+    weeks = np.arange(days[0] // 7, 0)
+    weekly = np.bincount(days // 7 - weeks[0], counts, len(weeks))
+    # The thin weeks before trade really began would pass for steep growth, so weeks count by the volume reached.
+    weights = 2.0 ** (weeks / _TREND_HALF_LIFE_WEEKS) * np.maximum.accumulate(weekly)
+    middle, level = np.average(weeks, weights=weights), np.average(weekly, weights=weights)
+    (variance, covariance), _ = np.cov(weeks, weekly, aweights=weights, bias=True)
+    slope = covariance / (variance + _TREND_PRIOR_VARIANCE)
+    by_weekday = np.bincount(days % 7, counts * 2.0 ** (7 * (days // 7 - days[-1] // 7) / _HALF_LIFE_DAYS), 7)
+    ahead = np.arange(days_ahead)
+    return np.maximum(level + slope * (ahead // 7 - middle), 0) * by_weekday[ahead % 7] / by_weekday.sum()

@@ -98,6 +98,19 @@ def test_the_forecast_does_not_look_ahead(spark, sample_dir):
     assert_same_rows(informed, blind)
 
 
+def test_rows_from_long_ago_move_the_forecast(spark):
+    def predicted(*days_ago: int) -> dict:
+        rows = [("steady", days, 10) for days in range(120)] + [("dormant", days, 10) for days in days_ago]
+        dated = [(merchant, FORECAST_TRAINED_THROUGH - timedelta(days), count) for merchant, days, count in rows]
+        counts = spark.createDataFrame(dated, "merchant_id string, day date, count bigint")
+        forecast = forecast_transactions(counts, FORECAST_TRAINED_THROUGH, 1)
+        return by_key(forecast, "merchant_id", "predicted_transactions")
+
+    once, twice = predicted(100), predicted(100, 90)
+    assert 0 < once["dormant"] < twice["dormant"] < 1
+    assert once["steady"] == pytest.approx(10, rel=0.02)
+
+
 @on_both_samples
 def test_segments_are_compact_and_merchants_lie_nearest_their_own(spark, data_root, scale):
     merchants = models.merchant_segments(spark, str(data_root / scale)).toArrow().to_pandas()
@@ -150,6 +163,14 @@ def test_planted_anomalies_are_flagged_and_ordinary_payments_are_not(spark, tmp_
     }
 
 
+def test_a_merchants_usual_currency_is_not_flagged_among_five_hundred(spark, tmp_path):
+    ledger = [ledger_row(f"t{n}", merchant_id=f"m{n % 500}", currency=f"c{n % 500}") for n in range(10_000)]
+    log = [change("c", 1, f"u{n}", merchant_id=f"m{n}", currency=f"c{n}", created_at=str(day(0))) for n in range(500)]
+    log.append(change("c", 1, "foreign", merchant_id="m0", currency="unheard of", created_at=str(day(0))))
+    scored = models.payment_anomaly_model(spark, write_tables(tmp_path, silver_ledger=ledger, bronze_changes=log))
+    assert by_key(scored.filter("needs_review"), "transaction_id", "main_reason") == {"foreign": "CURRENCY"}
+
+
 def test_few_of_the_sample_changes_need_review(spark, sample_dir):
     assert 0 < np.mean([row["needs_review"] for row in records(models.payment_anomaly_model(spark, sample_dir))]) < 0.05
 
