@@ -13,7 +13,7 @@ from changeledger.functions.times import instant, utc_date
 from changeledger.operators.capture import DELETE, SNAPSHOT
 from changeledger.operators.merge import latest_per_key, live_rows, merge_changes, pair_versions, with_keys
 from changeledger.operators.quality import latest_valid, rejected_rows, tag_rejections, valid_rows
-from changeledger.operators.skew import lookup
+from changeledger.operators.skew import Profile, lookup
 from changeledger.payments import CHANGE_ORDER, INVALID_STATUS, LEDGER_COLUMNS, POSITION, TRANSACTIONS
 from changeledger.sources.scratch import materialize
 
@@ -81,27 +81,24 @@ def corrections(export: DataFrame, ledger: DataFrame, exported_at: datetime) ->
 
 
 def triage_quarantine(quarantine: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Per rejection reason, how many quarantined rows still matter, going by each transaction's newest.
+    """Per rejection reason, how many rejected changes still matter. Copies that reruns appended count once.
 
     ``SUPERSEDED`` ones can be dismissed, as the ledger has a change at least as new. ``OUTSTANDING`` ones may
     be newer than the ledger's row, ``NEVER_LOADED`` ones have none, and ``UNIDENTIFIED`` ones have no id.
     """
-    newest = quarantine.groupBy(_KEY, "rejection_reason").agg(
-        F.count("*").alias("rows"),
-        F.max("source_ts_ms").alias("rejected_ms"),
-        F.min("quarantined_at").alias("since"),
-    )
-    matched = newest.join(ledger.select(_KEY, F.struct("source_ts_ms").alias("stored")), _KEY, "left")
+    changes = collapse_copies(quarantine).select(_KEY, "rejection_reason", "source_ts_ms", "first_quarantined_at")
+    stored = ledger.select(_KEY, F.struct("source_ts_ms").alias("stored"))
+    matched = lookup(changes, stored, [_KEY], ["source_ts_ms", "first_quarantined_at"], profile=Profile(quarantine))
     standing = (
         F.when(F.isnull(_KEY), "UNIDENTIFIED")
         .when(F.isnull("stored"), "NEVER_LOADED")
-        .when(F.col("stored.source_ts_ms") >= F.col("rejected_ms"), "SUPERSEDED")
+        .when(F.col("stored.source_ts_ms") >= F.col("source_ts_ms"), "SUPERSEDED")
         .otherwise("OUTSTANDING")
     )
     return matched.groupBy("rejection_reason", standing.alias("standing")).agg(
-        F.count(_KEY).alias("transactions"),
-        F.sum("rows").alias("quarantined_rows"),
-        F.min("since").alias("first_quarantined_at"),
+        F.count_distinct(_KEY).alias("transactions"),
+        F.count("*").alias("rejected_changes"),
+        F.min("first_quarantined_at").alias("first_quarantined_at"),
     )
 
 

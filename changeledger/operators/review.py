@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeledger.functions.compare import is_true
-from changeledger.functions.numbers import floor_div, money, money_sum
+from changeledger.functions.numbers import floor_div, money
 from changeledger.operators.history import with_version_at
 from changeledger.operators.merge import live_rows
 from changeledger.operators.slicing import (
@@ -53,14 +53,13 @@ def repeated_payments(ledger: DataFrame, max_gap_seconds: int = 60) -> DataFrame
 
 
 def payments_while_inactive(ledger: DataFrame, merchant_versions: DataFrame) -> DataFrame:
-    """The live payments that a merchant took during each of its versions that was deleted or not active."""
+    """Each live payment that a merchant took while deleted or not active, with that state and its period."""
     state = F.when(F.col("is_deleted"), "DELETED").otherwise(F.col("status")).alias("merchant_state")
     states = merchant_versions.select("merchant_id", "valid_from", "valid_to", state)
     payments = live_rows(ledger).select("transaction_id", "merchant_id", "currency", "amount", "created_at")
     dated = with_version_at(payments, states, "merchant_id", at="created_at", row_id="transaction_id")
-    inactive = dated.select(*payments.columns, "version.*").filter(F.col("merchant_state") != ACTIVE)
-    return inactive.groupBy(*states.columns, "currency").agg(
-        F.count("*").alias("payments"), money_sum("amount").alias("total_amount")
+    return dated.select(*payments.columns, *(f"version.{name}" for name in states.columns[1:])).filter(
+        F.col("merchant_state") != ACTIVE
     )
 
 

@@ -92,8 +92,8 @@ SELECT *, (((running_total + 4500) * 100)::HUGEINT // 500000
 FROM summed WHERE hits > 0"""
 
 PAYMENTS_WHILE_INACTIVE = f"""
-SELECT l.merchant_id, valid_from, valid_to, CASE WHEN v.is_deleted THEN 'DELETED' ELSE v.status END AS merchant_state,
-       currency, count(*) AS payments, sum(amount)::DECIMAL(28,2) AS total_amount
+SELECT transaction_id, l.merchant_id, currency, amount, created_at, valid_from, valid_to,
+       CASE WHEN v.is_deleted THEN 'DELETED' ELSE v.status END AS merchant_state
 FROM {LIVE} l JOIN ({MERCHANT_VERSIONS}) v
   ON l.merchant_id = v.merchant_id AND valid_from <= created_at AND (valid_to IS NULL OR created_at < valid_to)
-WHERE merchant_state != 'ACTIVE' GROUP BY 1, 2, 3, 4, 5"""
+WHERE merchant_state != 'ACTIVE'"""

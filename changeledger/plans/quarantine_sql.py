@@ -73,13 +73,13 @@ FROM pairs WHERE finding IS NOT NULL"""
 # Without the time of the run.
 REJECTED_CHANGES = f"SELECT source_partition, source_offset, {LEDGER_COLUMNS}, rejection_reason FROM {REJECTED}"
 
-QUARANTINE_STANDINGS = """
+QUARANTINE_STANDINGS = f"""
 WITH rejects AS (
-    SELECT *, max(source_ts_ms) OVER (PARTITION BY transaction_id, rejection_reason) AS newest_ms FROM quarantine_log)
+    SELECT {LEDGER_COLUMNS}, rejection_reason, min(quarantined_at) AS quarantined_at FROM quarantine_log GROUP BY ALL)
 SELECT rejection_reason,
        CASE WHEN q.transaction_id IS NULL THEN 'UNIDENTIFIED' WHEN l.transaction_id IS NULL THEN 'NEVER_LOADED'
-            WHEN l.source_ts_ms >= newest_ms THEN 'SUPERSEDED' ELSE 'OUTSTANDING' END AS standing,
-       count(DISTINCT q.transaction_id) AS transactions, count(*) AS quarantined_rows,
+            WHEN l.source_ts_ms >= q.source_ts_ms THEN 'SUPERSEDED' ELSE 'OUTSTANDING' END AS standing,
+       count(DISTINCT q.transaction_id) AS transactions, count(*) AS rejected_changes,
        min(quarantined_at) AS first_quarantined_at
 FROM rejects q LEFT JOIN silver_ledger l ON q.transaction_id = l.transaction_id GROUP BY 1, 2"""
 
