@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
@@ -11,7 +12,7 @@ from changeledger.operators.capture import CREATE, DELETE
 from changeledger.operators.envelope import with_log_position
 from changeledger.operators.merge import latest_per_key
 from changeledger.operators.skew import lookup
-from changeledger.sources.scratch import materialize
+from changeledger.sources.scratch import materialize, staged
 
 
 def rekey_links(log: DataFrame) -> DataFrame:
@@ -47,24 +48,26 @@ def follow_links(links: DataFrame) -> DataFrame:
     path finishes in the next pass. A pass that finishes none therefore leaves only paths into cycles.
     """
     start = {"current_id": F.col("next_id"), "hops": F.lit(1).cast("bigint"), "finished": F.lit(False)}
-    unfinished = materialize(links.withColumns(start), "links")
     finished: list[DataFrame] = []
-    while True:
-        progress = Observation()
-        extended = _extend(unfinished, reduce(DataFrame.unionByName, finished, unfinished)).observe(
-            progress, F.count("*").alias("paths"), F.count_if("finished").alias("finished")
+    with ExitStack() as passes:
+        unfinished = passes.enter_context(staged(links.withColumns(start), "links"))
+        while True:
+            progress = Observation()
+            extended = _extend(unfinished, reduce(DataFrame.unionByName, finished, unfinished)).observe(
+                progress, F.count("*").alias("paths"), F.count_if("finished").alias("finished")
+            )
+            extended = passes.enter_context(staged(extended, "paths"))
+            finished.append(extended.filter("finished"))
+            unfinished = extended.filter("NOT finished")
+            if progress.get["finished"] in (0, progress.get["paths"]):
+                break
+        chains = reduce(DataFrame.unionByName, finished, unfinished).select(
+            "transaction_id",
+            "next_id",
+            F.when(F.col("finished"), F.col("current_id")).alias("current_id"),
+            F.when(F.col("finished"), F.col("hops")).cast("int").alias("hops"),
         )
-        extended = materialize(extended, "paths")
-        finished.append(extended.filter("finished"))
-        unfinished = extended.filter("NOT finished")
-        if progress.get["finished"] in (0, progress.get["paths"]):
-            break
-    return reduce(DataFrame.unionByName, finished, unfinished).select(
-        "transaction_id",
-        "next_id",
-        F.when(F.col("finished"), F.col("current_id")).alias("current_id"),
-        F.when(F.col("finished"), F.col("hops")).cast("int").alias("hops"),
-    )
+        return materialize(chains, "lineage")
 
 
 def _extend(unfinished: DataFrame, paths: DataFrame) -> DataFrame:
