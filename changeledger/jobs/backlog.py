@@ -4,20 +4,19 @@ from __future__ import annotations
 
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from changeledger.jobs.ledger import declare_ledger, open_ledger
-from changeledger.jobs.merging import release_from_archive, stored_rows
+from changeledger.jobs.ledger import as_stored, declare_ledger, open_ledger
+from changeledger.jobs.merging import list_dates, parse_dates, release_from_archive, stored_rows, swap_rows
 from changeledger.jobs.quarantine import append_rejects
 from changeledger.operators.backlog import daily_changes, final_rows, run_records, with_daily_actions
-from changeledger.operators.quality import judge
-from changeledger.payments import RAW_LOG_SCHEMA
-from changeledger.sources.commits import Layout
+from changeledger.operators.merge import INSERT, UPDATE
+from changeledger.operators.quality import judge, slim
+from changeledger.payments import RAW_LOG_SCHEMA, TRANSACTIONS
 from changeledger.sources.scratch import staged
-from changeledger.sources.tables import REPLACED, Table, read_table
+from changeledger.sources.tables import Table, read_table
 
-_RUNS_LAYOUT = Layout(keys=["ingest_date"])
 _RUNS_SCHEMA = (
     "ingest_date date, run_number int, input_rows bigint, rejected_rows bigint, source_rows bigint, "
     "rows_inserted bigint, rows_updated bigint, rows_ignored bigint, ledger_rows bigint"
@@ -41,7 +40,7 @@ def catch_up(
     ledger notes the last day that it holds, so a stopped job resumes there and records no day twice.
     """
     declare_ledger(spark, ledger)
-    table, records = open_ledger(spark, ledger), Table(spark, runs, _RUNS_LAYOUT)
+    table, records = open_ledger(spark, ledger), Table(spark, runs)
     records.declare(_RUNS_SCHEMA)
     day = F.col("ingest_date")
     last_day = through or datetime.now(UTC).date() - timedelta(days=1)
@@ -50,21 +49,32 @@ def catch_up(
         backlog = backlog.filter(day > date.fromisoformat(table.marks["caught_up_through"]))
 
     days = sorted(row.ingest_date for row in backlog.select(day).distinct().collect())
+    ledger_rows = table.read().count()
     for start in range(0, len(days), days_per_commit):
         step = days[start : start + days_per_commit]
-        judged = judge(backlog.filter(day.between(step[0], step[-1])))
-        append_rejects(judged, quarantine)
-        _run_days(judged, step, table, records)
+        with staged(slim(judge(backlog.filter(day.between(step[0], step[-1]))), "ingest_date"), "judged") as judged:
+            append_rejects(judged, quarantine)
+            ledger_rows += _run_days(judged, step, table, ledger_rows, records)
     return records
 
 
-def _run_days(judged: DataFrame, days: list[date], ledger: Table, records: Table) -> None:
-    """The records go first: until the ledger has moved on, a retry gives the same ones under the same keys."""
-    earlier_runs = ledger.marks.get("daily_runs", 0)
+def _run_days(judged: DataFrame, days: list[date], ledger: Table, ledger_rows: int, records: Table) -> int:
+    """Returns the number of rows inserted.
+
+    The records go first: until the ledger has moved on, a retry gives the same ones for the same days.
+    """
+    earlier_runs, seen = ledger.marks.get("daily_runs", 0), Observation()
     progress = {"caught_up_through": days[-1].isoformat(), "daily_runs": earlier_runs + len(days)}
-    with staged(daily_changes(judged), "changes") as changes:
-        stored = stored_rows(ledger, changes).select(*ledger.layout.kept_on_merge, "source_ts_ms")
-        with staged(with_daily_actions(changes, stored), "actions") as actions:
-            records.append(run_records(judged, actions, earlier_runs, ledger.read().count()))
-            ledger.append(final_rows(actions).withColumnRenamed("stored", REPLACED), marks=progress)
-        release_from_archive(ledger, changes)
+    stored = stored_rows(ledger, judged).select(TRANSACTIONS.key, "source_ts_ms", "stored_on")
+    decided = with_daily_actions(daily_changes(judged), stored).observe(
+        seen,
+        F.count_if(F.col("action") == INSERT).alias("inserted"),
+        list_dates(F.when(F.col("action") == UPDATE, F.col("stored.stored_on"))),
+    )
+    with staged(decided, "actions") as actions:
+        earlier = records.read().filter(F.col("ingest_date") < days[0])
+        records.replace(earlier.unionByName(run_records(judged, actions, earlier_runs, ledger_rows)))
+        rows = as_stored(final_rows(actions), ledger)
+        swap_rows(ledger, parse_dates(seen.get["dates"]), rows, rows, checked=False, marks=progress)
+        release_from_archive(ledger, actions)
+    return seen.get["inserted"]

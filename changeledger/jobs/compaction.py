@@ -6,7 +6,7 @@ import logging
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date
 from functools import reduce
 from typing import NamedTuple
@@ -19,13 +19,11 @@ from changeledger.operators.upkeep import folder_of
 from changeledger.payments import RAW_LOG_SCHEMA
 from changeledger.session import temporary_settings
 from changeledger.sources import files
-from changeledger.sources.bucketed import TARGET_FILE_BYTES, buckets_for
-from changeledger.sources.tables import BEFORE_FOLDER, Metrics, Table, date_of
+from changeledger.sources.files import TARGET_FILE_BYTES
+from changeledger.sources.tables import BEFORE_FOLDER, Table, date_of
 
 logger = logging.getLogger(__name__)
 
-# A base that is well packed is left alone until its increments have grown to this share of it.
-_MAX_INCREMENT_SHARE = 0.1
 _DATES_PER_COMMIT = 64
 _TINY_DATE_BYTES = 4 * 1024 * 1024
 
@@ -47,16 +45,13 @@ class FileStats(NamedTuple):
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> tuple[FileStats, FileStats]:
-    """Packs the parts of a table that need it; returns the stats of its files before and after.
-
-    A large table with keys is bucketed whenever its base is rewritten, so that merges need not shuffle it.
-    """
+    """Packs the parts of a table that need it; returns the stats of its files before and after."""
     by_folder = _stats_in_use(table)
     if table.layout.date_column:
         loose = {day: stats for day, stats in _by_date(by_folder).items() if not stats.is_packed(target_bytes)}
-        _pack_dates(table.read_dates(loose), loose, table, target_bytes)
-    elif by_folder:
-        _pack_folders(table, list(by_folder.values()), target_bytes)
+        _pack_dates(table.read_dates, loose, table, target_bytes)
+    else:
+        _pack_folders(table, by_folder, target_bytes)
     return _total(by_folder.values()), file_stats(table)
 
 
@@ -72,7 +67,8 @@ def compact_log(
         raise ValueError(f"{log} is not a raw log with one folder per ingest_date")
     days = {day: stats for day, stats in _by_date(landed).items() if day >= since.isoformat()}
     table = Table(spark, destination, RAW_LOG_LAYOUT)
-    _pack_dates(spark.read.schema(RAW_LOG_SCHEMA).parquet(log), days, table, target_bytes)
+    rows = spark.read.schema(RAW_LOG_SCHEMA).parquet(log)
+    _pack_dates(lambda some: rows.filter(table.row_date.isin(some)), days, table, target_bytes)
     table.declare(RAW_LOG_SCHEMA)
     before, after = _total(days.values()), file_stats(table)
     logger.info("Compacted %s from %s to %s", log, before, after)
@@ -84,42 +80,40 @@ def file_stats(table: Table) -> FileStats:
     return _total(_stats_in_use(table).values())
 
 
-def _pack_folders(table: Table, folders: list[FileStats], target_bytes: int) -> None:
-    base, increments, everything = folders[0], _total(folders[1:]), _total(folders)
+def _pack_folders(table: Table, by_folder: Mapping[str, FileStats], target_bytes: int) -> None:
+    """Rewrites as one the folders whose files are, on average, less than half as large as they should be."""
+    small = [folder for folder, stats in by_folder.items() if 2 * stats.size_bytes < stats.files * target_bytes]
+    stats = _total(by_folder[folder] for folder in small)
+    if not stats.is_packed(target_bytes):
+        _publish_packed(table, small, table.read_folders(small).coalesce(stats.files_needed(target_bytes)), stats)
 
-    def removing(stats: FileStats) -> Metrics:
-        return lambda: {"numRemovedFiles": stats.files, "numRemovedBytes": stats.size_bytes}
 
-    joinable = table.layout.keys and not table.layout.nullable_keys
-    buckets = buckets_for(table.spark, everything.size_bytes, target_bytes) if joinable else None
-    outgrown = increments.size_bytes > _MAX_INCREMENT_SHARE * base.size_bytes
-    if outgrown or not base.is_packed(target_bytes) or (buckets and not table.buckets):
-        rows = table.read() if buckets else table.read().coalesce(everything.files_needed(target_bytes))
-        table.replace(rows, operation="OPTIMIZE", buckets=buckets, checked=False, metrics=removing(everything))
-    elif len(folders) > 2 or not increments.is_packed(target_bytes):
-        table.fold_increments(target_bytes=target_bytes, metrics=removing(increments))
+def _publish_packed(table: Table, folders: list[str], rows: DataFrame, removed: FileStats) -> None:
+    metrics = {"numRemovedFiles": removed.files, "numRemovedBytes": removed.size_bytes}
+    table.replace_folders(folders, rows, operation="OPTIMIZE", checked=False, metrics=metrics)
 
 
-def _pack_dates(rows: DataFrame, dates: Mapping[str | None, FileStats], table: Table, target_bytes: int) -> None:
+def _pack_dates(
+    read: Callable[[list], DataFrame], dates: Mapping[str | None, FileStats], table: Table, target_bytes: int
+) -> None:
     """Each task packs several small files of one date into one, so no date gains files.
 
     Only tiny dates are shuffled, which costs less than planning a scan for each of them.
     """
-    column, tiny_bytes = F.col(table.layout.date_column), min(_TINY_DATE_BYTES, target_bytes)
     for start in range(0, len(dates), _DATES_PER_COMMIT):
         step = list(dates)[start : start + _DATES_PER_COMMIT]
-        tiny = [day for day in step if dates[day].size_bytes <= tiny_bytes]
-        others = [day for day in step if day not in tiny]
-        packed = [rows.filter(column.eqNullSafe(day)).coalesce(dates[day].files_needed(target_bytes)) for day in others]
+        tiny = [day for day in step if dates[day].size_bytes <= min(_TINY_DATE_BYTES, target_bytes)]
+        packed = [read([day]).coalesce(dates[day].files_needed(target_bytes)) for day in step if day not in tiny]
         if tiny:
-            packed.append(_one_task_per_date(rows, column, tiny))
+            packed.append(_one_task_per_date(read(tiny), table.row_date, tiny))
+        rows, removed = reduce(DataFrame.union, packed), _total(dates[day] for day in step)
         # Spark would otherwise fuse a union of one-partition dates into one partition, and so one task.
         with temporary_settings(table.spark, {"spark.sql.unionOutputPartitioning": False}):
-            table.replace_dates(reduce(DataFrame.union, packed), step, operation="OPTIMIZE")
+            _publish_packed(table, table.folders_of(step), rows, removed)
 
 
 def _one_task_per_date(rows: DataFrame, column: Column, dates: list[str | None]) -> DataFrame:
-    place = F.array_position(F.lit([day or "" for day in dates]), F.coalesce(column.cast("string"), F.lit("")))
+    place = F.array_position(F.lit([day or "" for day in dates]), F.coalesce(column, F.lit("")))
     return rows.filter(place > 0).repartitionById(len(dates), (place - 1).cast("int"))
 
 

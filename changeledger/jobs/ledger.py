@@ -1,7 +1,8 @@
 """The ledger: each transaction after its newest valid change. Deletes are kept as flagged rows.
 
-Beside the ledger's columns, each stored row has the position of its change in the raw log, or nulls if it
-came from elsewhere. That settles changes of the same millisecond across micro-batches.
+Rows lie in folders by the UTC date of ``created_at``. Beside the ledger's columns, each has the position of its change
+in the raw log, or nulls if it came from elsewhere, which settles changes of the same millisecond across micro-batches.
+``merged_in`` is the version of the ledger that the change entered.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from changeledger.jobs.quarantine import append_rejects
 from changeledger.operators.merge import NOT_OLDER, live_rows, merge_changes
 from changeledger.operators.quality import drop_superseded, judge, latest_valid, slim, valid_rows
 from changeledger.operators.reconcile import corrections, repair_statuses
-from changeledger.operators.summary import SUMMARISED_COLUMNS
 from changeledger.payments import (
     LEDGER_CHECKS,
     LEDGER_COLUMNS,
@@ -27,13 +27,14 @@ from changeledger.payments import (
     RAW_LOG_SCHEMA,
     TRANSACTIONS,
 )
-from changeledger.sources import files
-from changeledger.sources.bucketed import buckets_for
 from changeledger.sources.commits import Layout
 from changeledger.sources.scratch import staged
 from changeledger.sources.tables import Table, read_table
 
-LEDGER_LAYOUT = Layout(keys=[TRANSACTIONS.key], checks=LEDGER_CHECKS, kept_on_merge=SUMMARISED_COLUMNS)
+LEDGER_LAYOUT = Layout(
+    keys=[TRANSACTIONS.key], date_column="created_on", dated_by="unix_millis(created_at)", checks=LEDGER_CHECKS
+)
+MERGED_IN = "merged_in"
 
 
 def open_ledger(spark: SparkSession, location: str) -> Table:
@@ -49,14 +50,15 @@ def import_ledger(spark: SparkSession, source: str, ledger: str, file_format: st
     """Starts a ledger as a copy of an existing one, taken as it is. Does nothing if it has been started."""
     table = open_ledger(spark, ledger)
     if not table.exists:
-        rows = _without_position(read_table(spark, source, LEDGER_SCHEMA, file_format).select(LEDGER_COLUMNS))
-        table.replace(rows, buckets=buckets_for(spark, files.input_bytes(rows)), checked=False)
+        rows = read_table(spark, source, LEDGER_SCHEMA, file_format).select(LEDGER_COLUMNS)
+        table.replace(table.gathered(as_stored(rows, table)), checked=False)
     return table
 
 
 def declare_ledger(spark: SparkSession, ledger: str) -> None:
     """Creates an empty ledger unless there is one."""
-    open_ledger(spark, ledger).declare(f"{LEDGER_SCHEMA}, source_partition bigint, source_offset bigint")
+    schema = f"{LEDGER_SCHEMA}, source_partition bigint, source_offset bigint, {MERGED_IN} bigint"
+    open_ledger(spark, ledger).declare(schema)
 
 
 def merge_log(spark: SparkSession, log: str, ledger: str, quarantine: str) -> Table:
@@ -69,20 +71,6 @@ def merge_log(spark: SparkSession, log: str, ledger: str, quarantine: str) -> Ta
     return table
 
 
-def merge_log_into_catalog(spark: SparkSession, log: str, table_name: str, quarantine: str) -> None:
-    """The same run for a ledger that is an existing catalog table, in a format that supports ``MERGE INTO``."""
-    judged, key = slim(judge(read_table(spark, log, RAW_LOG_SCHEMA))), TRANSACTIONS.key
-    with staged(drop_superseded(judged), "changes") as changes:
-        append_rejects(changes, quarantine)
-        spark.sql(
-            f"""MERGE INTO IDENTIFIER(:ledger) AS old USING {{changes}} AS new ON old.{key} = new.{key}
-                WHEN MATCHED AND {NOT_OLDER} THEN UPDATE SET *
-                WHEN NOT MATCHED THEN INSERT *""",
-            args={"ledger": table_name},
-            changes=valid_rows(changes).select(LEDGER_COLUMNS),
-        )
-
-
 def apply_changes(
     judged: DataFrame, ledger: Table, quarantine: str, guard: str = NOT_OLDER, tie_breakers: Sequence[str] = ()
 ) -> None:
@@ -92,14 +80,14 @@ def apply_changes(
     """
     with staged(drop_superseded(judged, tie_breakers), "changes") as changes:
         append_rejects(changes, quarantine)
-        merge_into(ledger, valid_rows(changes).select(*LEDGER_COLUMNS, *POSITION), guard)
+        merge_into(ledger, as_stored(valid_rows(changes), ledger), guard)
 
 
 def replay_quarantine(spark: SparkSession, quarantine: str, ledger: str) -> Table:
     """Merges the quarantined changes whose status was merely misspelt. The quarantine is only read."""
     table = open_ledger(spark, ledger)
     with staged(repair_statuses(read_table(spark, quarantine)), "repaired") as repaired:
-        merge_into(table, _without_position(repaired))
+        merge_into(table, as_stored(repaired, table))
     return table
 
 
@@ -107,7 +95,7 @@ def repair_from_export(spark: SparkSession, export: str, ledger: str, exported_a
     """Mends what lost changes left wrong, from an export of the source. Rows newer than the export stay."""
     table, source = open_ledger(spark, ledger), read_table(spark, export, TRANSACTIONS.schema)
     with staged(corrections(source, table.read(), exported_at), "corrections") as corrected:
-        merge_into(table, _without_position(corrected), f"old.source_ts_ms IS NULL OR {NOT_OLDER}")
+        merge_into(table, as_stored(corrected, table), f"old.source_ts_ms IS NULL OR {NOT_OLDER}")
     return table
 
 
@@ -125,9 +113,11 @@ def reconstruct(spark: SparkSession, opening: str, log: str, destination: str, m
     landed = read_table(spark, log, RAW_LOG_SCHEMA).filter(F.col("ingested_at") <= instant(moment))
     known = merge_changes(read_ledger(spark, opening), latest_valid(judge(landed)), TRANSACTIONS.key)
     table = open_ledger(spark, destination)
-    table.replace(_without_position(live_rows(known)), checked=False)
+    table.replace(table.gathered(as_stored(live_rows(known), table)), checked=False)
     return table
 
 
-def _without_position(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit(None).cast("bigint") for name in POSITION})
+def as_stored(rows: DataFrame, ledger: Table) -> DataFrame:
+    """The rows as the ledger's next version would store them."""
+    position = [(F.col(name) if name in rows.columns else F.lit(None)).cast("bigint").alias(name) for name in POSITION]
+    return rows.select(*LEDGER_COLUMNS, *position, F.lit(ledger.version + 1).cast("bigint").alias(MERGED_IN))

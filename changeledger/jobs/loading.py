@@ -7,12 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeledger.operators.inserts import LOADED, absent_rows, apply_defaults, judge_inserts
+from changeledger.operators.inserts import LOADED, absent_rows, apply_defaults, fit_to_source, judge_inserts
 from changeledger.payments import TRANSACTIONS
 from changeledger.sources.scratch import materialize
 from changeledger.sources.tables import Table, read_table
 from changeledger.spec import TableSpec
 
+_VERDICT = ["line_id", "outcome", "conflicts_with"]
+
 
 def import_export(spark: SparkSession, export: str, location: str, spec: TableSpec) -> Table:
     """Starts a table as a copy of an export. Does nothing if it has been started."""
@@ -40,18 +42,23 @@ def bulk_load(
 ) -> DataFrame:
     """Loads the lines that pass every constraint, sets the others aside, and returns each line's verdict.
 
-    ``load_id`` names this set of lines. Both tables note it when they take their share, so a retry writes
-    only what is missing, and judges against the table as the first attempt found it.
+    ``load_id`` names this set of lines in the history of both tables, so a retry writes only what is missing. The
+    refused lines are stored first, and a retry takes its verdicts from them instead of judging again.
     """
     table, set_aside = Table(lines.sparkSession, location), Table(lines.sparkSession, refused)
-    mark = f"load:{load_id}"
-    judged_against = table.marks.get(mark, table.version)
+    noted = {"operation": f"LOAD {load_id}", "marks": {"last_load": load_id}}
     filled = apply_defaults(lines, spec, now, seed=f"{table.location}:{load_id}")
-    verdicts = materialize(judge_inserts(filled, table.at(judged_against).read(), merchants, spec), "verdicts")
-
-    is_loaded, done = F.col("outcome") == LOADED, {mark: judged_against}
-    if mark not in set_aside.marks:
-        set_aside.append(verdicts.filter(~is_loaded).withColumn("load_id", F.lit(load_id)), marks=done)
-    if mark not in table.marks:
-        table.append(verdicts.filter(is_loaded).select(spec.column_names), marks=done)
-    return verdicts.select("line_id", "outcome", "conflicts_with")
+    is_loaded, is_retry = F.col("outcome") == LOADED, _has_done(set_aside, noted["operation"])
+    if is_retry:
+        earlier = set_aside.read().filter(F.col("load_id") == load_id).select(_VERDICT)
+        verdicts = fit_to_source(filled, spec).join(earlier, "line_id", "left").fillna(LOADED, "outcome")
+    else:
+        verdicts = materialize(judge_inserts(filled, table.read(), merchants, spec), "verdicts")
+        set_aside.append(verdicts.filter(~is_loaded).withColumn("load_id", F.lit(load_id)), **noted)
+    if not (is_retry and _has_done(table, noted["operation"])):
+        table.append(verdicts.filter(is_loaded).select(spec.column_names), **noted)
+    return verdicts.select(_VERDICT)
+
+
+def _has_done(table: Table, operation: str) -> bool:
+    return table.exists and not table.history().filter(F.col("operation") == operation).isEmpty()

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from changeledger.jobs.compaction import FileStats, compact
 from changeledger.operators.upkeep import folder_of, recent_commits, unused_files
 from changeledger.sources import files
-from changeledger.sources.bucketed import TARGET_FILE_BYTES
 from changeledger.sources.commits import HISTORY_SCHEMA
+from changeledger.sources.files import TARGET_FILE_BYTES
 from changeledger.sources.tables import BEFORE_FOLDER, Table
 
 logger = logging.getLogger(__name__)
@@ -21,16 +21,15 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class MaintenanceReport:
-    """The files in use before and after, and what became of the unused folders that were past retention."""
+    """The files in use before and after, and how many unused folders past retention were purged or left."""
 
     before: FileStats
     after: FileStats
-    purged: list[str]
-    left_to_purge: list[str]
+    purged: int
+    left_to_purge: int
 
     def __str__(self) -> str:
-        outcome = f"{self.before} -> {self.after}; {len(self.purged)} folders purged"
-        return "\n".join([outcome, *(f"unused: {folder}" for folder in self.left_to_purge)])
+        return f"{self.before} -> {self.after}; {self.purged} folders purged, {self.left_to_purge} left to purge"
 
 
 def maintain(
@@ -49,13 +48,13 @@ def maintain(
     return report
 
 
-def purge(table: Table, retention: timedelta) -> tuple[list[str], list[str]]:
-    """Deletes the ``unused_folders`` that this run wrote. Returns those, and the others.
+def purge(table: Table, retention: timedelta) -> tuple[int, int]:
+    """Deletes the ``unused_folders`` that this run wrote. Returns their number, and that of the others.
 
-    This library never deletes what it did not make itself in the same run. The second list is for an operator
-    or the store's lifecycle rules to act on.
+    This library never deletes what it did not make itself in the same run. The others are for an operator or the
+    store's lifecycle rules to act on.
     """
-    purged, left = [], []
+    purged = left = 0
     if not files.exists(table.spark, table.path()):
         return purged, left
     for unused in unused_folders(table, retention).toLocalIterator():
@@ -63,10 +62,10 @@ def purge(table: Table, retention: timedelta) -> tuple[list[str], list[str]]:
         # An orphan of this run is a write that another thread has yet to publish.
         if unused.reason == "REMOVED" and files.made_here(path):
             files.remove(table.spark, path)
-            purged.append(path)
+            purged += 1
         else:
-            left.append(path)
-    return sorted(purged), sorted(left)
+            left += 1
+    return purged, left
 
 
 def unused_folders(table: Table, retention: timedelta) -> DataFrame:

@@ -1,53 +1,116 @@
-"""Merging changes into a stored table with a key, and moving old rows out of it into an archive."""
+"""Merging changes into a stored table with a key, and moving old rows out of it into an archive.
+
+These are ordinary joins. A date is rewritten only if one of its rows is replaced, new rows are added to their dates
+as further files, and all other files stay as they are.
+"""
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from changeledger.functions.compare import is_true
-from changeledger.operators.merge import IGNORE, INSERT, NOT_OLDER, UPDATE, merge_action, pair_versions, without_keys
+from changeledger.operators.checks import require_no_violations, violation_counts
+from changeledger.operators.merge import (
+    IGNORE,
+    INSERT,
+    NOT_OLDER,
+    UPDATE,
+    merge_action,
+    pair_versions,
+    with_keys,
+    without_keys,
+)
 from changeledger.operators.upkeep import ROWS_INSERTED, ROWS_UPDATED, SOURCE_ROWS
-from changeledger.sources import files
-from changeledger.sources.bucketed import buckets_for
-from changeledger.sources.commits import Layout
 from changeledger.sources.scratch import staged
-from changeledger.sources.tables import REPLACED, Table
+from changeledger.sources.tables import Table
 
 _ARCHIVE_MARK = "archive"
+# Stands for the null date where an aggregate would drop a null.
+_UNDATED = "undated"
 
 
 def merge_into(table: Table, changes: DataFrame, guard: str = NOT_OLDER) -> None:
     """Merges ``changes``, one per key, in a single commit that records the row counts.
 
-    Only inserted and replacing rows are written. Of the table, only the guard's columns and those to keep are
-    read. The changes are read more than once and their size decides how they are joined, so pass ``staged`` ones.
+    To decide, only the key, the guard's columns and the date are read of the table. The changes are read more than
+    once and their size decides how they are joined, so pass ``staged`` ones.
     """
     if not table.folders and _archive_of(table) is None:
-        count, buckets = changes.count(), buckets_for(table.spark, files.input_bytes(changes))
-        counts = {SOURCE_ROWS: count, ROWS_INSERTED: count, ROWS_UPDATED: 0}
-        table.replace(changes, buckets=buckets, metrics=lambda: counts)
+        count = changes.count()
+        table.replace(table.gathered(changes), metrics={SOURCE_ROWS: count, ROWS_INSERTED: count, ROWS_UPDATED: 0})
         return
-    (key,), action, tally = table.layout.keys, F.col("action"), Observation()
+    (key,), action = table.layout.keys, F.col("action")
+    offered, taken = Observation(), Observation()
     pairs = pair_versions(stored_rows(table, changes), changes, [key], "left")
-    kept = [f"old.{name}" for name in table.layout.kept_on_merge]
-    replaced = [F.struct(*kept).alias(REPLACED)] if kept else []
-    decided = pairs.select("new.*", *replaced, merge_action(key, guard).alias("action")).observe(
-        tally,
-        F.count("*").alias(SOURCE_ROWS),
-        F.count_if(action == INSERT).alias(ROWS_INSERTED),
-        F.count_if(action == UPDATE).alias(ROWS_UPDATED),
+    decided = (
+        pairs.select("new.*", "old.stored_on", merge_action(key, guard).alias("action"))
+        .observe(offered, F.count("*").alias(SOURCE_ROWS))
+        .filter(action != IGNORE)
+        .observe(
+            taken,
+            F.count_if(action == INSERT).alias(ROWS_INSERTED),
+            F.count_if(action == UPDATE).alias(ROWS_UPDATED),
+            list_dates(F.col("stored_on")),
+            *violation_counts(table.layout.checks),
+        )
     )
-    table.append(decided.filter(action != IGNORE).drop("action"), metrics=lambda: tally.get)
+    with staged(decided.drop("stored_on", "action"), "accepted") as accepted:
+        counts = {name: taken.get[name] for name in (ROWS_INSERTED, ROWS_UPDATED)}
+        require_no_violations(table.layout.checks, taken.get, sum(counts.values()))
+        dates = parse_dates(taken.get["dates"])
+        swap_rows(table, dates, accepted, accepted, checked=False, metrics=offered.get | counts)
     release_from_archive(table, changes)
 
 
+def upsert(table: Table, rows: DataFrame) -> None:
+    """Has ``rows``, one per key, replace those of their keys, in a table whose keys fix the date.
+
+    Only the folders of the rows' own dates are opened.
+    """
+    table.declare(rows.schema)
+    seen, keys = Observation(), table.layout.keys
+    dated = rows.observe(seen, list_dates(_date_label(table)))
+    with staged(dated, "upserts") as arrived:
+        nearby = table.folders_of(parse_dates(seen.get["dates"]))
+        replaced = with_keys(table.read_folders(nearby), arrived, keys, table.layout.nullable_keys)
+        swap_rows(table, dates_in(table, replaced) if nearby else [], arrived, arrived)
+
+
+def swap_rows(table: Table, dates: list[str | None], leaving: DataFrame, arriving: DataFrame, **options: Any) -> None:
+    """Rewrites ``dates`` without the keys of ``leaving``, and adds the ``arriving`` rows to whatever their dates."""
+    folders = table.folders_of(dates)
+    staying = without_keys(table.read_folders(folders), leaving, table.layout.keys, table.layout.nullable_keys)
+    table.replace_folders(folders, table.gathered(staying.unionByName(arriving)), **{"operation": "MERGE", **options})
+
+
 def stored_rows(table: Table, changes: DataFrame) -> DataFrame:
-    """The rows that ``changes`` have to beat: the table's, and for archived keys the archive's."""
-    current, archive = table.read_keys(changes), _archive_of(table)
+    """The rows that ``changes`` have to beat: the table's, and for archived keys the archive's.
+
+    ``stored_on`` is the date of a row of the table, for ``list_dates``, and null for one of the archive.
+    """
+    keys, archive = table.layout.keys, _archive_of(table)
+    current = with_keys(table.read(), changes, keys).withColumn("stored_on", _date_label(table))
     if archive is None:
         return current
-    return current.unionByName(without_keys(archive.read_keys(changes), current, table.layout.keys))
+    archived = without_keys(with_keys(archive.read(), changes, keys), current, keys)
+    return current.unionByName(archived, allowMissingColumns=True)
+
+
+def list_dates(stored_on: Column) -> Column:
+    """An aggregate named ``dates`` that a write can observe on its way, and that ``parse_dates`` reads."""
+    return F.concat_ws(" ", F.collect_set(stored_on)).alias("dates")
+
+
+def parse_dates(listed: str) -> list[str | None]:
+    return [None if label == _UNDATED else label for label in listed.split()]
+
+
+def dates_in(table: Table, rows: DataFrame) -> list[str | None]:
+    """The table's dates that the rows belong to. The calendar bounds their number."""
+    return [row[0] for row in rows.select(table.row_date).distinct().collect()]
 
 
 def move_to_archive(table: Table, location: str, expired: Column) -> Table:
@@ -55,14 +118,17 @@ def move_to_archive(table: Table, location: str, expired: Column) -> Table:
 
     The archive is written first. A stop in between leaves rows in both tables until the next run.
     """
-    keys = table.layout.keys
-    archive = Table(table.spark, location, Layout(keys=keys))
+    archive, keys = Table(table.spark, location, table.layout), table.layout.keys
     if table.marks.get(_ARCHIVE_MARK, archive.location) != archive.location:
         raise ValueError(f"{table.location} is already archived to {table.marks[_ARCHIVE_MARK]}")
     rows = table.read()
-    moved = rows.filter(expired)
-    archive.replace(moved.unionByName(without_keys(archive.read(), rows, keys)) if archive.exists else moved)
-    table.retain(rows.filter(~is_true(expired)), marks={_ARCHIVE_MARK: archive.location})
+    archive.declare(rows.schema)
+    folders = table.folders_of(dates_in(table, rows.filter(expired)))
+    touched = table.read_folders(folders)
+    with staged(with_keys(archive.read(), rows, keys), "in-both") as in_both:
+        swap_rows(archive, dates_in(archive, in_both), in_both, touched.filter(expired), checked=False)
+    remaining, marks = touched.filter(~is_true(expired)), {_ARCHIVE_MARK: archive.location}
+    table.replace_folders(folders, remaining, operation="DELETE", checked=False, marks=marks)
     return archive
 
 
@@ -71,9 +137,14 @@ def release_from_archive(table: Table, changes: DataFrame) -> None:
     keys, archive = table.layout.keys, _archive_of(table)
     if archive is None:
         return
-    with staged(table.read_keys(archive.read_keys(changes)).select(keys), "revived") as revived:
-        if not revived.isEmpty():
-            archive.retain(without_keys(archive.read(), revived, keys))
+    in_table = with_keys(table.read(), changes, keys)
+    with staged(with_keys(archive.read(), in_table, keys), "revived") as revived:
+        if dates := dates_in(archive, revived):
+            swap_rows(archive, dates, revived, revived.limit(0), operation="DELETE", checked=False)
+
+
+def _date_label(table: Table) -> Column:
+    return F.coalesce(table.row_date, F.lit(_UNDATED))
 
 
 def _archive_of(table: Table) -> Table | None:

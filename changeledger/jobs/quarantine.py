@@ -18,18 +18,27 @@ from changeledger.sources.tables import Table, empty_rows, read_table
 
 def append_rejects(judged: DataFrame, quarantine: str, now: datetime | None = None) -> None:
     """Appends the rejected changes, with their raw text, that are not there yet. If none, writes nothing."""
-    table = Table(judged.sparkSession, quarantine)
-    stamp = instant(now).alias("quarantined_at")
-    rejects = rejected_rows(judged).select(*POSITION, *LEDGER_COLUMNS, "rejection_reason", stamp, "raw_json")
+    table, rejects = Table(judged.sparkSession, quarantine), as_quarantined(judged, now)
     if not table.exists:
         if not rejects.isEmpty():
             table.append(rejects)
-        return
+    elif (unseen := not_yet_quarantined(rejects, table.read())) is not None:
+        table.append(unseen)
+
+
+def as_quarantined(judged: DataFrame, now: datetime | None = None) -> DataFrame:
+    stamp = instant(now).alias("quarantined_at")
+    return rejected_rows(judged).select(*POSITION, *LEDGER_COLUMNS, "rejection_reason", stamp, "raw_json")
+
+
+def not_yet_quarantined(rejects: DataFrame, quarantined: DataFrame) -> DataFrame | None:
+    """The rejects that the quarantine lacks, or None if there are no rejects at all."""
     earliest = rejects.agg(F.min(F.unix_micros("ingested_at"))).first()[0]
-    if earliest is not None:
-        # What landed before any of these cannot be among them, so Parquet's statistics skip nearly all files.
-        recent = table.read().filter(F.col("ingested_at") >= F.timestamp_micros(F.lit(earliest)))
-        table.append(without_keys(rejects, recent, CHANGE_IDENTITY))
+    if earliest is None:
+        return None
+    # What landed before any of these cannot be among them, so Parquet's statistics skip nearly all files.
+    recent = quarantined.filter(F.col("ingested_at") >= F.timestamp_micros(F.lit(earliest)))
+    return without_keys(rejects, recent, CHANGE_IDENTITY)
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import TypeVar
@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from changeledger.jobs.maintenance import MaintenanceReport, maintain
 from changeledger.jobs.summary import refresh_summary
 from changeledger.payments import RAW_LOG_SCHEMA, TRANSACTIONS_TOPIC
-from changeledger.sources.bucketed import TARGET_FILE_BYTES
+from changeledger.sources.files import TARGET_FILE_BYTES
 from changeledger.sources.lease import exclusive_run
 from changeledger.sources.streams import file_stream, open_messages
 from changeledger.sources.tables import Table
@@ -47,6 +47,11 @@ class Locations:
     def lease(self) -> str:
         return f"{self.state}/lease"
 
+    @property
+    def tables(self) -> tuple[str, ...]:
+        """The layers that are published tables."""
+        return self.ledger, self.quarantine, self.summary
+
     @classmethod
     def under(cls, root: str) -> Locations:
         return cls(
@@ -67,7 +72,7 @@ def run_refresh(
     """
     if connector_state != HEALTHY:
         raise FeedDownError(f"The connector is {connector_state!r}; nothing was refreshed")
-    with exclusive_run(spark, at.lease):
+    with exclusive_run(spark, at.lease, at.tables):
         return _update_tables(spark, [at.raw_log], at, retry_delay)
 
 
@@ -77,21 +82,26 @@ def run_end_to_end(
     root: str,
     *,
     topic: str = TRANSACTIONS_TOPIC,
+    accept_bare: bool = False,
+    source_options: Mapping[str, object] | None = None,
     earlier_logs: Sequence[str] = (),
     retry_delay: float = RETRY_DELAY_SECONDS,
 ) -> Table:
     """Lands the messages waiting at ``source``, then updates every layer under ``root``; returns the summary.
 
+    ``accept_bare`` also reads messages without a ``payload`` wrapper, and ``source_options`` go to Spark's source.
     ``earlier_logs`` are raw logs landed elsewhere, oldest first, that are merged along with the new one.
     Pass the same ones on every run.
     """
     at = Locations.under(root)
 
     def land() -> None:
-        messages = open_messages(spark, source, [topic])
-        start_landing(messages, at.raw_log, f"{at.state}/landing", topic=topic, drain=True).awaitTermination()
+        messages = open_messages(spark, source, [topic], **(source_options or {}))
+        start_landing(
+            messages, at.raw_log, f"{at.state}/landing", topic=topic, accept_bare=accept_bare, drain=True
+        ).awaitTermination()
 
-    with exclusive_run(spark, at.lease):
+    with exclusive_run(spark, at.lease, at.tables):
         _retry_once("landing", land, retry_delay)
         return _update_tables(spark, [*earlier_logs, at.raw_log], at, retry_delay)
 
@@ -103,8 +113,8 @@ def run_upkeep(
 
     No refresh runs meanwhile, since a long compaction would lose its commit to it. The next one catches up.
     """
-    with exclusive_run(spark, at.lease):
-        existing = [location for location in (at.ledger, at.quarantine, at.summary) if Table(spark, location).exists]
+    with exclusive_run(spark, at.lease, at.tables):
+        existing = [location for location in at.tables if Table(spark, location).exists]
         return {location: maintain(spark, location, retention, target_bytes) for location in existing}
 
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from changeledger.jobs.ledger import read_ledger
 from changeledger.jobs.quarantine import read_quarantine
-from changeledger.sources.tables import read_table
+from changeledger.sources.tables import Table, follow, read_table
 
 LEDGER_VIEW = "ledger_transactions"
 SUMMARY_VIEW = "merchant_daily_summary"
@@ -18,9 +19,15 @@ _READERS = {LEDGER_VIEW: read_ledger, QUARANTINE_VIEW: read_quarantine}
 
 
 def register_views(spark: SparkSession, locations: Mapping[str, str]) -> None:
-    """Exposes the current version of each table under its view name. Nothing is copied."""
+    """Exposes each table under its view name. Nothing is copied.
+
+    A view is pointed at the new folders whenever this process publishes to its table. To see what another process
+    has published, register it again, as ``run_sql`` does.
+    """
     for view, location in locations.items():
-        _READERS.get(view, read_table)(spark, location).createOrReplaceTempView(view)
+        point_view = partial(_point_view, spark, view, location)
+        point_view()
+        follow((spark, view), Table(spark, location), point_view)
 
 
 def run_sql(spark: SparkSession, statement: str, locations: Mapping[str, str], **parameters: object) -> DataFrame:
@@ -30,3 +37,7 @@ def run_sql(spark: SparkSession, statement: str, locations: Mapping[str, str], *
     """
     register_views(spark, locations)
     return spark.sql(statement, args=parameters)
+
+
+def _point_view(spark: SparkSession, view: str, location: str) -> None:
+    _READERS.get(view, read_table)(spark, location).createOrReplaceTempView(view)

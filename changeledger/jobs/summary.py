@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from datetime import timedelta
+
+from pyspark.sql import SparkSession
 
 from changeledger.jobs.ledger import open_ledger, read_ledger
-from changeledger.operators.summary import apply_delta, merchant_daily_summary, summary_delta
+from changeledger.jobs.maintenance import purge
+from changeledger.operators.summary import merchant_daily_summary
 from changeledger.payments import SUMMARY_SCHEMA
-from changeledger.sources import files
-from changeledger.sources.bucketed import TARGET_FILE_BYTES
 from changeledger.sources.commits import Layout
-from changeledger.sources.scratch import staged
-from changeledger.sources.tables import Table
+from changeledger.sources.tables import Table, date_of
 
 SUMMARY_LAYOUT = Layout(date_column="transaction_date")
 
+_SUMMARISED = "ledger_folders"
+
 
 def declare_summary(spark: SparkSession, summary: str) -> None:
     """Creates an empty summary unless there is one."""
@@ -26,49 +27,26 @@ def rebuild_summary(spark: SparkSession, ledger: str, summary: str) -> Table:
     """Replaces the whole summary by that of the ledger, so dates that have emptied disappear."""
     source, table = open_ledger(spark, ledger), Table(spark, summary, SUMMARY_LAYOUT)
     rows = source.read() if source.exists else read_ledger(spark, ledger)
-    table.replace(_by_date(merchant_daily_summary(rows)), marks=_reflecting(source))
+    marks = {_SUMMARISED: source.folders if source.exists else None}
+    table.replace(table.gathered(merchant_daily_summary(rows)), marks=marks)
     return table
 
 
-def refresh_summary(spark: SparkSession, ledger: str, summary: str) -> Table:
-    """Brings the summary up to the ledger's current version by rewriting only the dates merged into since.
+def refresh_summary(spark: SparkSession, ledger: str, summary: str, retention: timedelta | None = None) -> Table:
+    """Brings the summary up to date by working out anew only the dates that have changed in the ledger.
 
-    What the merges replaced is subtracted and what they wrote is added, which gives the figures of a rebuild.
-    The summary notes the ledger version that it reflects, so no merge is ever applied twice or missed. If
-    the merges since then cannot be told any more, it is rebuilt.
+    Ledger and summary have the same dates, and the summary notes the ledger folders that it was made from. So the
+    dates to do are those on which the two lists differ, whatever happened in between. With a ``retention``, the
+    summary's folders that have been out of use for that long are then purged.
     """
     source, table = open_ledger(spark, ledger), Table(spark, summary, SUMMARY_LAYOUT)
-    reflected = _reflected_version(table, source)
-    if reflected == source.version:
-        return table
-    replaced = None if reflected is None else source.merged_since(reflected)
-    if replaced is None:
-        return rebuild_summary(spark, ledger, summary)
-
-    with staged(summary_delta(replaced), "delta") as delta:
-        dates = [row[0] for row in delta.select(F.col("transaction_date").cast("string")).distinct().collect()]
-        restated = apply_delta(table.read_dates(dates), delta)
-        table.replace_dates(_by_date(restated), dates, marks=_reflecting(source))
+    summarised = table.marks.get(_SUMMARISED)
+    if summarised is None or not source.exists:
+        table = rebuild_summary(spark, ledger, summary)
+    elif dates := {date_of(folder) for folder in set(source.folders).symmetric_difference(summarised)}:
+        restated = table.gathered(merchant_daily_summary(source.read_dates(dates)))
+        marks = {_SUMMARISED: source.folders}
+        table.replace_folders(table.folders_of(dates), restated, operation="REPLACE DATES", marks=marks)
+    if retention is not None:
+        purge(table, retention)
     return table
-
-
-def _by_date(rows: DataFrame) -> DataFrame:
-    """Gathers each date's rows for few files, while letting Spark split a date too large for one task.
-
-    Spark would leave all of a small summary's files to a single task, so those are dealt out by hand.
-    """
-    if files.input_bytes(rows) <= TARGET_FILE_BYTES:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "transaction_date")
-    return rows.hint("rebalance", "transaction_date")
-
-
-def _reflecting(ledger: Table) -> dict[str, object]:
-    return {"ledger_version": ledger.version, "ledger_committed_at": ledger.committed_at}
-
-
-def _reflected_version(summary: Table, ledger: Table) -> int | None:
-    """The version of this very ledger that the summary reflects. Its time tells it from another ledger's."""
-    version = summary.marks.get("ledger_version", -1)
-    if 0 <= version <= ledger.version and ledger.at(version).committed_at == summary.marks["ledger_committed_at"]:
-        return version
-    return None

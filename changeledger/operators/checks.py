@@ -23,3 +23,9 @@ class CheckViolation(ValueError):
 def violation_counts(checks: Mapping[str, str]) -> list[Column]:
     """One aggregate per check, named after it. A row breaks a check that is false or null for it."""
     return [F.count_if(~is_true(F.expr(condition))).alias(name) for name, condition in checks.items()]
+
+
+def require_no_violations(checks: Mapping[str, str], counts: Mapping[str, int], rows_checked: int) -> None:
+    """Raises ``CheckViolation`` unless the ``violation_counts`` of the checks are all zero."""
+    if broken := {name: counts[name] for name in checks if counts[name]}:
+        raise CheckViolation(broken, rows_checked)

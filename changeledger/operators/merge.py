@@ -37,15 +37,12 @@ def latest_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Sequenc
 
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], nullable: bool = False) -> DataFrame:
     """The rows whose key ``others`` lacks. Null keys match each other only if ``nullable``."""
-    if not nullable:
-        return rows.join(others.select(*keys), list(keys), "left_anti").select(rows.columns)
-    matching = same_fields("kept", "other", keys)
-    return rows.alias("kept").join(others.select(*keys).alias("other"), matching, "left_anti")
+    return _filter_by_keys(rows, others, keys, nullable, "left_anti")
 
 
-def with_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], nullable: bool = False) -> DataFrame:
     """The rows whose key ``others`` has. If Spark finds ``others`` small, ``rows`` is not shuffled."""
-    return rows.join(others.select(*keys), list(keys), "left_semi")
+    return _filter_by_keys(rows, others, keys, nullable, "left_semi")
 
 
 def live_rows(rows: DataFrame) -> DataFrame:
@@ -78,3 +75,9 @@ def merge_changes(target: DataFrame, changes: DataFrame, key: str, guard: str =
     pairs = pair_versions(target, changes, [key], "full_outer")
     wins = F.col(f"new.{key}").isNotNull() & is_true(merge_action(key, guard) != IGNORE)
     return pairs.select([F.when(wins, F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in target.columns])
+
+
+def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], nullable: bool, how: str) -> DataFrame:
+    if not nullable:
+        return rows.join(others.select(*keys), list(keys), how).select(rows.columns)
+    return rows.alias("kept").join(others.select(*keys).alias("other"), same_fields("kept", "other", keys), how)

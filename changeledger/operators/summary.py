@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from changeledger.functions.compare import is_true, same_fields
 from changeledger.functions.numbers import money, money_sum
-from changeledger.functions.times import utc_date
+from changeledger.functions.times import parse_instant, utc_date
 from changeledger.operators.merge import live_rows
 from changeledger.operators.percentiles import percentile, ranked_values
 from changeledger.payments import REFUNDED, SETTLED
@@ -53,11 +53,6 @@ def summed_figures() -> list[Column]:
     return [*[F.sum(name).alias(name) for name in COUNTS], *[money_sum(name).alias(name) for name in VOLUMES]]
 
 
-def apply_delta(summary: DataFrame, delta: DataFrame) -> DataFrame:
-    """The summary after a delta. A group that has lost its last live transaction disappears."""
-    return summary.unionByName(delta).groupBy(GROUP).agg(*summed_figures()).filter("total_transactions > 0")
-
-
 def restatements(published: DataFrame, delta: DataFrame, closed_through: date) -> DataFrame:
     """The groups on closed dates whose published figures a delta adds, removes or changes."""
     closed = F.col("transaction_date") <= closed_through
@@ -80,14 +75,19 @@ def restatements(published: DataFrame, delta: DataFrame, closed_through: date) -
 def restated_ages(changes: DataFrame) -> DataFrame:
     """Per landing day, how many of the summary's dates its valid changes fall on, and how many days back.
 
-    That tells how much a refresh has to rewrite, and how long to wait before closing a day's books.
+    That tells how much a refresh has to rewrite, and how long to wait before closing a day's books. A change that
+    moves ``created_at`` to another date restates both, and counts in the ages once for each.
     """
-    ages = changes.select("ingest_date", F.datediff("ingest_date", utc_date("created_at")).alias("age_days"))
+    new_date, old_date = utc_date("created_at"), utc_date(parse_instant(F.col("before_image.created_at")))
+    dates = F.array_distinct(F.array_compact(F.array(new_date, old_date)))
+    ages = changes.select("ingest_date", F.explode(dates).alias("restated")).select(
+        "ingest_date", F.datediff("ingest_date", "restated").alias("age_days")
+    )
     return (
-        ranked_values(ages.dropna(), ["ingest_date"], "age_days")
+        ranked_values(ages, ["ingest_date"], "age_days")
         .groupBy("ingest_date")
         .agg(
-            F.sum("frequency").alias("changes"),
+            F.sum("frequency").alias("restatements"),
             F.count("*").alias("dates_touched"),
             percentile("age_days", 50).alias("median_age_days"),
             percentile("age_days", 99).alias("p99_age_days"),

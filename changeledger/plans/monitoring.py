@@ -17,7 +17,7 @@ from changeledger.sources.inputs import read_input, stream_input
 from changeledger.sources.scratch import scratch_folder
 from changeledger.sources.tables import read_table
 from changeledger.streaming.refunds import start_refund_matching
-from changeledger.streaming.timeouts import start_pending_alerts
+from changeledger.streaming.timeouts import read_alerts, start_pending_alerts
 from changeledger.streaming.windows import start_merchant_velocity, start_reject_rates
 
 
@@ -90,7 +90,7 @@ def stream_merchant_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_pending_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that were, or still are, pending for more than a day."""
-    return _drain(start_pending_alerts, stream_input(spark, data_dir, "bronze_changes"))
+    return _drain(start_pending_alerts, stream_input(spark, data_dir, "bronze_changes"), read_alerts)
 
 
 def stream_refund_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,8 +98,8 @@ def stream_refund_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drain(start_refund_matching, stream_input(spark, data_dir, "bronze_changes"))
 
 
-def _drain(start: Callable[..., StreamingQuery], stream: DataFrame) -> DataFrame:
+def _drain(start: Callable[..., StreamingQuery], stream: DataFrame, read: Callable = read_table) -> DataFrame:
     """Runs a job that keeps a table until its stream is exhausted, and returns that table."""
     work = scratch_folder(stream.sparkSession, "monitor")
     start(stream, f"{work}/result", f"{work}/state", drain=True).awaitTermination()
-    return read_table(stream.sparkSession, f"{work}/result")
+    return read(stream.sparkSession, f"{work}/result")

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeledger.jobs.ledger import repair_from_export, replay_quarantine
+from changeledger.jobs.ledger import MERGED_IN, repair_from_export, replay_quarantine
 from changeledger.jobs.quarantine import append_rejects, collapse_quarantine, read_quarantine, split_by_rules
 from changeledger.operators import reconcile
 from changeledger.operators.quality import daily_outcomes, judge
@@ -16,7 +16,6 @@ from changeledger.plans.common import layers_with_ledger
 from changeledger.plans.period import LEDGER_CLOSED_AT
 from changeledger.sources.inputs import input_path, read_input
 from changeledger.sources.scratch import scratch_folder
-from changeledger.sources.tables import WRITTEN_IN
 
 
 def quarantine_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +57,8 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after merging the quarantined changes whose status was only misspelt."""
     at = layers_with_ledger(spark, data_dir)
     ledger = replay_quarantine(spark, input_path(data_dir, "quarantine_log"), at.ledger)
-    replayed = (F.col(WRITTEN_IN) == ledger.version).alias("replayed")
-    return ledger.read(with_version=True).select(*LEDGER_COLUMNS, replayed)
+    replayed = (F.col(MERGED_IN) == ledger.version).alias("replayed")
+    return ledger.read().select(*LEDGER_COLUMNS, replayed)
 
 
 def quarantine_triage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,5 +89,5 @@ def ledger_repair(spark: SparkSession, data_dir: str, exported_at: datetime = LE
     """The ledger after mending it from the export of the same moment; ``repaired`` marks the rows written."""
     at = layers_with_ledger(spark, data_dir)
     ledger = repair_from_export(spark, input_path(data_dir, "txn_export_old"), at.ledger, exported_at)
-    repaired = (F.col(WRITTEN_IN) == ledger.version).alias("repaired")
-    return ledger.read(with_version=True).select(*LEDGER_COLUMNS, repaired)
+    repaired = (F.col(MERGED_IN) == ledger.version).alias("repaired")
+    return ledger.read().select(*LEDGER_COLUMNS, repaired)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from changeledger.jobs.maintenance import latest_commits
 from changeledger.operators.upkeep import daily_file_counts, small_files_by_folder, unused_files
 from changeledger.plans.period import LEDGER_CLOSED_AT
-from changeledger.sources.bucketed import TARGET_FILE_BYTES
+from changeledger.sources.files import TARGET_FILE_BYTES
 from changeledger.sources.inputs import input_path, read_input
 
 

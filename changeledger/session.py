@@ -16,6 +16,8 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One refresh compiles more than the default 100 classes, and the next would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Spark lists a table's date folders with a task for each, and starting those takes longer than the listing.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
 }
 
 

@@ -1,4 +1,4 @@
-"""The record of a table's versions: one small JSON file each, naming the folders that make it up."""
+"""A table's commit files. Each is a row of its history, and the newest is the pointer to its folders."""
 
 from __future__ import annotations
 
@@ -26,16 +26,16 @@ class ConcurrentWriteError(RuntimeError):
 class Layout:
     """What is fixed when a table is created.
 
-    With ``keys``, an appended row replaces the earlier row of its key. With ``date_column``, each date has
-    a folder of its own. ``checks`` are named SQL conditions that every new row must meet. A merge keeps the
-    ``kept_on_merge`` columns of each row that it replaces, for whatever was derived from them to retract.
+    ``keys`` tell merges which row a new one replaces. With ``date_column``, each date has folders of its own. That
+    is a column of the rows, unless ``dated_by`` gives their time, as SQL for epoch milliseconds; then it only names
+    the folders. ``checks`` are named SQL conditions that every new row must meet.
     """
 
     keys: list[str] = field(default_factory=list)
     nullable_keys: bool = False
     date_column: str | None = None
+    dated_by: str | None = None
     checks: dict[str, str] = field(default_factory=dict)
-    kept_on_merge: list[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ class Commit:
     """One version of a table.
 
     ``marks`` are notes that jobs publish together with their rows, such as the last batch applied. They
-    are carried from version to version. ``buckets`` is the number of key buckets in the first folder.
+    are carried from version to version.
     """
 
     table_version: int
@@ -53,7 +53,6 @@ class Commit:
     added_files: list[str]
     removed_files: list[str]
     folders: list[str]
-    buckets: int | None
     schema: dict[str, Any]
     layout: Layout
     marks: dict[str, Any]

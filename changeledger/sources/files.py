@@ -6,16 +6,16 @@ All deleting goes through ``remove``, which accepts only what this process itsel
 from __future__ import annotations
 
 import uuid
-from contextlib import AbstractContextManager, closing
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeledger.session import temporary_settings
+TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-_FOLDERS_PER_LISTING_TASK = 32
-
-_made_here: set[str] = set()
+# Part of every fresh path, by which this process knows its own without keeping a list of them.
+_run_token = uuid.uuid4().hex[:16]
+_claimed: set[str] = set()
 
 
 def _resolve(spark: SparkSession, location: str):
@@ -54,24 +54,12 @@ def usage(spark: SparkSession, location: str) -> int:
     return system.getContentSummary(path).getLength()
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the files that ``rows`` are computed from, as Spark found it when it listed them."""
-    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(scans.apply(n).stats().sizeInBytes()) for n in range(scans.size()))
-
-
 def modified_at(spark: SparkSession, location: str) -> float:
     """When a file was last changed, in epoch seconds."""
     system, path = _resolve(spark, location)
     return system.getFileStatus(path).getModificationTime() / 1000
 
 
-def few_listing_tasks(spark: SparkSession, folders: int) -> AbstractContextManager[None]:
-    """Spark lists many folders with a task for each, and starting those takes longer than the listing."""
-    tasks = max(spark.sparkContext.defaultParallelism, folders // _FOLDERS_PER_LISTING_TASK)
-    return temporary_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
-
-
 def list_data_files(spark: SparkSession, folders: list[str]) -> DataFrame:
     """The Parquet files under some folders, as a table. No file is opened."""
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
@@ -108,29 +96,31 @@ def create_text(spark: SparkSession, location: str, text: str) -> bool:
     if system.exists(path) or not system.rename(_resolve(spark, draft)[1], path):
         remove(spark, draft)
         return False
-    _made_here.discard(draft)
-    _made_here.add(location)
     return True
 
 
+def claim(spark: SparkSession, location: str, text: str) -> bool:
+    """Like ``create_text``, for a file that this process will rewrite and remove."""
+    if created := create_text(spark, location, text):
+        _claimed.add(location)
+    return created
+
+
 def fresh_path(parent: str, prefix: str) -> str:
     """A path that nobody has used, for this process to write and, if it likes, remove."""
-    location = f"{parent}/{prefix}{uuid.uuid4().hex}"
-    _made_here.add(location)
-    return location
+    return f"{parent}/{prefix}{_run_token}{uuid.uuid4().hex[:16]}"
 
 
 def made_here(location: str) -> bool:
     """Whether this process made the location, or a folder that it lies in."""
-    parts = location.split("/")
-    return ".." not in parts and any("/".join(parts[:n]) in _made_here for n in range(1, len(parts) + 1))
+    return location in _claimed or (_run_token in location and ".." not in location.split("/"))
 
 
 def remove(spark: SparkSession, location: str) -> None:
     _require_own(location)
     system, path = _resolve(spark, location)
     system.delete(path, True)
-    _made_here.discard(location)
+    _claimed.discard(location)
 
 
 def _require_own(location: str) -> None:

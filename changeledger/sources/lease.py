@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 import threading
 import time
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
@@ -16,40 +17,69 @@ logger = logging.getLogger(__name__)
 
 LEASE_SECONDS = 300
 
+_held: list[_Lease] = []
+
 
 class AlreadyRunningError(RuntimeError):
     """Another run holds the lease."""
 
 
+class LeaseLostError(RuntimeError):
+    """The lease lapsed, so another run may have started."""
+
+
+@dataclass
+class _Lease:
+    guarded: set[str]
+    lapses_at: float
+
+    @property
+    def has_lapsed(self) -> bool:
+        return time.monotonic() >= self.lapses_at
+
+
 @contextmanager
-def exclusive_run(spark: SparkSession, folder: str, lease_seconds: float = LEASE_SECONDS) -> Iterator[None]:
+def exclusive_run(
+    spark: SparkSession, folder: str, tables: Iterable[str] = (), lease_seconds: float = LEASE_SECONDS
+) -> Iterator[None]:
     """Holds a lease while the block runs, renewing it in the background.
 
     The lease of a run that died stops being renewed and lapses. Its file is left alone: the next run takes
-    the next number.
+    the next number. If it lapses while the block still runs, nothing more can be published to ``tables``.
     """
     taken = [name for name in files.names_in(spark, folder) if name.isdigit()]
     if taken and time.time() - files.modified_at(spark, f"{folder}/{taken[-1]}") < lease_seconds:
         raise AlreadyRunningError(f"Another run holds {folder}/{taken[-1]}")
-    lease = f"{folder}/{int(taken[-1]) + 1 if taken else 0:010d}"
-    holder = spark.sparkContext.applicationId
-    if not files.create_text(spark, lease, holder):
-        raise AlreadyRunningError(f"Another run has just taken {lease}")
+    path, holder = f"{folder}/{int(taken[-1]) + 1 if taken else 0:010d}", spark.sparkContext.applicationId
+    lease = _Lease({files.qualify(spark, table) for table in tables}, time.monotonic() + lease_seconds)
+    if not files.claim(spark, path, holder):
+        raise AlreadyRunningError(f"Another run has just taken {path}")
 
     finished = threading.Event()
 
     def renew() -> None:
-        while not finished.wait(lease_seconds / 5):
+        while not finished.wait(lease_seconds / 5) and not lease.has_lapsed:
             try:
-                files.write_text(spark, lease, holder)
+                lapses_at = time.monotonic() + lease_seconds
+                files.write_text(spark, path, holder)
+                if not lease.has_lapsed:
+                    lease.lapses_at = lapses_at
             except Exception:
-                logger.exception("Could not renew %s; trying again", lease)
+                logger.exception("Could not renew %s; trying again", path)
 
     renewer = threading.Thread(target=renew, name="lease-renewal", daemon=True)
     renewer.start()
+    _held.append(lease)
     try:
         yield
     finally:
+        _held.remove(lease)
         finished.set()
         renewer.join()
-        files.remove(spark, lease)
+        files.remove(spark, path)
+
+
+def require_lease(table_location: str) -> None:
+    """Refuses a write to a table that this process has guarded with a lease that lapsed."""
+    if any(table_location in lease.guarded and lease.has_lapsed for lease in _held):
+        raise LeaseLostError(f"The lease on {table_location} has lapsed")

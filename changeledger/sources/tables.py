@@ -1,10 +1,8 @@
-"""Parquet tables that are published by pointer, so readers see the old rows or the new, never a mix.
+"""Plain Parquet folders that are published by pointer, so readers see the old rows or the new, never a mix.
 
-Spark writes each result to a fresh folder, and nothing is ever overwritten. The result becomes visible when
-a commit names the folder. A job that stops before that has changed nothing.
-
-A table with keys is a base folder plus increments, reconciled when read. A merge thus writes only the rows
-that it changes, and compaction folds the increments back into the base.
+Spark writes each result to a fresh folder, and nothing is ever overwritten. The result becomes visible when a commit
+file names the folder. A job that stops before that has changed nothing. The folders that the newest commit lists hold
+exactly the table's rows, so any reader of Parquet can open them.
 
     <location>/commits/<version>.json
     <location>/data/written_in=<version>/attempt=<random>/[<date column>=<date>/]*.parquet
@@ -12,41 +10,35 @@ that it changes, and compaction folds the increments back into the base.
 
 from __future__ import annotations
 
-import copy
-import math
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Mapping
 from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from changeledger.operators.checks import CheckViolation, violation_counts
-from changeledger.operators.merge import latest_per_key, with_keys, without_keys
+from changeledger.functions.times import utc_date_of_ms
+from changeledger.operators.checks import CheckViolation, require_no_violations, violation_counts
 from changeledger.sources import files
-from changeledger.sources.bucketed import TARGET_FILE_BYTES, prune_buckets, read_bucketed, write_bucketed
 from changeledger.sources.commits import COMMITS_FOLDER, Commit, CommitLog, Layout
+from changeledger.sources.lease import require_lease
 
 WRITTEN_IN = "written_in"
-# A struct that only the files of merges have, and that compaction therefore drops.
-REPLACED = "replaced"
-MAX_FOLDERS = 16
 # Matches the table's location in a full path, which leaves the folder as commits name it.
 BEFORE_FOLDER = rf"^.*/(?=data/{WRITTEN_IN}=)"
 
 _DATA_FOLDER = "data"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-Metrics = Callable[[], Mapping[str, int]]
+_followers: dict[Hashable, tuple[str, Callable[[], None]]] = {}
 
 
 class Table:
-    """A table as of the version that was current when it was opened, or that this object last wrote.
+    """A table as it was when it was opened, or as this object last wrote it.
 
-    Every write raises ``ConcurrentWriteError`` if someone else has published since. A write takes ``marks``
-    to publish with the rows, and ``metrics``, which is called once the rows are written, for the history.
-    ``layout`` only matters to the write that creates the table.
+    Every write raises ``ConcurrentWriteError`` if someone else has published since. A write takes ``marks`` to
+    publish with the rows. ``layout`` only matters to the write that creates the table.
     """
 
     def __init__(self, spark: SparkSession, location: str, layout: Layout | None = None):
@@ -64,10 +56,6 @@ class Table:
     def version(self) -> int:
         return self._commit.table_version if self._commit else -1
 
-    @property
-    def committed_at(self) -> str | None:
-        return self._commit.committed_at if self._commit else None
-
     @property
     def marks(self) -> dict[str, Any]:
         return self._commit.marks if self._commit else {}
@@ -78,18 +66,18 @@ class Table:
         return self._commit.folders if self._commit else []
 
     @property
-    def buckets(self) -> int | None:
-        """How many key buckets the first folder has, if it is bucketed."""
-        return self._commit.buckets if self._commit else None
+    def row_date(self) -> Column:
+        """The ISO date of the folder that a row belongs in. A table without dates has only the null date."""
+        if self.layout.dated_by:
+            return utc_date_of_ms(F.expr(self.layout.dated_by)).cast("string")
+        return (F.col(self.layout.date_column) if self.layout.date_column else F.lit(None)).cast("string")
 
     def path(self, folder: str = _DATA_FOLDER) -> str:
         return f"{self.location}/{folder}"
 
-    def at(self, version: int) -> Table:
-        """An earlier version, readable until its folders are purged."""
-        earlier = copy.copy(self)
-        earlier._commit = self._log.get(version)
-        return earlier
+    def folders_of(self, dates: Iterable[str | None]) -> list[str]:
+        wanted = set(dates)
+        return [folder for folder in self.folders if date_of(folder) in wanted]
 
     def history(self, last: int | None = None) -> DataFrame:
         """One row per commit, for all of them or only the ``last`` few."""
@@ -97,166 +85,90 @@ class Table:
 
     def read(self, with_version: bool = False) -> DataFrame:
         """The rows; ``with_version`` adds ``written_in``, the version that wrote each row's file."""
-        if not self.exists:
-            raise FileNotFoundError(f"No table has been published at {self.location}")
-        if not (self.layout.keys and self.folders):
-            rows = self._scan(self.folders)
-        else:
-            rows, increments = self._scan_base(), self.folders[1:]
-            if increments:
-                rows = without_keys(rows, self._scan(increments), self.layout.keys, self.layout.nullable_keys)
-                rows = rows.unionByName(self._combine(increments))
-        return rows if with_version else rows.drop(WRITTEN_IN)
-
-    def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The rows whose key ``wanted`` has. Only those are reconciled, however large the increments."""
-        if not self.folders:
-            return self.read()
-        keys, increments = self.layout.keys, self.folders[1:]
-        base = prune_buckets(self._scan_base(), wanted, keys, self.buckets) if self.buckets else self._scan_base()
-        if not increments:
-            return with_keys(base, wanted, keys).drop(WRITTEN_IN)
-        versions = with_keys(base.unionByName(self._scan(increments)), wanted, keys)
-        return latest_per_key(versions, keys, [WRITTEN_IN]).drop(WRITTEN_IN)
+        return self.read_folders(self.folders, with_version)
 
     def read_dates(self, dates: Iterable[str | None]) -> DataFrame:
         """The rows of some ISO dates, without so much as listing the folders of the others."""
-        return self._scan(self._folders_of(dates)).drop(WRITTEN_IN)
-
-    def merged_since(self, version: int) -> DataFrame | None:
-        """Each row merged in after ``version`` as ``new``, with what was kept of the row it replaced as ``old``.
+        return self.read_folders(self.folders_of(dates))
 
-        Only those merges' own files are read. ``None`` if they are gone, or the table also changed in other ways.
-        """
-        commits = [self._log.get(v) for v in range(version + 1, self.version + 1)]
-        if any(commit.operation not in ("MERGE", "OPTIMIZE") for commit in commits):
-            return None
-        merged = [folder for commit in commits if commit.operation == "MERGE" for folder in commit.added_files]
-        if not all(files.exists(self.spark, self.path(folder)) for folder in merged):
-            return None
-        kept = StructField(REPLACED, StructType([self._schema[name] for name in self.layout.kept_on_merge]))
-        return self._scan(merged, kept).select(F.col(REPLACED).alias("old"), F.struct(*self._schema.names).alias("new"))
+    def read_folders(self, folders: list[str], with_version: bool = False) -> DataFrame:
+        if not self.exists:
+            raise FileNotFoundError(f"No table has been published at {self.location}")
+        schema = self._schema.add(WRITTEN_IN, "long") if with_version else self._schema
+        if not folders:
+            return empty_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path())
+        return reader.load([self.path(folder) for folder in folders], "parquet").select(schema.names)
 
     def declare(self, schema: StructType | str) -> None:
         """Creates the table empty, unless it exists, so that it can be read before any row arrives."""
         if not self.exists:
             self._require_vacant()
-            self._publish("CREATE", [], _as_struct(schema), None, None, {})
-
-    def replace(
-        self,
-        rows: DataFrame,
-        *,
-        operation: str = "WRITE",
-        buckets: int | None = None,
-        checked: bool = True,
-        marks: Mapping[str, Any] | None = None,
-        metrics: Metrics = dict,
-    ) -> None:
-        """Makes ``rows`` the whole table. ``checked=False`` is for rows that were admitted earlier."""
-        added, written = self._write(rows, buckets, checked)
-        self._publish(operation, added, rows.schema, buckets if added else None, marks, written | metrics())
+            self._publish("CREATE", [], _as_struct(schema), None, {})
 
-    def retain(self, rows: DataFrame, *, marks: Mapping[str, Any] | None = None) -> None:
-        """Keeps only ``rows``, which are some of the table's own."""
-        self.replace(rows, operation="DELETE", buckets=self.buckets, checked=False, marks=marks)
+    def replace(self, rows: DataFrame, **options: Any) -> None:
+        """Makes ``rows`` the whole table. The options are those of ``replace_folders``."""
+        self.replace_folders(self.folders, rows, **{"operation": "WRITE", **options})
 
-    def append(self, rows: DataFrame, *, marks: Mapping[str, Any] | None = None, metrics: Metrics = dict) -> None:
-        """Adds ``rows``. In a table with keys they must have distinct keys, and replace those keys' rows.
+    def append(self, rows: DataFrame, **options: Any) -> None:
+        self.replace_folders([], rows, **{"operation": "APPEND", **options})
 
-        To count as a merge they must bring any ``kept_on_merge`` columns, in the struct ``REPLACED``. With no
-        rows, marks or metrics there is nothing to record, and no version is made.
-        """
-        if len(self.folders) >= MAX_FOLDERS and not self.layout.date_column:
-            self.fold_increments(self._first_outweighed())
-        is_merge = self.layout.keys and (REPLACED in rows.columns or not self.layout.kept_on_merge)
-        self._extend(self.folders, rows, "MERGE" if is_merge else "APPEND", marks, metrics)
-
-    def replace_dates(
+    def replace_folders(
         self,
+        folders: Iterable[str],
         rows: DataFrame,
-        dates: Iterable[str | None],
         *,
-        operation: str = "REPLACE DATES",
+        operation: str,
+        checked: bool = True,
         marks: Mapping[str, Any] | None = None,
+        metrics: Mapping[str, int] | None = None,
     ) -> None:
-        """Makes ``rows`` the content of the given ISO dates. The folders of other dates are not touched."""
-        replaced = set(self._folders_of(dates))
-        self._extend([folder for folder in self.folders if folder not in replaced], rows, operation, marks, dict)
+        """Takes ``folders`` out of the table and adds ``rows``, in one commit. Other folders are not touched.
 
-    def fold_increments(self, start: int = 1, target_bytes: int = TARGET_FILE_BYTES, metrics: Metrics = dict) -> None:
-        """Rewrites the folders from number ``start`` on as one, leaving the base alone."""
-        rows = self._combine(self.folders[start:]).drop(WRITTEN_IN)
-        packed = rows.coalesce(math.ceil(files.input_bytes(rows) / target_bytes))
-        self._extend(self.folders[:start], packed, "OPTIMIZE", None, metrics)
+        ``checked=False`` is for rows that were admitted earlier. ``metrics`` go into the history. With no change of
+        folders, no marks and no metrics there is nothing to record, and no version is made.
+        """
+        leaving = set(folders)
+        kept = [folder for folder in self.folders if folder not in leaving]
+        if self.exists and operation != "WRITE":
+            if set(rows.columns) != set(self._schema.names):
+                raise ValueError(f"{self.location} has the columns {self._schema.names}, not {rows.columns}")
+            rows = rows.to(self._schema)
+        added, written = self._write(rows, self.layout.checks if checked else {})
+        if not self.exists or kept + added != self.folders or marks or metrics:
+            self._publish(operation, kept + added, rows.schema, marks, {"numOutputRows": written, **(metrics or {})})
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Brings each date's rows together for few files, while letting Spark split a date too large for one task."""
+        if not self.layout.date_column:
+            return rows
+        # The batches of a stateful stream run without adaptive execution, which alone can rebalance.
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") != "true":
+            return rows.repartition(self.row_date)
+        return rows.withColumn("_date", self.row_date).hint("rebalance", "_date").drop("_date")
 
     @property
     def _schema(self) -> StructType:
         return StructType.fromJson(self._commit.schema)
 
-    def _folders_of(self, dates: Iterable[str | None]) -> list[str]:
-        wanted = set(dates)
-        return [folder for folder in self.folders if date_of(folder) in wanted]
-
-    def _scan(self, folders: list[str], *also: StructField) -> DataFrame:
-        schema = StructType([*self._schema, *also]).add(WRITTEN_IN, "long")
-        if not folders:
-            return empty_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path())
-        with files.few_listing_tasks(self.spark, len(folders)):
-            return reader.parquet(*map(self.path, folders)).select(schema.names)
-
-    def _scan_base(self) -> DataFrame:
-        base = self.folders[0]
-        if not self.buckets:
-            return self._scan([base])
-        rows = read_bucketed(self.spark, self.path(base), self._schema, self.layout.keys, self.buckets)
-        version = int(base.split("/")[1].partition("=")[2])
-        return rows.withColumn(WRITTEN_IN, F.lit(version).cast("long"))
-
-    def _combine(self, increments: list[str]) -> DataFrame:
-        rows = self._scan(increments)
-        overlapping = self.layout.keys and len(increments) > 1
-        return latest_per_key(rows, self.layout.keys, [WRITTEN_IN]) if overlapping else rows
-
-    def _first_outweighed(self) -> int:
-        """An increment is rewritten only once those after it outweigh it, so no row is rewritten often."""
-        sizes = [files.usage(self.spark, self.path(folder)) for folder in self.folders[1:]]
-        return 1 + next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), len(sizes) - 2)
-
-    def _extend(
-        self, kept: list[str], rows: DataFrame, operation: str, marks: Mapping | None, metrics: Metrics
-    ) -> None:
-        schema = self._schema if self.exists else rows.schema
-        if set(rows.columns) - {REPLACED} != set(schema.names):
-            raise ValueError(f"{self.location} has the columns {schema.names}, not {rows.columns}")
-        rows = rows.to(StructType([*schema, *(field for field in rows.schema if field.name == REPLACED)]))
-        added, written = self._write(rows, None, True)
-        if not self.exists or kept + added != self.folders or marks or metrics():
-            self._publish(operation, kept + added, schema, self.buckets, marks, written | metrics())
-
-    def _write(self, rows: DataFrame, buckets: int | None, checked: bool) -> tuple[list[str], dict[str, int]]:
+    def _write(self, rows: DataFrame, checks: Mapping[str, str]) -> tuple[list[str], int]:
         """Writes a folder that no reader knows of yet, counting rows and broken checks in the same pass."""
         if not self.exists:
             self._require_vacant()
         # The letter keeps Spark from ever reading an attempt's name as a number.
         folder = files.fresh_path(f"{self.path()}/{WRITTEN_IN}={self.version + 1}", "attempt=x")
-        checks = self.layout.checks if checked else {}
         seen = Observation()
-        rows = rows.repartition(buckets, *self.layout.keys) if buckets else rows
-        rows = rows.observe(seen, F.count("*").alias("numOutputRows"), *violation_counts(checks))
-        if buckets:
-            write_bucketed(rows, folder, self.layout.keys, buckets)
-        else:
-            rows.write.parquet(folder, partitionBy=self.layout.date_column)
-
-        counts = seen.get
-        broken = {name: counts[name] for name in checks if counts[name]}
-        if broken or not counts["numOutputRows"]:
+        rows = rows.withColumn(self.layout.date_column, self.row_date) if self.layout.dated_by else rows
+        observed = rows.observe(seen, F.count("*").alias("rows"), *violation_counts(checks))
+        observed.write.parquet(folder, partitionBy=self.layout.date_column)
+        try:
+            require_no_violations(checks, seen.get, seen.get["rows"])
+        except CheckViolation:
+            files.remove(self.spark, folder)
+            raise
+        if not seen.get["rows"]:
             files.remove(self.spark, folder)
-        if broken:
-            raise CheckViolation(broken, counts["numOutputRows"])
-        return self._filled_folders(folder), {"numOutputRows": counts["numOutputRows"]}
+        return self._filled_folders(folder), seen.get["rows"]
 
     def _require_vacant(self) -> None:
         """A new table laid over plain files would hide them from every reader."""
@@ -270,13 +182,7 @@ class Table:
         return [relative] if files.exists(self.spark, folder) else []
 
     def _publish(
-        self,
-        operation: str,
-        folders: list[str],
-        schema: StructType,
-        buckets: int | None,
-        marks: Mapping[str, Any] | None,
-        metrics: Mapping[str, int],
+        self, operation: str, folders: list[str], schema: StructType, marks: Mapping | None, metrics: Mapping[str, int]
     ) -> None:
         commit = Commit(
             table_version=self.version + 1,
@@ -286,19 +192,27 @@ class Table:
             added_files=sorted(set(folders) - set(self.folders)),
             removed_files=sorted(set(self.folders) - set(folders)),
             folders=folders,
-            buckets=buckets,
             schema=schema.toNullable().jsonValue(),
             layout=self.layout,
             marks={**self.marks, **(marks or {})},
         )
+        require_lease(self.location)
         self._log.add(commit)
         self._commit = commit
+        for location, react in list(_followers.values()):
+            if location == self.location:
+                react()
+
+
+def follow(follower: Hashable, table: Table, react: Callable[[], None]) -> None:
+    """Calls ``react`` whenever this process publishes to the table. A follower follows one table at a time."""
+    _followers[follower] = table.location, react
 
 
 def date_of(folder: str) -> str | None:
-    """The ISO date that a partition folder stands for."""
-    value = folder.rpartition("=")[2]
-    return None if value == _NULL_PARTITION else value
+    """The ISO date that a folder stands for, if any."""
+    name, _, value = folder.rpartition("/")[2].partition("=")
+    return None if name == "attempt" or value == _NULL_PARTITION else value
 
 
 def empty_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

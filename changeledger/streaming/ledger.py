@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from changeledger.jobs.ledger import apply_changes, declare_ledger, open_ledger
+from changeledger.jobs.ledger import apply_changes, as_stored, declare_ledger, open_ledger
 from changeledger.jobs.merging import merge_into
 from changeledger.jobs.summary import declare_summary, refresh_summary
 from changeledger.operators.envelope import to_raw_log
@@ -33,7 +33,7 @@ def start_merging(
 
     numbered = reduce(DataFrame.unionByName, [log.withColumn("log_number", F.lit(n)) for n, log in enumerate(logs)])
     declare_ledger(numbered.sparkSession, ledger)
-    return for_each_batch(slim(judge(numbered), "log_number"), apply, checkpoint, drain)
+    return for_each_batch(slim(judge(numbered), "log_number"), apply, checkpoint, drain, [ledger, quarantine])
 
 
 def start_summarising(
@@ -51,10 +51,11 @@ def start_summarising(
     """
 
     def apply(batch: DataFrame) -> None:
+        table = open_ledger(batch.sparkSession, ledger)
         with staged(latest_valid(batch), "changes") as changes:
-            merge_into(open_ledger(batch.sparkSession, ledger), changes, LATER_IN_LOG)
+            merge_into(table, as_stored(changes, table), LATER_IN_LOG)
         refresh_summary(batch.sparkSession, ledger, summary)
 
     declare_summary(messages.sparkSession, summary)
     judged = slim(judge(to_raw_log(messages, topic, TRANSACTIONS.image_schema)))
-    return for_each_batch(judged, apply, checkpoint, drain)
+    return for_each_batch(judged, apply, checkpoint, drain, [ledger, summary])

@@ -9,19 +9,20 @@ from pyspark.sql.streaming import StreamingQuery
 from changeledger.functions.compare import is_true
 from changeledger.functions.numbers import ceil_div, floor_div
 from changeledger.functions.times import DAY_MS
+from changeledger.jobs.merging import upsert
 from changeledger.operators.capture import CREATE, UPDATE
 from changeledger.operators.quality import valid_changes
 from changeledger.operators.skew import lookup
 from changeledger.payments import REFUNDED, SETTLED
-from changeledger.sources.commits import Layout
 from changeledger.sources.scratch import staged
 from changeledger.sources.tables import Table
+from changeledger.streaming.days import daily_layout, read_spans
 from changeledger.streaming.runner import for_each_batch
 
 WEEK_MS = 7 * DAY_MS
 
 _EVENT = ["transaction_id", "status", "source_ts_ms"]
-_PAIRS_LAYOUT = Layout(keys=["transaction_id", "settled_ms", "refunded_ms"])
+_PAIRS_LAYOUT = daily_layout("settled_ms", ["transaction_id", "settled_ms", "refunded_ms"])
 _PAIRS_SCHEMA = (
     "transaction_id string, settled_ms bigint, refunded_ms bigint, settled_amount decimal(18,2), "
     "refunded_amount decimal(18,2)"
@@ -36,32 +37,34 @@ def start_refund_matching(
 ) -> StreamingQuery:
     """Keeps a table of each settlement and each refund of the same transaction at most ``within_ms`` later.
 
-    ``state`` holds the checkpoint and a table of the settlements and refunds seen so far. A batch writes only
-    the pairs that it has a part in, under their keys, so repeating it changes nothing.
+    ``state`` holds the checkpoint and a table of the settlements and refunds seen so far, by day. A batch reads only
+    the days within reach of its own events, and writes only the days of the pairs that it has a part in, under their
+    keys, so repeating it changes nothing.
     """
+    seen_so_far = f"{state}/seen"
+    reach = (
+        f"source_ts_ms - if(status = '{REFUNDED}', {within_ms}, 0)",
+        f"source_ts_ms + if(status = '{SETTLED}', {within_ms}, 0)",
+    )
 
     def apply(batch: DataFrame) -> None:
         spark, greatest = batch.sparkSession, F.max("amount").alias("amount")
-        seen = Table(spark, f"{state}/seen")
-        seen.declare(batch.schema)
+        seen = Table(spark, seen_so_far)
         with staged(batch.groupBy(_EVENT).agg(greatest), "arrived") as arrived:
-            first_ms, last_ms = arrived.agg(F.min("source_ts_ms"), F.max("source_ts_ms")).first()
-            if first_ms is None:
-                return
-            # Parquet's statistics skip the files of events that are too far away to pair with any of these.
-            in_reach = seen.read().filter(f"source_ts_ms BETWEEN {first_ms - within_ms} AND {last_ms + within_ms}")
             mentioned = arrived.select("transaction_id").distinct()
-            earlier = lookup(in_reach, mentioned, ["transaction_id"], ["source_ts_ms"], "left_semi")
+            earlier = lookup(read_spans(seen, arrived, *reach), mentioned, ["transaction_id"], _EVENT, "left_semi")
             both = arrived.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
             with staged(both.groupBy(_EVENT).agg(greatest, F.max("is_new").alias("is_new")), "events") as events:
-                Table(spark, pairs).append(new_pairs(events, within_ms))
-            seen.append(arrived)
+                upsert(Table(spark, pairs), new_pairs(events, within_ms))
+            seen.append(seen.gathered(arrived))
 
     status = F.col("status")
     enters_status = status.isin(SETTLED, REFUNDED) & ~status.eqNullSafe(F.col("before_image.status"))
     moves = valid_changes(log).filter(F.col("cdc_operation").isin(CREATE, UPDATE) & enters_status)
+    events = moves.select(*_EVENT, "amount").dropna()
     Table(log.sparkSession, pairs, _PAIRS_LAYOUT).declare(_PAIRS_SCHEMA)
-    return for_each_batch(moves.select(*_EVENT, "amount").dropna(), apply, f"{state}/checkpoint", drain)
+    Table(log.sparkSession, seen_so_far, daily_layout("source_ts_ms")).declare(events.schema)
+    return for_each_batch(events, apply, f"{state}/checkpoint", drain, [pairs, seen_so_far])
 
 
 def new_pairs(events: DataFrame, within_ms: int) -> DataFrame:

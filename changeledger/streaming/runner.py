@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from changeledger.jobs.maintenance import maintain
+from changeledger.jobs.merging import upsert
 from changeledger.session import temporary_settings
-from changeledger.sources.commits import Layout
 from changeledger.sources.tables import Table
+from changeledger.streaming.days import daily_layout
 
 INTERVAL_SETTING = "spark.changeledger.triggerInterval"
 DEFAULT_INTERVAL = "5 seconds"
+UPKEEP_BATCHES_SETTING = "spark.changeledger.upkeepBatches"
+RETENTION_HOURS_SETTING = "spark.changeledger.streamRetentionHours"
 
 # With no watermark, state only grows, so it belongs on disk. A session's own choice takes precedence.
 _STATE_SETTINGS = {
@@ -34,21 +39,42 @@ def append_to_files(
 
 
 def for_each_batch(
-    rows: DataFrame, apply: Callable[[DataFrame], None], checkpoint: str, drain: bool, mode: str = "append"
+    rows: DataFrame,
+    apply: Callable[[DataFrame], None],
+    checkpoint: str,
+    drain: bool,
+    tables: Sequence[str] = (),
+    mode: str = "append",
 ) -> StreamingQuery:
-    """Hands each micro-batch to ``apply``, which must not mind getting one again after a failure."""
-    writer = rows.writeStream.outputMode(mode).foreachBatch(lambda batch, _: apply(batch))
+    """Hands each micro-batch to ``apply``, which must not mind getting one again after a failure.
+
+    Every so many batches, the ``tables`` that it writes are compacted, and the folders that this stream wrote and
+    has since superseded are purged once they are past retention.
+    """
+    settings = rows.sparkSession.conf
+    upkeep_batches = int(settings.get(UPKEEP_BATCHES_SETTING, "100"))
+    retention = timedelta(hours=float(settings.get(RETENTION_HOURS_SETTING, "1")))
+
+    def apply_and_keep_up(batch: DataFrame, batch_id: int) -> None:
+        apply(batch)
+        if (batch_id + 1) % upkeep_batches == 0:
+            for location in tables:
+                if Table(batch.sparkSession, location).exists:
+                    maintain(batch.sparkSession, location, retention)
+
+    writer = rows.writeStream.outputMode(mode).foreachBatch(apply_and_keep_up)
     return _start(rows.sparkSession, writer, checkpoint, drain)
 
 
-def upsert_aggregates(
-    aggregates: DataFrame, keys: list[str], location: str, checkpoint: str, drain: bool
-) -> StreamingQuery:
-    """Keeps a streaming aggregation in a table, writing after each batch just the groups that it changed."""
-    Table(aggregates.sparkSession, location, Layout(keys=keys, nullable_keys=True)).declare(aggregates.schema)
-    return for_each_batch(
-        aggregates, lambda batch: Table(batch.sparkSession, location).append(batch), checkpoint, drain, "update"
-    )
+def upsert_windows(windows: DataFrame, keys: list[str], location: str, checkpoint: str, drain: bool) -> StreamingQuery:
+    """Keeps an aggregation by ``window_start`` in a table, writing after each batch just the days that it changed."""
+    layout = daily_layout("unix_millis(window_start)", keys, nullable_keys=True)
+    Table(windows.sparkSession, location, layout).declare(windows.schema)
+
+    def apply(batch: DataFrame) -> None:
+        upsert(Table(batch.sparkSession, location), batch)
+
+    return for_each_batch(windows, apply, checkpoint, drain, [location], "update")
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, drain: bool) -> StreamingQuery:

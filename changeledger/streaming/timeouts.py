@@ -1,86 +1,109 @@
 """Alerts on transactions that stay pending for too long.
 
-When each transaction first was pending is kept in Spark's state store. A late change can move that start back,
-and any resolution seen earlier may then be the wait's end. A transaction can have any number of resolutions, so
-they are rows of a narrow table instead, of which a batch reads only those since its own oldest event.
+Spark's state store keeps the first and last time at which each transaction was pending, and at which it was resolved.
+That settles nearly every wait. Only if a transaction was resolved both before and after it first was pending is the
+end looked up, in a narrow table of all resolutions.
+
+Stored are the waits that are open or took too long, in a folder per day of their start, and with them the clock. How
+long an open wait has lasted is worked out when it is read, so a batch writes only the waits that it changes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from changeledger.functions.compare import is_true
 from changeledger.functions.times import DAY_MS
-from changeledger.operators.merge import with_keys, without_keys
+from changeledger.jobs.merging import dates_in, swap_rows
+from changeledger.operators.merge import with_keys
 from changeledger.operators.quality import valid_changes
-from changeledger.operators.skew import lookup
 from changeledger.payments import PENDING
 from changeledger.sources.scratch import staged
 from changeledger.sources.tables import Table
+from changeledger.streaming.days import daily_layout, read_spans
 from changeledger.streaming.runner import for_each_batch
 
 _KEYS = ["transaction_id"]
-_WAITS_SCHEMA = "transaction_id string, pending_since_ms bigint, resolved_ms bigint"
+_WAIT = [*_KEYS, "pending_since_ms", "resolved_ms"]
 
 
 def start_pending_alerts(
     log: DataFrame, alerts: str, state: str, *, limit_ms: int = DAY_MS, drain: bool = False
 ) -> StreamingQuery:
-    """Keeps a table of the transactions that waited, or are still waiting, for longer than ``limit_ms``.
+    """Keeps the waits from which ``read_alerts`` tells the transactions that were pending beyond ``limit_ms``.
 
     The clock is the newest change seen, so alerts arise without a change of their own and do not depend on
-    when the job runs. ``state`` holds the checkpoint, the resolutions, and the waits that are open or too long.
+    when the job runs. ``state`` holds the checkpoint and the resolutions.
     """
+    resolved = f"{state}/resolutions"
 
     def apply(batch: DataFrame) -> None:
-        spark, span = batch.sparkSession, Observation()
-        resolutions, watched = Table(spark, f"{state}/resolutions"), Table(spark, f"{state}/watched")
-        distinct = batch.groupBy(*_KEYS, "pending_since_ms", "resolved_ms").agg(F.max("seen_ms").alias("seen_ms"))
-        oldest = F.min(F.coalesce("pending_since_ms", "resolved_ms")).alias("oldest")
-        with staged(distinct.observe(span, oldest, F.max("seen_ms").alias("newest")), "events") as events:
-            if span.get["newest"] is None:
+        spark, seen = batch.sparkSession, Observation()
+        waits, resolutions = Table(spark, alerts), Table(spark, resolved)
+        with staged(batch.observe(seen, F.max("seen_ms").alias("newest")), "events") as events:
+            if (newest := seen.get["newest"]) is None:
                 return
-            clock_ms = max(span.get["newest"], watched.marks.get("clock_ms", span.get["newest"]))
             # A repeated batch appends its resolutions again, which changes no minimum.
-            resolutions.append(events.select(*_KEYS, "resolved_ms").dropna())
-            recent = resolutions.read().filter(F.col("resolved_ms") >= span.get["oldest"])
-            mentioned, waits = events.select(_KEYS).distinct(), watched.read()
-            started = events.drop("seen_ms").dropna(subset="pending_since_ms")
-            revised = _revise(started.unionByName(with_keys(waits, mentioned, _KEYS)), recent).filter(
-                F.isnull("resolved_ms") | (F.col("resolved_ms") - F.col("pending_since_ms") > limit_ms)
-            )
-            watched.replace(without_keys(waits, mentioned, _KEYS).unionByName(revised), marks={"clock_ms": clock_ms})
-        waited = F.coalesce("resolved_ms", F.lit(clock_ms)) - F.col("pending_since_ms")
-        Table(spark, alerts).replace(watched.read().withColumn("waited_ms", waited).filter(waited > limit_ms))
-
-    Table(log.sparkSession, f"{state}/watched").declare(_WAITS_SCHEMA)
-    Table(log.sparkSession, alerts).declare(f"{_WAITS_SCHEMA}, waited_ms bigint")
-    return for_each_batch(_events(log), apply, f"{state}/checkpoint", drain, "update")
+            resolutions.append(resolutions.gathered(events.select(*_KEYS, "resolved_ms").dropna()))
+            started = events.dropna(subset="pending_since_ms")
+            in_time = is_true(F.col("resolved_ms") - F.col("pending_since_ms") <= limit_ms)
+            # A stored wait began at one of its transaction's pending times.
+            stored = with_keys(read_spans(waits, started, "pending_since_ms", "last_pending_ms"), started, _KEYS)
+            marks = {"clock_ms": max(newest, waits.marks.get("clock_ms", newest)), "limit_ms": limit_ms}
+            _store_differences(waits, stored, _with_ends(started, resolutions).filter(~in_time), marks)
+
+    spark = log.sparkSession
+    Table(spark, resolved, daily_layout("resolved_ms")).declare("transaction_id string, resolved_ms bigint")
+    Table(spark, alerts, daily_layout("pending_since_ms", _KEYS)).declare(
+        "transaction_id string, pending_since_ms bigint, resolved_ms bigint"
+    )
+    return for_each_batch(_events(log), apply, f"{state}/checkpoint", drain, [alerts, resolved], "update")
+
+
+def read_alerts(spark: SparkSession, alerts: str) -> DataFrame:
+    """The transactions that waited, or by the stream's clock are still waiting, for longer than its limit."""
+    waits = Table(spark, alerts)
+    waited = F.coalesce("resolved_ms", F.lit(waits.marks.get("clock_ms"))) - F.col("pending_since_ms")
+    return waits.read().withColumn("waited_ms", waited).filter(waited > waits.marks.get("limit_ms", 0))
 
 
 def _events(log: DataFrame) -> DataFrame:
-    """The starts that a batch sets or moves back, and its resolutions. A row with neither only moves the clock."""
+    """The state of each transaction that a batch mentions, and the batch's resolutions."""
     changes, time = valid_changes(log).dropna(subset="source_ts_ms"), F.col("source_ts_ms")
-    # Null for a change with no status.
+    # Null for a change with no status, which only moves the clock.
     resolves = F.col("is_deleted") | (F.col("status") != PENDING)
-    # In a stream this is one value per batch, and the same again if the batch is repeated.
-    this_batch = F.unix_millis(F.current_timestamp())
-    pending = changes.filter(~resolves).withColumn("batch", this_batch).groupBy(_KEYS)
-    firsts = pending.agg(
-        F.min(time).alias("first_ms"), F.min_by("batch", time).alias("set_in"), F.max(time).alias("seen_ms")
+    pending_ms, resolved_ms = F.when(~resolves, time), F.when(resolves, time)
+    states = changes.groupBy(_KEYS).agg(
+        F.min(pending_ms).alias("pending_since_ms"),
+        F.max(pending_ms).alias("last_pending_ms"),
+        F.min(resolved_ms).alias("first_resolved_ms"),
+        F.max(resolved_ms).alias("last_resolved_ms"),
+        F.max(time).alias("seen_ms"),
     )
-    new_start = F.when(F.col("set_in") == this_batch, F.col("first_ms")).alias("pending_since_ms")
-    others = changes.filter(resolves | resolves.isNull()).select(
-        *_KEYS, F.when(resolves, time).alias("resolved_ms"), time.alias("seen_ms")
+    resolutions = changes.filter(resolves).select(*_KEYS, time.alias("resolved_ms"))
+    return states.unionByName(resolutions, allowMissingColumns=True)
+
+
+def _with_ends(started: DataFrame, resolutions: Table) -> DataFrame:
+    """Each wait with the first resolution at or after its start, if there is one."""
+    start, first = F.col("pending_since_ms"), F.col("first_resolved_ms")
+    is_doubtful = is_true((first < start) & (start <= F.col("last_resolved_ms")))
+    plain = started.filter(~is_doubtful).withColumn("resolved_ms", F.when(first >= start, first))
+    doubtful = started.filter(is_doubtful)
+    ends = (
+        read_spans(resolutions, doubtful, "pending_since_ms", "last_resolved_ms")
+        .join(doubtful.select(*_KEYS, start), _KEYS)
+        .filter(F.col("resolved_ms") >= start)
+        .groupBy(*_KEYS, start)
+        .agg(F.min("resolved_ms").alias("resolved_ms"))
     )
-    return firsts.select(*_KEYS, new_start, "seen_ms").unionByName(others, allowMissingColumns=True)
+    return plain.select(_WAIT).unionByName(ends)
 
 
-def _revise(waits: DataFrame, resolutions: DataFrame) -> DataFrame:
-    """Each transaction's earliest start among ``waits``, and the earliest end that they or ``resolutions`` give it."""
-    first_end = F.min("resolved_ms").alias("resolved_ms")
-    known = waits.groupBy(_KEYS).agg(F.min("pending_since_ms").alias("pending_since_ms"), first_end)
-    ends = lookup(resolutions, known.drop("resolved_ms"), _KEYS, ["resolved_ms"], "inner")
-    both = known.unionByName(ends.filter("resolved_ms >= pending_since_ms"))
-    return both.groupBy(*_KEYS, "pending_since_ms").agg(first_end)
+def _store_differences(waits: Table, stored: DataFrame, revised: DataFrame, marks: dict[str, int]) -> None:
+    signed = stored.withColumn("sign", F.lit(-1)).unionByName(revised.withColumn("sign", F.lit(1)))
+    with staged(signed.groupBy(_WAIT).agg(F.sum("sign").alias("sign")).filter("sign != 0"), "waits") as differences:
+        leaving, arriving = (differences.filter(side).drop("sign") for side in ("sign < 0", "sign > 0"))
+        swap_rows(waits, dates_in(waits, leaving), leaving, arriving, marks=marks)

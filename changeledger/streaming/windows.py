@@ -13,7 +13,7 @@ from changeledger.operators.capture import CREATE
 from changeledger.operators.envelope import decode_messages, parse_envelope
 from changeledger.operators.quality import judge, valid_changes
 from changeledger.streaming.copies import drop_copies
-from changeledger.streaming.runner import upsert_aggregates
+from changeledger.streaming.runner import upsert_windows
 
 _COUNTED_RULES = {
     "null_id_count": payments.NULL_TRANSACTION_ID,
@@ -40,7 +40,7 @@ def start_reject_rates(
         *[F.count_if(reason == rule.reason).alias(name) for name, rule in _COUNTED_RULES.items()],
         ratio(F.count(reason), F.count("*")).alias("reject_rate"),
     )
-    return upsert_aggregates(windows, ["window_start"], location, checkpoint, drain)
+    return upsert_windows(windows, ["window_start"], location, checkpoint, drain)
 
 
 def start_merchant_velocity(
@@ -63,4 +63,4 @@ def start_merchant_velocity(
         money_sum("amount").alias("total_amount"),
         F.max("amount").alias("max_amount"),
     )
-    return upsert_aggregates(windows, keys, location, checkpoint, drain)
+    return upsert_windows(windows, keys, location, checkpoint, drain)

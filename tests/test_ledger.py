@@ -9,25 +9,26 @@ from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
-from pyspark.errors import UnsupportedOperationException
 
 from changeledger.jobs.backlog import catch_up
 from changeledger.jobs.ledger import (
     apply_changes,
     archive_deleted,
+    as_stored,
     import_ledger,
     merge_log,
-    merge_log_into_catalog,
     open_ledger,
     read_ledger,
     reconstruct,
     replay_quarantine,
 )
 from changeledger.jobs.maintenance import latest_commits
+from changeledger.jobs.merging import merge_into
 from changeledger.jobs.quarantine import read_quarantine, split_by_rules
 from changeledger.operators.checks import CheckViolation
 from changeledger.operators.merge import LATER_IN_LOG
 from changeledger.operators.quality import judge, slim
+from changeledger.sources.tables import Table
 from tests.builders import add_file, change, day, frame, ledger_row
 from tests.comparing import assert_same_rows, bag, by_key, records
 
@@ -110,12 +111,14 @@ def test_every_way_of_batching_three_changes_gives_the_ledger_of_one_run(spark,
     assert by_key(ledger.read(), "transaction_id", "currency") == expected
 
 
-def test_the_merge_into_a_catalog_table_resolves_and_is_then_left_to_its_format(spark, at):
-    frame(spark, "silver_ledger", [ledger_row()]).write.saveAsTable("plain_ledger", path=at.ledger)
-    add_file(at.raw_log, "bronze_changes", [change("u", 11), change("u", 12, amount=0.0)])
-    with pytest.raises(UnsupportedOperationException, match="MERGE INTO"):
-        merge_log_into_catalog(spark, at.raw_log, "plain_ledger", at.quarantine)
-    assert read_quarantine(spark, at.quarantine).count() == 1
+def test_a_merge_rewrites_only_the_dates_of_the_rows_that_it_replaces(spark, at, merge, start_with):
+    dates = {"moves": day(0), "neighbour": day(0), "gains": day(1), "stale": day(2), "undated": None}
+    before = start_with(*(ledger_row(key, created_at=created) for key, created in dates.items())).read().inputFiles()
+    ledger = merge(change("u", 11, "moves", created_at="2026-04-02T00:00:00Z"), change("u", 9, "stale"))
+    (rewritten,) = set(before) - set(ledger.read().inputFiles())
+    assert Path(rewritten).parent.name == "created_on=2026-04-01"
+    as_plain_parquet = spark.read.parquet(*map(ledger.path, ledger.folders))
+    assert by_key(as_plain_parquet, "transaction_id", "created_at") == dates | {"moves": day(1)}
 
 
 def test_a_reader_keeps_the_version_that_it_opened(spark, at, merge):
@@ -164,8 +167,9 @@ def test_without_rejects_no_quarantine_is_written(spark, at, merge):
 def test_a_write_that_breaks_a_constraint_is_refused_whole(spark, at, start_with):
     ledger = start_with(ledger_row())
     offered = frame(spark, "silver_ledger", [ledger_row("sound"), ledger_row("free", "0.00"), ledger_row(None, "-1")])
-    with pytest.raises(CheckViolation, match="2 break valid_amount, 1 break valid_transaction_id"):
-        ledger.append(ledger.read().limit(0).unionByName(offered, allowMissingColumns=True))
+    for write in (Table.append, merge_into):
+        with pytest.raises(CheckViolation, match="2 break valid_amount, 1 break valid_transaction_id"):
+            write(ledger, as_stored(offered, ledger))
     assert list(states(spark, at.ledger)) == ["t1"]
     assert open_ledger(spark, at.ledger).version == 0
 

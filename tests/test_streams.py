@@ -5,24 +5,27 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from changeledger import payments
+from changeledger.functions.times import DAY_MS
 from changeledger.jobs.ledger import import_ledger
 from changeledger.plans import dimensions_sql, feed_sql, ledger_sql, monitoring_sql, quarantine_sql, summary_sql
+from changeledger.session import temporary_settings
 from changeledger.sources.inputs import SCHEMAS, input_path, read_input
 from changeledger.sources.streams import file_stream
 from changeledger.sources.tables import read_table
-from changeledger.streaming import landing, refunds
+from changeledger.streaming import landing, refunds, runner
 from changeledger.streaming.enrichment import start_enriching
 from changeledger.streaming.ledger import start_merging, start_summarising
-from changeledger.streaming.timeouts import start_pending_alerts
+from changeledger.streaming.timeouts import read_alerts, start_pending_alerts
 from changeledger.streaming.windows import start_merchant_velocity, start_reject_rates
 from tests.awkward_tables import awkward_tables
 from tests.builders import add_file, change, message, write_tables
-from tests.comparing import assert_same_rows, by_key, run_duckdb
+from tests.comparing import assert_same_rows, bag, by_key, run_duckdb
 
 
 class Feed:
@@ -32,7 +35,7 @@ class Feed:
         tables = awkward_tables(seed=1)
         self.spark, self.table, self.waiting = spark, table, tables.pop(table)
         self.data_dir = write_tables(folder, **tables)
-        self.source = input_path(self.data_dir, table)
+        self.source, self.read = input_path(self.data_dir, table), read_table
 
     def deliver(self, *thirds: int) -> None:
         for third in thirds:
@@ -46,7 +49,7 @@ class Feed:
     def assert_stored(self, location: str, sql: str) -> None:
         expected = run_duckdb(sql, self.data_dir)
         assert expected.num_rows
-        assert_same_rows(read_table(self.spark, location).select(expected.column_names), expected)
+        assert_same_rows(self.read(self.spark, location).select(expected.column_names), expected)
 
     def check(self, start: Callable, location: str, sql: str, arrange_failure: Callable | None = None) -> None:
         self.deliver(0)
@@ -142,7 +145,7 @@ def test_a_time_beyond_any_calendar_does_not_stop_the_windows(spark, log, output
 
 
 def test_pending_alerts(log, output, at, fail_commits):
-    start = partial(start_pending_alerts, alerts=output, state=at.state)
+    start, log.read = partial(start_pending_alerts, alerts=output, state=at.state), read_alerts
     log.check(start, output, monitoring_sql.OVERDUE_TRANSACTIONS, lambda: fail_commits(output))
 
 
@@ -150,7 +153,7 @@ def test_an_alert_arises_without_a_change_of_its_own_and_a_late_change_withdraws
     def alerts_after(*changes: dict) -> dict:
         add_file(log.source, "bronze_changes", changes)
         log.drain(partial(start_pending_alerts, alerts=output, state=at.state, limit_ms=10))
-        return by_key(read_table(spark, output), "transaction_id", "waited_ms")
+        return by_key(read_alerts(spark, output), "transaction_id", "waited_ms")
 
     assert alerts_after(change("c", 0, status="PENDING"), change("c", 10, "other")) == {}
     assert alerts_after(change("c", 11, "other", status=None)) == {"t1": 11}
@@ -163,11 +166,11 @@ def test_only_an_earlier_start_reopens_a_wait_that_ended_in_time(spark, log, out
     def alerts_after(*changes: dict) -> dict:
         add_file(log.source, "bronze_changes", changes)
         log.drain(start)
-        return by_key(read_table(spark, output), "transaction_id", "pending_since_ms", "resolved_ms")
+        return by_key(read_alerts(spark, output), "transaction_id", "pending_since_ms", "resolved_ms")
 
     assert alerts_after(change("u", 50), change("u", 100, status="PENDING"), change("u", 105)) == {}
     assert alerts_after(change("u", 200, status="PENDING"), change("u", 300, status="PENDING")) == {}
-    fail_commits(f"{at.state}/watched")
+    fail_commits(output)
     with pytest.raises(StreamingQueryException, match="stopped on purpose"):
         alerts_after(change("c", 20, status="PENDING"))
     assert alerts_after() == {"t1": (20, 50)}
@@ -177,3 +180,37 @@ def test_refund_matching_in_many_blocks(log, output, at, fail_commits, monkeypat
     monkeypatch.setattr(refunds, "_EVENTS_PER_BLOCK", 1)
     start = partial(refunds.start_refund_matching, pairs=output, state=at.state)
     log.check(start, output, monitoring_sql.SETTLEMENT_REFUND_PAIRS, lambda: fail_commits(f"{at.state}/seen"))
+
+
+def test_a_small_batch_does_not_rewrite_the_stored_alerts(spark, log, output, at):
+    def files_after(*changes: dict) -> set[str]:
+        add_file(log.source, "bronze_changes", changes)
+        log.drain(partial(start_pending_alerts, alerts=output, state=at.state, limit_ms=10))
+        return set(read_table(spark, output).inputFiles())
+
+    waiting = [change("c", n % 4 * DAY_MS, f"t{n}", status="PENDING") for n in range(100_000)]
+    stored = files_after(*waiting, change("c", 5 * DAY_MS, "clock"))
+    assert stored < files_after(change("c", 1, "one more", status="PENDING"), change("u", 6 * DAY_MS, "clock"))
+    assert bag(read_alerts(spark, output), "waited_ms")[6 * DAY_MS,] == 25_000
+    assert [Path(path).parent.name for path in stored - files_after(change("u", 50, "t0"))] == ["day=1970-01-01"]
+
+
+def test_an_old_refund_opens_only_the_days_within_its_reach(spark, log, output, at):
+    start = partial(refunds.start_refund_matching, pairs=output, state=at.state)
+    add_file(log.source, "bronze_changes", [change("c", days * DAY_MS, f"t{days}") for days in (0, 50, 100)])
+    log.drain(start)
+    (out_of_reach,) = Path(at.state).rglob("day=1970-02-20/*.parquet")
+    out_of_reach.write_text("corrupted on purpose, so that reading it would fail")
+    late = [change("u", (days + 7) * DAY_MS, f"t{days}", status="REFUNDED") for days in (0, 100)]
+    add_file(log.source, "bronze_changes", late)
+    log.drain(start)
+    assert bag(read_table(spark, output), "transaction_id") == {("t0",): 1, ("t100",): 1}
+
+
+def test_a_stream_removes_the_folders_that_it_has_superseded(spark, log, output, at):
+    for number in range(2):
+        add_file(log.source, "bronze_changes", [change("c", DAY_MS // 2, f"t{number}")])
+    with temporary_settings(spark, {runner.UPKEEP_BATCHES_SETTING: 1, runner.RETENTION_HOURS_SETTING: 0}):
+        log.drain(partial(start_merchant_velocity, location=output, checkpoint=at.state))
+    assert bag(read_table(spark, output), "payments") == {(2,): 4}
+    assert len(list(Path(output).rglob("*.parquet"))) == 1

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import threading
+import time
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -13,16 +14,19 @@ from pyspark.errors import StreamingQueryException
 from changeledger.jobs.backlog import catch_up
 from changeledger.jobs.ledger import declare_ledger, merge_log, read_ledger
 from changeledger.jobs.maintenance import maintain, purge
+from changeledger.jobs.open_tables import read_as_outsider
 from changeledger.jobs.quarantine import read_quarantine
 from changeledger.jobs.refresh import HEALTHY, FeedDownError, run_end_to_end, run_refresh, run_upkeep
-from changeledger.jobs.serving import SUMMARY_VIEW, run_sql
+from changeledger.jobs.serving import LEDGER_VIEW, SUMMARY_VIEW, register_views, run_sql
 from changeledger.jobs.summary import rebuild_summary, refresh_summary
 from changeledger.operators.summary import COUNTS, VOLUMES, merchant_daily_summary
-from changeledger.sources.lease import AlreadyRunningError, exclusive_run
+from changeledger.sources.lease import AlreadyRunningError, LeaseLostError, exclusive_run
 from changeledger.sources.tables import Table
 from tests.builders import add_file, as_messages, change, day, frame, ledger_row, message
 from tests.comparing import assert_same_rows, bag, by_key
 
+FORGED_ENDS = ['],"x":[1', '],"closed":true} junk', ',{}],"x":[1', ',{"end":true}],"closed":true}', '],"found":[{}']
+
 
 def on(day_of_april: int) -> dict:
     return {"created_at": f"2026-04-{day_of_april:02}T00:00:00Z"}
@@ -70,24 +74,23 @@ def test_a_refresh_rewrites_only_the_touched_dates_and_drops_emptied_ones(spark,
     summary = refresh_summary(spark, at.ledger, at.summary)
     assert net_by_day(summary) == {1: 100, 4: 7, None: -100}
     assert [folder[-10:] for folder in summary.folders if folder in before] == ["2026-04-01"]
-    assert refresh_summary(spark, at.ledger, at.summary).version == summary.version
-    purge(summary, timedelta(0))
+    assert refresh_summary(spark, at.ledger, at.summary, retention=timedelta(0)).version == summary.version
     assert not list(Path(at.summary).rglob("transaction_date=2026-04-02"))
 
 
-def test_a_refresh_retracts_what_each_merge_replaced_without_reading_the_ledgers_base(spark, at, merge):
-    merge(change("c", 1), change("c", 1, "other", amount=1.0))
+def test_a_refresh_follows_a_row_through_several_merges_without_reading_other_dates(spark, at, merge):
+    merge(change("c", 1), change("c", 1, "other", amount=1.0), change("c", 1, "apart", **on(9)))
     refresh_summary(spark, at.ledger, at.summary)
     merge(change("u", 2, amount=7.0, **on(2)))
     backlog = [change("u", 3, amount=8.0), change("u", 4, amount=9.0, landed=day(1), **on(3))]
     add_file(at.raw_log, "bronze_changes", backlog)
     catch_up(spark, at.raw_log, at.ledger, at.quarantine, f"{at.state}/runs", through=date.max)
-    ledger = Table(spark, at.ledger)
-    assert not [path for path in ledger.merged_since(0).inputFiles() if ledger.folders[0] in path]
-    assert net_by_day(refresh_summary(spark, at.ledger, at.summary)) == {1: 1, 3: 9}
+    (untouched,) = Path(at.ledger).rglob("created_on=2026-04-09/*.parquet")
+    untouched.write_text("corrupted on purpose, so that reading it would fail")
+    assert net_by_day(refresh_summary(spark, at.ledger, at.summary)) == {1: 1, 3: 9, 9: 100}
 
 
-def test_a_refresh_rebuilds_if_the_merges_since_the_last_were_purged(spark, at, merge):
+def test_a_refresh_needs_no_folder_that_was_purged(spark, at, merge):
     merge(change("c", 1))
     refresh_summary(spark, at.ledger, at.summary)
     merge(change("u", 2, amount=5.0))
@@ -95,7 +98,7 @@ def test_a_refresh_rebuilds_if_the_merges_since_the_last_were_purged(spark, at,
     assert net_by_day(refresh_summary(spark, at.ledger, at.summary)) == {1: 5}
 
 
-def test_a_refresh_rebuilds_if_the_ledger_was_started_afresh_in_the_same_place(spark, at, merge, tmp_path):
+def test_a_refresh_notices_if_the_ledger_was_started_afresh_in_the_same_place(spark, at, merge, tmp_path):
     merge(change("c", 1, "before"))
     refresh_summary(spark, at.ledger, at.summary)
     Path(at.ledger).rename(tmp_path / "earlier ledger")
@@ -116,6 +119,37 @@ def test_sql_follows_a_rebuild_and_tells_an_empty_currency_from_none(spark, at,
     assert currencies() == {(None,): 1}
 
 
+def test_views_that_were_registered_once_and_outside_readers_follow_a_rebuild_and_a_purge(spark, at, merge):
+    merge(change("c", 1))
+    rebuild_summary(spark, at.ledger, at.summary)
+    register_views(spark, {SUMMARY_VIEW: at.summary, LEDGER_VIEW: at.ledger})
+    merge(change("u", 2, amount=7.0))
+    assert purge(rebuild_summary(spark, at.ledger, at.summary), timedelta(0)) == (1, 0)
+    assert bag(spark.sql(f"SELECT net_revenue FROM {SUMMARY_VIEW}")) == {(7,): 1}
+    assert bag(spark.sql(f"SELECT amount FROM {LEDGER_VIEW}")) == {(7,): 1}
+    assert bag(read_as_outsider(spark, at.summary), "transaction_date", "net_revenue") == {(date(2026, 4, 1), 7): 1}
+
+
+def test_a_month_old_file_that_is_added_between_two_refreshes_is_merged(spark, at):
+    add_file(at.raw_log, "bronze_changes", [change("c", 1, "fresh")])
+    os.utime(next(Path(at.raw_log).iterdir()))
+    run_refresh(spark, at, HEALTHY)
+    add_file(at.raw_log, "bronze_changes", [change("c", 1, "restored", **on(2))])
+    os.utime(max(Path(at.raw_log).iterdir()), (0, time.time() - timedelta(days=31).total_seconds()))
+    assert net_by_day(run_refresh(spark, at, HEALTHY)) == {1: 100, 2: 100}
+
+
+def test_the_chain_reads_bare_messages_on_request_and_never_one_with_a_tail(spark, at, tmp_path):
+    # Messages that are damaged on purpose, with tails that look like the end of a JSON array.
+    tailed = [message(change("c", 1, f"t{n}")["raw_json"] + tail) for n, tail in enumerate(FORGED_ENDS)]
+    bare = message(change("c", 1, "bare", amount=5.0)["raw_json"].removeprefix('{"payload":')[:-1])
+    broker = add_file(add_file(tmp_path / "broker", "cdc_messages", tailed), "cdc_messages", [bare])
+    summary = run_end_to_end(spark, broker, str(tmp_path), accept_bare=True, source_options={"maxFilesPerTrigger": 1})
+    assert net_by_day(summary) == {1: 5}
+    assert bag(read_quarantine(spark, at.quarantine), "rejection_reason") == {("NULL_TRANSACTION_ID",): len(tailed)}
+    assert Path(at.state, "landing", "commits", "1").exists()
+
+
 def test_nothing_is_written_while_the_connector_is_down(spark, at, tmp_path):
     with pytest.raises(FeedDownError, match="PAUSED"):
         run_refresh(spark, at, "PAUSED")
@@ -137,7 +171,7 @@ def test_upkeep_between_two_refreshes_does_not_force_a_rebuild(spark, at, merge)
     merge(change("c", 1, "t1", **on(1)))
     merge(change("c", 1, "t2", **on(2)))
     untouched, _ = refresh_summary(spark, at.ledger, at.summary).folders
-    assert run_upkeep(spark, at, timedelta(hours=1))[at.ledger].after.files == 1
+    assert run_upkeep(spark, at, timedelta(hours=1))[at.ledger].after.files == 2
     merge(change("d", 2, "t2", **on(2)))
     assert refresh_summary(spark, at.ledger, at.summary).folders == [untouched]
 
@@ -165,6 +199,19 @@ def test_a_lease_is_still_renewed_after_the_store_failed_once(spark, tmp_path, m
         assert renewed.wait(10)
 
 
+def test_a_run_whose_lease_lapsed_publishes_nothing(spark, at, monkeypatch):
+    def fail(*_) -> None:
+        raise OSError("stopped on purpose")
+
+    with exclusive_run(spark, at.lease, at.tables, lease_seconds=0.2):
+        with monkeypatch.context() as outage:
+            outage.setattr("changeledger.sources.files.write_text", fail)
+            time.sleep(0.5)
+        with pytest.raises(LeaseLostError):
+            declare_ledger(spark, at.ledger)
+    assert not Table(spark, at.ledger).exists
+
+
 def test_a_stage_is_retried_once_and_the_summary_waits_for_the_ledger(spark, at, fail_commits):
     add_file(at.raw_log, "bronze_changes", [change("c", 1)])
     fail_commits(at.summary)

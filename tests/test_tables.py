@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from datetime import timedelta
 from pathlib import Path
 from random import Random
@@ -10,18 +9,20 @@ from random import Random
 import pytest
 
 from changeledger.jobs.compaction import compact, compact_log, file_stats
-from changeledger.jobs.maintenance import latest_commits, maintain, purge
+from changeledger.jobs.maintenance import latest_commits, maintain, purge, unused_folders
+from changeledger.jobs.merging import upsert
 from changeledger.jobs.raw_log import reparse_log
 from changeledger.operators.upkeep import log_inventory
 from changeledger.session import temporary_settings
-from changeledger.sources import files, tables
+from changeledger.sources import files
 from changeledger.sources.commits import ConcurrentWriteError, Layout
 from changeledger.sources.scratch import staged
 from changeledger.sources.tables import Table, read_table
 from tests.builders import add_file, change, day, frame
-from tests.comparing import assert_same_rows, by_key, plan_of, records
+from tests.comparing import assert_same_rows, by_key, records
 
-KEYED = Layout(keys=["id"])
+# Five ids to a day.
+DAILY = Layout(keys=["id"], date_column="day", dated_by="id div 5 * 86400000")
 
 
 def numbered(spark, start: int, end: int, value: int = 0, parts: int = 1):
@@ -32,17 +33,15 @@ def data_files(folder) -> list[Path]:
     return sorted(Path(folder).rglob("*.parquet"))
 
 
-def test_the_last_write_of_a_key_wins_however_increments_are_folded(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
+def test_the_last_upsert_of_a_key_wins_and_plain_parquet_readers_see_just_that(spark, tmp_path):
     expected, draw = {}, Random(0)
-    for value in range(7):
+    for value in range(5):
         start = draw.randrange(20)
-        Table(spark, str(tmp_path), KEYED).append(numbered(spark, start, start + 10, value))
+        upsert(Table(spark, str(tmp_path), DAILY), numbered(spark, start, start + 10, value))
         expected |= dict.fromkeys(range(start, start + 10), value)
     table = Table(spark, str(tmp_path))
     assert by_key(table.read(), "id", "value") == expected
-    assert len(table.folders) <= 3
-    assert set(by_key(table.at(0).read(), "id", "value").values()) == {0}
+    assert_same_rows(spark.read.parquet(*map(table.path, table.folders)), table.read())
 
 
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
@@ -68,7 +67,7 @@ def test_a_table_is_not_laid_over_other_files(spark, tmp_path):
 
 def test_maintenance_packs_and_purges_without_changing_a_row(spark, tmp_path, fail_commits):
     location = str(tmp_path / "a table")
-    table = Table(spark, location, KEYED)
+    table = Table(spark, location)
     table.append(numbered(spark, 0, 60, parts=6))
     table.append(numbered(spark, 50, 70, value=1, parts=2))
     rows = table.read().toArrow()
@@ -78,24 +77,24 @@ def test_maintenance_packs_and_purges_without_changing_a_row(spark, tmp_path, fa
     assert_same_rows(read_table(spark, location), rows)
 
     report = maintain(spark, location, timedelta(hours=1))
-    assert (report.before.files, report.after.files, report.purged) == (8, 1, [])
+    assert (report.before.files, report.after.files, report.purged) == (8, 1, 0)
     assert report.after.size_bytes < report.before.size_bytes
     again = maintain(spark, location, timedelta(0))
     assert (again.before, again.after) == (report.after, report.after)
-    assert (len(again.purged), len(again.left_to_purge), len(data_files(location))) == (2, 1, 2)
+    assert (again.purged, again.left_to_purge, len(data_files(location))) == (2, 1, 2)
     assert_same_rows(read_table(spark, location), rows)
-    assert [commit["operation"] for commit in records(latest_commits(spark, location, 2))] == ["OPTIMIZE", "MERGE"]
+    assert [commit["operation"] for commit in records(latest_commits(spark, location, 2))] == ["OPTIMIZE", "APPEND"]
 
 
-def test_compaction_leaves_a_packed_base_alone_while_the_increments_are_small(spark, tmp_path):
-    table = Table(spark, str(tmp_path), KEYED)
+def test_compaction_leaves_a_folder_of_large_files_alone(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
     table.append(numbered(spark, 0, 50_000))
-    (base,) = table.folders
+    (large,), target_bytes = table.folders, file_stats(table).size_bytes
     for value in (1, 2):
         table.append(numbered(spark, 0, 10 // value, value, parts=2))
-    assert [stats.files for stats in compact(table)] == [5, 2]
-    assert table.folders[0] == base
-    assert by_key(table.read().groupBy("value").count(), "value", "count") == {0: 49_990, 1: 5, 2: 5}
+    assert [stats.files for stats in compact(table, target_bytes)] == [5, 2]
+    assert table.folders[0] == large
+    assert by_key(table.read().groupBy("value").count(), "value", "count") == {0: 50_000, 1: 10, 2: 5}
 
 
 def test_compaction_rewrites_only_the_dates_that_have_small_files(spark, tmp_path):
@@ -112,38 +111,15 @@ def test_what_an_earlier_run_wrote_is_listed_but_never_deleted(spark, tmp_path,
     table = Table(spark, str(tmp_path))
     table.replace(numbered(spark, 0, 5))
     (earlier,) = table.folders
-    monkeypatch.setattr(files, "_made_here", set())
+    monkeypatch.setattr(files, "_run_token", "anotherrun")
     table.replace(numbered(spark, 0, 5))
-    assert purge(table, timedelta(0)) == ([], [table.path(earlier)])
+    assert purge(table, timedelta(0)) == (0, 1)
+    assert [row["file_path"] for row in records(unused_folders(table, timedelta(0)))] == [earlier]
     with pytest.raises(PermissionError):
         files.remove(spark, table.path(earlier))
     assert len(data_files(tmp_path)) == 2
 
 
-@pytest.fixture
-def bucketed(spark, tmp_path, tiny_slices) -> Table:
-    """A table that compaction took for a large one, with an increment on top."""
-    table = Table(spark, str(tmp_path / "a table"), KEYED)
-    table.append(numbered(spark, 0, 1000, parts=20))
-    compact(table, target_bytes=file_stats(table).size_bytes // 5)
-    table.append(numbered(spark, 995, 1005, value=1))
-    return table
-
-
-def test_reading_a_bucketed_table_shuffles_only_the_increments(bucketed):
-    plan = plan_of(bucketed.read(), "formatted")
-    assert "Bucketed: true" in plan and plan.count("Arguments: hashpartitioning") == 1
-    assert by_key(bucketed.read(), "id", "value") == {n: int(n >= 995) for n in range(1005)}
-
-
-@pytest.mark.parametrize(("first_key", "is_pruned"), [(994, True), (900, False)])
-def test_looking_up_a_few_keys_opens_only_their_buckets(spark, bucketed, first_key, is_pruned):
-    found = bucketed.read_keys(numbered(spark, first_key, 996, parts=2))
-    opened, buckets = re.search(r"SelectedBucketsCount: (\d+) out of (\d+)", plan_of(found, "formatted")).groups()
-    assert (int(opened) < int(buckets)) == is_pruned
-    assert by_key(found, "id", "value") == {n: int(n == 995) for n in range(first_key, 996)}
-
-
 def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     with staged(numbered(spark, 0, 3), "probe") as rows:
