@@ -11,14 +11,26 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from changeledger import payments
-from changeledger.jobs import backlog, compaction, ledger, loading, maintenance, raw_log, refresh, serving, summary
+from changeledger.jobs import (
+    backlog,
+    catalog,
+    compaction,
+    ledger,
+    loading,
+    maintenance,
+    raw_log,
+    refresh,
+    serving,
+    summary,
+)
 from changeledger.jobs.audit import audit_layers
 from changeledger.jobs.dimensions import sync_merchants
+from changeledger.jobs.open_tables import publish_tables
 from changeledger.jobs.publishing import publish_changes
 from changeledger.operators.capture import capture_changes, snapshot_changes
 from changeledger.plans.catalog import all_queries
 from changeledger.session import build_session
-from changeledger.sources.bucketed import TARGET_FILE_BYTES
+from changeledger.sources.files import TARGET_FILE_BYTES
 from changeledger.sources.inputs import SCHEMAS
 from changeledger.sources.lease import AlreadyRunningError
 from changeledger.sources.streams import file_stream, open_messages
@@ -26,7 +38,7 @@ from changeledger.sources.tables import Table, read_table
 from changeledger.streaming.landing import start_dropping_redeliveries, start_landing, start_routing
 from changeledger.streaming.ledger import start_merging
 from changeledger.streaming.refunds import start_refund_matching
-from changeledger.streaming.timeouts import start_pending_alerts
+from changeledger.streaming.timeouts import read_alerts, start_pending_alerts
 from changeledger.streaming.windows import start_merchant_velocity, start_reject_rates
 
 _TABLES = {spec.name: spec for spec in payments.CAPTURED_TABLES}
@@ -112,6 +124,11 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
     _MONITORS[args.monitor](log, args.destination, args.checkpoint, drain=args.drain).awaitTermination()
 
 
+def _alerts(spark: SparkSession, args: Namespace) -> None:
+    """Give the overdue payments that the pending monitor has found."""
+    _deliver(read_alerts(spark, args.table), args)
+
+
 def _reparse(spark: SparkSession, args: Namespace) -> None:
     """Write a raw log anew from its stored text, with further fields and with unwrapped messages read."""
     _print_last_commit(raw_log.reparse_log(spark, args.log, args.destination, args.fields))
@@ -130,7 +147,7 @@ def _import_ledger(spark: SparkSession, args: Namespace) -> None:
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Quarantine a whole raw log's invalid changes and merge the rest into the ledger."""
     if args.catalog:
-        ledger.merge_log_into_catalog(spark, args.log, args.ledger, args.quarantine)
+        catalog.merge_log(spark, args.log, args.ledger, args.quarantine, args.catalog)
     else:
         _print_last_commit(ledger.merge_log(spark, args.log, args.ledger, args.quarantine))
 
@@ -175,8 +192,18 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Land the waiting messages and update every layer."""
-    topic = payments.TRANSACTIONS.topic(args.prefix)
-    _print_last_commit(refresh.run_end_to_end(spark, args.source, args.root, topic=topic))
+    _print_last_commit(refresh.run_end_to_end(spark, args.source, args.root, **_feed_options(args)))
+
+
+def _run_catalog(spark: SparkSession, args: Namespace) -> None:
+    """Land the waiting messages and update every layer, kept as catalog tables in any format."""
+    layers = catalog.CatalogLayers(args.log, args.quarantine, args.ledger, args.summary, args.format)
+    catalog.run_into_catalog(spark, args.source, layers, args.checkpoint, **_feed_options(args))
+
+
+def _publish_tables(spark: SparkSession, args: Namespace) -> None:
+    """Publish a copy of the ledger and its summary for other engines to read."""
+    publish_tables(spark, args.ledger, args.destination, args.summary)
 
 
 def _audit(spark: SparkSession, args: Namespace) -> None:
@@ -206,10 +233,15 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 
 def _maintain(spark: SparkSession, args: Namespace) -> None:
-    """Compact a table, and list the folders that it no longer uses."""
+    """Compact a table, and count the folders that it no longer uses."""
     print(maintenance.maintain(spark, args.table, args.retention_hours, args.target_bytes))
 
 
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that a table no longer uses and that are safe to delete."""
+    _deliver(maintenance.unused_folders(Table(spark, args.table), args.retention_hours), args)
+
+
 def _upkeep(spark: SparkSession, args: Namespace) -> None:
     """Maintain every table under a root, holding off the scheduled run meanwhile."""
     at = refresh.Locations.under(args.root)
@@ -243,6 +275,11 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     _deliver(query(spark, args.data_dir, **_read_parameters(query, args.set)), args)
 
 
+def _feed_options(args: Namespace) -> dict[str, object]:
+    topic = payments.TRANSACTIONS.topic(args.prefix)
+    return {"topic": topic, "accept_bare": args.accept_bare, "source_options": dict(args.option)}
+
+
 def _read_parameters(query: Callable, assignments: Sequence[tuple[str, str]]) -> dict[str, object]:
     """Reads each value in the type of its parameter's default."""
     defaults = {p.name: p.default for p in inspect.signature(query).parameters.values() if p.default is not p.empty}
@@ -294,10 +331,12 @@ def _parser() -> ArgumentParser:
         return added
 
     assignments = {"action": "append", "default": [], "type": _assignment, "metavar": "NAME=VALUE"}
-    topics, stream, packing, purging, table, result = (ArgumentParser(add_help=False) for _ in range(6))
+    topics, options, bare, packing, purging, table, result = (ArgumentParser(add_help=False) for _ in range(7))
     topics.add_argument("--prefix", default=payments.TOPIC_PREFIX, help="topics are named <prefix>.<table>")
+    options.add_argument("--option", **assignments, help="passed to Spark's source, such as maxOffsetsPerTrigger")
+    bare.add_argument("--accept-bare", action="store_true", help="also read messages that have no payload wrapper")
+    stream = ArgumentParser(add_help=False, parents=[options])
     stream.add_argument("--drain", action="store_true", help="stop once the input that is there has been processed")
-    stream.add_argument("--option", **assignments, help="passed to Spark's source, such as maxOffsetsPerTrigger")
     packing.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="the file size to aim for")
     purging.add_argument("--retention-hours", type=_hours, required=True, help="must outlast the slowest reader")
     table.add_argument("table", help="the ledger, or any other table that these jobs keep")
@@ -311,20 +350,20 @@ def _parser() -> ArgumentParser:
     publish = command(_publish, "export", "destination", shares=[one_topic])
     publish.add_argument("--previous", help="an earlier export of the same table")
     publish.add_argument("--exported-ms", type=int, required=True, help="the export's epoch time, given to each event")
-    land = command(_land, "source", "log", "checkpoint", shares=[one_topic, stream])
-    land.add_argument("--accept-bare", action="store_true", help="also read messages that have no payload wrapper")
+    command(_land, "source", "log", "checkpoint", shares=[one_topic, stream, bare])
     command(_route, "source", "destination", "checkpoint", shares=[many_topics, stream])
     command(_deduplicate, "source", "destination", "checkpoint", shares=[many_topics, stream])
     command(_watch_rejects, "source", "destination", "checkpoint", shares=[topics, stream])
     watch = command(_watch, "log", "destination", "checkpoint", shares=[stream])
     watch.add_argument("--monitor", choices=_MONITORS, required=True)
+    command(_alerts, shares=[table, result])
     reparse = command(_reparse, "log", "destination")
     reparse.add_argument("--fields", required=True, help="the fields to add, such as 'channel string, memo string'")
     command(_verify, "log")
     import_ledger = command(_import_ledger, "existing", "ledger")
     import_ledger.add_argument("--format", default="parquet", help="any format that the session can read")
     merge = command(_merge, "log", "ledger", "quarantine")
-    merge.add_argument("--catalog", action="store_true", help="the ledger is a catalog table that supports MERGE INTO")
+    merge.add_argument("--catalog", metavar="FORMAT", help="ledger and quarantine are catalog tables in this format")
     command(_follow, "log", "ledger", "quarantine", "checkpoint", shares=[stream])
     catch_up = command(_catch_up, "log", "ledger", "quarantine", "runs")
     catch_up.add_argument("--through", type=date.fromisoformat, help="the last landing day; by default yesterday")
@@ -337,7 +376,11 @@ def _parser() -> ArgumentParser:
     summarise.add_argument("--rebuild", action="store_true", help="rewrite every date, not just those merged into")
     scheduled = command(_refresh, "root")
     scheduled.add_argument("--connector-state", required=True, help=f"the run fails unless this is {refresh.HEALTHY}")
-    command(_run, "source", "root", shares=[topics])
+    command(_run, "source", "root", shares=[topics, options, bare])
+    layers = "log", "quarantine", "ledger", "summary"
+    run_catalog = command(_run_catalog, "source", *layers, "checkpoint", shares=[topics, options, bare])
+    run_catalog.add_argument("--format", default="parquet", help="the table format in which to create missing tables")
+    command(_publish_tables, "ledger", "destination", "summary")
     audit = command(_audit, "root")
     audit.add_argument("--since", type=date.fromisoformat, help="the first landing day to check; by default all")
     audit.add_argument("--grace-hours", type=_hours, default="1", help="younger changes need not be merged yet")
@@ -345,6 +388,7 @@ def _parser() -> ArgumentParser:
     load = command(_load, "lines", "merchants", "export", "destination", "refused")
     load.add_argument("--load-id", required=True, help="names these lines, so that a retry loads none twice")
     command(_maintain, shares=[table, packing, purging])
+    command(_unused, shares=[table, purging, result])
     command(_upkeep, "root", shares=[packing, purging])
     compact_log = command(_compact_log, "log", "destination", shares=[packing])
     compact_log.add_argument("--since", type=date.fromisoformat, default=date.min, help="the first landing day to copy")

@@ -8,10 +8,13 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changeledger.functions.compare import is_true
+from changeledger.functions.numbers import money_sum
+from changeledger.functions.times import utc_date
 from changeledger.operators.checks import violation_counts
 from changeledger.operators.merge import IGNORE, merge_action, pair_versions
 from changeledger.operators.summary import COUNTS, GROUP, VOLUMES, merchant_daily_summary
-from changeledger.payments import CHANGE_IDENTITY, LEDGER_CHECKS, TRANSACTIONS
+from changeledger.payments import CHANGE_IDENTITY, LEDGER_CHECKS, REFUNDED, SETTLED, TRANSACTIONS
 
 _KEY = TRANSACTIONS.key
 
@@ -50,6 +53,25 @@ def check_summary(summary: DataFrame, ledger: DataFrame) -> DataFrame:
     return _tally(surplus, F.count("*"), summary_equals_rebuild=F.count_if(differs))
 
 
+def ledger_totals(ledger: DataFrame) -> DataFrame:
+    """Control totals per date and currency. Their last two figures must equal those of ``summary_totals``."""
+    is_live, status, amount = ~is_true("is_deleted"), F.col("status"), F.col("amount")
+    net = F.when(is_live & (status == SETTLED), amount).when(is_live & (status == REFUNDED), -amount)
+    return ledger.groupBy(utc_date("created_at").alias("transaction_date"), "currency").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(is_live).alias("live_transactions"),
+        money_sum(net).alias("net_revenue"),
+    )
+
+
+def summary_totals(summary: DataFrame) -> DataFrame:
+    return summary.groupBy("transaction_date", "currency").agg(
+        F.count("*").alias("row_count"),
+        F.sum("total_transactions").alias("live_transactions"),
+        money_sum("net_revenue").alias("net_revenue"),
+    )
+
+
 def _signed(stored: DataFrame, expected: DataFrame) -> DataFrame:
     """Both sides in one table, so that an aggregate compares them, null keys included, without a join."""
     return stored.withColumn("sign", F.lit(1)).unionByName(expected.withColumn("sign", F.lit(-1)))

@@ -44,13 +44,16 @@ DECODED_MESSAGES = """(
            json_extract(CASE WHEN json_valid(raw_json) THEN raw_json END, '$.payload') AS payload
     FROM cdc_messages)"""
 
-LANDED_MESSAGES = f"""(
-    SELECT source_offset, source_partition, kafka_key, (payload->>'op') AS cdc_operation,
-           {json_integer("(payload->'ts_ms')")} AS source_ts_ms,
-           {_json_image("(payload->'before')")} AS before_image,
-           {_json_image("(payload->'after')")} AS after_image,
+
+def landed(body: str) -> str:
+    """The transactions topic as raw-log rows, whose change is read from the JSON expression ``body``."""
+    return f"""(
+    SELECT source_offset, source_partition, kafka_key, (body->>'op') AS cdc_operation,
+           {json_integer("(body->'ts_ms')")} AS source_ts_ms,
+           {_json_image("(body->'before')")} AS before_image,
+           {_json_image("(body->'after')")} AS after_image,
            raw_json, now() AS ingested_at, broker_ts
-    FROM {DECODED_MESSAGES} WHERE topic = 'pay.public.transactions')"""
+    FROM (SELECT *, {body} AS body FROM {DECODED_MESSAGES} WHERE topic = 'pay.public.transactions'))"""
 
 
 def judged(log: str) -> str:
@@ -122,6 +125,7 @@ def versions(changes: str, key: str, tracked: str) -> str:
     FROM opening WINDOW timeline AS (PARTITION BY {key} ORDER BY source_ts_ms))"""
 
 
+LANDED_MESSAGES = landed("payload")
 JUDGED = judged("bronze_changes")
 VALID = f"(SELECT * FROM {JUDGED} WHERE rejection_reason IS NULL)"
 REJECTED = f"(SELECT * FROM {JUDGED} WHERE rejection_reason IS NOT NULL)"

@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeledger.jobs.audit import audit_layers
+from changeledger.jobs.catalog import CatalogLayers, run_into_catalog
 from changeledger.jobs.ledger import import_ledger, merge_log
-from changeledger.jobs.maintenance import purge
+from changeledger.jobs.open_tables import publish_tables, read_as_outsider
 from changeledger.jobs.refresh import HEALTHY, Locations, run_end_to_end, run_refresh
-from changeledger.jobs.serving import SUMMARY_VIEW, run_sql
+from changeledger.jobs.serving import LEDGER_VIEW, SUMMARY_VIEW, run_sql
 from changeledger.jobs.summary import rebuild_summary, refresh_summary
 from changeledger.operators import kpis
+from changeledger.operators.consistency import ledger_totals, summary_totals
 from changeledger.operators.quality import valid_changes
 from changeledger.operators.summary import restated_ages, restatements, summary_delta
 from changeledger.payments import MESSAGE_SCHEMA
 from changeledger.plans.common import daily_summary, empty_layers, layers_with_ledger, pending_replacements
 from changeledger.plans.period import BOOKS_CLOSED_THROUGH
 from changeledger.sources.inputs import input_path, read_input
-from changeledger.sources.scratch import scratch_folder
+from changeledger.sources.scratch import materialize, scratch_folder
 from changeledger.sources.streams import replay
 from changeledger.sources.tables import WRITTEN_IN, read_table
 from changeledger.streaming.ledger import start_summarising
@@ -44,6 +47,35 @@ def broker_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_end_to_end(spark, input_path(data_dir, "cdc_messages"), root, earlier_logs=earlier_logs).read()
 
 
+def broker_to_catalog(spark: SparkSession, data_dir: str, table_format: str = "parquet") -> DataFrame:
+    """The whole chain into catalog tables of a new database, reading unwrapped messages as well."""
+    database = f"changeledger_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION :folder", args={"folder": scratch_folder(spark, "catalog")})
+    layers = CatalogLayers.within(database, table_format)
+    layers.open_raw_log(spark).append(read_input(spark, data_dir, "bronze_changes"))
+    layers.open_ledger(spark).append(read_input(spark, data_dir, "silver_ledger"))
+    source, state = input_path(data_dir, "cdc_messages"), scratch_folder(spark, "state")
+    return run_into_catalog(spark, source, layers, state, accept_bare=True)
+
+
+def publish_open_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes ledger and summary before and after a merge, with the control totals that an outside reader finds."""
+    at, published = layers_with_ledger(spark, data_dir), scratch_folder(spark, "published")
+    reports = {LEDGER_VIEW: ledger_totals, SUMMARY_VIEW: summary_totals}
+
+    def publish(number: int) -> DataFrame:
+        publish_tables(spark, at.ledger, *(f"{published}/{name}" for name in reports))
+        of_ledger, of_summary = (
+            report(read_as_outsider(spark, f"{published}/{name}")).select(F.lit(name).alias("table_name"), "*")
+            for name, report in reports.items()
+        )
+        return materialize(of_ledger.union(of_summary).select(F.lit(number).alias("publication"), "*"), "totals")
+
+    first = publish(1)
+    merge_log(spark, at.raw_log, at.ledger, at.quarantine)
+    return first.union(publish(2))
+
+
 def layer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs a refresh, then checks that raw log, quarantine, ledger and summary agree with each other."""
     at = layers_with_ledger(spark, data_dir)
@@ -54,11 +86,10 @@ def layer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Updates a stored summary after a merge; ``date_rewritten`` shows the dates that had to be written."""
     at = layers_with_ledger(spark, data_dir)
-    rebuild_summary(spark, at.ledger, at.summary)
+    rebuilt = rebuild_summary(spark, at.ledger, at.summary)
     merge_log(spark, at.raw_log, at.ledger, at.quarantine)
-    summary = refresh_summary(spark, at.ledger, at.summary)
-    purge(summary, retention=timedelta(0))
-    rewritten = F.col(WRITTEN_IN) == summary.version
+    summary = refresh_summary(spark, at.ledger, at.summary, retention=timedelta(0))
+    rewritten = F.col(WRITTEN_IN) > rebuilt.version
     return summary.read(with_version=True).withColumn("date_rewritten", rewritten).drop(WRITTEN_IN)
 
 

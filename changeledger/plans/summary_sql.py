@@ -10,6 +10,8 @@ from changeledger.plans.common_sql import (
     REJECTED,
     VALID,
     accepted,
+    instant,
+    landed,
     latest,
     merged,
     summarised,
@@ -22,12 +24,37 @@ SUMMARY_AFTER_MERGE = f"SELECT * FROM {summarised(MERGED)}"
 
 SUMMARY_OF_MESSAGES = f"SELECT * FROM {summarised(latest(LANDED_MESSAGES))}"
 
-_BOTH_LOGS = f"""(
-    SELECT *, false AS just_landed FROM bronze_changes
-    UNION ALL BY NAME SELECT *, true AS just_landed FROM {LANDED_MESSAGES})"""
-_LATEST_OF_BOTH = latest(_BOTH_LOGS, f"{NEWEST_FIRST}, just_landed DESC")
 
-SUMMARY_AFTER_LANDING_AND_MERGE = f"SELECT * FROM {summarised(merged(_LATEST_OF_BOTH))}"
+def _summary_after_landing(messages: str) -> str:
+    both_logs = f"""(
+        SELECT *, false AS just_landed FROM bronze_changes
+        UNION ALL BY NAME SELECT *, true AS just_landed FROM {messages})"""
+    return f"SELECT * FROM {summarised(merged(latest(both_logs, NEWEST_FIRST + ', just_landed DESC')))}"
+
+
+def _control_totals(publication: int, ledger: str) -> str:
+    return f"""
+    SELECT {publication} AS publication, 'ledger_transactions' AS table_name,
+           {utc_date("created_at")} AS transaction_date, currency, count(*) AS row_count,
+           count(*) FILTER (is_deleted IS NOT TRUE) AS live_transactions,
+           sum(CASE WHEN is_deleted THEN 0 WHEN status = 'SETTLED' THEN amount WHEN status = 'REFUNDED' THEN -amount
+                    ELSE 0 END)::DECIMAL(28,2) AS net_revenue
+    FROM {ledger} GROUP BY 3, 4
+    UNION ALL
+    SELECT {publication}, 'merchant_daily_summary', transaction_date, currency, count(*),
+           sum(total_transactions)::BIGINT, sum(net_revenue)::DECIMAL(28,2)
+    FROM {summarised(ledger)} GROUP BY 3, 4"""
+
+
+SUMMARY_AFTER_LANDING_AND_MERGE = _summary_after_landing(LANDED_MESSAGES)
+
+_VALUE = "CAST(CASE WHEN json_valid(raw_json) THEN raw_json END AS JSON)"
+_WRAPPED_OR_BARE = f"""CASE WHEN json_type(payload) = 'OBJECT' THEN payload
+    WHEN 'OBJECT' IN (json_type({_VALUE}->'before'), json_type({_VALUE}->'after')) THEN {_VALUE} END"""
+
+SUMMARY_WITH_BARE_MESSAGES = _summary_after_landing(landed(_WRAPPED_OR_BARE))
+
+PUBLISHED_TOTALS = f"{_control_totals(1, 'silver_ledger')} UNION ALL {_control_totals(2, MERGED)}"
 
 SUMMARY_WITH_REWRITTEN_DATES = f"""
 WITH written AS {accepted(LATEST)},
@@ -118,10 +145,12 @@ UNION ALL SELECT 'rejects_quarantined_once', count(*), 0 FROM {REJECTED}
 UNION ALL SELECT 'summary_equals_rebuild', count(*), 0 FROM {summarised("ledger")}"""
 
 AGES_OF_RESTATED_DATES = f"""
-WITH ages AS (
-    SELECT ingest_date, (ingest_date - {utc_date("created_at")})::INTEGER AS age
-    FROM {VALID} WHERE created_at IS NOT NULL)
-SELECT ingest_date, count(*) AS changes, count(DISTINCT age) AS dates_touched,
+WITH dates AS (
+    SELECT source_partition, source_offset, ingest_date, {utc_date("created_at")} AS restated FROM {VALID}
+    UNION
+    SELECT source_partition, source_offset, ingest_date, {utc_date(instant("before_image.created_at"))} FROM {VALID}
+), ages AS (SELECT ingest_date, (ingest_date - restated)::INTEGER AS age FROM dates WHERE restated IS NOT NULL)
+SELECT ingest_date, count(*) AS restatements, count(DISTINCT age) AS dates_touched,
        list(age ORDER BY age)[(count(*) * 50 + 99) // 100] AS median_age_days,
        list(age ORDER BY age)[(count(*) * 99 + 99) // 100] AS p99_age_days, max(age) AS max_age_days
 FROM ages GROUP BY 1"""

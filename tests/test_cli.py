@@ -43,18 +43,27 @@ def test_job_by_job(spark, run, broker, at, tmp_path):
     run("summarise", at.ledger, at.summary)
     assert "112.50" in run("sql", tmp_path, "SELECT net_revenue FROM merchant_daily_summary")
 
+    run("merge", add_file(tmp_path / "later", "bronze_changes", [change("c", 1, "added")]), at.ledger, at.quarantine)
+    assert "REMOVED" in run("unused", at.ledger, "--retention-hours", 0)
     assert "-> 1 files" in run("maintain", at.ledger, "--retention-hours", 0)
     assert "OPTIMIZE" in run("history", at.ledger, "--count", 1)
     assert "-> 1 files" in run("compact-log", at.raw_log, tmp_path / "compacted")
 
 
-def test_all_layers_at_once(run, broker, tmp_path):
+def test_all_layers_at_once(spark, run, broker, at, tmp_path):
     run("run", broker, tmp_path)
     assert run("upkeep", tmp_path, "--retention-hours", 168).count("0 folders purged") == 3
     run("refresh", tmp_path, "--connector-state", "RUNNING")
+    run("publish-tables", at.ledger, tmp_path / "open ledger", tmp_path / "open summary")
+    assert bag(read_table(spark, str(tmp_path / "open summary")), "net_revenue") == {(Decimal("12.50"),): 1}
     assert "INVALID_AMOUNT" in run("sql", tmp_path, "SELECT rejection_reason FROM quarantined_changes")
 
 
+def test_all_layers_as_catalog_tables(spark, run, broker, tmp_path):
+    run("run-catalog", broker, "cli_log", "cli_rejects", "cli_ledger", "cli_summary", tmp_path, "--format", "orc")
+    assert bag(spark.table("cli_summary"), "net_revenue") == {(Decimal("12.50"),): 1}
+
+
 def test_the_audit_fails_only_for_changes_that_are_overdue(run, broker, at, tmp_path):
     run("run", broker, tmp_path)
     add_file(broker, "cdc_messages", as_messages(change("d", 21, "paid")))
@@ -91,6 +100,8 @@ def test_monitors_on_the_raw_log(spark, run, at, tmp_path, monitor, rows):
     add_file(at.raw_log, "bronze_changes", [change(op, epoch_ms(day(n)), status=status) for op, n, status in steps])
     run("watch", at.raw_log, tmp_path / "result", at.state, "--monitor", monitor, "--drain")
     assert read_table(spark, str(tmp_path / "result")).count() == rows
+    if monitor == "pending":
+        assert "172800000" in run("alerts", tmp_path / "result")
 
 
 def test_syncing_merchants_and_loading_their_transactions(spark, run, tmp_path):

@@ -1,7 +1,7 @@
 """Every query whose result is fixed gives exactly the rows of the SQL beside it.
 
 They are compared on the sample tables, on empty ones, and on awkward ones. The last are treated as if they were
-large: most keys count as hot, and ledgers are bucketed.
+large: most keys count as hot, and nothing is broadcast.
 """
 
 from __future__ import annotations
@@ -66,6 +66,8 @@ EXPECTED = {
     summary.gold_merchant_daily: summary_sql.DAILY_SUMMARY,
     summary.scheduled_refresh: summary_sql.SUMMARY_AFTER_MERGE,
     summary.broker_to_gold: summary_sql.SUMMARY_AFTER_LANDING_AND_MERGE,
+    summary.broker_to_catalog: summary_sql.SUMMARY_WITH_BARE_MESSAGES,
+    summary.publish_open_tables: summary_sql.PUBLISHED_TOTALS,
     summary.gold_incremental_refresh: summary_sql.SUMMARY_WITH_REWRITTEN_DATES,
     summary.stream_gold_summary: summary_sql.SUMMARY_OF_MESSAGES,
     summary.serve_gold_sql: summary_sql.DAILY_SUMMARY,
@@ -129,11 +131,7 @@ OPEN_COLUMNS = {
 
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
 def data_dir(request, spark):
-    as_if_large = request.param == "awkward_dir"
-    with temporary_settings(spark, TINY_SLICES if as_if_large else {}), pytest.MonkeyPatch.context() as patch:
-        if as_if_large:
-            for job in ("ledger", "merging"):
-                patch.setattr(f"changeledger.jobs.{job}.buckets_for", lambda spark, size_bytes: 3)
+    with temporary_settings(spark, TINY_SLICES if request.param == "awkward_dir" else {}):
         yield request.getfixturevalue(request.param)
 
 
