@@ -96,7 +96,7 @@ def test_the_sample_pages_give_their_articles(spark, sample_dir):
 def test_odd_rows_and_clashing_columns(spark):
     long_text = [f"Paragraph {n}." for n in range(20_000)]
     rows = [(None, None, None), (1, "no url", ""), *20 * [(2, "http://a.example", "<p>same")]]
-    rows.append((3, "http://b.example", "".join(f"<p class=c{'abc'[n % 3]}>{text}" for n, text in enumerate(long_text))))
+    rows.append((3, "http://b.example", "".join(f"<p class={'abc'[n % 3]}>{text}" for n, text in enumerate(long_text))))
     pages = frame(spark, "pages", [dict(zip(("page_id", "url", "html"), row)) for row in rows])
     assert bag(extract_main_text(with_clashing_columns(pages), cohort_pages=3), "page_id", "text") == {
         (None, ""): 1,

@@ -5,7 +5,6 @@ from __future__ import annotations
 from itertools import combinations
 from random import Random
 
-import numpy as np
 import pytest
 
 from changeledger.llm.components import component_roots

@@ -38,9 +38,9 @@ def unigram_model(scores: dict[str, float], squeezes_spaces: bool = False) -> by
 
     pieces = [("<unk>", 0, UNKNOWN), *((f"<0x{n:02X}>", 0, BYTE) for n in range(256))]
     pieces += [(piece, score, NORMAL) for piece, score in scores.items()]
-    listed = [field(1, field(1, piece.encode()) + struct.pack("<BfBB", 21, score, 24, kind)) for piece, score, kind in pieces]
-    byte_fallback = b"\x98\x02\x01"
-    return b"".join(listed) + field(2, byte_fallback) + field(3, bytes([32, squeezes_spaces]))
+    listed = [field(1, piece.encode()) + struct.pack("<BfBB", 21, score, 24, kind) for piece, score, kind in pieces]
+    byte_fallback, normalizer = b"\x98\x02\x01", bytes([32, squeezes_spaces])
+    return b"".join(field(1, piece) for piece in listed) + field(2, byte_fallback) + field(3, normalizer)
 
 
 def test_the_sample_is_encoded_as_by_the_library(spark, data_root, library):

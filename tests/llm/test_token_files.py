@@ -61,7 +61,8 @@ def test_files_are_ordered_striped_and_pruned_by_their_bloom_filters(spark, tmp_
 
     # An odd id lies within the range of a row group, so only the Bloom filter can rule it out.
     assert 0 < rows_scanned(5_000) <= 1_000 and rows_scanned(5_001) == 0
-    assert "EqualTo(doc_id,5000)" in plan_of(read_token_files(spark, str(tmp_path)).filter("doc_id = 5000"), "formatted")
+    one_document = read_token_files(spark, str(tmp_path)).filter("doc_id = 5000")
+    assert "EqualTo(doc_id,5000)" in plan_of(one_document, "formatted")
 
 
 def test_odd_rows_and_clashing_columns(spark, tmp_path):
