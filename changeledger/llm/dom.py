@@ -12,10 +12,13 @@ LAYOUT = frozenset("article center div form main section table tbody td tr".spli
 # Elements that frame content, and the words by which classes, ids and roles say the same.
 _CHROME = frozenset("aside dialog footer form header menu nav".split())
 _CHROME_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement adverts aside banner breadcrumb breadcrumbs comment comments complementary consent "
+    "contentinfo cookie cookies copyright foot footer header masthead menu modal nav navbar navigation newsletter "
+    "notice pagination popup promo recommended related replies reply share side sidebar signup social sponsor "
+    "sponsored subscribe toolbar topbar widget".split()
 )
+# Headings after which the article is over.
+_AFTERWORD = re.compile(r"[\d ]*(?:(?:reader )?comments?|replies|related \w+|leave a (?:comment|reply))[\d ():]*", re.I)
 _TEXT_BLOCKS = frozenset(
     "address blockquote caption dd details dl dt fieldset figcaption figure hgroup li ol p pre summary tfoot th "
     "thead ul".split()
@@ -36,6 +39,7 @@ _IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+$|\d{3,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Deeper elements are flattened into their ancestor, which bounds every recursion over the tree.
 _MAX_DEPTH = 100
@@ -68,27 +72,29 @@ def parse_page(html: str) -> Node:
     builder.feed(html.replace("<![", "<! ["))
     builder.close()
     builder.close_down_to(0)
-    _remove_chrome(builder.root, builder.root.count_prose(), in_article=False)
+    _remove_chrome(builder.root, builder.root.count_prose(), " ".join(builder.title.split()), in_article=False)
     return builder.root
 
 
-def _remove_chrome(node: Node, page_prose: int, in_article: bool) -> None:
+def _remove_chrome(node: Node, page_prose: int, title: str, in_article: bool) -> None:
     """Spares a wrapper that has the headline and most of the prose, and the headline in an article's own header."""
     kept = []
     for child in node.children:
+        if child.tag in HEADINGS - {"h1"} and _AFTERWORD.fullmatch(child.text):
+            break
         marks = [inner for inner in child.walk() if inner.tag in ("h1", "main")] if child.is_chrome else []
         if not child.is_chrome or (marks and 2 * child.count_prose() > page_prose and child.tag != "header"):
-            _remove_chrome(child, page_prose, in_article or child.tag in ("article", "main"))
+            _remove_chrome(child, page_prose, title, in_article or child.tag in ("article", "main"))
             kept.append(child)
-        elif in_article:
-            kept += marks
+        else:
+            kept += [mark for mark in marks if in_article or (mark.text in title and 2 * len(mark.text) > len(title))]
     node.children = kept
 
 
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.root = Node("body")
+        self.root, self.title = Node("body"), ""
         self._open = [self.root]
         self._pieces: list[str] = []
         self._link_chars = 0
@@ -107,7 +113,7 @@ class _TreeBuilder(HTMLParser):
             parts = {part.lower() for name in names for part in _NAME_PARTS.findall(name)}
             is_chrome = hidden or tag in _CHROME or (tag not in HEADINGS and not parts.isdisjoint(_CHROME_NAMES))
             if tag in _BLOCKS:
-                self._open_block(Node(tag, "".join(_NAME_PARTS.findall(names[0])) if names else "", is_chrome))
+                self._open_block(Node(tag, _SERIAL_NUMBER.sub("", names[0]) if names else "", is_chrome))
             elif tag in _SILENT or is_chrome:
                 self._silent_tag, self._silent_depth = tag, 1
             elif tag == "a":
@@ -133,6 +139,8 @@ class _TreeBuilder(HTMLParser):
             self._pieces.append(data)
             self._link_chars += len(data) if self._in_link else 0
             self._after_break = self._after_break and data.isspace()
+        elif self._silent_tag == "title":
+            self.title += data
 
     def close_down_to(self, depth: int) -> None:
         self._end_text()

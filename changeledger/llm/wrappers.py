@@ -12,11 +12,13 @@ from functools import cached_property
 
 from changeledger.llm.dom import HEADINGS, LAYOUT, Node
 
-# More siblings of one label than this are items of a list, not areas of a layout, and share a slot.
-_MAX_AREAS_ALIKE = 4
+# More containers of one label than this are items of a list, not areas of a layout, and share a slot.
+_MAX_AREAS_ALIKE = 8
 # Bounds the table that aligns two nodes' children. Beyond it, siblings share a slot by their tag.
 _MAX_CHILD_SLOTS = 64
-_CONSTANT_SHARE = 0.8
+# Siblings with any other label in common are sections of one text.
+_NONDESCRIPT = ("div.", "td.", "tr.")
+_CONSTANT_SHARE = 0.9
 # Articles share the odd paragraph or headline by chance, so it takes this many pages to call one template.
 _PAGES_TO_DOUBT_PROSE = 5
 
@@ -52,6 +54,15 @@ class Slot:
         for child in self.children:
             yield from child.walk()
 
+    @cached_property
+    def pages(self) -> int:
+        return len({page for page, _ in self.fillers})
+
+    @cached_property
+    def is_area(self) -> bool:
+        """Whether it is a part of the layout, and not a run of paragraphs that are merely marked up like one."""
+        return self.tag in LAYOUT and sum(bool(node.text) for _, node in self.fillers) <= self.pages
+
     @cached_property
     def varying(self) -> list[Node]:
         """The slot's own texts, less the template. A slot that is mostly links is a menu, whatever it says."""
@@ -59,9 +70,8 @@ class Slot:
         chars = sum(len(node.text) for node in blocks)
         if self.tag not in HEADINGS and sum(node.link_chars for node in blocks) > 0.7 * chars:
             return []
-        pages = len({page for page, _ in self.fillers})
-        is_run = len(blocks) > pages
-        needed = max(_PAGES_TO_DOUBT_PROSE if is_run or self.tag in HEADINGS else 2, _CONSTANT_SHARE * pages)
+        is_run = len(blocks) > self.pages
+        needed = max(_PAGES_TO_DOUBT_PROSE if is_run or self.tag in HEADINGS else 2, _CONSTANT_SHARE * self.pages)
         pages_with = Counter(text for _, text in {(page, node.text) for page, node in self.fillers})
         varying = [node for node in blocks if pages_with[node.text] < needed]
         # Paragraphs that mostly agree, but not wholly, are near copies of one article.
@@ -90,9 +100,9 @@ def extract_articles(pages: Sequence[Node]) -> list[str]:
         wrapper, *others = (Slot("page", [(number, pages[number])]) for number in waiting)
         for other in others:
             wrapper.absorb(other)
-        *lead, article = _find_article(wrapper)
+        article, content = _find_article(wrapper)
         served = {page for page, _ in article.fillers}
-        for slot in (slot for area in (*lead, article) for slot in area.walk()):
+        for slot in content:
             content_nodes |= set(slot.varying) & {node for page, node in slot.fillers if page in served}
         waiting = [number for number in waiting if number not in served]
     articles = {
@@ -104,45 +114,67 @@ def extract_articles(pages: Sequence[Node]) -> list[str]:
 
 def _slots_for(siblings: list[tuple[int, Node]]) -> list[Slot]:
     """Areas get a slot each. Paragraphs and items, whose number differs from page to page, get one per label."""
-    alike = Counter(node.label for _, node in siblings)
-    crowded = len(alike) > _MAX_CHILD_SLOTS
+    alike = Counter(node.label for _, node in siblings if node.children)
+    crowded = len({node.label for _, node in siblings}) > _MAX_CHILD_SLOTS
     groups = defaultdict(list)
     for place, (page, node) in enumerate(siblings):
-        is_area = not crowded and node.tag in LAYOUT and alike[node.label] <= _MAX_AREAS_ALIKE
+        is_area = not crowded and node.tag in LAYOUT and node.children and alike[node.label] <= _MAX_AREAS_ALIKE
         groups[node.tag if crowded else node.label, place if is_area else None].append((page, node))
     return [Slot(label, fillers) for (label, _), fillers in groups.items()]
 
 
 def _matching_table(one: Slot, other: Slot) -> list[list[int]]:
-    """Entry [i][j] is the most slots that can be paired, in order and level, under the first i and j children."""
+    """Entry [i][j] is the best score for pairing slots, in order and level, under the first i and j children."""
     table = [[0] * (len(other.children) + 1)]
     for mine in one.children:
         above, row = table[-1], [0]
         for at, theirs in enumerate(other.children):
-            paired = 1 + _matching_table(mine, theirs)[-1][-1] if mine.label == theirs.label else 0
-            row.append(max(row[at], above[at + 1], above[at] + paired))
+            row.append(max(row[at], above[at + 1], above[at] + _pairing_score(mine, theirs)))
         table.append(row)
     return table
 
 
-def _find_article(wrapper: Slot) -> list[Slot]:
-    """Walks down towards the varying text. Returns the headlines and leads passed on the way, then the article."""
+def _pairing_score(one: Slot, other: Slot) -> int:
+    """Only equal labels pair. An equal text counts extra, which anchors layouts whose elements all look alike."""
+    if one.label != other.label:
+        return 0
+    return 1 + (one.fillers[0][1].text == other.fillers[0][1].text) + _matching_table(one, other)[-1][-1]
+
+
+def _find_article(wrapper: Slot) -> tuple[Slot, list[Slot]]:
+    """Walks down towards the varying text. Returns the article's slot, and all slots whose texts belong to it."""
 
-    def promise(area: Slot) -> int:
-        announced = area.headlines or any(slot.tag in ("article", "main") for slot in area.walk())
-        return area.weight * (4 if announced else 1)
+    def promise(area: Slot) -> float:
+        announced = area.headlines or any(inner.tag in ("article", "main") for inner in area.walk())
+        return area.weight * area.pages / slot.pages * (4 if announced else 1)
 
     slot, lead = wrapper, []
     while slot.tag != "article":
-        areas = [child for child in slot.children if child.tag in LAYOUT and child.weight]
-        prose = [child for child in slot.children if child.tag not in LAYOUT]
+        parts = _without_appendices(slot)
+        areas, prose = [part for part in parts if part.is_area], [part for part in parts if not part.is_area]
         best = max(areas, key=promise, default=None)
-        if best is None or 2 * promise(best) < slot.weight or 4 * sum(part.weight for part in prose) > promise(best):
+        if best is None or promise(best) <= max(sum(map(promise, areas)) / 2, 4 * sum(part.weight for part in prose)):
             break
-        is_one_of_sections = best.label not in ("div.", "td.", "tr.") and sum(a.label == best.label for a in areas) > 1
-        if is_one_of_sections:
+        has_headline = any(part.headlines for part in prose)
+        is_one_of_several = sum(area.label == best.label and area.weight > 0 for area in areas) > 1
+        if is_one_of_several and (has_headline or best.label not in _NONDESCRIPT):
             break
-        if slot.headlines and not best.headlines:
-            lead += prose if any(part.headlines for part in prose) else slot.headlines
+        if not best.headlines:
+            lead += [part for part in prose if part.tag not in LAYOUT] if has_headline else slot.headlines
         slot = best
-    return [*lead, slot]
+    return slot, [slot, *(inner for part in lead + _without_appendices(slot) for inner in part.walk())]
+
+
+def _without_appendices(slot: Slot) -> list[Slot]:
+    """The children, less any lists of records, such as readers' comments, that follow a headline and its text."""
+    parts, has_headline, has_text = [], False, False
+    for part in slot.children:
+        records = [inner for inner in part.children if inner.tag in ("article", "div") and inner.children]
+        is_list = part.is_area and 2 * sum(record.weight for record in records) > part.weight
+        is_section = part.label not in _NONDESCRIPT and any(earlier.label == part.label for earlier in parts)
+        belongs = is_section or (slot.tag == "article" and part.pages == slot.pages)
+        if belongs or not (has_headline and has_text and is_list):
+            parts.append(part)
+        has_headline |= bool(part.headlines)
+        has_text |= 5 * (part.weight - sum(headline.weight for headline in part.headlines)) > slot.weight
+    return parts

@@ -50,6 +50,9 @@ def extract(*pages: str) -> list[str]:
         ("<p>a <span class='top-ad'>buy <span>now</span></span>b<p hidden>h<p style='display: none'>n", "a b"),
         ("<form class=has-sidebar><h1>Head</h1><p>text</p><button>Go</button></form>", "Head\n\ntext"),
         ("<article>a<ul><li>b<li>c</ul>d<br><br>e<table><tr><td>f<td>g</table>", "\n\n".join("abcdefg")),
+        ("<title>Head</title><div class=post-header><h1>Head</h1></div><p>some text", "Head\n\nsome text"),
+        ("<article><p>text<h2>2 Comments</h2><p>a remark<p>another remark</article>", "text"),
+        ("<div class=c1><h1>Head</h1><div>one</div><div>two</div></div><div class=c2>x", "Head\n\none\n\ntwo"),
         ("</div></p><![bogus]>just text</b>", "just text"),
         ("<div>" * 5_000 + "deep", "deep"),
         ("<nav>only a menu</nav>", ""),
@@ -65,6 +68,10 @@ def test_only_comparing_pages_finds_an_unmarked_template():
     assert extract(*map(unmarked_page, range(8))) == list(map(article, range(8)))
 
 
+def test_a_template_whose_elements_have_no_names_at_all():
+    assert extract(*(re.sub(" class=.", "", unmarked_page(n)) for n in range(8))) == list(map(article, range(8)))
+
+
 def test_copies_and_near_copies_of_an_article_do_not_become_template():
     texts = [[*paragraphs(3), f"Edition {n // 2}."] for n in range(12)]
     pages = ["<article><p>" + "<p>".join(blocks) + "</article>" for blocks in texts]
