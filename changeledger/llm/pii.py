@@ -8,13 +8,15 @@ array in its row, so the plan is a scan with no shuffle and no Python.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeledger.llm.boosting import BoostedTrees, fit_boosted_trees
 from changeledger.llm.columns import RowSteps, constant, running, text_or_empty
 from changeledger.llm.pii_candidates import KINDS, features_of, propose
+from changeledger.llm.pii_examples import made_up_examples
 
 DEFAULT_THRESHOLD = 0.5
 # A threshold of 1 / (1 + c) is right where a leak costs c times as much as a needless redaction.
@@ -45,6 +47,12 @@ def fit_span_model(annotated: DataFrame, max_examples: int = 50_000) -> BoostedT
     return fit_boosted_trees(sample, n_trees=12, depth=5)
 
 
+@lru_cache(maxsize=1)
+def default_span_model(spark: SparkSession) -> BoostedTrees:
+    """The model of the made-up sentences. It depends on no corpus, so a session fits it once."""
+    return fit_span_model(made_up_examples(spark))
+
+
 def find_personal_data(
     docs: DataFrame, model: BoostedTrees, thresholds: Mapping[str, float] = THRESHOLDS
 ) -> DataFrame:

@@ -16,9 +16,8 @@ from changeledger.llm.jaccard import similarity_classes
 from changeledger.llm.mixing import repetition_rates, replicate
 from changeledger.llm.piece_model import load_piece_model
 from changeledger.llm.pieces import decode_pieces, encode_pieces
-from changeledger.llm.pii import find_personal_data, fit_span_model
+from changeledger.llm.pii import default_span_model, find_personal_data
 from changeledger.llm.pii_candidates import CERTAIN_KINDS, KINDS
-from changeledger.llm.pii_examples import made_up_examples
 from changeledger.llm.quality import clean_lines, with_text_statistics
 from changeledger.llm.token_files import read_token_files, write_token_files
 from changeledger.llm.toxicity import ToxicityModel, fit_toxicity, is_held_out, score_toxicity
@@ -73,7 +72,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data as ``kind:start:end``, with counts and a digest of the certain kinds."""
-    model = fit_span_model(made_up_examples(spark))
+    model = default_span_model(spark)
     row = RowSteps(find_personal_data(read_corpus_table(spark, data_dir, "documents"), model).select("doc_id", "spans"))
 
     def describe(span: Column) -> Column:

@@ -12,9 +12,8 @@ from random import Random
 import pytest
 
 from changeledger.llm import queries
-from changeledger.llm.pii import find_personal_data, fit_span_model
+from changeledger.llm.pii import default_span_model, find_personal_data
 from changeledger.llm.pii_candidates import CERTAIN_KINDS, KINDS
-from changeledger.llm.pii_examples import made_up_examples
 from tests.comparing import by_key, plan_of, records
 from tests.llm.corpora import (
     document,
@@ -65,7 +64,7 @@ HARMLESS = [
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_span_model(made_up_examples(spark))
+    return default_span_model(spark)
 
 
 def plain_spans(text: str) -> list[str]:
@@ -77,12 +76,11 @@ def plain_spans(text: str) -> list[str]:
     ]
 
 
-def test_certain_spans_equal_those_of_the_plain_patterns(spark, model, sample_dir, tmp_path, monkeypatch):
+def test_certain_spans_equal_those_of_the_plain_patterns(spark, sample_dir, tmp_path):
     draw = Random(0)
     parts = [*"@.. --+()_a1é😀\n", "a@b.c", "255", "0256", "1.2.3", "4111111111111111", "+1 202 555", "0" * 12]
     texts = ["".join(draw.choices(parts, k=25)) for _ in range(600)]
     texts += [None, *(row["text"] for row in read_rows(sample_dir, "documents"))]
-    monkeypatch.setattr(queries, "fit_span_model", lambda examples: model)
     data_dir = write_corpus(tmp_path, documents=[document(*numbered) for numbered in enumerate(texts)])
     found = queries.personal_data_spans(spark, data_dir)
     assert not re.search("Exchange|Python|Arrow|UDF", plan_of(found))

@@ -7,8 +7,6 @@ from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from changeledger.llm.inputs import DOCUMENT_COLUMNS, PIECE_MODEL, tokenizer_file
-from changeledger.llm.pii import fit_span_model
-from changeledger.llm.pii_examples import made_up_examples
 from changeledger.llm.queries import train_toxicity
 from tests.comparing import bag, records
 from tests.llm.corpora import document, frame, odd_documents, prose, with_clashing_columns, write_corpus
@@ -27,11 +25,10 @@ def data_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="module", autouse=True)
-def models_fitted_once(spark, data_dir):
-    toxicity, spans = train_toxicity(spark, data_dir), fit_span_model(made_up_examples(spark))
+def toxicity_fitted_once(spark, data_dir):
+    toxicity = train_toxicity(spark, data_dir)
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(corpus_pipeline, "train_toxicity", lambda spark, data_dir: toxicity)
-        patch.setattr(corpus_pipeline, "fit_span_model", lambda examples: spans)
         yield
 
 
