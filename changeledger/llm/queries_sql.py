@@ -30,10 +30,11 @@ SOURCE_MIX = """
 WITH sizes AS (SELECT source, sum(greatest(n_chars, 1)) AS size FROM documents GROUP BY source),
 rates AS (SELECT source, round(sqrt(size) / sum(sqrt(size)) OVER () * sum(size) OVER () / size, 9) AS rate FROM sizes),
 at_most AS (
-    SELECT source, copy, sum(exp(copy * ln(rate) - rate - lgamma(copy + 1))) OVER (PARTITION BY source ORDER BY copy)
-           AS probability
+    SELECT source, rate, copy::INTEGER AS copy,
+           sum(exp(copy * ln(rate) - rate - lgamma(copy + 1))) OVER (PARTITION BY source ORDER BY copy) AS probability
     FROM rates, range(200) AS counts(copy)),
 identified AS (SELECT *, concat_ws(':', 0, doc_id, md5(text)) AS identity FROM documents)
-SELECT doc_id, text, d.source, copy, ('0x' || md5(identity || ':' || copy)[:13])::BIGINT AS shuffle_key
+SELECT doc_id, text, lang, d.source, n_chars, rate, copy,
+       ('0x' || md5(identity || ':' || copy)[:13])::BIGINT AS shuffle_key
 FROM identified d JOIN at_most p ON d.source IS NOT DISTINCT FROM p.source
 WHERE probability < (('0x' || md5(identity)[:13])::BIGINT + 0.5::DOUBLE) / 16 ** 13"""

@@ -55,7 +55,7 @@ def test_the_mix_equals_that_of_the_sql(spark, sample_dir, tmp_path, corpus):
     rows = odd_documents() if corpus == "odd" else []
     data_dir = sample_dir if corpus == "sample" else write_corpus(tmp_path, documents=rows)
     expected, mixed = run_duckdb(SOURCE_MIX, data_dir), source_mix(spark, data_dir)
-    assert_same_rows(mixed.select(expected.column_names), expected)
+    assert_same_rows(mixed, expected)
     assert not re.search("Python|Arrow|RDD", plan_of(mixed))
 
 
