@@ -17,8 +17,7 @@ from changeledger.llm.jaccard import keep_one_per_class
 from changeledger.llm.mixing import repetition_rates, replicate
 from changeledger.llm.piece_model import load_piece_model
 from changeledger.llm.pieces import encode_pieces
-from changeledger.llm.pii import find_personal_data, fit_span_model
-from changeledger.llm.pii_examples import made_up_examples
+from changeledger.llm.pii import default_span_model, find_personal_data
 from changeledger.llm.queries import train_toxicity
 from changeledger.llm.toxicity import score_toxicity
 from changeledger.sources.scratch import materialize, staged
@@ -37,7 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces personal data by tags and counts the characters anew. Rows without any stay as they are."""
-    found = find_personal_data(docs.select(*DOCUMENT_COLUMNS), fit_span_model(made_up_examples(spark)))
+    found = find_personal_data(docs.select(*DOCUMENT_COLUMNS), default_span_model(spark))
     n_chars = F.when(F.size("spans") > 0, F.length("redacted_text")).otherwise(F.col("n_chars"))
     return found.withColumns({"text": F.col("redacted_text"), "n_chars": n_chars}).select(*DOCUMENT_COLUMNS)
 
