@@ -7,6 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changeledger.sources import files
 from changeledger.sources.inputs import input_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -25,6 +26,13 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
+def read_documents_for_all_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For operators that work hard on each row. A small single file is one row group, which one task would get."""
+    docs, path = read_corpus_table(spark, data_dir, "documents"), input_path(data_dir, "documents")
+    is_one_row_group = files.is_file(spark, path) and files.usage(spark, path) <= files.TARGET_FILE_BYTES
+    return docs.repartition(spark.sparkContext.defaultParallelism) if is_one_row_group else docs
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """A vocabulary file in ``folder``, by default the one that the environment variable TOKENIZER_DIR names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")

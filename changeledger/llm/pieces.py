@@ -82,6 +82,13 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     return row.result(decoded_text=text)
 
 
+def encode_and_verify(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """Encodes and decodes again. Also adds ``n_tokens``, and ``round_trips``: whether the text came back."""
+    return decode_pieces(encode_pieces(docs, model), model).withColumns(
+        {"n_tokens": F.size("ids").cast("long"), "round_trips": F.col("decoded_text") == text_or_empty()}
+    )
+
+
 def _spread(words: DataFrame) -> DataFrame:
     """A word has dozens of edges, so tasks are sized by the lattices to come and not by the words' few bytes."""
     chars = words.agg(F.sum(F.length("word"))).first()[0] or 0

@@ -9,13 +9,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeledger.llm.columns import RowSteps, constant, text_or_empty
+from changeledger.llm.columns import RowSteps, constant
 from changeledger.llm.extraction import extract_main_text
-from changeledger.llm.inputs import PIECE_MODEL, WORD_TOKENIZER, read_corpus_table, tokenizer_file
+from changeledger.llm.inputs import (
+    PIECE_MODEL,
+    WORD_TOKENIZER,
+    read_corpus_table,
+    read_documents_for_all_cores,
+    tokenizer_file,
+)
 from changeledger.llm.jaccard import similarity_classes
 from changeledger.llm.mixing import repetition_rates, replicate
 from changeledger.llm.piece_model import load_piece_model
-from changeledger.llm.pieces import decode_pieces, encode_pieces
+from changeledger.llm.pieces import encode_and_verify
 from changeledger.llm.pii import default_span_model, find_personal_data
 from changeledger.llm.pii_candidates import CERTAIN_KINDS, KINDS
 from changeledger.llm.quality import clean_lines, with_text_statistics
@@ -29,7 +35,7 @@ END_OF_DOCUMENT = 2
 
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, its text without the failing lines, and whether it is kept."""
-    cleaned = with_text_statistics(clean_lines(read_corpus_table(spark, data_dir, "documents")))
+    cleaned = with_text_statistics(clean_lines(read_documents_for_all_cores(spark, data_dir)))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     kept = (F.col("kept") & ~F.col("base_failed")).alias("kept")
     return cleaned.select("doc_id", *counts, "base_failed", kept, "lost_share", "clean_text")
@@ -38,13 +44,8 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
     model = load_piece_model(tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    return decode_pieces(encode_pieces(docs, model), model).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        (F.col("decoded_text") == text_or_empty()).alias("round_trips"),
-        "ids",
-    )
+    docs = read_documents_for_all_cores(spark, data_dir).select("doc_id", "text")
+    return encode_and_verify(docs, model).select("doc_id", "n_tokens", "round_trips", "ids")
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies, and the number of documents that it is at least 0.8 alike to."""
-    return similarity_classes(read_corpus_table(spark, data_dir, "documents"))
+    return similarity_classes(read_documents_for_all_cores(spark, data_dir))
 
 
 def train_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
@@ -66,14 +67,14 @@ def train_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, and whether its label was held out of training."""
-    scored = score_toxicity(read_corpus_table(spark, data_dir, "documents"), train_toxicity(spark, data_dir))
+    scored = score_toxicity(read_documents_for_all_cores(spark, data_dir), train_toxicity(spark, data_dir))
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data as ``kind:start:end``, with counts and a digest of the certain kinds."""
     model = default_span_model(spark)
-    row = RowSteps(find_personal_data(read_corpus_table(spark, data_dir, "documents"), model).select("doc_id", "spans"))
+    row = RowSteps(find_personal_data(read_documents_for_all_cores(spark, data_dir), model).select("doc_id", "spans"))
 
     def describe(span: Column) -> Column:
         place = F.array_position(constant(KINDS, "array<string>"), span["kind"])

@@ -83,7 +83,7 @@ def test_certain_spans_equal_those_of_the_plain_patterns(spark, sample_dir, tmp_
     texts += [None, *(row["text"] for row in read_rows(sample_dir, "documents"))]
     data_dir = write_corpus(tmp_path, documents=[document(*numbered) for numbered in enumerate(texts)])
     found = queries.personal_data_spans(spark, data_dir)
-    assert not re.search("Exchange|Python|Arrow|UDF", plan_of(found))
+    assert not re.search("Python|Arrow|UDF", plan_of(found))
     for row in records(found):
         expected = plain_spans(texts[row["doc_id"]] or "")
         assert [span for span in row["spans"].split(",") if span.split(":")[0] in CERTAIN_KINDS] == expected
@@ -94,6 +94,7 @@ def test_certain_spans_equal_those_of_the_plain_patterns(spark, sample_dir, tmp_
 def test_sentences_that_the_model_never_saw(spark, model):
     found = find_personal_data(documents(spark, [*REDACTIONS, *HARMLESS]), model)
     assert by_key(found, "text", "redacted_text") == REDACTIONS | {text: text for text in HARMLESS}
+    assert "Exchange" not in plan_of(found)
 
 
 def test_thresholds_never_drop_a_certain_span(spark, model):

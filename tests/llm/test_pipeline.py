@@ -36,7 +36,7 @@ def test_from_documents_to_ids(spark, data_dir):
     library = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
     rows = records(corpus_pipeline.run(spark, data_dir))
     expected = {n: prose(n) for n in CLEAN} | {n: f"{prose(n)} [EMAIL]" for n in PRIVATE}
-    assert all(row["ids"] == library.encode(expected[row["doc_id"]]) for row in rows)
+    assert all(row["round_trips"] and row["ids"] == library.encode(expected[row["doc_id"]]) for row in rows)
     assert len(rows) == pytest.approx(len(expected), rel=0.2)
     assert sum(row["source"] == "mail" for row in rows) > 2 * len(PRIVATE)
 

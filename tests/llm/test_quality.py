@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from changeledger.llm.inputs import read_corpus_table
 from changeledger.llm.quality import clean_lines, with_text_statistics
 from changeledger.llm.queries import line_quality
 from changeledger.llm.queries_sql import TEXT_STATISTICS
@@ -74,12 +75,16 @@ def test_the_statistics_equal_those_of_the_sql(spark, sample_dir, tmp_path, corp
     assert_same_rows(line_quality(spark, data_dir).select(expected.column_names), expected)
 
 
-def test_verdicts_agree_with_the_labels_in_a_plan_without_shuffles(spark, sample_dir):
+def test_verdicts_agree_with_the_labels(spark, sample_dir):
     judged = line_quality(spark, sample_dir)
     verdicts = by_key(judged, "doc_id", "kept", "base_failed")
     good, bad = ([verdicts[r["doc_id"]] for r in read_rows(sample_dir, "labels") if r["quality"] == q] for q in (1, 0))
     assert sum(kept or base_failed for kept, base_failed in good) >= 0.99 * len(good)
     assert sum(kept for kept, _ in bad) <= 0.05 * len(bad)
+
+
+def test_the_plan_is_a_scan_without_shuffles_or_python(spark, sample_dir):
+    judged = with_text_statistics(clean_lines(read_corpus_table(spark, sample_dir, "documents")))
     assert not re.search("Exchange|Python", plan_of(judged))
 
 
