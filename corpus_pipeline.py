@@ -12,11 +12,11 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeledger.llm.inputs import DOCUMENT_COLUMNS, PIECE_MODEL, read_corpus_table, tokenizer_file
+from changeledger.llm.inputs import DOCUMENT_COLUMNS, PIECE_MODEL, read_documents_for_all_cores, tokenizer_file
 from changeledger.llm.jaccard import keep_one_per_class
 from changeledger.llm.mixing import repetition_rates, replicate
 from changeledger.llm.piece_model import load_piece_model
-from changeledger.llm.pieces import encode_pieces
+from changeledger.llm.pieces import encode_and_verify
 from changeledger.llm.pii import default_span_model, find_personal_data
 from changeledger.llm.queries import train_toxicity
 from changeledger.llm.toxicity import score_toxicity
@@ -48,9 +48,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The SentencePiece ``ids`` and ``n_tokens`` of every row, repeated ones included."""
-    encoded = encode_pieces(docs.select(*DOCUMENT_COLUMNS), load_piece_model(tokenizer_file(PIECE_MODEL)))
-    return encoded.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    """The SentencePiece ``ids`` of every row, repeated ones included, and whether they decode to its text."""
+    encoded = encode_and_verify(docs.select(*DOCUMENT_COLUMNS), load_piece_model(tokenizer_file(PIECE_MODEL)))
+    return encoded.select("doc_id", "lang", "source", "n_tokens", "round_trips", "ids")
 
 
 STAGES = [
@@ -65,7 +65,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Applies the stages to ``documents``. Each result is stored in ``spark.checkpoint.dir``; only the last stays."""
     *filters, (last_name, last_stage) = STAGES
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_documents_for_all_cores(spark, sf_dir)
     with ExitStack() as stored:
         for name, stage in filters:
             docs = stored.enter_context(staged(stage(spark, docs, sf_dir), name))
