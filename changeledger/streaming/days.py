@@ -19,7 +19,7 @@ def daily_layout(epoch_ms: str, keys: list[str] | None = None, nullable_keys: bo
 
 
 def read_spans(table: Table, spans: DataFrame, first_ms: str, last_ms: str) -> DataFrame:
-    """The table's rows on the days that any of the ``spans`` touches. The driver gets one row per first day."""
+    """The table's rows on the days that any of the ``spans`` touches. One row per first day is collected."""
     first, last = (utc_date_of_ms(F.expr(_within_calendar(ms))).cast("string") for ms in (first_ms, last_ms))
     reaches = spans.groupBy(first).agg(F.max(last)).collect() if table.folders else []
     stored = {date_of(folder) for folder in table.folders}
