@@ -17,7 +17,10 @@ _SETTINGS = {
     # One refresh compiles more than the default 100 classes, and the next would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Spark lists a table's date folders with a task for each, and starting those takes longer than the listing.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
+    # A few rows may still make many files, one per date. By default a single task would write them all in turn.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
 }
 
 
