@@ -2,28 +2,23 @@
 
 The features are counts and densities of lexicon terms, how near a term comes to a second-person pronoun, and the
 rates of capitals, heated punctuation and obfuscated spelling. Beside a short given list of insults, the lexicon is
-learnt from the labels, so it follows the corpus into any language. Scoring is a scan with no shuffle and no Python.
+learnt from the labels, so it follows the corpus into any language. Scoring is one Arrow pass with no shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from changeledger.llm.batches import slices_by_size
 from changeledger.llm.boosting import BoostedTrees, fit_boosted_trees
-from changeledger.llm.columns import (
-    RowSteps,
-    bind,
-    constant,
-    count_below,
-    map_windows,
-    share,
-    text_or_empty,
-    words_of,
-)
+from changeledger.llm.columns import RowSteps, map_windows, share, text_or_empty, words_of
+from changeledger.llm.toxicity_features import Tokens
 from changeledger.sources.scratch import staged
 
 # Everyday English insults. The trees decide what they are worth.
@@ -31,25 +26,16 @@ INSULTS = (
     "asshole", "bastard", "disgusting", "dumb", "idiot", "idiots", "imbecile", "jerk", "loser", "losers", "moron",
     "morons", "pathetic", "scum", "stupid", "worthless",
 )
-# Second-person pronouns of English, French, German and Spanish.
-_SECOND_PERSON = (
-    "you", "your", "yours", "yourself", "tu", "toi", "vous", "du", "dich", "dir", "euch", "tú", "usted", "ustedes",
-)
-# A digit or sign between letters, a stretched letter, or a word spelt out with dots or dashes.
-_OBFUSCATED = r"[013457@$*](?<=\p{L}.)[013457@$*]?\p{L}|(\p{L})\1\1\1|[._-]\p{L}[._-]\p{L}[._-]\p{L}"
-# Signs, and the letters that they stand in for.
-_DISGUISES, _DISGUISED = "013457@$", "oieastas"
-_STEM_LENGTHS = range(4, 8)
 # Log-likelihood ratios from which a term is strong, fair or weak evidence.
 _TIERS = (16.0, 8.0, 4.0)
 _MIN_TOXIC_SHARE = 0.8
 _FOLDS = 5
-_FAR_WORDS = 50
+_COUNTS = [f"{label}_in_{fold}" for fold in range(_FOLDS) for label in ("clean", "toxic")]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``lexicon`` holds lists of terms: the given insults, then the learnt ones by falling evidence."""
+    """``lexicon`` holds lists of terms: the given insults, then the learnt ones from each tier of evidence up."""
 
     lexicon: list[list[str]]
     trees: BoostedTrees
@@ -76,15 +62,14 @@ def fit_toxicity(
     Each example's features come from a lexicon that was learnt without its fold. Otherwise its own rare words
     would give its label away, and the trees would trust the lexicon too much.
     """
-    usable = labels.select("doc_id", "toxic").dropna()
-    chosen = usable.groupBy("doc_id").agg(F.max("toxic").alias("label")).orderBy(F.xxhash64("doc_id"))
+    usable = labels.select("doc_id", (F.col("toxic") > 0).cast("int").alias("label")).dropna()
+    chosen = usable.groupBy("doc_id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("doc_id"))
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     labelled = texts.join(F.broadcast(chosen.limit(max_examples)), "doc_id")
     with staged(_one_per_group_of_copies(labelled), "labelled") as examples:
         *without_fold, lexicon = [[list(insults), *tiers] for tiers in _learn_lexicons(examples, max_terms)]
-        row = RowSteps(examples)
-        features = _features(row, F.get(constant(without_fold, "array<array<array<string>>>"), F.col("fold")))
-        return ToxicityModel(lexicon, fit_boosted_trees(row.result(features=features), n_trees=15, depth=3))
+        described = examples.withColumn("features", _features(without_fold, F.col("fold")))
+        return ToxicityModel(lexicon, fit_boosted_trees(described, n_trees=15, depth=3))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -94,7 +79,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     of those two names are replaced, all others pass through, and an empty table gives an empty one.
     """
     row = RowSteps(docs)
-    score = row.let(model.trees.probability(_features(row, constant(model.lexicon, "array<array<string>>"))))
+    score = row.let(model.trees.probability(row.let(_features([model.lexicon], F.lit(0)))))
     return row.result(score=score, predicted=(score >= threshold).cast("int"))
 
 
@@ -105,28 +90,21 @@ def _one_per_group_of_copies(labelled: DataFrame) -> DataFrame:
     grouped = row.result(group=F.array_min(map_windows(words, 5, F.xxhash64)))
     spread = grouped.repartition(labelled.sparkSession.sparkContext.defaultParallelism, "group")
     examples = spread.groupBy("group", "label").agg(F.max("text").alias("text"))
-    return examples.withColumn("fold", F.pmod("group", F.lit(_FOLDS)).cast("int"))
+    return examples.withColumn("fold", F.pmod("group", F.lit(_FOLDS)).cast("int")).sortWithinPartitions("fold")
 
 
 def _learn_lexicons(examples: DataFrame, max_terms: int) -> list[list[list[str]]]:
     """Terms by tier, once for leaving out each fold and last for leaving out none."""
     toxic_rate = F.lit(examples.agg((F.sum("label") + 1) / (F.count("*") + 2)).first()[0]).cast("double")
-    row = RowSteps(examples)
-    words, _ = _plain_words(row, F.col("text"))
-    terms = row.result(terms=F.array_distinct(_terms(words)))
-    occurrences = terms.select("fold", "label", F.explode_outer("terms").alias("term"))
+    counted = examples.mapInArrow(_count_terms, ", ".join(["term string", *(f"{name} long" for name in _COUNTS)]))
 
     def counts_without(fold: int) -> Column:
-        others = F.col("fold") != fold
-        return F.struct(F.count_if(others).alias("texts"), F.count_if(others & (F.col("label") == 1)).alias("toxic"))
-
-    counts = (
-        occurrences.dropna()
-        .groupBy("term")
-        .agg(F.sum("label").alias("all_toxic"), F.array(*map(counts_without, range(_FOLDS + 1))).alias("counts"))
-        .filter(F.col("all_toxic") > 1)
-        .select("term", F.posexplode("counts").alias("left_out", "seen"))
-    )
+        others = [other for other in range(_FOLDS) if other != fold]
+        clean, toxic = (sum(F.sum(f"{label}_in_{other}") for other in others) for label in ("clean", "toxic"))
+        return F.struct((clean + toxic).alias("texts"), toxic.alias("toxic"))
+
+    by_term = counted.groupBy("term").agg(F.array(*map(counts_without, range(_FOLDS + 1))).alias("counts"))
+    counts = by_term.select("term", F.posexplode("counts").alias("left_out", "seen"))
     texts, toxic = F.col("seen.texts"), F.col("seen.toxic")
     toxic_share = share(toxic, texts)
     for_clean = F.coalesce((texts - toxic) * F.log((1 - toxic_share) / (1 - toxic_rate)), F.lit(0.0))
@@ -138,59 +116,29 @@ def _learn_lexicons(examples: DataFrame, max_terms: int) -> list[list[list[str]]
         .withColumn("place", F.row_number().over(best_first))
         .filter(F.col("place") <= max_terms)
     )
-    lexicons = [[[] for _ in _TIERS] for _ in range(_FOLDS + 1)]
-    for left_out, term, evidence, _ in sorted(best.collect()):
-        lexicons[left_out][sum(evidence < floor for floor in _TIERS)].append(term)
-    return lexicons
-
-
-def _plain_words(row: RowSteps, text: Column) -> tuple[Column, Column]:
-    """The words in lower case with disguised letters restored, and the number of obfuscations."""
-    obfuscations = row.let(F.regexp_count(text, F.lit(_OBFUSCATED)))
-    restored = F.regexp_replace(F.translate(text, _DISGUISES, _DISGUISED), r"(\p{L})\1{3,}+", "$1")
-    plain = F.lower(F.when(obfuscations > 0, restored).otherwise(text))
-    return row.let(F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{M}]++"), 0)), obfuscations
-
-
-def _terms(words: Column) -> Column:
-    """The words, then their stems of each length, which stand for inflections that the labels never showed."""
-
-    def stems(length: int) -> Column:
-        return F.transform(words, lambda word: F.substring(word, 1, length))
-
-    return F.concat(words, *map(stems, _STEM_LENGTHS))
-
-
-def _features(row: RowSteps, lexicon: Column) -> Column:
-    text = row.let(text_or_empty())
-    words, obfuscations = _plain_words(row, text)
-    n_words = F.size(words)
-
-    def places(candidates: Column, wanted: Column) -> Column:
-        """The positions, in rising order, of the words that have a candidate among the few ``wanted``."""
-        hits = F.transform(candidates, lambda term, at: F.when(F.array_contains(wanted, term), at % n_words))
-        found = F.sort_array(F.array_distinct(F.filter(hits, lambda at: at.isNotNull())))
-        return F.when(F.size(wanted) > 0, found).otherwise(F.array().cast("array<int>"))
-
-    def places_of_tier(tier: Column) -> Column:
-        return bind(F.array_intersect(tier, matched), lambda wanted: places(_terms(words), wanted))
-
-    def distance_to_pronoun(at: Column) -> Column:
-        return bind(count_below(pronouns, at), lambda n: F.least(at - F.get(pronouns, n - 1), F.get(pronouns, n) - at))
-
-    matched = row.let(F.array_intersect(_terms(words), F.flatten(lexicon)))
-    hits = row.let(F.transform(lexicon, places_of_tier))
-    pronouns = row.let(F.when(F.size(matched) > 0, places(words, constant(_SECOND_PERSON, "array<string>"))))
-    distances = row.let(F.transform(F.flatten(hits), distance_to_pronoun))
-    # A tier's count includes the stronger learnt tiers, so that a term that moves up a tier lowers no feature.
-    learnt = [F.size(F.array_distinct(F.flatten(F.slice(hits, 2, tiers + 1)))) for tiers in range(len(_TIERS))]
-    counts = [F.size(hits[0]), *learnt]
-    features = [
-        *counts,
-        *(share(count, n_words) for count in counts),
-        1 / (1 + F.least(F.array_min(distances), F.lit(_FAR_WORDS))),
-        share(F.regexp_count(text, F.lit(r"\p{Lu}")), F.length(text)),
-        share(F.regexp_count(text, F.lit(r"[!?]")), n_words),
-        share(obfuscations, n_words),
+    found = sorted(best.collect())
+    return [
+        [[row.term for row in found if row.left_out == fold and row.evidence >= floor] for floor in _TIERS]
+        for fold in range(_FOLDS + 1)
     ]
-    return row.let(F.array(*(feature.cast("double") for feature in features)))
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for examples in (batch[part] for batch in batches for part in slices_by_size(batch["text"])):
+        groups = 2 * examples["fold"].to_numpy() + examples["label"].to_numpy()
+        terms, counts = Tokens(examples["text"]).count_texts_with_terms(groups, len(_COUNTS))
+        yield pa.record_batch([terms, *counts.T], names=["term", *_COUNTS])
+
+
+def _features(lexicons: list[list[list[str]]], choice: Column) -> Column:
+    """The features of ``text`` under the lexicon whose number is ``choice``."""
+
+    @F.arrow_udf("array<double>")
+    def features(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, choices in batches:
+            for part in slices_by_size(texts):
+                tokens, chosen = Tokens(texts[part]), choices[part].to_numpy()
+                under = {number: tokens.features(lexicons[number]) for number in np.unique(chosen)}
+                yield pa.array([under[number][row] for row, number in enumerate(chosen)])
+
+    return features(text_or_empty(), choice)

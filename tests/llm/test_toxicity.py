@@ -41,7 +41,8 @@ def test_held_out_accuracy_on_the_sample(spark, data_root):
 def test_unseen_inflections_disguises_and_the_ends_of_long_texts_are_caught(spark, model):
     endings = {"": 0, "quillon wexford": 0, "zorglubbing": 1, "you 1d1ot": 1, "ZORGLUUUUB": 1}
     texts = [f"{prose(2_000)} {ending}" for ending in endings] + [f"{prose(2_001, 20_000)} zorglub"]
-    assert [row["predicted"] for row in records(score_toxicity(documents(spark, texts), model))] == [*endings.values(), 1]
+    scored = records(score_toxicity(documents(spark, texts), model))
+    assert [row["predicted"] for row in scored] == [*endings.values(), 1]
 
 
 def test_odd_rows_and_clashing_columns(spark, model):
@@ -49,7 +50,7 @@ def test_odd_rows_and_clashing_columns(spark, model):
     scores = [row["score"] for row in records(scored)]
     assert len(scores) == len(odd_documents()) and all(0 <= score < 0.5 for score in scores)
     assert scores[0] == scores[1] == scores[-1] and scores[7] == scores[8]
-    assert not re.search("Exchange|Python", plan_of(scored))
+    assert re.findall(r"Exchange|\w*Python", plan_of(scored.filter("predicted = 0"))) == ["ArrowEvalPython"]
     assert score_toxicity(documents(spark, []), model).isEmpty()
 
 
