@@ -21,4 +21,7 @@ def slices_by_size(texts: pa.Array) -> Iterator[slice]:
     """Cuts a batch into runs of whole texts of a few megabytes, which bounds what is derived from them at once."""
     run_numbers = np.cumsum(pc.binary_length(texts).to_numpy()) // _SLICE_BYTES
     starts = np.flatnonzero(np.diff(run_numbers, prepend=-1)).tolist()
-    return (slice(start, end) for start, end in pairwise([*starts, len(texts)]))
+    for start, end in pairwise([*starts, len(texts)]):
+        yield slice(start, end)
+    # Workers outlive their tasks, and Arrow would otherwise keep its peak memory for good.
+    pa.default_memory_pool().release_unused()
