@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from array import array
 from itertools import accumulate
 
@@ -9,16 +10,18 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-_MAX_CACHE_BYTES = 192 << 20
+_MAX_CACHE_BYTES = 256 << 20
 # What Python spends on a dictionary entry and its two objects, beyond their content.
 _ENTRY_BYTES = 128
-_PROBE = " It's 1984:  two\twords,\nÉté -- x\r\n\n(y)\x0b\x0cz "
+_PROBE = " It's 1984:  Two\twords,\nÉté -- x\r\n\n(y)\x0b\x0cz camelCase. NASA; qzxvkw! so? a: ".encode()
+_STOPS = b".,;:!?"
 
 
 class WordEncoder(dict):
     """Maps words to their packed ids, asking the tokenizer for those that it has not seen. Memory is bounded.
 
-    That is sound for a tokenizer that drops white space. Any other is given whole texts.
+    That is sound for a tokenizer that drops white space, ignores case and cuts punctuation off words, which a probe
+    tells. Any other is given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -26,12 +29,15 @@ class WordEncoder(dict):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._cached_bytes = 0
-        self._drops_space = self._ask(_PROBE.encode()) == self._by_words(_PROBE.encode())
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        are_bracketed = all(re.fullmatch(r"[<\[]\S+[>\]]", token) for token in added)
+        self._goes_by_words = are_bracketed and self._ask(_PROBE) == self._by_words(_PROBE)
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
         """The ids of each text, without the tokenizer's own special tokens and with ``end_id`` appended."""
-        encode_one, end = self._by_words if self._drops_space else self._ask, array("i", [end_id])
+        encode_one, end = self._by_words if self._goes_by_words else self._ask, array("i", [end_id])
         packed = [encode_one(text) + end.tobytes() for text in texts.cast(pa.binary()).to_pylist()]
         offsets = list(accumulate((len(ids) // end.itemsize for ids in packed), initial=0))
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), np.frombuffer(b"".join(packed), np.int32))
@@ -40,10 +46,18 @@ class WordEncoder(dict):
         if self._cached_bytes > _MAX_CACHE_BYTES:
             self.clear()
             self._cached_bytes = 0
-        ids = self[word] = self._ask(word)
+        ids = self[word] = self._encode_word(word)
         self._cached_bytes += _ENTRY_BYTES + len(word) + len(ids)
         return ids
 
+    def _encode_word(self, word: bytes) -> bytes:
+        """Normalizing and splitting take most of the tokenizer's time, and a word of ASCII letters needs neither."""
+        if word.isalpha():
+            return array("i", [token.id for token in self._model.tokenize(word.lower().decode())]).tobytes()
+        if word[-1] in _STOPS and word[-2:-1].isalpha():
+            return self[word[:-1]] + self[word[-1:]]
+        return self._ask(word)
+
     def _by_words(self, text: bytes) -> bytes:
         return b"".join(map(self.__getitem__, text.split()))
 
