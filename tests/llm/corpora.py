@@ -5,7 +5,6 @@ from __future__ import annotations
 from pathlib import Path
 from random import Random
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -70,12 +69,5 @@ def read_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
-def run_duckdb(sql: str, data_dir: str) -> pa.Table:
-    with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        return connection.sql(sql).to_arrow_table()
-
-
 def _arrow_table(table: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[table])))

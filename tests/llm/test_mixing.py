@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from changeledger.llm.mixing import poisson_quantile, repetition_rates, replicate
 from changeledger.llm.queries import source_mix
 from changeledger.llm.queries_sql import SOURCE_MIX
-from tests.comparing import assert_same_rows, bag, by_key, plan_of, records
-from tests.llm.corpora import document, frame, odd_documents, run_duckdb, with_clashing_columns, write_corpus
+from tests.comparing import assert_same_rows, bag, by_key, plan_of, records, run_duckdb
+from tests.llm.corpora import document, frame, odd_documents, with_clashing_columns, write_corpus
 
 
 @pytest.fixture(scope="module")

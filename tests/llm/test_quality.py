@@ -10,17 +10,8 @@ from changeledger.llm.inputs import read_corpus_table
 from changeledger.llm.quality import clean_lines, with_text_statistics
 from changeledger.llm.queries import line_quality
 from changeledger.llm.queries_sql import TEXT_STATISTICS
-from tests.comparing import assert_same_rows, by_key, plan_of, records
-from tests.llm.corpora import (
-    documents,
-    frame,
-    odd_documents,
-    prose,
-    read_rows,
-    run_duckdb,
-    with_clashing_columns,
-    write_corpus,
-)
+from tests.comparing import assert_same_rows, by_key, plan_of, records, run_duckdb
+from tests.llm.corpora import documents, frame, odd_documents, prose, read_rows, with_clashing_columns, write_corpus
 
 # Junk that is made up for the test.
 FAILING_LINES = {

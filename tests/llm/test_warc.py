@@ -14,8 +14,8 @@ from changeledger.llm.queries import archive_round_trip
 from changeledger.llm.queries_sql import ARCHIVE_RECORDS
 from changeledger.llm.warc import read_archives, write_archives
 from changeledger.llm.warc_format import pack_record, scan_records, sha1_label
-from tests.comparing import assert_same_rows, bag, by_key, records
-from tests.llm.corpora import frame, read_rows, run_duckdb, with_clashing_columns, write_corpus
+from tests.comparing import assert_same_rows, bag, by_key, records, run_duckdb
+from tests.llm.corpora import frame, read_rows, with_clashing_columns, write_corpus
 
 # A page that is made up to look like the end of a record and the start of another.
 IMPOSTOR = "é\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
