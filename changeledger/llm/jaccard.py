@@ -173,7 +173,9 @@ def _deal_to_tiles(texts: DataFrame, placed: DataFrame) -> DataFrame:
     cells_in_bucket = members.select("bucket", F.col("cell").alias("other_cell")).distinct()
     meetings = lookup(members.drop("buckets"), cells_in_bucket, ["bucket"], ["node"], "inner")
     routes = meetings.select("node", "copies", "cell", "other_cell").distinct()
-    candidates = texts.withColumnRenamed("key", "node").join(placed, "node", "left_semi").dropDuplicates(["node"])
+    # The candidates grow with the corpus, so they are never broadcast. A hash join spares the texts a sort.
+    wanted = placed.select("node").hint("shuffle_hash")
+    candidates = texts.withColumnRenamed("key", "node").join(wanted, "node", "left_semi").dropDuplicates(["node"])
     tile = F.struct(F.least("cell", "other_cell").alias("low"), F.greatest("cell", "other_cell").alias("high"))
     return routes.join(candidates, "node").select(tile.alias("tile"), "cell", "node", "copies", "text")
 
