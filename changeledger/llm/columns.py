@@ -37,8 +37,8 @@ class RowSteps:
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, for use inside a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    """``body(value)`` with the value computed once, for use inside a lambda: the finish of an empty fold."""
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def constant(value: object, data_type: str) -> Column:

@@ -12,11 +12,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeledger.llm.columns import bind
+from changeledger.llm.columns import bind, constant
 from changeledger.llm.piece_model import PieceModel
 
 # Ends every list of merges, so that a path with one merge more comes before a path that stops.
 _NO_MORE_MERGES = 2**31 - 1
+# An edge is one integer, since gathering structs costs several times as much: its end, start and id in this many bits.
+_FIELD_BITS = 21
+_NO_PIECE = 2**_FIELD_BITS - 1
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -26,7 +29,7 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     partitioned by ``word`` are not shuffled.
     """
     longest = pc.max(pc.utf8_length(model.pieces["piece"])).as_py()
-    pieces = words.sparkSession.createDataFrame(model.pieces)
+    pieces = words.sparkSession.createDataFrame(model.pieces.select(["piece", "id"]))
     word, start, end = F.col("word"), F.col("start"), F.col("end")
     substrings = (
         words.withColumn("start", F.explode(F.sequence(F.lit(0), F.length(word) - 1)))
@@ -34,35 +37,54 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
         .withColumn("piece", F.substring(word, start + 1, end - start))
     )
     edges = substrings.join(F.broadcast(pieces), "piece", "left").filter(F.col("id").isNotNull() | (end == start + 1))
-    edge = F.struct("start", "end", "id", "merges" if model.by_merges else "score")
+    place = F.shiftleft(end.cast("long"), _FIELD_BITS) + start
+    edge = F.shiftleft(place, _FIELD_BITS) + F.coalesce("id", F.lit(_NO_PIECE))
     lattices = edges.groupBy(*words.columns).agg(F.collect_list(edge).alias("edges"))
     return lattices.select(*words.columns, _best_path(word, F.col("edges"), model).alias("ids"))
 
 
 def _best_path(word: Column, edges: Column, model: PieceModel) -> Column:
     """Folds over the word's positions. Element n of the state is the ``cost`` and ``ids`` of the best path to n."""
+    weights = _weights_by_id(model)
 
-    def cost_after(cost: Column, edge: Column) -> Column:
-        if model.by_merges:
-            return F.sort_array(F.concat(cost, F.transform(edge["merges"], lambda merge: merge + edge["start"])))
-        return cost - edge["score"]
+    def cost_after(cost: Column, start: Column, piece: Column) -> Column:
+        if not model.by_merges:
+            return F.coalesce(cost - F.get(weights, piece), cost)
+        merges = F.transform(F.get(weights, piece), lambda merge: merge + start)
+        return F.coalesce(F.sort_array(F.concat(merges, cost)), cost)
 
     def advance(paths: Column, end: Column) -> Column:
         def offer(edge: Column) -> Column:
-            cost = cost_after(F.get(paths, edge["start"])["cost"], edge)
-            return F.struct(cost.alias("cost"), edge["start"].alias("start"), edge["id"].alias("id"))
+            def from_start(start: Column) -> Column:
+                cost = cost_after(F.get(paths, start)["cost"], start, _field(edge, 0))
+                return F.struct(cost.alias("cost"), edge.alias("edge"))
+
+            return bind(_field(edge, 1), from_start)
 
         def follow(best: Column) -> Column:
+            piece, before = _field(best["edge"], 0), F.get(paths, _field(best["edge"], 1))
             spelt = _byte_ids(F.substring(word, end, 1), model.first_byte_id)
-            last = F.when(best["id"].isNotNull(), F.array(best["id"])).otherwise(spelt)
-            return _path(best["cost"], F.concat(F.get(paths, best["start"])["ids"], last))
+            last = F.when(piece == _NO_PIECE, spelt).otherwise(F.array(piece))
+            return _path(best["cost"], F.concat(before["ids"], last))
 
-        offers = F.transform(F.filter(edges, lambda edge: edge["end"] == end), offer)
-        return F.concat(paths, F.array(bind(F.array_min(offers), follow)))
+        arriving = F.filter(edges, lambda edge: F.shiftright(edge, 2 * _FIELD_BITS) == end)
+        return F.concat(paths, F.array(bind(F.array_min(F.transform(arriving, offer)), follow)))
 
     no_cost = F.array(F.lit(_NO_MORE_MERGES)) if model.by_merges else F.lit(0).cast("float")
     start = F.array(_path(no_cost, F.array().cast("array<int>")))
-    return F.element_at(F.aggregate(F.sequence(F.lit(1), F.length(word)), start, advance), -1)["ids"]
+    ends = F.sequence(F.lit(1).cast("long"), F.length(word))
+    return F.aggregate(ends, start, advance, lambda paths: F.element_at(paths, -1)["ids"])
+
+
+def _weights_by_id(model: PieceModel) -> Column:
+    """What each piece adds to a path: its merges or its score. Null where that is nothing."""
+    name, data_type = ("merges", "array<int>") if model.by_merges else ("score", "float")
+    weights = dict(zip(model.pieces["id"].to_pylist(), model.pieces[name].to_pylist()))
+    return constant([weights.get(piece) or None for piece in range(len(model.surfaces))], f"array<{data_type}>")
+
+
+def _field(edge: Column, from_right: int) -> Column:
+    return F.shiftright(edge, from_right * _FIELD_BITS).bitwiseAND(_NO_PIECE).cast("int")
 
 
 def _path(cost: Column, ids: Column) -> Column:

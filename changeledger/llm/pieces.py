@@ -27,8 +27,11 @@ from changeledger.sources.scratch import materialize, staged
 _LATTICE_CHARS_PER_TASK = 500_000
 # What a row of the broadcast table takes beyond its word and ids.
 _ROW_BYTES = 8
-# Once a step's result is stored, nothing reads its shuffle files again.
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
+_SPARING_DISK = {
+    # Once a step's result is stored, nothing reads its shuffle files again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel, broadcast_bytes: int = 32 << 20) -> DataFrame:
@@ -47,20 +50,21 @@ def encode_pieces(docs: DataFrame, model: PieceModel, broadcast_bytes: int = 32
 
     counted = texts.select("text").mapInArrow(partial(_count_words, boundaries=boundaries), "word string, uses long")
     with (
-        temporary_settings(spark, _FREE_SHUFFLE_FILES),
+        temporary_settings(spark, _SPARING_DISK),
         staged(counted.groupBy("word").agg(F.sum("uses").alias("uses")), "words") as words,
         staged(segment_words(_spread(words), model), "word-ids") as encoded,
     ):
-        frequent = spark.sparkContext.broadcast(_most_frequent(encoded, broadcast_bytes))
+        frequent = spark.sparkContext.broadcast(_compress(_most_frequent(encoded, broadcast_bytes)))
         find_rare = partial(_find_rare_words, boundaries=boundaries, frequent=frequent)
         needed = texts.mapInArrow(find_rare, "key long, word string").join(encoded, "word")
         rare = materialize(needed.groupBy("key").agg(F.collect_set(F.struct("word", "ids")).alias("rare")), "rare")
 
-    @F.arrow_udf("array<int>", F.ArrowUDFType.SCALAR_ITER)
-    def assemble(batches):
+    @F.arrow_udf("array<int>")
+    def assemble(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        known = _decompress(frequent.value)
         for batch, rare_words in batches:
             for part in slices_by_size(batch):
-                yield _assemble(split_words(batch[part], boundaries), frequent.value, rare_words[part].flatten())
+                yield _assemble(split_words(batch[part], boundaries), known, rare_words[part].flatten())
 
     packed = docs.drop("ids").select(key, F.struct("*").alias("doc"))
     return packed.join(rare, "key", "left").select("doc.*", assemble(text_or_empty("doc.text"), "rare").alias("ids"))
@@ -105,7 +109,19 @@ def _most_frequent(encoded: DataFrame, max_bytes: int) -> pa.Table:
         room -= size
         if room >= 0:
             levels.append(level)
-    return repeated.filter(F.col("level").isin(levels)).select("word", "ids").toArrow().combine_chunks()
+    return repeated.filter(F.col("level").isin(levels)).select("word", "ids").toArrow()
+
+
+def _compress(words: pa.Table) -> bytes:
+    """Every executor keeps a broadcast value in a file as it is. Sorted words share their beginnings."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, words.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(words.sort_by("word"))
+    return sink.getvalue().to_pybytes()
+
+
+def _decompress(packed: bytes) -> pa.Table:
+    return pa.ipc.open_stream(packed).read_all()
 
 
 def _count_words(batches: Iterator[pa.RecordBatch], boundaries: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -118,9 +134,10 @@ def _count_words(batches: Iterator[pa.RecordBatch], boundaries: np.ndarray) -> I
 def _find_rare_words(
     batches: Iterator[pa.RecordBatch], boundaries: np.ndarray, frequent: Broadcast
 ) -> Iterator[pa.RecordBatch]:
+    known = _decompress(frequent.value)["word"]
     for docs in (batch[part] for batch in batches for part in slices_by_size(batch["text"])):
         words = split_words(docs["text"], boundaries)
-        rare = np.flatnonzero(_rows_of(words.values, frequent.value["word"]) < 0)
+        rare = np.flatnonzero(_rows_of(words.values, known) < 0)
         owners = np.searchsorted(words.offsets.to_numpy(), rare, side="right") - 1
         yield pa.record_batch({"key": docs["key"].take(owners), "word": words.values.take(rare)})
 
