@@ -25,6 +25,7 @@ from changeledger.session import temporary_settings
 from changeledger.sources.scratch import materialize, staged
 
 _LATTICE_CHARS_PER_TASK = 500_000
+_WORD_IDS = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
 # What a row of the broadcast table takes beyond its word and ids.
 _ROW_BYTES = 8
 _SPARING_DISK = {
@@ -54,7 +55,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, broadcast_bytes: int = 32
         staged(counted.groupBy("word").agg(F.sum("uses").alias("uses")), "words") as words,
         staged(segment_words(_spread(words), model), "word-ids") as encoded,
     ):
-        frequent = spark.sparkContext.broadcast(_compress(_most_frequent(encoded, broadcast_bytes)))
+        frequent = spark.sparkContext.broadcast(_most_frequent(encoded, broadcast_bytes))
         find_rare = partial(_find_rare_words, boundaries=boundaries, frequent=frequent)
         needed = texts.mapInArrow(find_rare, "key long, word string").join(encoded, "word")
         rare = materialize(needed.groupBy("key").agg(F.collect_set(F.struct("word", "ids")).alias("rare")), "rare")
@@ -100,7 +101,7 @@ def _spread(words: DataFrame) -> DataFrame:
     return words.repartition(tasks, "word")
 
 
-def _most_frequent(encoded: DataFrame, max_bytes: int) -> pa.Table:
+def _most_frequent(encoded: DataFrame, max_bytes: int) -> list[bytes]:
     """Whole classes of frequency, from the top, for as long as they fit. A word used once gains nothing by it."""
     repeated = encoded.filter(F.col("uses") > 1).withColumn("level", F.floor(4 * F.log2("uses")))
     sizes = repeated.groupBy("level").agg(F.sum(F.octet_length("word") + 4 * F.size("ids") + _ROW_BYTES))
@@ -109,19 +110,22 @@ def _most_frequent(encoded: DataFrame, max_bytes: int) -> pa.Table:
         room -= size
         if room >= 0:
             levels.append(level)
-    return repeated.filter(F.col("level").isin(levels)).select("word", "ids").toArrow()
+    chosen = repeated.filter(F.col("level").isin(levels)).select("word", "ids")
+    return [bytes(row.packed) for row in chosen.mapInArrow(_compress, "packed binary").collect()]
 
 
-def _compress(words: pa.Table) -> bytes:
-    """Every executor keeps a broadcast value in a file as it is. Sorted words share their beginnings."""
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, words.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-        writer.write_table(words.sort_by("word"))
-    return sink.getvalue().to_pybytes()
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words stay compressed while they are collected, and in the file that every executor keeps of them."""
+    for words in batches:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, words.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            writer.write_batch(words.sort_by("word"))
+        yield pa.record_batch({"packed": [sink.getvalue().to_pybytes()]})
 
 
-def _decompress(packed: bytes) -> pa.Table:
-    return pa.ipc.open_stream(packed).read_all()
+def _decompress(parts: list[bytes]) -> pa.Table:
+    tables = (pa.ipc.open_stream(part).read_all().cast(_WORD_IDS) for part in parts)
+    return pa.concat_tables([_WORD_IDS.empty_table(), *tables]).combine_chunks()
 
 
 def _count_words(batches: Iterator[pa.RecordBatch], boundaries: np.ndarray) -> Iterator[pa.RecordBatch]:
