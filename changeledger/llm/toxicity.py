@@ -88,8 +88,8 @@ def _one_per_group_of_copies(labelled: DataFrame) -> DataFrame:
     row = RowSteps(labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text")))
     words = row.let(words_of(F.col("text")))
     grouped = row.result(group=F.array_min(map_windows(words, 5, F.xxhash64)))
-    spread = grouped.repartition(labelled.sparkSession.sparkContext.defaultParallelism, "group")
-    examples = spread.groupBy("group", "label").agg(F.max("text").alias("text"))
+    distinct = grouped.groupBy("group", "label").agg(F.max("text").alias("text"))
+    examples = distinct.repartition(labelled.sparkSession.sparkContext.defaultParallelism, "group")
     return examples.withColumn("fold", F.pmod("group", F.lit(_FOLDS)).cast("int")).sortWithinPartitions("fold")
 
 
