@@ -10,16 +10,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-_SLICE_BYTES = 4 << 20
-
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def slices_by_size(texts: pa.Array) -> Iterator[slice]:
+def slices_by_size(texts: pa.Array, slice_bytes: int = 4 << 20) -> Iterator[slice]:
     """Cuts a batch into runs of whole texts of a few megabytes, which bounds what is derived from them at once."""
-    run_numbers = np.cumsum(pc.binary_length(texts).to_numpy()) // _SLICE_BYTES
+    run_numbers = np.cumsum(pc.binary_length(texts).to_numpy()) // slice_bytes
     starts = np.flatnonzero(np.diff(run_numbers, prepend=-1)).tolist()
     for start, end in pairwise([*starts, len(texts)]):
         yield slice(start, end)

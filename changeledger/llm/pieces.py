@@ -25,6 +25,8 @@ from changeledger.session import temporary_settings
 from changeledger.sources.scratch import materialize, staged
 
 _LATTICE_CHARS_PER_TASK = 500_000
+# Looking up the words of a slice takes a pass over all frequent words, so these slices are larger than usual.
+_LOOKUP_BYTES = 9 << 20
 _WORD_IDS = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
 # What a row of the broadcast table takes beyond its word and ids.
 _ROW_BYTES = 8
@@ -64,7 +66,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, broadcast_bytes: int = 32
     def assemble(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         known = _decompress(frequent.value)
         for batch, rare_words in batches:
-            for part in slices_by_size(batch):
+            for part in slices_by_size(batch, _LOOKUP_BYTES):
                 yield _assemble(split_words(batch[part], boundaries), known, rare_words[part].flatten())
 
     packed = docs.drop("ids").select(key, F.struct("*").alias("doc"))
@@ -80,9 +82,9 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     """
     in_base64 = [base64.b64encode(surface).decode() for surface in model.surfaces]
     surfaces = constant(in_base64, "array<binary>").cast("array<string>")
-    unknown = F.lit(model.surfaces[model.unknown_id].decode())
+    unknown = model.surfaces[model.unknown_id].decode()
     row = RowSteps(encoded)
-    spaced = row.let(F.array_join(F.transform("ids", lambda piece: F.coalesce(F.get(surfaces, piece), unknown)), ""))
+    spaced = row.let(F.array_join(F.transform("ids", lambda piece: F.get(surfaces, piece)), "", unknown))
     text = F.substr(F.make_valid_utf8(spaced), F.when(spaced.startswith(" "), 2).otherwise(1))
     return row.result(decoded_text=text)
 
@@ -139,7 +141,7 @@ def _find_rare_words(
     batches: Iterator[pa.RecordBatch], boundaries: np.ndarray, frequent: Broadcast
 ) -> Iterator[pa.RecordBatch]:
     known = _decompress(frequent.value)["word"]
-    for docs in (batch[part] for batch in batches for part in slices_by_size(batch["text"])):
+    for docs in (batch[part] for batch in batches for part in slices_by_size(batch["text"], _LOOKUP_BYTES)):
         words = split_words(docs["text"], boundaries)
         rare = np.flatnonzero(_rows_of(words.values, known) < 0)
         owners = np.searchsorted(words.offsets.to_numpy(), rare, side="right") - 1
