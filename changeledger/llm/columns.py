line_quality: spell out only word windows that may repeat

Symptom: line_quality took 748 CPU seconds a GB for one scan without a shuffle.
Evidence: Timed part by part, building an eight-word string for every word took about 15 of 34 CPU seconds, though nine texts in ten repeat no window.
Fix: Hash the windows, and build and compare the strings only where a hash occurs twice. The strings still decide, so a collision cannot change a count.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 600 -> 374 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 47 -> 27 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5127 -> 2578 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 116 -> 65 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 278 -> 224 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -64,9 +64,15 @@ def total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda so_far, number: so_far + number)
 
 
-def map_windows(items: Column, length: int, function: Callable[[Column], Column]) -> Column:
-    """``function`` of each run of ``length`` neighbours. Fewer items than that make one short window."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(items) - length + 1, F.lit(1)))
+def map_windows(
+    items: Column, length: int, function: Callable[[Column], Column], starts: Column | None = None
+) -> Column:
+    """``function`` of each run of ``length`` neighbours. Fewer items than that make one short window.
+
+    ``starts`` picks some of the runs, by the places of their first items, counted from 1.
+    """
+    if starts is None:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(items) - length + 1, F.lit(1)))
     return F.transform(starts, lambda start: function(F.slice(items, start, length)))
 
 

@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeledger.llm.columns import WORD, RowSteps, map_windows, share, text_or_empty, total, words_of
+from changeledger.llm.columns import WORD, RowSteps, bind, map_windows, share, text_or_empty, total, words_of
 
 LineRule = Callable[[Column], Column]
 
@@ -131,14 +131,36 @@ def with_text_statistics(
 
 
 def _count_repeated_words(row: RowSteps, words: Column, window: int) -> Column:
-    """Sorting brings equal windows together. Most texts have none, and are spared the sort."""
-    windows = row.let(map_windows(words, window, lambda run: F.concat_ws(" ", run)))
-    placed = F.transform(windows, lambda run, start: F.struct(run.alias("run"), start.alias("start")))
-    ordered = row.let(F.when(F.size(F.array_distinct(windows)) < F.size(windows), F.sort_array(placed)))
+    """Hashes tell which windows may repeat. Only those are spelt out and compared, so a collision changes nothing."""
+    hashes = row.let(_hash_windows(words, window))
+    suspects = _starts_of_twins(row, hashes, F.sequence(F.lit(1), F.size(hashes)))
+    runs = row.let(map_windows(words, window, lambda run: F.concat_ws(" ", run), suspects))
+    starts = _starts_of_twins(row, runs, suspects)
+    newly_covered = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(window)))
+    return row.let(F.coalesce(total(newly_covered), F.lit(0)))
+
+
+def _hash_windows(words: Column, window: int) -> Column:
+    """For each word, a hash of the ``window`` words from it on, made from the hashes of the window's two halves."""
+    if window <= 1:
+        return words
+
+    def join_halves(halves: Column) -> Column:
+        later = F.slice(halves, window // 2 + 1, F.size(halves))
+        return F.zip_with(halves, later, lambda first, second: F.xxhash64(first, second))
+
+    return bind(_hash_windows(words, window - window // 2), join_halves)
+
+
+def _starts_of_twins(row: RowSteps, runs: Column, starts: Column) -> Column:
+    """The ``starts`` of the ``runs`` that occur twice or more, ascending, or null if none does.
+
+    Sorting brings equal runs together. Most texts have none, and are spared the sort.
+    """
+    placed = F.arrays_zip(runs.alias("run"), starts.alias("start"))
+    ordered = row.let(F.when(F.size(F.array_distinct(runs)) < F.size(runs), F.sort_array(placed)))
 
     def has_twin(item: Column, at: Column) -> Column:
         return (item["run"] == F.get(ordered, at - 1)["run"]) | (item["run"] == F.get(ordered, at + 1)["run"])
 
-    starts = row.let(F.sort_array(F.filter(ordered, has_twin)["start"]))
-    newly_covered = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(window)))
-    return row.let(F.coalesce(total(newly_covered), F.lit(0)))
+    return row.let(F.sort_array(F.filter(ordered, has_twin)["start"]))

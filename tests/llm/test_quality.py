@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from changeledger.llm import quality
+from changeledger.llm.columns import map_windows
 from changeledger.llm.inputs import read_corpus_table
 from changeledger.llm.quality import clean_lines, with_text_statistics
 from changeledger.llm.queries import line_quality
@@ -58,6 +63,45 @@ def test_repeats_are_counted_by_the_words_that_their_windows_cover(spark):
     assert by_key(counted, "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines")[5] == (3, 12, 3, 1)
 
 
+def repetitive_texts() -> list[str | None]:
+    """Texts of two or three different words, in which windows of any length repeat by chance."""
+    draw = Random(0)
+    return [None, *(" ".join(draw.choices(["a", "b", "ab"][: 2 + n % 2], k=n)) for n in range(80))]
+
+
+def repeated_words(text: str | None, window: int) -> int:
+    words = (text or "").split()
+    runs = [tuple(words[at : at + window]) for at in range(len(words) - window + 1)]
+    times = Counter(runs)
+    return len({at + step for at, run in enumerate(runs) if times[run] > 1 for step in range(window)})
+
+
+@pytest.mark.parametrize("window", [1, 2, 3, 5, 8, 11])
+def test_repeats_equal_a_count_by_brute_force(spark, window):
+    texts = repetitive_texts()
+    counted = records(with_text_statistics(documents(spark, texts), window=window))
+    assert [row["n_repeat_words"] for row in counted] == [repeated_words(text, window) for text in texts]
+
+
+def test_windows_that_merely_share_a_hash_are_no_repeats(spark, monkeypatch):
+    monkeypatch.setattr(quality, "_hash_windows", lambda words, _: F.array_repeat(F.lit(0), F.size(words)))
+    texts = repetitive_texts()
+    counted = records(with_text_statistics(documents(spark, texts)))
+    assert [row["n_repeat_words"] for row in counted] == [repeated_words(text, 8) for text in texts]
+
+
+def test_a_window_that_occurs_once_is_never_spelt_out(spark, monkeypatch):
+    def map_all_but_unique(items, length, function, *starts):
+        def refuse_unique(run):
+            return F.when(F.array_contains(run, "unique"), F.raise_error(F.lit("spelt out"))).otherwise(function(run))
+
+        return map_windows(items, length, refuse_unique, *starts)
+
+    monkeypatch.setattr(quality, "map_windows", map_all_but_unique)
+    texts = ["a b c d e f g h unique a b c d e f g h", "a b c d e f g h unique"]
+    assert by_key(with_text_statistics(documents(spark, texts)), "doc_id", "n_repeat_words") == {0: 16, 1: 0}
+
+
 @pytest.mark.parametrize("corpus", ["sample", "odd", "empty"])
 def test_the_statistics_equal_those_of_the_sql(spark, sample_dir, tmp_path, corpus):
     rows = odd_documents() if corpus == "odd" else []
