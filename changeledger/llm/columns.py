@@ -9,7 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Spark's patterns, white space is that of ASCII. The named class is matched faster than a list of its members.
+WORD = r"\S+"
 
 _SCAN_BLOCK = 128
 

@@ -1,11 +1,14 @@
 """Line-first cleaning: rules remove lines, and a document that loses too much of its text is rejected.
 
-Everything is an expression over one row, so the plan is a scan without a shuffle.
+Everything is an expression over one row, so the plan is a scan without a shuffle. Costly rules start with a cheap test
+that clears most lines of prose.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +20,7 @@ LineRule = Callable[[Column], Column]
 SYMBOL = r"[#*$%&|<>]"
 # Marks that end a sentence in Latin, CJK, Arabic and Indic scripts.
 _SENTENCE_ENDS = ".!?…。！？؟।"
+_MENU_SEPARATORS = "|»›•·"
 # What menus and buttons say.
 _MENU_ITEMS = (
     "about us", "back to top", "contact us", "home", "log in", "login", "menu", "next page", "previous page",
@@ -33,8 +37,9 @@ _MAX_NOTICE_CHARS = 200
 
 def _unpunctuated(line: Column) -> Column:
     """Most of the line is in no sentence. Prose may still end in an address or a citation."""
+    ends_a_sentence = reduce(or_, (line.endswith(mark) for mark in _SENTENCE_ENDS))
     last_end = F.regexp_instr(F.reverse(line), F.lit(f"[{_SENTENCE_ENDS}]"))
-    return ~last_end.between(1, F.length(line) / 2 + 1)
+    return ~(ends_a_sentence | last_end.between(1, F.length(line) / 2 + 1))
 
 
 def _overpunctuated(line: Column) -> Column:
@@ -44,7 +49,9 @@ def _overpunctuated(line: Column) -> Column:
 
 def _navigation(line: Column) -> Column:
     """Short items between separators, or a lone menu item."""
-    separated = F.regexp_count(line, F.lit(r"[|»›•·]")) > F.greatest(F.length(line) / 40, F.lit(1))
+    has_separator = reduce(or_, (line.contains(mark) for mark in _MENU_SEPARATORS))
+    n_separators = F.regexp_count(line, F.lit(f"[{_MENU_SEPARATORS}]"))
+    separated = has_separator & (n_separators > F.greatest(F.length(line) / 40, F.lit(1)))
     return separated | ((F.length(line) < 40) & line.rlike(rf"(?iU)^\W*(?:{'|'.join(_MENU_ITEMS)})\W*$"))
 
 
@@ -54,8 +61,8 @@ def _boilerplate(line: Column) -> Column:
 
 def _stuffed(line: Column) -> Column:
     """The same word five times in a row, and much of the line in such runs."""
-    runs = r"(?<!\S)(\S++)(?: \1(?!\S)){4,}+"
-    return 2 * F.length(F.regexp_replace(line, runs, "")) < F.length(line)
+    runs, middle_of_a_run = r"(?<!\S)(\S++)(?: \1(?!\S)){4,}+", r" (\S++) \1 \1 "
+    return line.rlike(middle_of_a_run) & (2 * F.length(F.regexp_replace(line, runs, "")) < F.length(line))
 
 
 LINE_RULES: Mapping[str, LineRule] = {

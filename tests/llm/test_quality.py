@@ -45,6 +45,41 @@ def test_each_rule_removes_its_lines_and_prose_stays(spark):
     assert {(row["clean_text"], row["kept"]) for row in cleaned} == {(body, True)}
 
 
+def test_rules_at_their_edges(spark):
+    # Junk that is made up for the test.
+    verdicts = {
+        **{f"Done{mark}": None for mark in ".!?…。！？؟।"},
+        **{f"a {mark} b {mark} c.": "navigation" for mark in "|»›•·"},
+        "a | b.": None,
+        ".": None,
+        "Done.\r": None,
+        "ab.cde": None,
+        "a.cdef": "unpunctuated",
+        "go. go. go. go. go.": "stuffed",
+        "a\tgo. go. go. go. go.\tb.": "stuffed",
+        "go. go. go. go.": None,
+        "ago. go. go. go. go.": None,
+        "go. go. go.  go. go.": None,
+    }
+    cleaned = records(clean_lines(documents(spark, list(verdicts))))
+    found = {row["text"]: next((rule for rule, n in row["lines_removed"].items() if n), None) for row in cleaned}
+    assert found == verdicts
+
+
+@pytest.mark.parametrize(
+    ("rule", "costly"), [("unpunctuated", "reverse"), ("navigation", "regexp_count"), ("stuffed", "regexp_replace")]
+)
+def test_prose_is_cleared_without_the_costly_part_of_a_rule(spark, monkeypatch, rule, costly):
+    monkeypatch.setattr(F, costly, lambda *_: F.raise_error(F.lit("worked out")))
+    cleaned = clean_lines(documents(spark, [prose(0)]), {rule: quality.LINE_RULES[rule]})
+    assert by_key(cleaned, "doc_id", "clean_text") == {0: prose(0)}
+
+
+def test_only_ascii_white_space_parts_words(spark):
+    texts = [f"a{space}b" for space in " \t\n\x0b\x0c\r" + "\x08\x0e\x1c\x85\xa0\u2028\u3000"]
+    assert [row["n_words"] for row in records(with_text_statistics(documents(spark, texts)))] == 6 * [2] + 7 * [1]
+
+
 def test_a_document_may_lose_exactly_the_allowed_share(spark):
     cleaned = clean_lines(documents(spark, ["Stays.\ngoes", "Stay.\ngoes", "gone"]), max_lost_share=0.4)
     assert by_key(cleaned, "doc_id", "lost_share", "kept") == {0: (0.4, True), 1: (4 / 9, False), 2: (1.0, False)}
