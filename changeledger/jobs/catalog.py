@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -136,11 +136,19 @@ def rebuild_summary(spark: SparkSession, layers: CatalogLayers) -> DataFrame:
 
 
 def _apply(judged: DataFrame, ledger: CatalogTable, quarantine: CatalogTable, guard: str) -> None:
-    with staged(drop_superseded(judged, ["ingested_at"]), "changes") as changes:
-        if (rejects := not_yet_quarantined(as_quarantined(changes), quarantine.read())) is not None:
-            quarantine.append(rejects)
-        valid = valid_rows(changes).select(*LEDGER_COLUMNS, *POSITION)
-        counts = valid.agg(F.count("*").alias("rows"), *violation_counts(LEDGER_CHECKS)).first().asDict()
-        require_no_violations(LEDGER_CHECKS, counts, counts["rows"])
-        if counts["rows"]:
-            ledger.merge(valid, TRANSACTIONS.key, guard)
+    """The changes are counted and checked while they are staged, so only the two writes read them again."""
+    seen, is_valid = Observation(), F.isnull("rejection_reason")
+    checks_if_valid = {name: f"rejection_reason IS NOT NULL OR ({check})" for name, check in LEDGER_CHECKS.items()}
+    counted = drop_superseded(judged, ["ingested_at"]).observe(
+        seen,
+        F.min(F.when(~is_valid, F.unix_micros("ingested_at"))).alias("earliest_reject"),
+        F.count_if(is_valid).alias("valid_changes"),
+        *violation_counts(checks_if_valid),
+    )
+    with staged(counted, "changes") as changes:
+        figures = seen.get
+        if (earliest := figures["earliest_reject"]) is not None:
+            quarantine.append(not_yet_quarantined(as_quarantined(changes), quarantine.read(), earliest))
+        require_no_violations(LEDGER_CHECKS, figures, figures["valid_changes"])
+        if figures["valid_changes"]:
+            ledger.merge(valid_rows(changes).select(*LEDGER_COLUMNS, *POSITION), TRANSACTIONS.key, guard)

@@ -31,9 +31,13 @@ def as_quarantined(judged: DataFrame, now: datetime | None = None) -> DataFrame:
     return rejected_rows(judged).select(*POSITION, *LEDGER_COLUMNS, "rejection_reason", stamp, "raw_json")
 
 
-def not_yet_quarantined(rejects: DataFrame, quarantined: DataFrame) -> DataFrame | None:
-    """The rejects that the quarantine lacks, or None if there are no rejects at all."""
-    earliest = rejects.agg(F.min(F.unix_micros("ingested_at"))).first()[0]
+def not_yet_quarantined(rejects: DataFrame, quarantined: DataFrame, earliest: int | None = None) -> DataFrame | None:
+    """The rejects that the quarantine lacks, or None if there are no rejects at all.
+
+    Passing their ``earliest`` landing time, in microseconds since the epoch, saves a pass over them.
+    """
+    if earliest is None:
+        earliest = rejects.agg(F.min(F.unix_micros("ingested_at"))).first()[0]
     if earliest is None:
         return None
     # What landed before any of these cannot be among them, so Parquet's statistics skip nearly all files.

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections import Counter
+from collections.abc import Callable
 
 import pytest
 from pyspark.errors import StreamingQueryException, UnsupportedOperationException
 
 from changeledger.jobs.catalog import CatalogLayers, merge_log, run_into_catalog
+from changeledger.operators.checks import CheckViolation
+from changeledger.payments import LEDGER_CHECKS
+from changeledger.session import temporary_settings
 from changeledger.sources import catalog
 from tests.builders import add_file, as_messages, change, frame, ledger_row, message
 from tests.comparing import bag, by_key
@@ -26,6 +31,19 @@ def net_by_day(spark, layers: CatalogLayers) -> dict:
     return {when and when.day: net for when, net in found.items()}
 
 
+def plans_run_by(spark, work: Callable[[], object]) -> list[str]:
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        newest_first = spark._jsparkSession.sharedState().statusStore().executionsList().reverseIterator()
+        while newest_first.hasNext():
+            yield newest_first.next()
+
+    before = next((run.executionId() for run in executions()), -1)
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": 2000}):
+        work()
+    return [run.physicalPlanDescription() for run in executions() if run.executionId() > before]
+
+
 def test_runs_continue_an_existing_ledger_in_its_own_format(spark, layers, at, tmp_path):
     opening = frame(spark, "silver_ledger", [ledger_row("old"), ledger_row("undated", created_at=None)])
     opening.write.saveAsTable(layers.ledger, "orc", partitionBy="currency")
@@ -73,3 +91,36 @@ def test_the_merge_into_a_table_format_resolves_and_is_then_left_to_that_format(
     with pytest.raises(UnsupportedOperationException, match="MERGE INTO"):
         merge_log(spark, at.raw_log, layers.ledger, layers.quarantine)
     assert bag(spark.table(layers.quarantine), "rejection_reason") == {("INVALID_AMOUNT",): 1}
+
+
+def test_only_the_two_writes_read_the_staged_changes(spark, layers, at):
+    add_file(at.raw_log, "bronze_changes", [change("c", 1), change("c", 2, "t2", amount=0.0)])
+    plans = plans_run_by(spark, lambda: merge_log(spark, at.raw_log, layers.ledger, layers.quarantine))
+    assert sum(bool(re.search(r"Location: .*/changes-", plan)) for plan in plans) == 2
+
+
+@pytest.mark.parametrize(
+    ("changes", "n_ledger", "n_quarantined"),
+    [
+        ([], 0, 0),
+        (2 * [change("c", None)], 1, 0),
+        ([*2 * [change("c", 1, None)], change("c", 1, None), change("c", 1, amount=None)], 0, 3),
+        ([change("c", 1), change("u", 2), change("u", 3, amount=-1.0)], 1, 1),
+    ],
+    ids=["empty", "only valid", "only rejected", "both"],
+)
+def test_odd_logs_are_merged_once_however_often_they_are_run(spark, layers, at, changes, n_ledger, n_quarantined):
+    add_file(at.raw_log, "bronze_changes", changes)
+    for _ in range(2):
+        merge_log(spark, at.raw_log, layers.ledger, layers.quarantine)
+        assert [spark.table(name).count() for name in (layers.ledger, layers.quarantine)] == [n_ledger, n_quarantined]
+
+
+def test_a_valid_change_that_breaks_a_ledger_check_stops_the_merge(spark, layers, at, monkeypatch):
+    monkeypatch.setitem(LEDGER_CHECKS, "valid_amount", "amount > 5")
+    amounts = {"large": 9.0, "small": 1.0, "rejected": 0.0}
+    add_file(at.raw_log, "bronze_changes", [change("c", 1, key, amount=amount) for key, amount in amounts.items()])
+    with pytest.raises(CheckViolation) as refusal:
+        merge_log(spark, at.raw_log, layers.ledger, layers.quarantine)
+    assert (refusal.value.violations, refusal.value.rows_checked) == ({"valid_amount": 1}, 2)
+    assert [spark.table(name).count() for name in (layers.ledger, layers.quarantine)] == [0, 1]
