@@ -30,6 +30,8 @@ from changeledger.sources.tables import read_table
 from changeledger.streaming.runner import for_each_batch
 
 _LEDGER_SCHEMA = f"{payments.LEDGER_SCHEMA}, source_partition bigint, source_offset bigint"
+# Messages that name no partition count as one of their own.
+_TOPIC_PARTITION = "coalesce(source_partition, -1)"
 
 
 @dataclass(frozen=True)
@@ -96,20 +98,20 @@ def start_landing(
 ) -> StreamingQuery:
     """Appends every message of ``topic`` to the raw log, once.
 
-    Only the first batch after a start can be a repeated one, so only that is compared with the log.
+    Only the first batch after a start can be a repeated one, so only that is compared with the log. Each pass over a
+    batch repeats all that its stream does, so the messages are parsed in the write instead.
     """
     log, may_repeat = layers.open_raw_log(messages.sparkSession), True
 
     def apply(batch: DataFrame) -> None:
         nonlocal may_repeat
+        rows = to_raw_log(batch, topic, TRANSACTIONS.image_schema, accept_bare)
         if may_repeat:
-            first, last = batch.agg(F.min("source_offset"), F.max("source_offset")).first()
-            nearby = log.read().filter(F.col("source_offset").between(first, last))
-            batch = without_keys(batch, nearby, [*POSITION, "kafka_key", "raw_json"], nullable=True)
-        log.append(batch)
+            rows = without_keys(rows, _overlap(log.read(), batch), [*POSITION, "kafka_key", "raw_json"], nullable=True)
+        log.append(rows)
         may_repeat = False
 
-    return for_each_batch(to_raw_log(messages, topic, TRANSACTIONS.image_schema, accept_bare), apply, checkpoint, drain)
+    return for_each_batch(messages.filter(F.col("topic") == topic).drop("broker_ts"), apply, checkpoint, drain)
 
 
 def start_merging(
@@ -135,6 +137,29 @@ def rebuild_summary(spark: SparkSession, layers: CatalogLayers) -> DataFrame:
     return summary.read().select(rows.columns)
 
 
+def _overlap(log: DataFrame, batch: DataFrame) -> DataFrame:
+    """The part of the log that may hold messages of ``batch``. If there is none, Spark drops a join with it."""
+    arrived = _offset_ranges(batch)
+    if not arrived:
+        return log.limit(0)
+    firsts, lasts = zip(*arrived.values())
+    nearby = log.filter(F.col("source_offset").between(min(firsts), max(lasts)))
+    logged_up_to = {partition: last for partition, (_, last) in _offset_ranges(nearby).items()}
+    reached = [
+        partition
+        for partition, (first, _) in arrived.items()
+        if partition in logged_up_to and first <= logged_up_to[partition]
+    ]
+    return nearby.filter(F.expr(_TOPIC_PARTITION).isin(reached))
+
+
+def _offset_ranges(rows: DataFrame) -> dict[int, tuple[int, int]]:
+    """The first and last offset in each partition of the topic, which bounds their number."""
+    placed = rows.filter(F.isnotnull("source_offset"))
+    ranges = placed.groupBy(F.expr(_TOPIC_PARTITION)).agg(F.min("source_offset"), F.max("source_offset"))
+    return {partition: (first, last) for partition, first, last in ranges.collect()}
+
+
 def _apply(judged: DataFrame, ledger: CatalogTable, quarantine: CatalogTable, guard: str) -> None:
     """The changes are counted and checked while they are staged, so only the two writes read them again."""
     seen, is_valid = Observation(), F.isnull("rejection_reason")

@@ -10,11 +10,12 @@ from collections.abc import Callable
 import pytest
 from pyspark.errors import StreamingQueryException, UnsupportedOperationException
 
-from changeledger.jobs.catalog import CatalogLayers, merge_log, run_into_catalog
+from changeledger.jobs.catalog import CatalogLayers, merge_log, run_into_catalog, start_landing
 from changeledger.operators.checks import CheckViolation
-from changeledger.payments import LEDGER_CHECKS
+from changeledger.payments import LEDGER_CHECKS, TRANSACTIONS_TOPIC
 from changeledger.session import temporary_settings
 from changeledger.sources import catalog
+from changeledger.sources.streams import open_messages
 from tests.builders import add_file, as_messages, change, frame, ledger_row, message
 from tests.comparing import bag, by_key
 
@@ -31,6 +32,10 @@ def net_by_day(spark, layers: CatalogLayers) -> dict:
     return {when and when.day: net for when, net in found.items()}
 
 
+def land(spark, broker: str, layers: CatalogLayers, checkpoint: str) -> None:
+    start_landing(open_messages(spark, broker, [TRANSACTIONS_TOPIC]), layers, checkpoint, drain=True).awaitTermination()
+
+
 def plans_run_by(spark, work: Callable[[], object]) -> list[str]:
     def executions():
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
@@ -124,3 +129,34 @@ def test_a_valid_change_that_breaks_a_ledger_check_stops_the_merge(spark, layers
         merge_log(spark, at.raw_log, layers.ledger, layers.quarantine)
     assert (refusal.value.violations, refusal.value.rows_checked) == ({"valid_amount": 1}, 2)
     assert [spark.table(name).count() for name in (layers.ledger, layers.quarantine)] == [0, 1]
+
+
+def test_new_messages_are_parsed_in_their_write_and_landed_without_a_join(spark, layers, at, tmp_path):
+    # One partition is ahead, so its logged offset lies among the new ones of the other.
+    logged = [change("c", 1, partition=0, offset=1), change("c", 1, partition=1, offset=5)]
+    layers.open_raw_log(spark).append(frame(spark, "bronze_changes", logged))
+    waiting = [message(logged[0]["raw_json"], source_partition=p, source_offset=n) for p, n in ((0, 2), (0, 9), (1, 6))]
+    broker = add_file(tmp_path / "broker", "cdc_messages", waiting)
+    plans = plans_run_by(spark, lambda: land(spark, broker, layers, at.state))
+    assert ["InsertInto" in plan for plan in plans if "from_json" in plan] == [True]
+    assert not any("Join" in plan for plan in plans)
+    assert layers.open_raw_log(spark).read().count() == 5
+
+
+@pytest.mark.parametrize("partition", [0, None])
+def test_a_new_checkpoint_lands_only_what_the_log_lacks(spark, layers, tmp_path, partition):
+    def at_offset(offset: int | None, value: str | None) -> dict:
+        return message(value, source_partition=partition, source_offset=offset)
+
+    earlier = [at_offset(1, "{}"), at_offset(2, None)]
+    deliveries = [
+        [message("{}", topic="another")],
+        earlier,
+        [*earlier, at_offset(1, "[]"), *2 * [at_offset(3, "{}")]],
+        [at_offset(3, "{}")],
+        [at_offset(None, "{}")],
+    ]
+    for n, waiting in enumerate(deliveries):
+        land(spark, add_file(tmp_path / f"broker{n}", "cdc_messages", waiting), layers, str(tmp_path / f"state{n}"))
+    landed = bag(layers.open_raw_log(spark).read(), "source_offset", "raw_json")
+    assert landed == {(1, "{}"): 1, (2, None): 1, (1, "[]"): 1, (3, "{}"): 2, (None, "{}"): 1}
