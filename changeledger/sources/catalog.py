@@ -45,14 +45,18 @@ class CatalogTable:
             rows.writeTo(self.name).append()
 
     def replace(self, rows: DataFrame) -> None:
-        """Makes ``rows`` the whole table. Plain files with partitions change over one partition at a time."""
+        """Makes ``rows`` the whole table. Plain files with partitions change over one partition at a time.
+
+        Rows are shuffled only to gather partitions. Without any, each task writes the rows that it has.
+        """
         if not self._is_plain:
             rows.writeTo(self.name).overwrite(F.lit(True))
             return
         parent, _, name = self._detail("Location").rstrip("/").rpartition("/")
         folder = files.fresh_path(parent, name.partition(_REWRITE_SUFFIX)[0] + _REWRITE_SUFFIX)
         partition_by = [column.name for column in self.spark.catalog.listColumns(self.name) if column.isPartition]
-        gathered = self._in_table_order(rows).hint("rebalance", *partition_by)
+        rows = self._in_table_order(rows)
+        gathered = rows.hint("rebalance", *partition_by) if partition_by else rows
         gathered.write.save(folder, self._detail("Provider"), partitionBy=partition_by)
         self._sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", folder=folder)
         if partition_by:

@@ -160,3 +160,12 @@ def test_a_new_checkpoint_lands_only_what_the_log_lacks(spark, layers, tmp_path,
         land(spark, add_file(tmp_path / f"broker{n}", "cdc_messages", waiting), layers, str(tmp_path / f"state{n}"))
     landed = bag(layers.open_raw_log(spark).read(), "source_offset", "raw_json")
     assert landed == {(1, "{}"): 1, (2, None): 1, (1, "[]"): 1, (3, "{}"): 2, (None, "{}"): 1}
+
+
+@pytest.mark.parametrize("partition_by", [None, "currency"])
+def test_the_merged_ledger_is_shuffled_again_only_to_gather_its_partitions(spark, layers, at, partition_by):
+    frame(spark, "silver_ledger", [ledger_row("old")]).write.saveAsTable(layers.ledger, partitionBy=partition_by)
+    add_file(at.raw_log, "bronze_changes", [change("c", 1, "new", currency=None)])
+    plans = plans_run_by(spark, lambda: merge_log(spark, at.raw_log, layers.ledger, layers.quarantine))
+    assert any("REBALANCE" in plan for plan in plans) == bool(partition_by)
+    assert by_key(spark.table(layers.ledger), "transaction_id", "currency") == {"old": "USD", "new": None}
