@@ -7,6 +7,7 @@ their new rows are written to a fresh folder, at which the catalog is then point
 from __future__ import annotations
 
 import re
+from itertools import dropwhile, takewhile
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,8 +55,7 @@ class CatalogTable:
             return
         parent, _, name = self._detail("Location").rstrip("/").rpartition("/")
         folder = files.fresh_path(parent, name.partition(_REWRITE_SUFFIX)[0] + _REWRITE_SUFFIX)
-        partition_by = [column.name for column in self.spark.catalog.listColumns(self.name) if column.isPartition]
-        rows = self._in_table_order(rows)
+        rows, partition_by = self._in_table_order(rows), self._partition_columns()
         gathered = rows.hint("rebalance", *partition_by) if partition_by else rows
         gathered.write.save(folder, self._detail("Provider"), partitionBy=partition_by)
         self._sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", folder=folder)
@@ -89,6 +89,13 @@ class CatalogTable:
         lacking = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in rows.columns}
         return rows.withColumns(lacking).select(schema.names)
 
+    def _partition_columns(self) -> list[str]:
+        """Read from the table's description, since ``listColumns`` runs a Spark job for every few columns."""
+        lines = [row.col_name for row in self._sql("DESCRIBE IDENTIFIER(:name)").collect()]
+        section = takewhile(bool, dropwhile(lambda line: line != "# Partition Information", lines))
+        # The section starts with its title and a row of headings.
+        return list(section)[2:]
+
     def _detail(self, name: str) -> str:
         details = {row.col_name: row.data_type for row in self._sql("DESCRIBE EXTENDED IDENTIFIER(:name)").collect()}
         return details.get(name, "")

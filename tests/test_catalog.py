@@ -169,3 +169,11 @@ def test_the_merged_ledger_is_shuffled_again_only_to_gather_its_partitions(spark
     plans = plans_run_by(spark, lambda: merge_log(spark, at.raw_log, layers.ledger, layers.quarantine))
     assert any("REBALANCE" in plan for plan in plans) == bool(partition_by)
     assert by_key(spark.table(layers.ledger), "transaction_id", "currency") == {"old": "USD", "new": None}
+
+
+def test_a_replaced_table_keeps_its_partition_columns_in_their_order(spark, layers):
+    schema = "id bigint, note string DEFAULT 'none', day int, region string"
+    table = catalog.CatalogTable(spark, layers.summary, schema, "parquet", "region, day")
+    table.replace(spark.sql("SELECT 1L AS id, 'first' AS note, 2 AS day, 'north' AS region"))
+    assert bag(table.read(), "id", "note", "day", "region") == {(1, "first", 2, "north"): 1}
+    assert ["/region=north/day=2/" in path for path in table.read().inputFiles()] == [True]

@@ -13,6 +13,7 @@ from changeledger.jobs.ledger import archive_deleted, import_ledger, merge_log
 from changeledger.operators.skew import Profile, lookup
 from changeledger.operators.slicing import SlicedGroups
 from changeledger.session import temporary_settings
+from changeledger.sources.catalog import CatalogTable
 from changeledger.sources.tables import Table
 from tests.builders import add_file, change, day, ledger_row
 
@@ -67,3 +68,8 @@ def test_archiving_and_reviving_rewrite_only_the_dates_that_they_touch(spark, at
     add_file(at.raw_log, "bronze_changes", [change("c", 11, "t1")])
     assert jobs_of(lambda: merge_log(spark, at.raw_log, at.ledger, at.quarantine)) == 7
     assert (dates_removed(at.ledger), dates_removed(archive)) == ([], ["02"])
+
+
+def test_replacing_a_catalog_table_runs_no_job_but_its_write(spark, jobs_of):
+    table = CatalogTable(spark, f"numbers_{uuid.uuid4().hex}", "id bigint", "parquet")
+    assert jobs_of(lambda: table.replace(spark.range(3))) == 1
